@@ -68,6 +68,9 @@ class LedgerRules:
     base_date: datetime.date = BASE_DATE
     default_hour: int = 12
 
+    def __post_init__(self) -> None:
+        _require(0 <= self.default_hour < 24, "default_hour must be an hour of the day")
+
 
 @dataclass(frozen=True)
 class RiskRules:

@@ -43,6 +43,7 @@ DIFFERENCES = "differences"
 _WEIGHTINGS = (FROM_PAYERS, FROM_PAYEES, DIFFERENCES)
 # Node i is row i div n_blocks of block i mod n_blocks.
 _LINK = np.dtype([("source_row", "i4"), ("target_block", "i4"), ("target_row", "i4"), ("weight", "f8")])
+_TILE_KEY = ["place", "block", "tile"]
 _HEADER = ("block", "n_tiles", "n_rows")
 
 
@@ -77,12 +78,12 @@ class BlockedGraph:
         """
         kept = ["scale", *keep]
         sent = dict.fromkeys([*kept, *reads])
-        senders = blocks.selectExpr(*_HEADER, *sent, "explode(sequence(0, n_tiles - 1)) AS tile")
-        tiles = self.tiles.selectExpr("block", "tile", f"{weighting} AS links")
+        senders = _place(blocks.selectExpr(*_HEADER, *sent, "explode(sequence(0, n_tiles - 1)) AS tile"), self.n_blocks)
+        tiles = self.tiles.selectExpr(*_TILE_KEY, f"{weighting} AS links")
         columns = ", ".join([*(f"{name} int" for name in _HEADER), *(f"{name} binary" for name in kept)])
         # Earlier steps joined the tiles too. Spark renames the right side of a self-join, which would hide
         # ``blocks`` from the cache, so they stay on the left.
-        parcels = senders.join(tiles.hint("merge"), ["block", "tile"]).mapInArrow(
+        parcels = senders.join(tiles.hint("merge"), _TILE_KEY).mapInArrow(
             _scatter(message, ["scale", *reads], kept, weighting, self.n_blocks),
             f"{columns}, sender long, rows binary, sums binary",
         )
@@ -124,10 +125,9 @@ def blocked_graph(graph: TransferGraph) -> Iterator[BlockedGraph]:
     n_blocks = partitions_for(spark, sizes["n_links"], LEAST_BLOCK_LINKS, MOST_BLOCK_LINKS)
     counts = counts.withColumn("block", F.expr(f"int(node_id % {n_blocks})"))
     tiling = Lookup(counts.groupBy("block").agg(F.expr(f"int(ceil(sum(n_links) / {MOST_TILE_LINKS})) AS n_tiles")), "block")
-    tiles = _pack_tiles(tiling.attach(_links(pairs, counts, n_blocks)))
-    blocks = _pack_blocks(tiling.attach(counts))
+    tiles = _pack_tiles(tiling.attach(_links(pairs, counts, n_blocks)), n_blocks)
+    blocks = _pack_blocks(tiling.attach(counts).repartitionById(n_blocks, "block"))
     with fixed_partitioning(spark, n_blocks):
-        tiles = tiles.repartition("block", "tile").sortWithinPartitions("block", "tile")
         with cached(checkpoint(blocks)) as blocks, cached(checkpoint(tiles)) as tiles:
             accounts = graph.nodes.select("node_id", "acct")
             yield BlockedGraph(accounts, blocks, tiles, n_blocks, sizes["n_nodes"], sizes["n_edges"])
@@ -159,7 +159,12 @@ def _links(pairs: DataFrame, counts: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _pack_tiles(links: DataFrame) -> DataFrame:
+def _place(tiles: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each block's first tile a partition of its own, and deal its further tiles to the following ones."""
+    return tiles.withColumn("place", F.expr(f"(block + tile) % {n_blocks}")).repartitionById(n_blocks, "place")
+
+
+def _pack_tiles(links: DataFrame, n_blocks: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("target_block", "target_row", "source_row", FROM_PAYERS)])
         tile = rows.select(["block", "tile"]).slice(0, 1)
@@ -170,8 +175,9 @@ def _pack_tiles(links: DataFrame) -> DataFrame:
             tile = tile.append_column(weighting, pa.array([packed[is_loop | (packed["weight"] != 0)].tobytes()]))
         return tile
 
-    tiles = links.withColumn("tile", F.expr("pmod(hash(target_block, target_row), n_tiles)")).groupBy("block", "tile")
-    return tiles.applyInArrow(pack, "block int, tile int, " + ", ".join(f"{name} binary" for name in _WEIGHTINGS))
+    links = _place(links.withColumn("tile", F.expr("pmod(hash(target_block, target_row), n_tiles)")), n_blocks)
+    schema = "block int, tile int, " + ", ".join(f"{name} binary" for name in _WEIGHTINGS)
+    return _place(links.groupBy(*_TILE_KEY).applyInArrow(pack, schema), n_blocks).sortWithinPartitions(*_TILE_KEY)
 
 
 def _pack_blocks(counts: DataFrame) -> DataFrame:

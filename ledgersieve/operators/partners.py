@@ -10,6 +10,8 @@ from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.accounts import flag_listed
 from ledgersieve.operators.ledger import by_side, complete_transfers, payments
 from ledgersieve.operators.ordering import top_rows
+from ledgersieve.operators.skew import TRANSFER_ENDS
+from ledgersieve.schemas import SIDES
 
 
 def by_pair(ledger: DataFrame) -> DataFrame:
@@ -38,34 +40,35 @@ def account_pairs(ledger: DataFrame) -> DataFrame:
 
 
 def flag_one_way(ledger: DataFrame, mode: str = "non_self") -> DataFrame:
-    """Distinct ``(from_acct, to_acct)`` pairs with ``is_one_way``, as ``RiskRules.one_way_mode`` defines it.
+    """One row per account and distinct partner: whether it ``pays`` it, ``is_paid`` by it, and ``is_one_way``.
 
-    Both directions of a pair meet in one group, which finds the reverse transfer without a self-join.
+    ``mode`` is a ``RiskRules.one_way_mode``. Both directions of a pair meet in one group, which finds the
+    reverse transfer without a self-join. An account's transfers with an unknown other end give it a row in
+    which all three are false, so every account of the ledger appears.
     """
     if mode not in ONE_WAY_MODES:
         raise ValueError(f"mode must be one of {ONE_WAY_MODES}")
-    is_one_way = "acct_lo <> acct_hi" + (" AND NOT (forward AND back)" if mode == "unreciprocated" else "")
-    return (
-        by_pair(ledger)
-        .groupBy("acct_lo", "acct_hi")
-        .agg(F.expr("bool_or(is_forward) AS forward"), F.expr("bool_or(NOT is_forward) AS back"))
-        .selectExpr(
-            "stack(2, acct_lo, acct_hi, forward, acct_hi, acct_lo, back) AS (from_acct, to_acct, occurs)",
-            f"{is_one_way} AS is_one_way",
-        )
-        .where("occurs")
-        .drop("occurs")
+    pairs = ledger.groupBy(F.least(*TRANSFER_ENDS).alias("lo"), F.greatest(*TRANSFER_ENDS).alias("hi")).agg(
+        F.expr("bool_or((from_acct <= to_acct) IS TRUE) AS upwards"),
+        F.expr("bool_or((from_acct >= to_acct) IS TRUE) AS downwards"),
     )
+    return pairs.selectExpr(
+        "stack(2, lo, hi, upwards, downwards, nullif(hi, lo), lo, downwards, upwards) AS (acct, partner, pays, is_paid)",
+        f"{'lo <> hi' if mode == 'non_self' else 'upwards <> downwards'} AS is_one_way",
+    ).where("acct IS NOT NULL")
 
 
 def partner_counts(ledger: DataFrame, mode: str = "non_self") -> DataFrame:
-    """Per account and side with a partner: all its partners, the one-way ones, and their ratio."""
-    return (
-        by_side(flag_one_way(ledger, mode))
-        .groupBy("acct", "side")
-        .agg(F.expr("count(*) AS total_partners"), F.expr("count_if(is_one_way) AS oneway_partners"))
-        .withColumn("oneway_ratio", F.expr("oneway_partners / total_partners"))
-    )
+    """Per account of the ledger and on both sides: all its partners, the one-way ones, and their ratio."""
+    measures = []
+    for side, counts in zip(SIDES, ("pays", "is_paid")):
+        partners, one_way = f"count_if({counts})", f"count_if({counts} AND is_one_way)"
+        measures += [
+            f"{partners} AS {side}_total_partners",
+            f"{one_way} AS {side}_oneway_partners",
+            f"{one_way} / greatest({partners}, 1) AS {side}_oneway_ratio",
+        ]
+    return flag_one_way(ledger, mode).groupBy("acct").agg(*map(F.expr, measures))
 
 
 def top_counterparties(ledger: DataFrame, alerts: DataFrame, k: int = 3) -> DataFrame:
@@ -77,8 +80,8 @@ def top_counterparties(ledger: DataFrame, alerts: DataFrame, k: int = 3) -> Data
     flows = by_side(flows.agg(F.expr("count(*) AS n_rows"), F.expr("sum(txn_amt_ntd) AS amt_sum")))
     order = [F.round("amt_sum", 5).desc(), F.asc("partner")]
     largest = top_rows(flows.drop("from_acct", "to_acct"), ["acct", "side"], order, k, "partner_rank")
-    side_totals = flows.groupBy("acct", "side").agg(F.expr("sum(amt_sum) AS side_total"))
-    shares = largest.join(side_totals, ["acct", "side"])
+    side_totals = by_side(payments(ledger)).groupBy("acct", "side").agg(F.expr("sum(txn_amt_ntd) AS side_total"))
+    shares = largest.join(side_totals.hint("merge"), ["acct", "side"])
     return flag_listed(shares, alerts, "partner_alerted", on="partner").selectExpr(
         "acct",
         "side",

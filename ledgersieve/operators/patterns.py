@@ -1,7 +1,7 @@
 """Laundering patterns in the timing of transfers.
 
 Windows never span an account's whole history of transfers. Rows are first merged per second and then cut
-by day, so one window holds at most two days' seconds, however busy the account.
+by time, so a window holds at most one row for each second of a few days, however busy the account.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from ledgersieve.functions.aggregates import total
 from ledgersieve.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, to_timestamp
 from ledgersieve.operators.ledger import by_side, payments, timed_transfers
 
+SLICE_SECONDS = 16 * SECONDS_PER_DAY
+
 
 def structuring_bursts(
     ledger: DataFrame,
@@ -66,35 +68,44 @@ def structuring_bursts(
 def rapid_pass_through(ledger: DataFrame, max_gap_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Per payer, the payments made within ``max_gap_seconds`` of the latest money it received.
 
-    The latest receipt is looked for within the payment's day, and else carried over from earlier days.
+    Time is cut into slices, and a receipt near the end of one also counts in the next, so rapid payments are
+    found within their slice. A longer gap across slices can only be an account's least if it ends at a
+    slice's first payment, which is settled from one row per slice.
     """
+    length = max(SLICE_SECONDS, max_gap_seconds)
+    slices = f"sequence(floor(instant / {length}), floor((instant + if(side = 'to', {max_gap_seconds}, 0)) / {length}))"
     seconds = (
         by_side(timed_transfers(payments(ledger)))
-        .groupBy("acct", F.expr(f"floor(instant / {SECONDS_PER_DAY}) AS day"), "instant")
+        .withColumn("slice", F.expr(f"explode({slices})"))
+        .groupBy("acct", "slice", "instant")
         .agg(
             F.expr("count_if(side = 'from') AS n_paid"),
             total("txn_amt_ntd", where="side = 'from'").alias("amt_paid"),
             F.expr("max(if(side = 'to', instant, NULL)) AS receipt"),
         )
     )
-    earlier_days = "PARTITION BY acct ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = (
-        seconds.groupBy("acct", "day")
-        .agg(F.max("receipt").alias("receipt"))
-        .selectExpr("acct", "day", f"max(receipt) OVER ({earlier_days}) AS carried")
-    )
-    gap = "instant - coalesce(max(receipt) OVER (PARTITION BY acct, day ORDER BY instant), carried)"
+    gap = "if(n_paid > 0, instant - max(receipt) OVER (PARTITION BY acct, slice ORDER BY instant), NULL)"
     is_rapid = f"gap <= {max_gap_seconds}"
-    return (
-        seconds.join(carried, ["acct", "day"])
-        .withColumn("gap", F.expr(gap))
-        .where("n_paid > 0")
-        .groupBy("acct")
+    per_slice = (
+        seconds.withColumn("gap", F.expr(gap))
+        .groupBy("acct", "slice")
         .agg(
             F.sum("n_paid").alias("n_payments"),
             total("n_paid", where=is_rapid).alias("n_rapid"),
             total("amt_paid", where=is_rapid).alias("rapid_amt"),
-            F.min("gap").alias("min_gap_seconds"),
+            F.min("gap").alias("gap_within"),
+            F.expr("min(if(n_paid > 0, instant, NULL)) AS first_payment"),
+            F.max("receipt").alias("last_receipt"),
+        )
+    )
+    earlier = "PARTITION BY acct ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        per_slice.withColumn("gap_across", F.expr(f"first_payment - max(last_receipt) OVER ({earlier})"))
+        .where("n_payments > 0")
+        .groupBy("acct")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_payments", "n_rapid", "rapid_amt")),
+            F.expr("min(least(gap_within, gap_across)) AS min_gap_seconds"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Per-account behaviour and risk features.
 
 A *block* is a set of named aggregates over the transfers on one side of an account. Any number of blocks
-are computed in a single grouped pass, and every aggregate has a fixed-size buffer, so a hub's rows are
+are computed in one grouped pass per side, and every aggregate has a fixed-size buffer, so a hub's rows are
 combined on the map side before anything is shuffled.
 """
 
@@ -50,12 +50,9 @@ def diversity_counts(ledger: DataFrame, codes: Vocabulary) -> Block:
 
 
 def category_counts(vocabulary: Vocabulary) -> Block:
-    """Transfers per vocabulary entry. Named by position, as values may differ only in case."""
-    entries = [(column, value) for column, values in vocabulary.items() for value in values]
-    return {
-        f"category_{position}": F.count_if(F.equal_null(column, F.lit(value)))
-        for position, (column, value) in enumerate(entries)
-    }
+    """Transfers per vocabulary entry. An array rather than columns, as values may differ only in case."""
+    matches = (F.equal_null(column, F.lit(value)) for column, values in vocabulary.items() for value in values)
+    return {"category_counts": F.array(*(F.sum(match.cast("int")) for match in matches))}
 
 
 def currency_risk_profile() -> Block:
@@ -102,25 +99,32 @@ def behaviour_profile() -> Block:
     return off_hours_profile() | channel_risk_profile() | cross_bank_profile() | small_amount_profile()
 
 
-def profile_sides(ledger: DataFrame, block: Block) -> DataFrame:
-    """Evaluate a block per account and side. Works on streams too."""
+def profile_by_side(ledger: DataFrame, block: Block) -> DataFrame:
+    """Evaluate a block in long form, with a row per account and side. Works on streams too."""
     aggregated = by_side(ledger).groupBy("acct", "side").agg(*block.values())
     return aggregated.toDF("acct", "side", *block)
 
 
-def merge_sides(*profiles: DataFrame) -> DataFrame:
-    """Turn tables keyed by account and side into one row per account, with 0 for what is missing.
+def profile_sides(ledger: DataFrame, block: Block) -> list[DataFrame]:
+    """Evaluate a block per payer and per payee, naming aggregate ``x`` as ``from_x`` and as ``to_x``."""
+    return [
+        ledger.where(f"{side}_acct IS NOT NULL")
+        .groupBy(f"{side}_acct")
+        .agg(*block.values())
+        .toDF("acct", *(f"{side}_{name}" for name in block))
+        for side in SIDES
+    ]
+
+
+def merge_sides(first: DataFrame, *others: DataFrame, how: str = "full") -> DataFrame:
+    """Join per-account profiles into one row per account, with 0 for a missing number.
 
-    Column ``x`` becomes ``from_x`` and ``to_x``. One shuffle does the work of all the outer joins.
+    Each profile leaves its aggregation partitioned by account, so the joins shuffle nothing.
     """
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
-    names = [name for name in rows.columns if name not in ("acct", "side")]
-    columns = (
-        f"coalesce(max({name}) FILTER (WHERE side = '{side}'), 0) AS {side}_{name}"
-        for side in SIDES
-        for name in names
+    merged = reduce(lambda left, right: left.join(right.hint("merge"), "acct", how), others, first)
+    return merged.selectExpr(
+        *(f"coalesce({name}, 0) AS {name}" if kind in ("bigint", "double") else name for name, kind in merged.dtypes)
     )
-    return rows.groupBy("acct").agg(*map(F.expr, columns))
 
 
 def flow_balance(features: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def flow_profile(ledger: DataFrame) -> DataFrame:
     """Per account of a prepared ledger: amounts, mean hour and diversity on both sides, and their balance."""
     codes = list_codes(ledger, list(DIVERSITY_COLUMNS.values()))
     block = amount_stats() | hour_stats() | diversity_counts(ledger, codes)
-    return flow_balance(merge_sides(profile_sides(ledger, block)))
+    return flow_balance(merge_sides(*profile_sides(ledger, block)))
 
 
 def account_features(
@@ -152,21 +156,22 @@ def account_features(
         vocabulary = category_vocabulary(codes)
     flow = amount_stats() | hour_stats() | diversity_counts(ledger, codes)
     currency = currency_risk_profile() if "currency_type" in ledger.columns else {}
-    behaviour, counts = behaviour_profile(), category_counts(vocabulary)
+    behaviour = behaviour_profile()
     partners = partner_counts(ledger, rules.one_way_mode)
-    sides = profile_sides(add_risk_signals(ledger, rules), flow | currency | behaviour | counts)
+    sides = profile_sides(add_risk_signals(ledger, rules), flow | currency | behaviour | category_counts(vocabulary))
 
-    def named(block: Iterable[str], sides: Iterable[str] = SIDES) -> list[str]:
-        return [f"{side}_{name}" for side in sides for name in block]
+    def named(block: Iterable[str]) -> list[str]:
+        return [f"{side}_{name}" for side in SIDES for name in block]
 
-    features = flow_balance(merge_sides(sides, partners)).selectExpr(
+    no_counts = f"array_repeat(0L, {sum(map(len, vocabulary.values()))})"
+    features = flow_balance(merge_sides(partners, *sides, how="left")).selectExpr(
         "acct",
         *named(flow),
         "net_amt",
         "io_ratio",
         *named(currency),
-        *named(partners.drop("acct", "side").columns),
+        *partners.columns[1:],
         *named(behaviour),
-        *(f"cast(array({', '.join(named(counts, [side]))}) AS array<long>) AS {side}_category_counts" for side in SIDES),
+        *(f"coalesce({name}, {no_counts}) AS {name}" for name in named(["category_counts"])),
     )
     return features, vocabulary

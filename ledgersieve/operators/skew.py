@@ -19,6 +19,8 @@ SAMPLE_SHARE = 0.01
 MIN_SHARD_ROWS = 25_000
 # A stream cannot be sampled in advance, so every one of its keys is split this many ways.
 STREAM_SHARDS = 32
+# Sizes estimated from compressed files are only trusted when they fit this many times over.
+COMPRESSION_ALLOWANCE = 20
 
 SALT = "_salt"
 TRANSFER_ENDS = {"from_acct": "from_", "to_acct": "to_"}
@@ -67,15 +69,15 @@ class HotKeys:
 class Lookup:
     """A table with one row per key, ready to be joined onto rows whose keys may be very uneven.
 
-    The table is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``, by the size of its files or
-    else as measured while checkpointing it. Beyond that it is shuffled, with the hot keys salted.
+    The table is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``. Unless its files are tiny,
+    that is measured while checkpointing it. A larger table is shuffled, with the hot keys salted.
     """
 
     def __init__(self, table: DataFrame, key: str = "acct"):
         limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
         self.key = key
         self.table = table
-        self.is_small = _estimated_bytes(table) <= limit
+        self.is_small = _estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit
         if not self.is_small:
             row_bytes = " + ".join(_value_bytes(column) for column in table.schema)
             self.table, measured = checkpoint_measuring(table, n_bytes=f"sum({row_bytes})")

@@ -27,7 +27,7 @@ def _unpivot(columns: Sequence[str]) -> str:
 
 def category_values(ledger: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``(category, category_value)`` for each distinct non-null value of the given columns."""
-    return ledger.selectExpr(_unpivot(columns)).dropna().distinct()
+    return ledger.select(*columns).distinct().selectExpr(_unpivot(columns)).dropna().distinct()
 
 
 def list_codes(ledger: DataFrame, columns: Sequence[str]) -> Vocabulary:

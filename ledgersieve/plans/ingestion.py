@@ -46,7 +46,7 @@ def profile_delivery(warehouse: Warehouse, paths: Mapping[str, str], rules: Ledg
     transfers, alerts, targets = (deliveries[feed].rows for feed in FEEDS)
     ledger = attach_alert_dates(transfers, alerts)
     totals = {name: amount_stats()[name] for name in ("txn_cnt", "amt_sum")}
-    flows = flow_balance(merge_sides(profile_sides(ledger.where(precedes_alerts()), totals))).drop("io_ratio")
+    flows = flow_balance(merge_sides(*profile_sides(ledger.where(precedes_alerts()), totals))).drop("io_ratio")
     profiles = mark_members(label_accounts(flows, alerts), targets, "is_target")
     stored = warehouse.table("account_profiles").replace(profiles)
 

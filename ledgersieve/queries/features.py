@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.operators import evaluation, partners, profiles
 from ledgersieve.operators.accounts import label_accounts
-from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, by_side
+from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, complete_transfers
 from ledgersieve.operators.matrix import scoring_frame
 from ledgersieve.operators.vocabulary import category_count_rows, category_values
 from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix
@@ -47,27 +47,25 @@ def currency_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each account's activity is in high-risk currencies, and its country risk."""
     tables = Tables(spark, data_dir)
     ledger = add_currency_signals(guarded_transfers(tables), tables.currency_rules)
-    return profiles.merge_sides(profiles.profile_sides(ledger, profiles.currency_risk_profile()))
+    return profiles.merge_sides(*profiles.profile_sides(ledger, profiles.currency_risk_profile()))
 
 
 def behaviour_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's off-hours, cross-bank and small transfers, and its channel risk."""
     tables = Tables(spark, data_dir)
     ledger = add_risk_signals(guarded_ledger(tables), tables.channel_rules)
-    return profiles.merge_sides(profiles.profile_sides(ledger, profiles.behaviour_profile()))
+    return profiles.merge_sides(*profiles.profile_sides(ledger, profiles.behaviour_profile()))
 
 
 def partner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's distinct payees and payers, and the share of them that is not the account itself."""
-    ledger = guarded_transfers(Tables(spark, data_dir))
-    facing_unknowns = by_side(ledger.where("from_acct IS NULL OR to_acct IS NULL")).select("acct", "side")
-    return profiles.merge_sides(partners.partner_counts(ledger), facing_unknowns)
+    return partners.partner_counts(guarded_transfers(Tables(spark, data_dir)))
 
 
 def unreciprocated_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, the payees that never paid it back and the payers that it never paid."""
-    counts = partners.partner_counts(guarded_transfers(Tables(spark, data_dir)), "unreciprocated")
-    return profiles.merge_sides(counts).selectExpr(
+    ledger = complete_transfers(guarded_transfers(Tables(spark, data_dir)))
+    return partners.partner_counts(ledger, "unreciprocated").selectExpr(
         "acct",
         "from_total_partners AS n_payees",
         "to_total_partners AS n_payers",

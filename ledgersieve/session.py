@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes building a wide plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One application, one session: without isolation, compiling generated code needs no remote class lookups.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -63,7 +65,11 @@ def fixed_partitioning(spark: SparkSession, n_partitions: int) -> AbstractContex
     Without adaptive execution a checkpoint remembers its partitioning, so the next pass joins it to the
     loop's cached tables without shuffling either.
     """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_partitions)}
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    }
     return session_settings(spark, settings)
 
 

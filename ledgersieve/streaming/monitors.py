@@ -15,7 +15,7 @@ from ledgersieve.functions.aggregates import total
 from ledgersieve.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, to_timestamp
 from ledgersieve.operators.ledger import add_risk_signals, between_accounts, normalise, prepare_ledger
 from ledgersieve.operators.partners import by_pair
-from ledgersieve.operators.profiles import amount_stats, profile_sides
+from ledgersieve.operators.profiles import amount_stats, profile_by_side
 from ledgersieve.sources.store import StoredTable
 from ledgersieve.streaming.sinks import upsert_updates
 
@@ -33,7 +33,7 @@ def account_profiles(
         "small_ratio": F.avg("is_small_txn"),
     }
     ledger = add_risk_signals(prepare_ledger(transfers, alerts, rules), risk)
-    return upsert_updates(profile_sides(ledger, block), table, key=["acct", "side"])
+    return upsert_updates(profile_by_side(ledger, block), table, key=["acct", "side"])
 
 
 def hourly_risk_volume(transfers: DataFrame, rules: LedgerRules, risk: RiskRules, table: StoredTable) -> DataStreamWriter:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve import config
@@ -44,6 +47,7 @@ def start_session(folder: Path) -> SparkSession:
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
@@ -150,6 +154,20 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     return float(np.mean((positives > negatives) + 0.5 * (positives == negatives)))
 
 
+@contextmanager
+def stopping(owner: Any, name: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped by a crash just before, or just after, its first call of a function."""
+    original = getattr(owner, name)
+
+    def crash(*arguments, **keywords):
+        if after:
+            original(*arguments, **keywords)
+        raise RuntimeError("simulated stop")
+
+    with mock.patch.object(owner, name, crash), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if isinstance(value, (str, int, datetime.date))]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, (float, list))]
