@@ -22,6 +22,11 @@ def account_universe(ledger: DataFrame) -> DataFrame:
     return distinct_accounts(by_side(ledger))
 
 
+def embedding_targets(known: DataFrame, targets: DataFrame) -> DataFrame:
+    """The accounts that need an embedding: those that are ``known`` from the ledger, and those to judge."""
+    return distinct_accounts(known, targets)
+
+
 def mark_members(accounts: DataFrame, members: DataFrame, name: str) -> DataFrame:
     """Add a boolean column that tells whether ``acct`` is listed in ``members``.
 

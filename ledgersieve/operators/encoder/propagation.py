@@ -124,7 +124,8 @@ def blocked_graph(graph: TransferGraph) -> Iterator[BlockedGraph]:
     )
     n_blocks = partitions_for(spark, sizes["n_links"], LEAST_BLOCK_LINKS, MOST_BLOCK_LINKS)
     counts = counts.withColumn("block", F.expr(f"int(node_id % {n_blocks})"))
-    tiling = Lookup(counts.groupBy("block").agg(F.expr(f"int(ceil(sum(n_links) / {MOST_TILE_LINKS})) AS n_tiles")), "block")
+    n_tiles = F.expr(f"int(ceil(sum(n_links) / {MOST_TILE_LINKS})) AS n_tiles")
+    tiling = Lookup(counts.groupBy("block").agg(n_tiles), key="block")
     tiles = _pack_tiles(tiling.attach(_links(pairs, counts, n_blocks)), n_blocks)
     blocks = _pack_blocks(tiling.attach(counts).repartitionById(n_blocks, "block"))
     with fixed_partitioning(spark, n_blocks):
@@ -187,7 +188,8 @@ def _pack_blocks(counts: DataFrame) -> DataFrame:
         matrices = {"scale": 1 / np.sqrt(1 + got - own), "degrees": np.column_stack([paid, got])}
         return pa.table(_pack(rows["block"][0].as_py(), rows["n_tiles"][0].as_py(), matrices))
 
-    return counts.groupBy("block").applyInArrow(pack, "block int, n_tiles int, n_rows int, scale binary, degrees binary")
+    schema = "block int, n_tiles int, n_rows int, scale binary, degrees binary"
+    return counts.groupBy("block").applyInArrow(pack, schema)
 
 
 def _scatter(message: BlockFunction, reads: list[str], kept: list[str], weighting: str, n_blocks: int) -> Callable:
@@ -222,6 +224,7 @@ def _partial_sums(links: np.ndarray, messages: np.ndarray) -> Iterator[dict]:
 def _gather(kept: list[str], into: str, summary: BlockFunction | None, weighting: str, n_blocks: int) -> Callable:
     """The task that takes a block, which sorts first, and adds up its parcels as they stream in."""
 
+    # Spark chooses streaming input by these type hints.
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrivals = _rows(batches)
         own, sums = next(arrivals), None

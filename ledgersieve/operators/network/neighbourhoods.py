@@ -29,15 +29,12 @@ def three_cycles(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(if(pays_upwards, struct(to_acct, amt), NULL))) AS payees"),
         F.expr("map_from_entries(collect_list(if(pays_upwards, NULL, struct(from_acct, amt)))) AS payers"),
     )
+    rotations = "array(from_acct, to_acct, third), array(to_acct, third, from_acct), array(third, from_acct, to_acct)"
     cycles = (
         Lookup(higher)
         .attach_each(legs, how="inner")
         .withColumn("third", F.expr("explode(array_intersect(map_keys(to_payees), map_keys(from_payers)))"))
-        .selectExpr(
-            "least(array(from_acct, to_acct, third), array(to_acct, third, from_acct), array(third, from_acct, to_acct))"
-            " AS ring",
-            "least(amt, to_payees[third], from_payers[third]) AS min_leg_amt",
-        )
+        .selectExpr(f"least({rotations}) AS ring", "least(amt, to_payees[third], from_payers[third]) AS min_leg_amt")
         .selectExpr("ring[0] AS acct_a", "ring[1] AS acct_b", "ring[2] AS acct_c", "min_leg_amt")
     )
     alerted = Lookup(distinct_accounts(alerts).withColumn("alerted", F.lit(1)))

@@ -53,7 +53,8 @@ def flag_one_way(ledger: DataFrame, mode: str = "non_self") -> DataFrame:
         F.expr("bool_or((from_acct >= to_acct) IS TRUE) AS downwards"),
     )
     return pairs.selectExpr(
-        "stack(2, lo, hi, upwards, downwards, nullif(hi, lo), lo, downwards, upwards) AS (acct, partner, pays, is_paid)",
+        "stack(2, lo, hi, upwards, downwards, nullif(hi, lo), lo, downwards, upwards)"
+        " AS (acct, partner, pays, is_paid)",
         f"{'lo <> hi' if mode == 'non_self' else 'upwards <> downwards'} AS is_one_way",
     ).where("acct IS NOT NULL")
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +53,7 @@ def approx_hub_accounts(ledger: DataFrame, min_share: float = 0.002) -> DataFram
     """
     suspects = ledger.freqItems([f"{side}_acct" for side in SIDES], min_share / 2).first()
     listed = sorted({account for accounts in suspects for account in accounts if account is not None})
-    suspect_rows = ledger.sparkSession.range(1).select(F.explode(F.lit(listed).cast("array<string>")).alias("acct"))
+    suspect_rows = ledger.sparkSession.createDataFrame(pa.table({"acct": pa.array(listed, pa.string())}))
     counted = (
         by_side(ledger)
         .join(F.broadcast(suspect_rows.withColumn("suspect", F.col("acct"))), "acct", "left")
@@ -112,10 +112,14 @@ def active_accounts(summaries: DataFrame, week_days: int = 7, span_days: int = 3
     earlier = (
         days.groupBy("span")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
-        .selectExpr(f"explode(sequence(span + 1, {math.floor(last_day / span_days) + 1})) AS span", "sketch")
+        .selectExpr(f"explode(sequence(span + 1, {last_day // span_days + 1})) AS span", "sketch")
     )
     so_far = F.expr("hll_union_agg(sketch) OVER (PARTITION BY span ORDER BY txn_date NULLS FIRST)")
     running = days.unionByName(earlier, allowMissingColumns=True).withColumn("so_far", so_far)
     return running.join(weekly, "txn_date").select(
-        "txn_date", "n_rows", _estimate("sketch").alias("active_day"), "active_week", _estimate("so_far").alias("active_ever")
+        "txn_date",
+        "n_rows",
+        _estimate("sketch").alias("active_day"),
+        "active_week",
+        _estimate("so_far").alias("active_ever"),
     )

@@ -29,7 +29,9 @@ def ingest_feed(warehouse: Warehouse, feed: str, path: str, rules: LedgerRules =
     return replace(delivery, rows=rows.read(), quarantine=quarantine.read())
 
 
-def ingest_all(warehouse: Warehouse, paths: Mapping[str, str], rules: LedgerRules = LedgerRules()) -> dict[str, Delivery]:
+def ingest_all(
+    warehouse: Warehouse, paths: Mapping[str, str], rules: LedgerRules = LedgerRules()
+) -> dict[str, Delivery]:
     """Load all three feeds, after checking that each has a file."""
     for feed in FEEDS:
         require_files(warehouse.spark, paths[feed], feed)

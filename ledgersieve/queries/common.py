@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgersieve.config import LedgerRules
 from ledgersieve.operators.accounts import label_accounts
-from ledgersieve.operators.ledger import default_columns, leakage_guard, normalise, prepare_ledger
+from ledgersieve.operators.ledger import alert_days, default_columns, leakage_guard, normalise, prepare_ledger
 from ledgersieve.operators.matrix import FeatureMatrix, model_matrix
 from ledgersieve.operators.profiles import account_features
+from ledgersieve.operators.skew import Lookup
 from ledgersieve.operators.subgraph import TransferGraph, candidate_graph, seed_accounts
 from ledgersieve.sources.deliveries import read_delivery
 from ledgersieve.sources.landing import land_lines
 from ledgersieve.sources.tables import Tables
-from ledgersieve.sources.workspace import new_folder
+from ledgersieve.sources.workspace import new_folder, snapshot
 
 
 def converted_ledger(tables: Tables) -> DataFrame:
@@ -32,9 +33,14 @@ def guarded_transfers(tables: Tables) -> DataFrame:
     return leakage_guard(default_columns(tables.transfers), tables.alerts)
 
 
+def reusable_ledger(tables: Tables) -> DataFrame:
+    """:func:`guarded_ledger` for work that reads it several times."""
+    return _for_reuse(guarded_ledger(tables), tables)
+
+
 def labelled_matrix(tables: Tables) -> FeatureMatrix:
     """Every account's label and tabular feature vector."""
-    features, vocabulary = account_features(guarded_ledger(tables), tables.risk_rules)
+    features, vocabulary = account_features(reusable_ledger(tables), tables.risk_rules)
     return model_matrix(label_accounts(features, tables.alerts), vocabulary)
 
 
@@ -44,7 +50,8 @@ def candidates(tables: Tables) -> DataFrame:
 
 def transfer_graph(tables: Tables) -> TransferGraph:
     """The guarded transfers one hop around alerted and target accounts."""
-    return candidate_graph(guarded_transfers(tables), candidates(tables))
+    ledger = _for_reuse(guarded_transfers(tables).select("from_acct", "to_acct"), tables)
+    return candidate_graph(ledger, candidates(tables))
 
 
 def landed_files(tables: Tables, feed: str) -> str:
@@ -56,3 +63,8 @@ def delivered_rows(tables: Tables, feed: str) -> DataFrame:
     """The good lines of one feed's CSV files."""
     rules = tables.ledger_rules if feed == "transfers" else LedgerRules()
     return read_delivery(tables.spark, landed_files(tables, feed), feed, rules).rows
+
+
+def _for_reuse(guarded: DataFrame, tables: Tables) -> DataFrame:
+    """Guarding again is cheaper than storing the result, unless the alerts are too many to broadcast."""
+    return guarded if Lookup(alert_days(tables.alerts)).is_small else snapshot(guarded)

@@ -33,12 +33,14 @@ def ingest_transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_alert_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert lists, with or without alert days, as one typed table."""
-    return ingest_feed(Warehouse.scratch(spark, "alerts"), "alerts", landed_files(Tables(spark, data_dir), "alerts")).rows
+    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark, "alerts")
+    return ingest_feed(warehouse, "alerts", landed_files(tables, "alerts")).rows
 
 
 def ingest_target_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists of accounts to judge as one table, repeats kept and any label discarded."""
-    return ingest_feed(Warehouse.scratch(spark, "targets"), "targets", landed_files(Tables(spark, data_dir), "targets")).rows
+    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark, "targets")
+    return ingest_feed(warehouse, "targets", landed_files(tables, "targets")).rows
 
 
 def profile_accounts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ _CHECKED_LINES = """
 WITH split AS (
     SELECT file_id, line_no, feed, line_text,
            list_transform(
-               regexp_extract_all(if(line_no = 1, ltrim(line_text, chr(65279)), line_text) || ',', '("([^"]|"")*"|[^,]*),', 1),
+               regexp_extract_all(without_mark || ',', '("([^"]|"")*"|[^,]*),', 1),
                lambda f: if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
            ) AS fields
-    FROM csv_lines
+    FROM (SELECT *, if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS without_mark FROM csv_lines)
 ),
 named AS (
     SELECT l.*, coalesce(h.fields, []) AS names,
@@ -18,8 +18,8 @@ named AS (
 )
 SELECT file_id, feed, names, map(names, list_resize(cells, len(names))) AS cell,
        line_no <> 1 AND line_text <> '' AS is_data,
-       list_has_all(names, if(feed = 'transfers', ['from_acct', 'to_acct', 'txn_amt', 'txn_date', 'txn_time'], ['acct']))
-           AS accepted,
+       if(feed = 'transfers', ['from_acct', 'to_acct', 'txn_amt', 'txn_date', 'txn_time'], ['acct']) AS required,
+       list_has_all(names, required) AS accepted,
        accepted AND len(cells) <= len(names)
            AND coalesce(regexp_full_match(cell['txn_amt'], '-?[0-9]+([.][0-9]+)?'), true)
            AND coalesce(regexp_full_match(cell['txn_date'], '-?[0-9]{1,5}'), true)
@@ -84,7 +84,8 @@ FROM ({both_sides(_guarded(DELIVERED_TRANSFERS, DELIVERED_ALERTS))}) GROUP BY ac
 """
 
 _ALL_TRANSFERS = " UNION ALL ".join(
-    f"SELECT from_acct, to_acct, txn_date, txn_amt_ntd FROM ({rows})" for rows in (CONVERTED_LEDGER, DELIVERED_TRANSFERS)
+    f"SELECT from_acct, to_acct, txn_date, txn_amt_ntd FROM ({rows})"
+    for rows in (CONVERTED_LEDGER, DELIVERED_TRANSFERS)
 )
 
 MERGED_ACCOUNT_STATISTICS = f"""

@@ -38,4 +38,5 @@ def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, weekly and cumulative active accounts, from a stored summary per day."""
     summaries = sketches.daily_activity_summaries(Tables(spark, data_dir).transfers)
-    return sketches.active_accounts(Warehouse.scratch(spark, "activity").table("daily_summaries").replace(summaries).read())
+    stored = Warehouse.scratch(spark, "activity").table("daily_summaries").replace(summaries)
+    return sketches.active_accounts(stored.read())

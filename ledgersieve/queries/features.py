@@ -9,7 +9,7 @@ from ledgersieve.operators.accounts import label_accounts
 from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, complete_transfers
 from ledgersieve.operators.matrix import scoring_frame
 from ledgersieve.operators.vocabulary import category_count_rows, category_values
-from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix
+from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix, reusable_ledger
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.tables import Tables
 
@@ -33,7 +33,7 @@ def transfer_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account sent and received: amounts, mean hour, channels, currencies and the balance."""
-    return profiles.flow_profile(guarded_ledger(Tables(spark, data_dir)))
+    return profiles.flow_profile(reusable_ledger(Tables(spark, data_dir)))
 
 
 def account_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's label and feature vector. The order of the features is stored for training and scoring."""
     matrix = labelled_matrix(Tables(spark, data_dir))
-    Warehouse.scratch(spark, "matrix").journal("layout").append({"names": matrix.names, "vocabulary": matrix.vocabulary})
+    layout = {"names": matrix.names, "vocabulary": matrix.vocabulary}
+    Warehouse.scratch(spark, "matrix").journal("feature_layout").append(layout)
     return matrix.rows
 
 
@@ -97,5 +98,5 @@ def target_scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each named feature alone tells alerted accounts from the rest."""
     tables = Tables(spark, data_dir)
-    features, _ = profiles.account_features(guarded_ledger(tables), tables.risk_rules, vocabulary={})
+    features, _ = profiles.account_features(reusable_ledger(tables), tables.risk_rules, vocabulary={})
     return evaluation.feature_separation(label_accounts(features, tables.alerts))

@@ -89,7 +89,8 @@ JOIN ({PARTNER_PROFILE}) USING (acct) JOIN ({BEHAVIOUR_RISK_PROFILE}) USING (acc
 _CATEGORIES = "(category_value FOR category IN (is_self_txn, from_acct_type, to_acct_type, channel_type))"
 
 ACCOUNT_CATEGORY_COUNTS = f"""
-SELECT acct, side, category, category_value, count(*) AS n_rows FROM ({GUARDED_SIDES}) UNPIVOT {_CATEGORIES} GROUP BY ALL
+SELECT acct, side, category, category_value, count(*) AS n_rows
+FROM ({GUARDED_SIDES}) UNPIVOT {_CATEGORIES} GROUP BY ALL
 """
 
 UNRECIPROCATED_PARTNERS = f"""

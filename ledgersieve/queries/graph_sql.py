@@ -67,7 +67,8 @@ def _projected(layer_no: int) -> str:
 def _layer(layer_no: int) -> str:
     value = "gamma * (u - running_mean) / sqrt(running_var + 0.00001) + beta"
     value = f"greatest({value}, 0)" if layer_no < 3 else value
-    return f"x{layer_no} AS MATERIALIZED (SELECT acct, list({value} ORDER BY dim) AS x FROM ({_projected(layer_no)}) GROUP BY acct)"
+    vectors = f"SELECT acct, list({value} ORDER BY dim) AS x FROM ({_projected(layer_no)}) GROUP BY acct"
+    return f"x{layer_no} AS MATERIALIZED ({vectors})"
 
 
 _ENCODED = f"WITH {_GRAPH}, {_layer(1)}, {_layer(2)}, {_layer(3)}"
@@ -88,7 +89,8 @@ NODE_EMBEDDINGS = f"{_ENCODED} SELECT acct, x AS embedding FROM x3"
 ACCOUNT_EMBEDDINGS = f"""
 {_ENCODED}
 SELECT acct, x IS NOT NULL AS in_graph, coalesce(x, repeat([0::DOUBLE], 64)) AS embedding
-FROM (SELECT acct FROM ({GUARDED_SIDES}) UNION SELECT acct FROM targets WHERE acct IS NOT NULL) LEFT JOIN x3 USING (acct)
+FROM (SELECT acct FROM ({GUARDED_SIDES}) UNION SELECT acct FROM targets WHERE acct IS NOT NULL)
+LEFT JOIN x3 USING (acct)
 """
 
 EDGE_SMOOTHNESS_LOSS = f"""

@@ -46,8 +46,8 @@ def activity_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account profiles and labels as they stood on four past days, free of later information."""
-    tables = Tables(spark, data_dir)
-    return backfill_profiles(Warehouse.scratch(spark, "snapshots"), guarded_ledger(tables), tables.alerts, SNAPSHOT_DAYS)
+    tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark, "snapshots")
+    return backfill_profiles(warehouse, guarded_ledger(tables), tables.alerts, SNAPSHOT_DAYS)
 
 
 def rolling_account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ kept AS (SELECT acct, count(*) AS n_kept FROM ({GUARDED_SIDES}) GROUP BY acct),
 nodes AS ({GRAPH_ACCOUNTS}),
 flags AS (
     SELECT acct IN ({ALERTED}) AS is_alerted, coalesce(acct IN (SELECT acct FROM targets), false) AS is_target,
-           n_kept IS NOT NULL AS has_history, n_seen IS DISTINCT FROM n_kept AS lost_rows, acct IN (FROM nodes) AS in_graph
+           n_kept IS NOT NULL AS has_history, n_seen IS DISTINCT FROM n_kept AS lost_rows,
+           acct IN (FROM nodes) AS in_graph
     FROM (SELECT acct FROM seen UNION FROM nodes) LEFT JOIN seen USING (acct) LEFT JOIN kept USING (acct)
 )
 SELECT *, count(*) AS n_accounts FROM flags GROUP BY ALL
@@ -125,6 +126,9 @@ SELECT acct, side,
        row_number() OVER (PARTITION BY acct, side ORDER BY round(amt_sum, 5) DESC, partner)::INT AS partner_rank,
        partner, n_rows, amt_sum, amt_sum / sum(amt_sum) OVER (PARTITION BY acct, side) AS amt_share,
        partner IN ({ALERTED}) AS partner_alerted
-FROM (SELECT acct, side, partner, count(*) AS n_rows, sum(txn_amt_ntd) AS amt_sum FROM ({both_sides(PAYMENTS)}) GROUP BY ALL)
+FROM (
+    SELECT acct, side, partner, count(*) AS n_rows, sum(txn_amt_ntd) AS amt_sum
+    FROM ({both_sides(PAYMENTS)}) GROUP BY ALL
+)
 QUALIFY partner_rank <= 3
 """

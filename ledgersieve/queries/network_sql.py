@@ -71,7 +71,8 @@ def _risk_step(i: int) -> str:
 
 PROPAGATED_RISK = f"""
 WITH {_GUARDED_NETWORK}, links AS MATERIALIZED ({both_sides("FROM edges")}),
-r0 AS MATERIALIZED (SELECT *, is_alerted::DOUBLE AS risk FROM (SELECT acct, acct IN ({ALERTED}) AS is_alerted FROM nodes)),
+marked AS (SELECT acct, acct IN ({ALERTED}) AS is_alerted FROM nodes),
+r0 AS MATERIALIZED (SELECT *, is_alerted::DOUBLE AS risk FROM marked),
 {_steps(10, _risk_step)}
 FROM r10
 """
@@ -130,7 +131,9 @@ WHERE a.from_acct < a.to_acct AND c.to_acct < c.from_acct
 """
 
 TARGET_ALERT_EXPOSURE = f"""
-WITH moves AS MATERIALIZED (SELECT *, partner IN ({ALERTED}) AS with_alerted FROM ({GUARDED_SIDES}) WHERE acct <> partner),
+WITH moves AS MATERIALIZED (
+    SELECT *, partner IN ({ALERTED}) AS with_alerted FROM ({GUARDED_SIDES}) WHERE acct <> partner
+),
 exposed AS (SELECT DISTINCT acct, partner FROM moves WHERE with_alerted),
 judged AS (
     SELECT m.*, EXISTS (FROM exposed e WHERE e.acct = m.partner AND e.partner <> m.acct) AS is_link

@@ -1,6 +1,13 @@
 """DuckDB SQL for what each streaming job must have stored once its stream is exhausted."""
 
-from ledgersieve.queries.common_sql import ALERT_DAYS, CONVERTED_LEDGER, GUARDED_LEDGER, GUARDED_SIDES, both_sides, timestamp_of
+from ledgersieve.queries.common_sql import (
+    ALERT_DAYS,
+    CONVERTED_LEDGER,
+    GUARDED_LEDGER,
+    GUARDED_SIDES,
+    both_sides,
+    timestamp_of,
+)
 from ledgersieve.queries.deliveries_sql import DELIVERED_TRANSFERS
 
 GUARDED_TRANSFERS = f"""

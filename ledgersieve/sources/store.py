@@ -31,26 +31,27 @@ class Journal:
         self.spark = spark
         self.path = path
         self._length = 0
-        self._latest: dict[str, Any] = {}
+        self._loaded: tuple[int, dict[str, Any]] = (0, {})
 
-    def __len__(self) -> int:
+    @property
+    def length(self) -> int:
         # Numbers have no gaps, so growing strides find the last one without listing a long history.
-        length, stride = self._length, 1
+        stride = 1
         while stride:
-            if files.exists(self.spark, self._entry(length + stride)):
-                length, stride = length + stride, stride * 2
+            if files.exists(self.spark, self._entry(self._length + stride)):
+                self._length, stride = self._length + stride, stride * 2
             else:
                 stride //= 2
-        if length != self._length:
-            self._length, self._latest = length, files.read_json(self.spark, self._entry(length))
-        return length
+        return self._length
 
     def latest(self) -> dict[str, Any]:
         """The last document; empty if there is none."""
-        return self._latest if len(self) else {}
+        if (number := self.length) != self._loaded[0]:
+            self._loaded = number, files.read_json(self.spark, self._entry(number))
+        return self._loaded[1]
 
     def append(self, document: dict[str, Any]) -> None:
-        files.create_json(self.spark, self._entry(len(self) + 1), document)
+        files.create_json(self.spark, self._entry(self.length + 1), document)
 
     def _entry(self, number: int) -> str:
         return f"{self.path}/{number:010d}.json"
@@ -67,7 +68,7 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of completed writes."""
-        return len(self._commits)
+        return self._commits.length
 
     @property
     def notes(self) -> dict[str, Any]:

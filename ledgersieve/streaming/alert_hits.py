@@ -19,16 +19,23 @@ from ledgersieve.streaming.sinks import for_each_batch, lacks_batch
 _WATCHLIST = "alert_watchlist"
 
 
-def screen_transfers(transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, warehouse: Warehouse) -> DataStreamWriter:
+def screen_transfers(
+    transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, warehouse: Warehouse
+) -> DataStreamWriter:
     """Keep, per account with an alert day, the transfers it made or received from that day onwards."""
     watchlist, history = warehouse.table(_WATCHLIST), warehouse.table("daily_activity")
-    moves = by_account(normalise(transfers, rules)).selectExpr("acct", "txn_date AS day", "false AS is_alert", "txn_amt_ntd")
-    events = moves.union(alerts.selectExpr("acct", "event_date", "true", "NULL")).dropna(subset=["acct", "day"])
+    events = (
+        by_account(normalise(transfers, rules))
+        .selectExpr("acct", "txn_date AS day", "false AS is_alert", "txn_amt_ntd")
+        .union(alerts.selectExpr("acct", "event_date", "true", "NULL"))
+        .dropna(subset=["acct", "day"])
+    )
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(watchlist, batch_id):
             return
-        daily = batch.groupBy("acct", "day", "is_alert").agg(F.expr("count(*) AS n_rows"), total("txn_amt_ntd").alias("amt"))
+        totals = F.expr("count(*) AS n_rows"), total("txn_amt_ntd").alias("amt")
+        daily = batch.groupBy("acct", "day", "is_alert").agg(*totals)
         history.replace_partitions(daily, by=F.lit(batch_id), only=[batch_id])
         changes = _changed_hits(history.read([batch_id]), history.read(range(batch_id)), watchlist)
         watchlist.upsert(changes, key=["acct"], batch_id=batch_id)

@@ -36,7 +36,9 @@ def account_profiles(
     return upsert_updates(profile_by_side(ledger, block), table, key=["acct", "side"])
 
 
-def hourly_risk_volume(transfers: DataFrame, rules: LedgerRules, risk: RiskRules, table: StoredTable) -> DataStreamWriter:
+def hourly_risk_volume(
+    transfers: DataFrame, rules: LedgerRules, risk: RiskRules, table: StoredTable
+) -> DataStreamWriter:
     """Keep volume, high-risk currency use and cross-bank traffic per channel and hour of event time."""
     ledger = add_risk_signals(normalise(transfers.where("txn_date IS NOT NULL"), rules), risk)
     hour = F.expr(f"txn_date * {SECONDS_PER_DAY}L + txn_hour * {SECONDS_PER_HOUR}")

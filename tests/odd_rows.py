@@ -15,7 +15,9 @@ TRANSFERS = [
     transfer(
         _draw.choice(_ACCOUNTS),
         "hub" if _draw.random() < 0.35 else _draw.choice(_ACCOUNTS),
-        _draw.choice([None, 0.0, -250.5, 999.99, 1000.0, 31.75, 8.5e8, *(_draw.randint(1, 99999) / 100 for _ in range(9))]),
+        _draw.choice(
+            [None, 0.0, -250.5, 999.99, 1000.0, 31.75, 8.5e8, *(_draw.randint(1, 99999) / 100 for _ in range(9))]
+        ),
         _draw.choice([None, -3, 0, 30, 31, 60, 90, 121, *range(1, 12)]),
         from_acct_type=_draw.choice(["01", "01", "02", None]),
         to_acct_type=_draw.choice(["01", "02", "1", None]),
@@ -47,7 +49,9 @@ TRANSFERS += [
 ALERTS = [("a01", 9), ("a01", 5), ("a01", None), ("a07", None), ("a08", 31), ("a08", 31), (None, 1), ("gone", 2)]
 ALERTS += [("no-transfers", 4), ("chain00", 100), ("ring1", 60), ("", 60)]
 
-TARGETS = [(account,) for account in ("a01", "a02", "a02", "A01", " a01", None, None, "unknown", "solo", "chain05", "hub")]
+TARGETS = [
+    (account,) for account in ("a01", "a02", "a02", "A01", " a01", None, None, "unknown", "solo", "chain05", "hub")
+]
 
 SHORT_HEADER = "from_acct,to_acct,txn_amt,txn_date,txn_time"
 
@@ -66,18 +70,26 @@ _FILES = {
         "a02,hub,5,122,10:00,TWD,UNK,memo,",
         'new,"",NaN,N/A,NULL',
     ],
-    (2, "transfers"): ['"currency","txn_time","txn_date","txn_amt","to_acct","from_acct"', *['"JPY","9:00","4","200","007","a09"'] * 2],
-    (3, "transfers"): [SHORT_HEADER + ",currency,currency_type,to_acct_type", "a10,a10,3,-2,x,USD,,01", "a10,a11,3,7,x,USD,EUR"],
+    (2, "transfers"): [
+        '"currency","txn_time","txn_date","txn_amt","to_acct","from_acct"', *['"JPY","9:00","4","200","007","a09"'] * 2
+    ],
+    (3, "transfers"): [
+        SHORT_HEADER + ",currency,currency_type,to_acct_type", "a10,a10,3,-2,x,USD,,01", "a10,a11,3,7,x,USD,EUR"
+    ],
     (4, "transfers"): [SHORT_HEADER, SHORT_HEADER, "a12,a13,1,122,10:00"],
     (5, "transfers"): [SHORT_HEADER.upper(), "a12,a13,1,122,10:00"],
     (6, "transfers"): [SHORT_HEADER],
-    (7, "alerts"): ["event_date,acct", "3,a01", "40,a08", "6,a07", "NA,a09", "soon,a10", "5,", "7,a11", "2,a11", ",gone"],
+    (7, "alerts"): [
+        "event_date,acct", "3,a01", "40,a08", "6,a07", "NA,a09", "soon,a10", "5,", "7,a11", "2,a11", ",gone"
+    ],
     (8, "alerts"): ["acct", "a12", "a12,extra"],
     (9, "targets"): ["acct", "acct", " ", "007", '"q""x,y"', "null", "a02", "a02"],
     (-10, "targets"): ["label,acct", "0,a10", "1"],
 }
 CSV_LINES = [
-    (file_id, line_no, feed, text) for (file_id, feed), lines in _FILES.items() for line_no, text in enumerate(lines, start=1)
+    (
+        file_id, line_no, feed, text
+    ) for (file_id, feed), lines in _FILES.items() for line_no, text in enumerate(lines, start=1)
 ]
 # A file whose line 1 is missing has no header, whatever its first line says.
 CSV_LINES += [(11, 2, "targets", "acct"), (11, 5, "targets", "a03")]

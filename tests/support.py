@@ -94,7 +94,9 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     random = np.random.default_rng(7)
     standard = {
         "fx_rates": config.NTD_RATES.items(),
-        "currency_risks": [(code, code in config.HIGH_RISK_CURRENCIES, risk) for code, risk in config.CURRENCY_SCORES.items()],
+        "currency_risks": [
+            (code, code in config.HIGH_RISK_CURRENCIES, risk) for code, risk in config.CURRENCY_SCORES.items()
+        ],
         "channel_risks": config.CHANNEL_SCORES.items(),
         "encoder_params": [
             (layer, dim, random.uniform(-0.3, 0.3, 2 if layer == 1 else 64), *random.uniform(0.1, 1.2, 5))
@@ -118,7 +120,9 @@ def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as plain tuples, with timestamps in UTC and without a zone."""
     table = result.toArrow()
-    columns = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns)
+    columns = (
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
+    )
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
@@ -130,7 +134,9 @@ def by_key(result: DataFrame, *key: str) -> dict[Any, dict[str, Any]]:
     return keyed
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order, with floating-point values equal up to a relative tolerance."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
     expected = sorted(expected, key=_order)
@@ -178,4 +184,6 @@ def _close(got: Any, wanted: Any, tolerance: float) -> bool:
         return True
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
-    return isinstance(got, float) and wanted is not None and math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 10)
+    return isinstance(got, float) and wanted is not None and math.isclose(
+        got, wanted, rel_tol=tolerance, abs_tol=tolerance / 10
+    )

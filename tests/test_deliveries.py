@@ -45,7 +45,9 @@ def test_bad_lines_are_quarantined_with_file_text_and_reason(warehouse, tmp_path
 
 def test_windows_line_endings_and_compression(spark, tmp_path):
     (tmp_path / "list.csv.gz").write_bytes(gzip.compress("\ufeffacct,event_date\r\n01,3\r\n\r\n02,4".encode()))
-    assert_same_rows(read_alerts(spark, str(tmp_path / "list.csv.gz")).select("acct", "event_date"), [("01", 3), ("02", 4)])
+    assert_same_rows(
+        read_alerts(spark, str(tmp_path / "list.csv.gz")).select("acct", "event_date"), [("01", 3), ("02", 4)]
+    )
 
 
 def test_a_long_file_is_split_across_tasks_and_loses_only_its_header(spark, tmp_path):

@@ -115,7 +115,9 @@ def test_a_given_vocabulary_fixes_the_features(transfers):
 
 def test_free_text_is_counted_exactly_but_refused_as_a_vocabulary(spark):
     n_values = vocabulary.MAX_CODES + 5
-    rows = [transfer("A", "B", currency_type=f"c{number % 70}", channel_type=f"t{number}") for number in range(n_values)]
+    rows = [
+        transfer("A", "B", currency_type=f"c{number % 70}", channel_type=f"t{number}") for number in range(n_values)
+    ]
     ledger = normalise(frame(spark, rows, "transfers"), LedgerRules())
     payer = by_key(flow_profile(ledger))["A"]
     assert (payer["from_curr_nuniq"], payer["from_ch_nuniq"]) == (70, n_values)
@@ -124,7 +126,11 @@ def test_free_text_is_counted_exactly_but_refused_as_a_vocabulary(spark):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.from_regex(r"\A[0-9]{1,3}:[0-7]?[0-9](:[0-7]?[0-9])?\s?\Z") | st.text(max_size=8), min_size=40, max_size=80))
+@given(
+    st.lists(
+        st.from_regex(r"\A[0-9]{1,3}:[0-7]?[0-9](:[0-7]?[0-9])?\s?\Z") | st.text(max_size=8), min_size=40, max_size=80
+    )
+)
 def test_only_well_formed_times_are_read(spark, texts):
     def expected(text):
         parts = re.fullmatch("([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?", text)

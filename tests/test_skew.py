@@ -41,7 +41,9 @@ def test_a_shuffled_lookup_spreads_hot_and_null_keys(spark, without_broadcasts,
     assert largest_partition_share(joined) < 0.25
     checks = joined.selectExpr("count(*)", "bool_and(value <=> if(int(acct) <= 2500, int(acct), NULL))")
     assert rows_of(checks) == [(N_ROWS, True)]
-    assert lookup.attach(uneven, how="left_semi").count() == lookup.attach(uneven, how="left_anti").count() == N_ROWS / 2
+    assert lookup.attach(
+        uneven, how="left_semi"
+    ).count() == lookup.attach(uneven, how="left_anti").count() == N_ROWS / 2
 
 
 def test_a_derived_table_is_only_broadcast_once_measured_as_small(spark):
@@ -59,7 +61,9 @@ def test_a_hubs_links_are_spread_and_all_receive_its_state(spark, uneven):
         sent = links.send(state)
         assert links.hubs == ["0"]
         assert largest_partition_share(sent) < 0.3
-        assert rows_of(sent.selectExpr("count(*)", "sum(value)")) == rows_of(edges.selectExpr("count(*)", "sum(int(src))"))
+        assert rows_of(sent.selectExpr("count(*)", "sum(value)")) == rows_of(
+            edges.selectExpr("count(*)", "sum(int(src))")
+        )
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 

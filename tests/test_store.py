@@ -53,7 +53,9 @@ def test_upserts_supersede_by_key_and_are_compacted(spark, warehouse, monkeypatc
 
 
 def test_only_the_named_partitions_are_replaced_even_by_nothing(spark, warehouse):
-    table = warehouse.table("t").replace_partitions(frame(spark, [("a", 1), ("b", 2), ("c", 12)], SCHEMA), F.col("label"))
+    table = warehouse.table("t").replace_partitions(
+        frame(spark, [("a", 1), ("b", 2), ("c", 12)], SCHEMA), F.col("label")
+    )
     table.replace_partitions(frame(spark, [("d", 1)], SCHEMA), F.col("label"), only=[1, 2])
     assert_same_rows(table.read(), [("d", 1), ("c", 12)])
     assert_same_rows(table.read(partitions=[2, 12]), [("c", 12)])
@@ -68,7 +70,11 @@ def test_work_goes_to_the_configured_folder_which_a_cluster_must_name(spark):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_decisions_come_back_exactly_as_written(spark, tmp_path, single_file):
-    rows = [(account, 1) for account in ("007", " padded ", "NA", 'q"x,y', "two\nlines", "back\\", "#1", "", None, None, "櫃")]
+    rows = [
+        (account, 1) for account in (
+            "007", " padded ", "NA", 'q"x,y', "two\nlines", "back\\", "#1", "", None, None, "櫃"
+        )
+    ]
     path = write_decisions(frame(spark, rows, SCHEMA).repartition(3), str(tmp_path), DAY, single_file)
     assert path == f"{tmp_path}/submission_2025-05-02_FINAL.csv"
     assert_same_rows(read_decisions(spark, path), rows)
