@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.vectors import from_matrix, sum_vectors
 from ledgersieve.operators.skew import Lookup
 from ledgersieve.operators.subgraph import TransferGraph
-from ledgersieve.session import fixed_partitioning, partitions_for
+from ledgersieve.session import fixed_partitioning, partitions_for, session_settings, shuffle_partitions
 from ledgersieve.sources.workspace import cached, checkpoint, checkpoint_measuring
 
 # One block inside a task: ``node_id`` and a matrix per column, each with a row per node.
@@ -43,6 +43,8 @@ DIFFERENCES = "differences"
 _WEIGHTINGS = (FROM_PAYERS, FROM_PAYEES, DIFFERENCES)
 # Node i is row i div n_blocks of block i mod n_blocks.
 _LINK = np.dtype([("source_row", "i4"), ("target_block", "i4"), ("target_row", "i4"), ("weight", "f8")])
+# A row is a whole block, so the cache must not gather thousands of them into one buffer.
+_ONE_ROW_PER_BATCH = {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
 _TILE_KEY = ["place", "block", "tile"]
 _HEADER = ("block", "n_tiles", "n_rows")
 
@@ -58,6 +60,7 @@ class BlockedGraph:
     blocks: DataFrame
     tiles: DataFrame
     n_blocks: int
+    n_partitions: int
     n_nodes: int
     n_edges: int
 
@@ -78,7 +81,8 @@ class BlockedGraph:
         """
         kept = ["scale", *keep]
         sent = dict.fromkeys([*kept, *reads])
-        senders = _place(blocks.selectExpr(*_HEADER, *sent, "explode(sequence(0, n_tiles - 1)) AS tile"), self.n_blocks)
+        senders = blocks.selectExpr(*_HEADER, *sent, "explode(sequence(0, n_tiles - 1)) AS tile")
+        senders = _place(senders, self.n_partitions)
         tiles = self.tiles.selectExpr(*_TILE_KEY, f"{weighting} AS links")
         columns = ", ".join([*(f"{name} int" for name in _HEADER), *(f"{name} binary" for name in kept)])
         # Earlier steps joined the tiles too. Spark renames the right side of a self-join, which would hide
@@ -88,7 +92,7 @@ class BlockedGraph:
             f"{columns}, sender long, rows binary, sums binary",
         )
         # Adding parcels in a fixed order makes results repeat to the last bit.
-        parcels = parcels.repartitionById(self.n_blocks, "block").sortWithinPartitions("block", "sender")
+        parcels = parcels.repartitionById(self.n_partitions, "block").sortWithinPartitions("block", "sender")
         return parcels.groupBy("block").applyInArrow(
             _gather(kept, into, summary, weighting, self.n_blocks),
             f"{columns}, {into} binary, summary array<double>",
@@ -126,12 +130,17 @@ def blocked_graph(graph: TransferGraph) -> Iterator[BlockedGraph]:
     counts = counts.withColumn("block", F.expr(f"int(node_id % {n_blocks})"))
     n_tiles = F.expr(f"int(ceil(sum(n_links) / {MOST_TILE_LINKS})) AS n_tiles")
     tiling = Lookup(counts.groupBy("block").agg(n_tiles), key="block")
-    tiles = _pack_tiles(tiling.attach(_links(pairs, counts, n_blocks)), n_blocks)
-    blocks = _pack_blocks(tiling.attach(counts).repartitionById(n_blocks, "block"))
-    with fixed_partitioning(spark, n_blocks):
-        with cached(checkpoint(blocks)) as blocks, cached(checkpoint(tiles)) as tiles:
-            accounts = graph.nodes.select("node_id", "acct")
-            yield BlockedGraph(accounts, blocks, tiles, n_blocks, sizes["n_nodes"], sizes["n_edges"])
+    n_partitions = min(n_blocks, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    tiles = _pack_tiles(tiling.attach(_links(pairs, counts, n_blocks)), n_partitions)
+    blocks = _pack_blocks(tiling.attach(counts).repartitionById(n_partitions, "block"))
+    with (
+        fixed_partitioning(spark, n_partitions),
+        session_settings(spark, _ONE_ROW_PER_BATCH),
+        cached(checkpoint(blocks)) as blocks,
+        cached(checkpoint(tiles)) as tiles,
+    ):
+        accounts = graph.nodes.select("node_id", "acct")
+        yield BlockedGraph(accounts, blocks, tiles, n_blocks, n_partitions, sizes["n_nodes"], sizes["n_edges"])
 
 
 def _transfer_counts(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -160,12 +169,12 @@ def _links(pairs: DataFrame, counts: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
-def _place(tiles: DataFrame, n_blocks: int) -> DataFrame:
-    """Give each block's first tile a partition of its own, and deal its further tiles to the following ones."""
-    return tiles.withColumn("place", F.expr(f"(block + tile) % {n_blocks}")).repartitionById(n_blocks, "place")
+def _place(tiles: DataFrame, n_partitions: int) -> DataFrame:
+    """Put a block's first tile into the block's own partition, and deal its other tiles to the following ones."""
+    return tiles.withColumn("place", F.expr("block + tile")).repartitionById(n_partitions, "place")
 
 
-def _pack_tiles(links: DataFrame, n_blocks: int) -> DataFrame:
+def _pack_tiles(links: DataFrame, n_partitions: int) -> DataFrame:
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("target_block", "target_row", "source_row", FROM_PAYERS)])
         tile = rows.select(["block", "tile"]).slice(0, 1)
@@ -176,9 +185,9 @@ def _pack_tiles(links: DataFrame, n_blocks: int) -> DataFrame:
             tile = tile.append_column(weighting, pa.array([packed[is_loop | (packed["weight"] != 0)].tobytes()]))
         return tile
 
-    links = _place(links.withColumn("tile", F.expr("pmod(hash(target_block, target_row), n_tiles)")), n_blocks)
+    links = _place(links.withColumn("tile", F.expr("pmod(hash(target_block, target_row), n_tiles)")), n_partitions)
     schema = "block int, tile int, " + ", ".join(f"{name} binary" for name in _WEIGHTINGS)
-    return _place(links.groupBy(*_TILE_KEY).applyInArrow(pack, schema), n_blocks).sortWithinPartitions(*_TILE_KEY)
+    return _place(links.groupBy(*_TILE_KEY).applyInArrow(pack, schema), n_partitions).sortWithinPartitions(*_TILE_KEY)
 
 
 def _pack_blocks(counts: DataFrame) -> DataFrame:

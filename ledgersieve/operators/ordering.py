@@ -14,22 +14,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.session import shuffle_partitions
-from ledgersieve.sources.workspace import checkpoint
+from ledgersieve.sources.workspace import checkpoint_measuring
 
 BUCKETS_PER_PARTITION = 4
 MAX_BUCKETS = 1 << 15
+SAMPLES_PER_BUCKET = 16
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
     """Per group, accumulate measures from the greatest ``value`` downwards.
 
     ``rows`` must hold each value once per group. For each measure ``m`` this adds ``m_running``, over the
-    rows with this value or a greater one, and ``m_total``, over the whole group. Buckets follow the
-    quantiles of the values, so they are even however the values are distributed.
+    rows with this value or a greater one, and ``m_total``, over the whole group. Bucket limits come from a
+    sample of bounded size, so buckets are even however the values are distributed. Results are exact.
     """
-    rows = checkpoint(rows)
-    n_buckets = _bucket_count(rows)
-    cuts = rows.approxQuantile(value, [i / n_buckets for i in range(1, n_buckets)], 0.5 / n_buckets)
+    rows, sizes = checkpoint_measuring(rows, n_rows="count(*)")
+    share = min(1.0, SAMPLES_PER_BUCKET * _bucket_count(rows) / max(sizes["n_rows"], 1))
+    cuts = sorted(row[0] for row in rows.select(value).sample(share, seed=0).collect())[::SAMPLES_PER_BUCKET]
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_bucket").transform(rows)
     return _accumulate(bucketed.withColumn("_bucket", F.expr("-int(_bucket)")), group, [F.desc(value)], measures)

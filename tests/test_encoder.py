@@ -60,8 +60,8 @@ def test_the_plain_encoders_gradients_match_finite_differences():
 
 
 def test_training_with_split_tiles_equals_plain_training_and_resumes_exactly(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(propagation, "MOST_BLOCK_LINKS", 100)
-    monkeypatch.setattr(propagation, "MOST_TILE_LINKS", 30)
+    monkeypatch.setattr(propagation, "MOST_BLOCK_LINKS", 20)
+    monkeypatch.setattr(propagation, "MOST_TILE_LINKS", 8)
     layers = fresh_layers(SMALL.widths, SMALL.seed)
     plain = PlainEncoder(N_NODES, EDGES, layers)
     with propagation.blocked_graph(make_graph(spark)) as blocked:
