@@ -1,13 +1,13 @@
 """Weighted sums over each node's neighbours: the one step of the encoder that crosses partitions.
 
 This is a block-wise sparse matrix product. Nodes are dealt into *blocks*, each a DataFrame row that holds its
-nodes' vectors as packed matrices. The links that leave a block are cut into *tiles* of bounded size, so a hub
-that pays many accounts only adds tiles. To propagate, tiles are joined to their block, each tile sums its
-messages per receiving node, and these partial sums are shuffled to the receivers' blocks. A hub that is paid
-by many accounts therefore gets one vector per tile rather than one per payer.
+nodes' vectors as packed matrices: node i is row i div n of block i mod n. The links that leave a block form
+a *tile*, except that a hub's links are cut into further tiles of their own. To propagate, each tile is joined
+to its senders and sums their messages per receiving node, and these partial sums are shuffled to the
+receivers' blocks. A hub that many accounts pay thus gets one vector per tile rather than one per payer.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,46 +15,31 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgersieve.functions.vectors import from_matrix, sum_vectors
+from ledgersieve.operators.encoder import kernels
+from ledgersieve.operators.encoder.kernels import WEIGHTINGS, BlockFunction, Step, each_row, unpack
 from ledgersieve.operators.skew import Lookup
 from ledgersieve.operators.subgraph import TransferGraph
 from ledgersieve.session import fixed_partitioning, partitions_for, session_settings, shuffle_partitions
 from ledgersieve.sources.workspace import cached, checkpoint, checkpoint_measuring
 
-# One block inside a task: ``node_id`` and a matrix per column, each with a row per node.
-Block = dict[str, np.ndarray]
-BlockFunction = Callable[[Block], np.ndarray]
-
 LEAST_BLOCK_LINKS = 10_000
 MOST_BLOCK_LINKS = 250_000
-MOST_TILE_LINKS = 2 * MOST_BLOCK_LINKS
+# A node with more links than this is a hub, and gets a tile for every so many of them.
+HUB_TILE_LINKS = 100_000
 # Block summaries beyond this many are added up on the cluster before they are collected.
 MAX_COLLECTED_SUMS = 256
 
-# The weightings of a node's links. With d = 1 + transfers received from others, and a loop on each node:
-# the convolution weighs payers by transfers / sqrt(d * d'),
-FROM_PAYERS = "from_payers"
-# its transpose, which carries gradients back, weighs payees likewise,
-FROM_PAYEES = "from_payees"
-# and the graph Laplacian sums the node's differences to the other end of each of its transfers.
-DIFFERENCES = "differences"
-
-_WEIGHTINGS = (FROM_PAYERS, FROM_PAYEES, DIFFERENCES)
-# Node i is row i div n_blocks of block i mod n_blocks.
-_LINK = np.dtype([("source_row", "i4"), ("target_block", "i4"), ("target_row", "i4"), ("weight", "f8")])
 # A row is a whole block, so the cache must not gather thousands of them into one buffer.
 _ONE_ROW_PER_BATCH = {"spark.sql.inMemoryColumnarStorage.batchSize": "1"}
 _TILE_KEY = ["place", "block", "tile"]
-_HEADER = ("block", "n_tiles", "n_rows")
 
 
 @dataclass(frozen=True)
 class BlockedGraph:
-    """A graph laid out for repeated propagation. Create one with :func:`blocked_graph`.
-
-    ``blocks`` starts with the matrices ``degrees``, the encoder's input, and ``scale``, which is 1 / sqrt(d).
-    """
+    """A graph laid out for repeated propagation. Create one with :func:`blocked_graph`."""
 
     accounts: DataFrame
     blocks: DataFrame
@@ -64,58 +49,47 @@ class BlockedGraph:
     n_nodes: int
     n_edges: int
 
-    def propagate(
-        self,
-        blocks: DataFrame,
-        weighting: str,
-        message: BlockFunction,
-        reads: Sequence[str],
-        into: str,
-        keep: Sequence[str] = (),
-        summary: BlockFunction | None = None,
-    ) -> DataFrame:
-        """Give each node, in matrix ``into``, the weighted sum of its neighbours' messages.
+    def propagate(self, blocks: DataFrame, step: Step) -> DataFrame:
+        """The blocks after a step, each with its ``summary`` for :meth:`total` to add up."""
+        n_blocks = self.n_blocks
 
-        ``message`` sees the matrices in ``reads``. The result also has those in ``keep``, and each resulting
-        block's ``summary`` for :meth:`total` to add up.
-        """
-        kept = ["scale", *keep]
-        sent = dict.fromkeys([*kept, *reads])
-        senders = blocks.selectExpr(*_HEADER, *sent, "explode(sequence(0, n_tiles - 1)) AS tile")
-        senders = _place(senders, self.n_partitions)
-        tiles = self.tiles.selectExpr(*_TILE_KEY, f"{weighting} AS links")
-        columns = ", ".join([*(f"{name} int" for name in _HEADER), *(f"{name} binary" for name in kept)])
-        # Earlier steps joined the tiles too. Spark renames the right side of a self-join, which would hide
-        # ``blocks`` from the cache, so they stay on the left.
-        parcels = senders.join(tiles.hint("merge"), _TILE_KEY).mapInArrow(
-            _scatter(message, ["scale", *reads], kept, weighting, self.n_blocks),
-            f"{columns}, sender long, rows binary, sums binary",
-        )
-        # Adding parcels in a fixed order makes results repeat to the last bit.
-        parcels = parcels.repartitionById(self.n_partitions, "block").sortWithinPartitions("block", "sender")
-        return parcels.groupBy("block").applyInArrow(
-            _gather(kept, into, summary, weighting, self.n_blocks),
-            f"{columns}, {into} binary, summary array<double>",
+        def scatter(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tile in each_row(tiles):
+                yield step.scatter(tile, n_blocks)
+
+        def gather(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield step.gather(each_row(arrivals), n_blocks)
+
+        senders = _place(_senders(blocks, [*step.kept, *step.reads]), self.n_partitions)
+        tiles = self.tiles.selectExpr(*_TILE_KEY, f"{step.weighting} AS links")
+        return (
+            # Spark renames the right side of a self-join, which would hide earlier steps from the cache.
+            senders.join(tiles.hint("merge"), _TILE_KEY)
+            .mapInArrow(scatter, from_arrow_schema(step.parcel_schema))
+            .repartitionById(self.n_partitions, "block")
+            # Adding parcels in a fixed order also makes results repeat to the last bit.
+            .sortWithinPartitions("block", F.asc_nulls_first("sender"))
+            .groupBy("block")
+            .applyInArrow(gather, from_arrow_schema(step.result_schema))
         )
 
     def total(self, blocks: DataFrame, width: int) -> np.ndarray:
         """The sum of all blocks' summaries, as a matrix with ``width`` columns."""
-        summaries = blocks.select("summary")
         if self.n_blocks > MAX_COLLECTED_SUMS:
-            summaries = blocks.groupBy(F.col("block") % MAX_COLLECTED_SUMS).agg(sum_vectors("summary").alias("summary"))
-        return np.sum([row.summary for row in summaries.collect()], axis=0).reshape(-1, width)
+            blocks = blocks.groupBy(F.col("block") % MAX_COLLECTED_SUMS).agg(sum_vectors("summary").alias("summary"))
+        return np.sum([row.summary for row in blocks.select("summary").collect()], axis=0).reshape(-1, width)
 
     def per_account(self, blocks: DataFrame, vectors: BlockFunction, reads: Sequence[str], name: str) -> DataFrame:
         """Leave the block layout: a checkpoint of ``acct`` and, in column ``name``, its row of ``vectors``."""
         n_blocks = self.n_blocks
 
         def unblock(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _rows(batches):
-                block = _unpack(row, reads, n_blocks)
+            for row in each_row(batches):
+                block = unpack(row, reads, n_blocks)
                 yield pa.record_batch({"node_id": block["node_id"], name: from_matrix(vectors(block))})
 
         rows = blocks.select("block", "n_rows", *reads).mapInArrow(unblock, f"node_id long, {name} array<double>")
-        return checkpoint(rows.join(self.accounts, "node_id").select("acct", name))
+        return checkpoint(rows.join(self.accounts.hint("merge"), "node_id").select("acct", name))
 
 
 @contextmanager
@@ -127,146 +101,67 @@ def blocked_graph(graph: TransferGraph) -> Iterator[BlockedGraph]:
         _transfer_counts(graph.nodes, pairs), n_nodes="count(*)", n_edges="sum(paid)", n_links="sum(n_links)"
     )
     n_blocks = partitions_for(spark, sizes["n_links"], LEAST_BLOCK_LINKS, MOST_BLOCK_LINKS)
-    counts = counts.withColumn("block", F.expr(f"int(node_id % {n_blocks})"))
-    n_tiles = F.expr(f"int(ceil(sum(n_links) / {MOST_TILE_LINKS})) AS n_tiles")
-    tiling = Lookup(counts.groupBy("block").agg(n_tiles), key="block")
     n_partitions = min(n_blocks, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-    tiles = _pack_tiles(tiling.attach(_links(pairs, counts, n_blocks)), n_partitions)
-    blocks = _pack_blocks(tiling.attach(counts).repartitionById(n_partitions, "block"))
+    links = _place(_links(pairs, counts, n_blocks), n_partitions)
+    tiles = links.groupBy(*_TILE_KEY).applyInArrow(kernels.pack_tile, from_arrow_schema(kernels.TILE_SCHEMA))
+    blocks = (
+        counts.withColumn("block", F.expr(f"int(node_id % {n_blocks})"))
+        .repartitionById(n_partitions, "block")
+        .groupBy("block")
+        .applyInArrow(kernels.pack_block, from_arrow_schema(kernels.block_schema(["scale", "degrees"])))
+    )
     with (
         fixed_partitioning(spark, n_partitions),
         session_settings(spark, _ONE_ROW_PER_BATCH),
         cached(checkpoint(blocks)) as blocks,
-        cached(checkpoint(tiles)) as tiles,
+        cached(checkpoint(_place(tiles, n_partitions).sortWithinPartitions(*_TILE_KEY))) as tiles,
     ):
         accounts = graph.nodes.select("node_id", "acct")
         yield BlockedGraph(accounts, blocks, tiles, n_blocks, n_partitions, sizes["n_nodes"], sizes["n_edges"])
 
 
 def _transfer_counts(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per node: the transfers it pays, receives and pays to itself, and at most how many links it has."""
+    """Per node: the transfers it pays, receives and pays to itself, its links at most, and its own tiles."""
     ends = pairs.selectExpr("stack(2, src, n, 0L, 0L, dst, 0L, n, if(src = dst, n, 0)) AS (node_id, paid, got, own)")
     return (
         ends.union(nodes.selectExpr("node_id", "0L", "0L", "0L"))
         .groupBy("node_id")
         .agg(*(F.sum(name).alias(name) for name in ("paid", "got", "own")), F.expr("count(*) AS n_links"))
+        .withColumn("n_tiles", F.expr(f"if(n_links > {HUB_TILE_LINKS}, ceil(n_links / {HUB_TILE_LINKS}), 0)"))
     )
 
 
 def _links(pairs: DataFrame, counts: DataFrame, n_blocks: int) -> DataFrame:
-    """A link each way for every pair and a loop on every node, with its unscaled weight per weighting."""
-    weights = ", ".join(_WEIGHTINGS)
-    between = pairs.where("src <> dst").selectExpr(
-        f"stack(2, src, dst, n, 0L, -n, dst, src, 0L, n, -n) AS (source, target, {weights})"
+    """A link each way for every pair and a loop on every node, with its tile and unscaled weights."""
+    last_tile = f"sum(n_tiles) OVER (PARTITION BY node_id % {n_blocks} ORDER BY node_id) AS last_tile"
+    hubs = Lookup(counts.where("n_tiles > 0").selectExpr("node_id", "n_tiles", last_tile), key="node_id")
+    both_ways = f"stack(2, src, dst, n, 0L, -n, dst, src, 0L, n, -n) AS (source, target, {', '.join(WEIGHTINGS)})"
+    between = hubs.attach(pairs.where("src <> dst").selectExpr(both_ways), on="source").selectExpr(
+        "source", "target", *WEIGHTINGS, "coalesce(int(last_tile - pmod(xxhash64(target), n_tiles)), 0) AS tile"
     )
-    loops = counts.selectExpr("node_id", "node_id", "1L", "1L", "paid + got - 2 * own")
+    loops = counts.selectExpr("node_id", "node_id", "1L", "1L", "paid + got - 2 * own", "0")
     return between.union(loops).selectExpr(
         f"int(source % {n_blocks}) AS block",
-        f"int(source div {n_blocks}) AS source_row",
+        "tile",
+        f"if(tile = 0, int(source div {n_blocks}), 0) AS source_row",
         f"int(target % {n_blocks}) AS target_block",
         f"int(target div {n_blocks}) AS target_row",
-        *_WEIGHTINGS,
+        *WEIGHTINGS,
     )
 
 
-def _place(tiles: DataFrame, n_partitions: int) -> DataFrame:
-    """Put a block's first tile into the block's own partition, and deal its other tiles to the following ones."""
-    return tiles.withColumn("place", F.expr("block + tile")).repartitionById(n_partitions, "place")
-
-
-def _pack_tiles(links: DataFrame, n_partitions: int) -> DataFrame:
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("target_block", "target_row", "source_row", FROM_PAYERS)])
-        tile = rows.select(["block", "tile"]).slice(0, 1)
-        # Only loops count in both directions. They stay even without weight, so every block gets a parcel.
-        is_loop = (rows[FROM_PAYERS].to_numpy() != 0) & (rows[FROM_PAYEES].to_numpy() != 0)
-        for weighting in _WEIGHTINGS:
-            packed = np.rec.fromarrays([rows[name].to_numpy() for name in (*_LINK.names[:-1], weighting)], dtype=_LINK)
-            tile = tile.append_column(weighting, pa.array([packed[is_loop | (packed["weight"] != 0)].tobytes()]))
-        return tile
-
-    links = _place(links.withColumn("tile", F.expr("pmod(hash(target_block, target_row), n_tiles)")), n_partitions)
-    schema = "block int, tile int, " + ", ".join(f"{name} binary" for name in _WEIGHTINGS)
-    return _place(links.groupBy(*_TILE_KEY).applyInArrow(pack, schema), n_partitions).sortWithinPartitions(*_TILE_KEY)
-
-
-def _pack_blocks(counts: DataFrame) -> DataFrame:
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("node_id")
-        paid, got, own = (rows[name].to_numpy().astype(float) for name in ("paid", "got", "own"))
-        matrices = {"scale": 1 / np.sqrt(1 + got - own), "degrees": np.column_stack([paid, got])}
-        return pa.table(_pack(rows["block"][0].as_py(), rows["n_tiles"][0].as_py(), matrices))
-
-    schema = "block int, n_tiles int, n_rows int, scale binary, degrees binary"
-    return counts.groupBy("block").applyInArrow(pack, schema)
-
-
-def _scatter(message: BlockFunction, reads: list[str], kept: list[str], weighting: str, n_blocks: int) -> Callable:
-    """The task that turns tiles into parcels. A block's first tile also forwards the block, with no sender."""
-    header = [(name, pa.int32()) for name in _HEADER] + [(name, pa.binary()) for name in kept]
-    schema = pa.schema([*header, ("sender", pa.int64()), ("rows", pa.binary()), ("sums", pa.binary())])
+def _senders(blocks: DataFrame, matrices: Sequence[str]) -> DataFrame:
+    """A row per tile: the whole block for its first tile, and only the hub's vectors for a hub's tile."""
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block = _unpack(row, reads, n_blocks)
-            sums = _partial_sums(np.frombuffer(row["links"], _LINK), _scaled(message(block), block, weighting))
-            parcels = [{"sender": row["block"] + n_blocks * row["tile"], **parcel} for parcel in sums]
-            yield pa.RecordBatch.from_pylist(parcels if row["tile"] else [row, *parcels], schema)
+    def needed_part(name: str) -> str:
+        stride = f"int(length({name}) div n_rows)"
+        return f"if(tile = 0, {name}, substring({name}, hub_row * {stride} + 1, {stride})) AS {name}"
 
-    return scatter
+    tiles = blocks.selectExpr("*", "posexplode(concat(array(NULL), hub_rows)) AS (tile, hub_row)")
+    header = ("block", "n_rows", "if(tile = 0, hub_rows, array()) AS hub_rows", "tile", "hub_row")
+    return tiles.selectExpr(*header, *map(needed_part, dict.fromkeys(matrices)))
 
 
-def _partial_sums(links: np.ndarray, messages: np.ndarray) -> Iterator[dict]:
-    """Per block that a tile links to: the rows that receive something, and the sum that each receives."""
-    if not len(links):
-        return
-    is_new = np.r_[True, (np.diff(links["target_block"]) != 0) | (np.diff(links["target_row"]) != 0)]
-    receivers, targets = links[is_new], np.cumsum(is_new) - 1
-    sources, weights = links["source_row"].astype(np.intp), links["weight"].copy()
-    sums = np.array([np.bincount(targets, values[sources] * weights) for values in messages.T.copy()]).T
-    blocks, starts = np.unique(receivers["target_block"], return_index=True)
-    for block, start, stop in zip(blocks.tolist(), starts, [*starts[1:], None]):
-        rows = receivers["target_row"][start:stop]
-        yield {"block": block, "rows": rows.tobytes(), "sums": sums[start:stop].tobytes()}
-
-
-def _gather(kept: list[str], into: str, summary: BlockFunction | None, weighting: str, n_blocks: int) -> Callable:
-    """The task that takes a block, which sorts first, and adds up its parcels as they stream in."""
-
-    # Spark chooses streaming input by these type hints.
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrivals = _rows(batches)
-        own, sums = next(arrivals), None
-        for parcel in arrivals:
-            rows = np.frombuffer(parcel["rows"], np.int32)
-            partial = np.frombuffer(parcel["sums"]).reshape(len(rows), -1)
-            if sums is None:
-                sums = np.zeros((own["n_rows"], partial.shape[1]))
-            sums[rows] += partial
-        block = _unpack(own, kept, n_blocks)
-        block[into] = _scaled(sums, block, weighting)
-        packed = _pack(own["block"], own["n_tiles"], {name: block[name] for name in [*kept, into]})
-        yield packed.append_column("summary", pa.array([summary(block).ravel() if summary else np.zeros(0)]))
-
-    return gather
-
-
-def _scaled(vectors: np.ndarray, block: Block, weighting: str) -> np.ndarray:
-    return vectors if weighting == DIFFERENCES else vectors * block["scale"]
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
-
-
-def _unpack(row: dict, names: Sequence[str], n_blocks: int) -> Block:
-    matrices = {name: np.frombuffer(row[name]).reshape(row["n_rows"], -1) for name in names}
-    return {"node_id": row["block"] + n_blocks * np.arange(row["n_rows"]), **matrices}
-
-
-def _pack(block: int, n_tiles: int, matrices: Block) -> pa.RecordBatch:
-    header = zip(_HEADER, (block, n_tiles, len(matrices["scale"])))
-    return pa.record_batch(
-        {name: pa.array([value], pa.int32()) for name, value in header}
-        | {name: [matrix.tobytes()] for name, matrix in matrices.items()}
-    )
+def _place(tiles: DataFrame, n_partitions: int) -> DataFrame:
+    """Put a block's first tile into the block's own partition, and deal its other tiles to the following ones."""
+    return tiles.withColumn("place", F.expr("block + tile")).repartitionById(n_partitions, "place")

@@ -86,9 +86,10 @@ labels(acct, group_id) USING KEY (acct) AS (
     FROM labels changed JOIN sides s USING (acct) JOIN recurring.labels known ON known.acct = s.partner
     WHERE changed.group_id < known.group_id GROUP BY 1
 )
-SELECT acct, group_id, count(*) OVER members AS group_size,
-       count(*) FILTER (acct IN ({ALERTED})) OVER members AS n_alerted
-FROM labels WINDOW members AS (PARTITION BY group_id)
+SELECT acct, group_id, group_size, n_alerted
+FROM labels JOIN (
+    SELECT group_id, count(*) AS group_size, count(*) FILTER (acct IN ({ALERTED})) AS n_alerted FROM labels GROUP BY 1
+) USING (group_id)
 """
 
 HOPS_TO_NEAREST_ALERT = f"""

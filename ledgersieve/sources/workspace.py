@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if configured:
+        # Spark qualifies the folder with a scheme and adds a subfolder for the application.
+        if f"{urlparse(configured).path.rstrip('/')}/" not in (current or ""):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgersieve-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersieve-"))
     return context.getCheckpointDir()
 
 

@@ -126,6 +126,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as it ran or, before any action, as it would start."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def by_key(result: DataFrame, *key: str) -> dict[Any, dict[str, Any]]:
     """A result's rows by their unique key, which defaults to ``acct``."""
     rows = [dict(zip(result.columns, row)) for row in rows_of(result)]

@@ -59,13 +59,14 @@ def test_the_plain_encoders_gradients_match_finite_differences():
                 assert (losses[0] - losses[1]) / 2e-6 == pytest.approx(expected[name][position], abs=1e-6)
 
 
-def test_training_with_split_tiles_equals_plain_training_and_resumes_exactly(spark, warehouse, monkeypatch):
+def test_training_with_hub_tiles_equals_plain_training_and_resumes_exactly(spark, warehouse, monkeypatch):
     monkeypatch.setattr(propagation, "MOST_BLOCK_LINKS", 20)
-    monkeypatch.setattr(propagation, "MOST_TILE_LINKS", 8)
+    monkeypatch.setattr(propagation, "HUB_TILE_LINKS", 8)
+    monkeypatch.setattr(propagation, "MAX_COLLECTED_SUMS", 8)
     layers = fresh_layers(SMALL.widths, SMALL.seed)
     plain = PlainEncoder(N_NODES, EDGES, layers)
     with propagation.blocked_graph(make_graph(spark)) as blocked:
-        assert blocked.tiles.count() > 2 * blocked.n_blocks
+        assert blocked.tiles.where("block = 0").count() > 6
         straight = stages.train_encoder(warehouse, blocked, layers, SMALL, warehouse.journal("straight"))
         for epochs in (1, 2):
             resumed = stages.train_encoder(

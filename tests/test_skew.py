@@ -10,7 +10,7 @@ from ledgersieve.operators.network.links import laid_out
 from ledgersieve.operators.ordering import running_totals, shuffled_positions, top_rows
 from ledgersieve.operators.skew import Lookup
 from ledgersieve.session import session_settings
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 N_ROWS = 600_000
 
@@ -93,5 +93,5 @@ def test_positions_are_dense_and_ignore_the_layout_of_the_input(spark):
 def test_top_rows_are_cut_before_a_group_meets_in_one_task(spark, k):
     top = top_rows(spark.range(9000).selectExpr("id", "id % 2 AS g"), ["g"], [F.desc("id")], k, "rank")
     assert_same_rows(top, [(8999 - offset, 1 - offset % 2, offset // 2 + 1) for offset in range(2 * k)])
-    plan = top._jdf.queryExecution().sparkPlan().toString()
+    plan = physical_plan(top)
     assert "Partial" in plan or plan.count("Window ") == 2
