@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.config import Settings
 from ledgersieve.plans.ingestion import ingest_feed
 from ledgersieve.plans.screening import STAGES, ScreeningRun
-from ledgersieve.schemas import FEEDS
+from ledgersieve.schemas import FEEDS, MissingColumnsError
 from ledgersieve.session import build_session
 from ledgersieve.sources.store import Warehouse
 
@@ -49,7 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgersieve").setLevel(logging.INFO)
-    arguments.run(build_session(), arguments)
+    try:
+        arguments.run(build_session(), arguments)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        raise SystemExit(f"ledgersieve: error: {error}") from error
 
 
 def _detect(spark: SparkSession, arguments: argparse.Namespace) -> None:

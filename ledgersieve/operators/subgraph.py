@@ -58,7 +58,8 @@ def graph_nodes(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
 
 def index_nodes(nodes: DataFrame) -> DataFrame:
     """Add ``node_id``, from 0 without gaps. The same accounts always get the same ids."""
-    return shuffled_positions(checkpoint(nodes), [], "acct", seed=0).withColumnRenamed("position", "node_id")
+    numbered = shuffled_positions(checkpoint(nodes.withColumn("graph", F.lit(0))), ["graph"], "acct", seed=0)
+    return numbered.drop("graph").withColumnRenamed("position", "node_id")
 
 
 def induced_subgraph(ledger: DataFrame, nodes: DataFrame) -> TransferGraph:

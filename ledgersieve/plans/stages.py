@@ -146,16 +146,15 @@ def decide(matrix: FeatureMatrix, targets: DataFrame, settings: Settings) -> Dec
     classifier, matrix = fit_holding_out(matrix, settings)
     validation = score_accounts(classifier, matrix.rows.where("is_validation"))
     judged = score_accounts(classifier, scoring_frame(targets.select("acct"), matrix))
-    scored = checkpoint(
-        validation.selectExpr("'validation' AS cohort", "acct", "score", "label").union(
-            judged.select(F.lit("target"), "acct", clip_scores("score"), F.lit(None))
-        )
+    cohorts = validation.selectExpr("'validation' AS cohort", "acct", "score", "label").union(
+        judged.select(F.lit("target"), "acct", clip_scores("score"), F.lit(None))
     )
-    choice = select_threshold(scored.withColumn("run_id", F.lit(0)), settings.threshold).first()
+    scored = checkpoint(cohorts.withColumn("run_id", F.lit(0)))
+    choice = select_threshold(scored, settings.threshold).drop("run_id").first()
     if choice is None:
         raise ValueError("there are neither validation accounts nor targets to choose a threshold for")
     log.info("threshold %.4f flags %d targets (fallback: %s)", choice.threshold, choice.alert_cnt, choice.used_fallback)
-    scores = scored.drop("label").withColumns(
+    scores = scored.drop("run_id", "label").withColumns(
         {
             "threshold": F.lit(choice.threshold),
             "used_fallback": F.lit(choice.used_fallback),

@@ -82,9 +82,10 @@ WITH RECURSIVE {_WHOLE_NETWORK},
 labels(acct, group_id) USING KEY (acct) AS (
     SELECT acct, acct FROM nodes
     UNION ALL
-    SELECT s.partner, min(changed.group_id)
-    FROM labels changed JOIN sides s USING (acct) JOIN recurring.labels known ON known.acct = s.partner
-    WHERE changed.group_id < known.group_id GROUP BY 1
+    SELECT partner, offered
+    FROM (SELECT partner, min(group_id) AS offered FROM labels JOIN sides USING (acct) GROUP BY partner)
+    JOIN recurring.labels known ON known.acct = partner
+    WHERE offered < known.group_id
 )
 SELECT acct, group_id, group_size, n_alerted
 FROM labels JOIN (

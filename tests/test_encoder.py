@@ -136,7 +136,8 @@ def test_unalerted_targets_are_matched_with_near_alerted_accounts(spark):
 
 
 def test_crowded_cells_and_identical_vectors_lose_no_query(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "CHUNK_VECTORS", 5)
+    monkeypatch.setattr(similarity, "CHUNK_VECTORS", 9)
+    monkeypatch.setattr(similarity, "MAX_PIVOTS_PER_CELL", 6)
     vectors = np.random.default_rng(2).normal(size=(360, 3))
     vectors[::3] = vectors[0]
     queries, known = (
