@@ -35,7 +35,7 @@ def connected_groups(network: Network) -> DataFrame:
         choices = links.selectExpr("stack(2, src, dst, dst, src) AS (acct, other)")
         own, others = (f"struct(xxhash64({len(merges)}, {name}) AS draw, {name} AS node)" for name in ("acct", "other"))
         chosen = snapshot(choices.groupBy("acct").agg(F.expr(f"least({own}, min({others})).node AS group")))
-        merge = Lookup(_follow(chosen, chosen))
+        merge = Lookup(_follow(chosen, chosen), reused=True)
         merges.append(merge.table)
         between = merge.attach_each(links, _ENDS).where("src_group <> dst_group")
         shrunk = between.selectExpr("least(src_group, dst_group) AS src", "greatest(src_group, dst_group) AS dst")

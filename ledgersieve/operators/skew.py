@@ -71,13 +71,14 @@ class Lookup:
 
     The table is broadcast if it fits ``spark.sql.autoBroadcastJoinThreshold``. Unless its files are tiny,
     that is measured while checkpointing it. A larger table is shuffled, with the hot keys salted.
+    Pass ``reused`` to have it checkpointed in any case, if ``table`` is to be read again afterwards.
     """
 
-    def __init__(self, table: DataFrame, key: str = "acct"):
+    def __init__(self, table: DataFrame, key: str = "acct", reused: bool = False):
         limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
         self.key = key
         self.table = table
-        self.is_small = _estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit
+        self.is_small = not reused and _estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit
         if not self.is_small:
             row_bytes = " + ".join(_value_bytes(column) for column in table.schema)
             self.table, measured = checkpoint_measuring(table, n_bytes=f"sum({row_bytes})")

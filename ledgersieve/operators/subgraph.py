@@ -64,7 +64,7 @@ def index_nodes(nodes: DataFrame) -> DataFrame:
 
 def induced_subgraph(ledger: DataFrame, nodes: DataFrame) -> TransferGraph:
     """Keep the transfers between indexed nodes, with repeats and self-transfers, and add their node ids."""
-    index = Lookup(nodes)
+    index = Lookup(nodes, reused=True)
     edges = index.attach_each(complete_transfers(ledger), how="inner")
     return TransferGraph(index.table, edges.selectExpr(*ledger.columns, "from_node_id AS src", "to_node_id AS dst"))
 

@@ -168,6 +168,7 @@ class DecisionRegister:
 def retract_transfers(warehouse: Warehouse, new_alerts: DataFrame) -> DataFrame:
     """Take what new alerts forbid out of the stored guarded ledger, rewriting only the periods affected.
 
+    The rows that stay are not altered, so their alert dates remain those that were known when they were stored.
     Returns the accounts whose features went stale, with their rows before and the rows and money removed.
     """
     table = warehouse.table(GUARDED_LEDGER)
