@@ -16,16 +16,20 @@ from ledgersieve.operators.profiles import amount_stats, flow_balance, merge_sid
 from ledgersieve.schemas import FEEDS
 from ledgersieve.session import map_concurrently
 from ledgersieve.sources.deliveries import Delivery, read_delivery, require_files
+from ledgersieve.sources.files import temporary_folder
 from ledgersieve.sources.store import Warehouse
+from ledgersieve.sources.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
 
 def ingest_feed(warehouse: Warehouse, feed: str, path: str, rules: LedgerRules = LedgerRules()) -> Delivery:
     """Load one feed's files into the tables ``<feed>`` and ``<feed>_quarantine``, and return them as stored."""
-    delivery = read_delivery(warehouse.spark, path, feed, rules)
-    quarantine = warehouse.table(f"{feed}_quarantine").replace(delivery.quarantine)
-    rows = warehouse.table(feed).replace(delivery.rows)
+    spark = warehouse.spark
+    with temporary_folder(spark, shared_folder(spark)) as scratch:
+        delivery = read_delivery(spark, path, feed, rules, scratch)
+        quarantine = warehouse.table(f"{feed}_quarantine").replace(delivery.quarantine)
+        rows = warehouse.table(feed).replace(delivery.rows)
     return replace(delivery, rows=rows.read(), quarantine=quarantine.read())
 
 

@@ -42,10 +42,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def snapshot(rows: DataFrame) -> DataFrame:
+def snapshot(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: readers skip unused columns and the planner knows the size."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "snapshot")
+    folder = f"{parent or shared_folder(spark)}/{unique_name('snapshot')}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -82,6 +82,22 @@ def test_training_with_hub_tiles_equals_plain_training_and_resumes_exactly(spark
     np.testing.assert_allclose([vector for _, vector in sorted(rows_of(embeddings))], plain.encode(), atol=1e-6)
 
 
+def test_training_recomputes_cached_blocks_that_are_lost_in_mid_epoch(spark, warehouse, monkeypatch):
+    total = propagation.BlockedGraph.total
+
+    def total_then_lose_all_caches(*arguments):
+        sums = total(*arguments)
+        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cache.unpersist(True)
+        return sums
+
+    monkeypatch.setattr(propagation.BlockedGraph, "total", total_then_lose_all_caches)
+    layers = fresh_layers(SMALL.widths, SMALL.seed)
+    with propagation.blocked_graph(make_graph(spark)) as blocked:
+        state = stages.train_encoder(warehouse, blocked, layers, SMALL, warehouse.journal("progress"))
+    assert state.losses == pytest.approx(PlainEncoder(N_NODES, EDGES, layers).train(SMALL))
+
+
 def test_continued_training_follows_the_plain_encoder(spark, odd_tables):
     plain, _ = PlainEncoder.of_tables(odd_tables, layers_from_table(Tables(spark, odd_tables).encoder_params))
     losses = plain.train(EncoderSettings(epochs=6, dropout=0.0))
