@@ -16,6 +16,9 @@ from ledgersieve.sources.deliveries import read_delivery
 from ledgersieve.sources.landing import land_lines
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import new_folder, snapshot
+from ledgersieve.streaming.sources import batch_number
+
+MERGE_BATCHES = 2
 
 
 def converted_ledger(tables: Tables) -> DataFrame:
@@ -65,6 +68,11 @@ def delivered_rows(tables: Tables, feed: str) -> DataFrame:
     return read_delivery(tables.spark, landed_files(tables, feed), feed, rules).rows
 
 
+def merge_batches(rows: DataFrame, key: str) -> list[DataFrame]:
+    """All rows, dealt into batches that never split a ``key``."""
+    return [rows.where(batch_number(MERGE_BATCHES, key) == batch) for batch in range(MERGE_BATCHES)]
+
+
 def _for_reuse(guarded: DataFrame, tables: Tables) -> DataFrame:
     """Guarding again is cheaper than storing the result, unless the alerts are too many to broadcast."""
     return guarded if Lookup(alert_days(tables.alerts)).is_small else snapshot(guarded)

@@ -9,13 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.plans.ingestion import ingest_all, ingest_feed, profile_delivery
 from ledgersieve.plans.registers import AccountStatistics, AlertRegister, retract_transfers
 from ledgersieve.plans.stages import prepare_stage
-from ledgersieve.queries.common import delivered_rows, landed_files
+from ledgersieve.queries.common import delivered_rows, landed_files, merge_batches
 from ledgersieve.sources.landing import land_lines
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.tables import Tables
-from ledgersieve.streaming.sources import batch_number
-
-MERGE_BATCHES = 2
 
 
 def load_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +58,8 @@ def merge_transfer_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark, "statistics")
     statistics = AccountStatistics(warehouse, tables.alerts, tables.ledger_rules)
     statistics.start(tables.transfers)
-    delivered = ingest_transfer_files(spark, data_dir)
-    for batch in range(MERGE_BATCHES):
-        statistics.merge(delivered.where(batch_number(MERGE_BATCHES, "file_id") == batch))
+    for batch in merge_batches(ingest_transfer_files(spark, data_dir), "file_id"):
+        statistics.merge(batch)
     return statistics.read()
 
 

@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.config import ThresholdRule
 from ledgersieve.operators import evaluation, thresholds
 from ledgersieve.plans.registers import DecisionRegister
-from ledgersieve.queries.common import converted_ledger
+from ledgersieve.queries.common import converted_ledger, merge_batches
 from ledgersieve.sources.decisions import read_decisions, write_decisions
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import checkpoint, new_folder
-from ledgersieve.streaming.sources import batch_number
-
-MERGE_BATCHES = 2
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +70,8 @@ def merge_decision_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's latest verdict and flag history, merged batch by batch from all runs' decisions."""
     decisions = checkpoint(_decisions(spark, data_dir))
     register = DecisionRegister(Warehouse.scratch(spark, "decisions"))
-    for batch in range(MERGE_BATCHES):
-        register.merge(decisions.where(batch_number(MERGE_BATCHES, "run_id") == batch))
+    for batch in merge_batches(decisions, "run_id"):
+        register.merge(batch)
     return register.table.read()
 
 
