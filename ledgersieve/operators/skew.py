@@ -78,7 +78,7 @@ class Lookup:
         limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
         self.key = key
         self.table = table
-        self.is_small = not reused and _estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit
+        self.is_small = not reused and estimated_bytes(table) * COMPRESSION_ALLOWANCE <= limit
         if not self.is_small:
             row_bytes = " + ".join(_value_bytes(column) for column in table.schema)
             self.table, measured = checkpoint_measuring(table, n_bytes=f"sum({row_bytes})")
@@ -106,7 +106,7 @@ class Lookup:
         return rows
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

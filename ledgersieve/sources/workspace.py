@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.sources.files import unique_name
+from ledgersieve.session import session_settings
+from ledgersieve.sources.files import temporary_folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# While a step of a long job is written: joins split their hot keys whatever the session says, and the step's
+# shuffle files go as soon as its table is safe.
+STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may do without the setting."""
@@ -63,6 +73,39 @@ def checkpoint_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return checkpoint(rows), observation.get
 
 
+class Scratch(ExitStack):
+    """The steps of a job, as snapshots in the shared folder that are removed when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[DataFrame, ExitStack] = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once. The result can be read until it is released or the block ends."""
+        spark, owner = rows.sparkSession, self.enter_context(ExitStack())
+        with session_settings(spark, STEP_SETTINGS):
+            table = snapshot(rows, owner.enter_context(temporary_folder(spark, shared_folder(spark))))
+        self._folders[table] = owner
+        return table
+
+    def write_counting(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """Also count, in the same pass, the rows that meet a SQL condition."""
+        rows, observation = measuring(rows, n_rows=f"count_if({condition})")
+        return self.write(rows), observation.get["n_rows"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Those that this block did not write are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).close()
+
+    @staticmethod
+    def result(rows: DataFrame) -> DataFrame:
+        """Write the last step, which outlives the block."""
+        with session_settings(rows.sparkSession, STEP_SETTINGS):
+            return snapshot(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lost blocks are recomputed from lineage."""
