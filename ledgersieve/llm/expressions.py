@@ -48,12 +48,3 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
-
-
-def document_key() -> Column:
-    """What identifies and orders documents when ids are null or repeated: the id, nulls last, then a text hash."""
-    return F.struct(
-        F.isnull("doc_id").alias("no_id"),
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-    )

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.corpus import read_documents, read_table
+from ledgersieve.llm.jaccard_join import jaccard_groups
+from ledgersieve.llm.line_dedup import deduplicate_lines
 from ledgersieve.llm.packing import cut_pieces, pack_pieces
 from ledgersieve.llm.piece_encoding import encode_texts
 from ledgersieve.llm.quality import RATIOS, apply_quality_rules
@@ -33,6 +35,11 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return assign_shards(read_table(spark, folder, "documents"), range(N_SHARDS))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
     """Whether to allow or block each page: by the longest site rule that fits, or else by the block list."""
     judged = judge_urls(pages.select("page_id", "url"), block_list, SITE_RULES)
@@ -50,6 +57,12 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def trigram_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, where a link needs 90% of the word trigrams in common."""
+    groups = jaccard_groups(read_documents(spark, folder), n_words=3, threshold=0.9)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learned from the labels of all but the ``held_out`` quarter of the documents.
 
