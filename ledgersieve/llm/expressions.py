@@ -32,6 +32,11 @@ def count_at_most(ascending: Column, value: Column) -> Column:
     return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
 
 
+def overlap(a: Column, b: Column) -> Column:
+    """How many elements two arrays without repeats share. A difference needs one hash set, an intersection two."""
+    return (F.size(a) - F.size(F.array_except(a, b))).cast("bigint")
+
+
 def unpack_ids(packed: Column) -> Column:
     """Token ids as ``array<bigint>``, from the little-endian unsigned 32-bit layout that the tokenizers write."""
 

@@ -16,10 +16,14 @@ def document_key() -> Column:
     return F.expr(f"struct(coalesce(bigint(doc_id), {NULL_ID}) AS id, xxhash64(text) AS text_hash)")
 
 
-def distinct_documents(docs: DataFrame, key: str) -> DataFrame:
-    """One row per id and text, with its key in column ``key``. A hash of the other columns picks among repeats."""
+def join_distinct_documents(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Join one row per id and text to ``decisions``, which has the key's two fields. The texts are shuffled once.
+
+    A hash of the other columns picks among repeated rows, of which each task sends on only one.
+    """
+    key, place = {field: unused_name(docs, field) for field in ("id", "text_hash")}, unused_name(docs, "place")
     others = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.drop("text").columns]
-    order, place = F.xxhash64(F.struct(*others).cast("string")), unused_name(docs, "place")
-    keyed = docs.withColumn(key, document_key())
-    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(order)))
-    return numbered.where(F.col(place) == 1).drop(place)
+    repeats = Window.partitionBy(*key.values()).orderBy(F.xxhash64(F.struct(*others).cast("string")))
+    keyed = docs.withColumns({name: document_key()[field] for field, name in key.items()})
+    distinct = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    return distinct.join(decisions.withColumnsRenamed(key), list(key.values()), how).drop(place, *key.values())

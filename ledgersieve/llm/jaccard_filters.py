@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.expressions import bind, count_at_most
+from ledgersieve.llm.expressions import bind, count_at_most, overlap
 
 # The suffix filter halves a suffix twice.
 SUFFIX_PARTS = 4
@@ -44,20 +44,17 @@ class JaccardBounds:
         """Whether two sets link. Only a pair that passes every filter, cheapest first, is intersected."""
         needed = self.least_overlap(a["size"], b["size"])
 
-        def from_first_match(at: Column) -> Column:
-            left_over = F.least(F.size(a.shared) - at[0], F.size(b.shared) - at[1])
-            return (
-                F.when(F.isnull(at[0]) | (1 + left_over < needed), False)
-                .when(1 + suffix_overlap_bound(a.shared, at[0], b.shared, at[1]) < needed, False)
-                .otherwise(F.size(F.array_intersect(a.shared, b.shared)) >= needed)
-            )
+        def may_reach(at: Column) -> Column:
+            by_position = 1 + F.least(F.size(a.shared) - at[0], F.size(b.shared) - at[1]) >= needed
+            return F.when(by_position, 1 + suffix_overlap_bound(a.shared, at[0], b.shared, at[1]) >= needed)
 
         def positions(token: Column) -> Column:
             return F.array(*(F.array_position(tokens.shared, token).cast("int") for tokens in (a, b)))
 
         first_match = bind(F.get(F.array_intersect(self.shared_prefix(a), self.shared_prefix(b)), 0), positions)
         long_enough = F.least(F.size(a.shared), F.size(b.shared)) >= needed
-        return F.when(long_enough, bind(first_match, from_first_match)).otherwise(False)
+        passes = F.when(long_enough, bind(first_match, may_reach))
+        return F.when(passes, overlap(a.shared, b.shared) >= needed).otherwise(False)
 
 
 def suffix_overlap_bound(a: Column, a_start: Column, b: Column, b_start: Column) -> Column:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.bloom import BlockedBloomFilter
-from ledgersieve.llm.expressions import unused_name
-from ledgersieve.llm.identity import distinct_documents, document_key
+from ledgersieve.llm.identity import document_key, join_distinct_documents
 from ledgersieve.llm.jaccard_filters import JaccardBounds
 from ledgersieve.llm.linking import Candidates, Verifier, with_totals
 from ledgersieve.llm.shingles import HASH_BITS, shingled
@@ -60,9 +59,8 @@ def jaccard_pairs(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) ->
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each group, that with the smallest id. Rows that repeat both id and text are kept once."""
-    key = unused_name(docs, "key")
-    later = jaccard_groups(docs, n_words, threshold).where("NOT is_first").select(F.col("key").alias(key)).distinct()
-    return distinct_documents(docs, key).join(later, key, "left_anti").drop(key)
+    later = jaccard_groups(docs, n_words, threshold).where("NOT is_first").select("key.*").distinct()
+    return join_distinct_documents(docs, later, "left_anti")
 
 
 class _PrefixJoin:

@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import random
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.bloom import BlockedBloomFilter
-from ledgersieve.llm.expressions import WHITE_SPACE, bind, unused_name
-from ledgersieve.llm.identity import distinct_documents, document_key
+from ledgersieve.llm.expressions import WHITE_SPACE, bind, overlap, unused_name
+from ledgersieve.llm.identity import document_key, join_distinct_documents
 from ledgersieve.llm.linking import Candidates, Verifier, with_totals
 from ledgersieve.llm.union_find import to_roots
-from ledgersieve.session import session_settings
+from ledgersieve.session import session_settings, shuffle_partitions
 from ledgersieve.sources.workspace import Scratch
 
 _POSITION = ("id", "text_hash", "line_no")
 _DIGEST = ("digest", "digest_2")
-# Signatures update one group per character, so a task's groups should fit the aggregate's fast first level.
-_SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}
 
 
 @dataclass(frozen=True)
@@ -47,27 +46,35 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     nor removed, and a null text stays null. Rows that repeat both id and text are returned once.
     """
     with Scratch() as scratch:
-        lines = _lines(docs)
-        with session_settings(docs.sparkSession, _SIGNING_SETTINGS):
-            signed = scratch.write(_signatures(_first_occurrences(lines), settings))
+        texts = docs.select(document_key().alias("key"), "text").select("key.*", "text")
+        with _in_small_tasks(docs.sparkSession):
+            signed = scratch.write(_signatures(_first_occurrences(_lines(texts)), settings))
         candidates = Candidates(signed.selectExpr("explode(bands) AS bucket", "node", "true AS leads"), scratch)
         nodes, n_nodes = scratch.write_counting(candidates.nodes)
         likely = BlockedBloomFilter(nodes, F.col("node"), n_nodes).possible_hits(signed, F.col("node"))
         suspects = scratch.write(likely.join(nodes, "node"))
 
-        forest = candidates.forest(_verifier(lines, suspects, n_nodes, settings, scratch))
+        forest = candidates.forest(_verifier(texts, suspects, n_nodes, settings, scratch))
         members = to_roots(suspects.select(F.col("node"), F.struct(*_POSITION).alias("position")), forest, "node")
         later = with_totals(members, "node", F.min("position").alias("first")).where("position > first")
         marks = signed.selectExpr(*_POSITION, "true AS stays").union(later.selectExpr("position.*", "false"))
         numbers = "array_except(collect_list(if(stays, line_no, NULL)), collect_list(if(stays, NULL, line_no)))"
-        kept = marks.groupBy("id", "text_hash").agg(F.expr(f"{numbers} AS numbers"))
-        kept = scratch.result(kept.selectExpr("struct(id, text_hash) AS key", "numbers"))
+        kept = scratch.result(marks.groupBy("id", "text_hash").agg(F.expr(f"{numbers} AS numbers")))
     return _rewrite(docs, kept)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    split = docs.select(document_key().alias("key"), "text").select("key.*", F.split("text", "\n").alias("lines"))
-    lines = split.select("id", "text_hash", F.posexplode_outer("lines").alias("line_no", "line"))
+def _in_small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Signing updates a group per character, which is twice as fast while a task's groups fit one memory page."""
+    settings = {
+        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+        "spark.sql.shuffle.partitions": str(3 * shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    }
+    return session_settings(spark, settings)
+
+
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("id", "text_hash", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("line", _stripped(F.col("line"))).where("line <> ''")
 
 
@@ -104,9 +111,10 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
     return signed.select(F.monotonically_increasing_id().alias("node"), *_POSITION, "bands")
 
 
-def _verifier(lines: DataFrame, suspects: DataFrame, n: int, settings: LineSettings, scratch: Scratch) -> Verifier:
+def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSettings, scratch: Scratch) -> Verifier:
     """Fetch the text of just the ``n`` lines that share a band. Their shingles are made after the last shuffle."""
-    position, threshold = F.xxhash64(*_POSITION), Fraction(str(settings.threshold))
+    document, position, threshold = F.col("text_hash"), F.xxhash64(*_POSITION), Fraction(str(settings.threshold))
+    lines = _lines(BlockedBloomFilter(suspects, document, n).possible_hits(texts, document))
     fetched = BlockedBloomFilter(suspects, position, n).possible_hits(lines, position).join(suspects, list(_POSITION))
 
     def shingles(points: Column) -> Column:
@@ -116,19 +124,16 @@ def _verifier(lines: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
         distinct = F.array_distinct(bind(_code_points(payload.line), shingles))
         return F.struct(payload.bands.alias("bands"), distinct.alias("shingles"))
 
-    def reaches_threshold(sets: Column) -> Column:
-        common = F.size(F.array_intersect(sets[0], sets[1])).cast("bigint")
-        both = F.size(sets[0]).cast("bigint") + F.size(sets[1])
-        return common * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
-
     def similar(a: Column, b: Column) -> Column:
-        return F.when(F.arrays_overlap(a.bands, b.bands), bind(F.array(a.shingles, b.shingles), reaches_threshold))
+        common, both = overlap(a.shingles, b.shingles), F.size(a.shingles).cast("bigint") + F.size(b.shingles)
+        reaches = common * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
+        return F.when(F.arrays_overlap(a.bands, b.bands), reaches)
 
     return Verifier(scratch.write(fetched.selectExpr("node", "struct(bands, line) AS payload")), similar, unpack)
 
 
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    key, numbers, result = (unused_name(docs, stem) for stem in ("key", "numbers", "result"))
+    numbers, result = unused_name(docs, "numbers"), unused_name(docs, "result")
     stay = F.coalesce(numbers, F.array().cast("array<int>"))
 
     def rebuild(lines: Column) -> Column:
@@ -138,14 +143,16 @@ def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
         return bind(F.array_compact(F.transform(lines, lambda line, i: F.when(_stripped(line) == "", i))), with_blanks)
 
-    joined = distinct_documents(docs, key).join(kept.toDF(key, numbers), key, "left")
+    joined = join_distinct_documents(docs, kept.withColumnRenamed("numbers", numbers), "left")
     rebuilt, new = joined.withColumn(result, bind(F.split("text", "\n"), rebuild)), F.col(result)
     columns = {"text": new.text, "n_lines": new.n.cast("bigint"), "n_removed": (new.n - F.size(stay)).cast("bigint")}
-    return rebuilt.withColumns(columns).drop(key, numbers, result)
+    return rebuilt.withColumns(columns).drop(numbers, result)
 
 
 def _stripped(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    """Trimming decodes the whole line, so it is only done where an end could be white space."""
+    padded = (line < "!") | (F.substring(line.cast("binary"), -1, 1) <= F.lit(b" "))
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
 def _code_points(line: Column) -> Column:

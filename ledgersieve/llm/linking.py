@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgersieve.llm.bloom import BlockedBloomFilter
 from ledgersieve.llm.union_find import connected_components, flatten, in_few_files, to_roots
+from ledgersieve.session import partitions_for
 from ledgersieve.sources.workspace import Scratch
 
 # Nodes meet in tiles of one block by another, so no key's work exceeds the square of this.
 BLOCK_NODES = 256
+# Comparing costs far more than the bytes suggest, so tasks are sized by the nodes that they compare.
+MOST_TASK_VISITS = 10_000
 
 
 @dataclass(frozen=True)
@@ -98,11 +101,10 @@ class Candidates:
             .selectExpr("node", "component", "block", "met", "payload", "explode(hosts) AS host")
             .selectExpr("*", "least(block, host) AS low", "greatest(block, host) AS high")
         )
-        visits, tile = self._scratch.write(visits), ["low", "high"]
-        left, right = (
-            visits.where(f"block = {end}").repartition(*tile).withColumn("payload", verifier.unpack(F.col("payload")))
-            for end in tile
-        )
+        (visits, n_visits), tile = self._scratch.write_counting(visits), ["low", "high"]
+        n_tasks = partitions_for(visits.sparkSession, n_visits, least_rows=BLOCK_NODES, most_rows=MOST_TASK_VISITS)
+        left, right = (visits.where(f"block = {end}").repartition(n_tasks, *tile) for end in tile)
+        left, right = (side.withColumn("payload", verifier.unpack(F.col("payload"))) for side in (left, right))
         untested = F.expr(
             "a.component <> b.component AND (a.block <> b.block OR a.node < b.node)"
             " AND NOT array_contains(a.met, b.node) AND NOT array_contains(b.met, a.node)"
@@ -127,8 +129,10 @@ def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 def _meet_pivots(seats: DataFrame, verifier: Verifier) -> DataFrame:
     pairs = seats.select("node", "pivot", "pivot_centrality").distinct().join(verifier.payloads, "node")
     pairs = pairs.join(verifier.payloads.toDF("pivot", "pivot_payload"), "pivot")
-    linked = verifier.similar(verifier.unpack(F.col("payload")), verifier.unpack(F.col("pivot_payload")))
-    return pairs.where(linked).select("node", "pivot", "pivot_centrality")
+    both = F.struct(verifier.unpack(F.col("payload")).alias("a"), verifier.unpack(F.col("pivot_payload")).alias("b"))
+    # Passing the payloads through a generator keeps the filter from unpacking them anew at every use.
+    unpacked = pairs.select("node", "pivot", "pivot_centrality", F.inline_outer(F.array(both)))
+    return unpacked.where(verifier.similar(F.col("a"), F.col("b"))).drop("a", "b")
 
 
 def _with_homes(seats: DataFrame) -> DataFrame:
