@@ -40,11 +40,10 @@ def overlap(a: Column, b: Column) -> Column:
 def unpack_ids(packed: Column) -> Column:
     """Token ids as ``array<bigint>``, from the little-endian unsigned 32-bit layout that the tokenizers write."""
 
-    def token(index: Column) -> Column:
-        big_endian = F.concat(*(F.substring(packed, 4 * index + byte, 1) for byte in (4, 3, 2, 1)))
-        return F.conv(F.hex(big_endian), 16, 10).cast("bigint")
+    def token(digits: Column) -> Column:
+        return F.conv(F.concat(*(F.substring(digits, start, 2) for start in (7, 5, 3, 1))), 16, 10).cast("bigint")
 
-    return F.transform(F.array_repeat(F.lit(0), (F.length(packed) / 4).cast("int")), lambda _, index: token(index))
+    return F.transform(F.regexp_extract_all(F.hex(packed), F.lit(".{8}"), 0), token)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

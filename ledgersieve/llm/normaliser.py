@@ -12,6 +12,9 @@ import numpy as np
 SPACE = ord(" ")
 SPACE_MARK = "▁".encode()
 
+# For each source offset at which a rule starts, the end and the replacement of the longest such rule.
+Matches = dict[int, tuple[int, bytes]]
+
 
 class CharacterMap:
     """A model's compiled rewrite rules: a double-array trie of source strings, then their replacements."""
@@ -25,11 +28,8 @@ class CharacterMap:
         self._value = units & 0x7FFFFFFF
         self._replacements = compiled[4 + trie_bytes :]
 
-    def longest_matches(self, source: bytes) -> dict[int, tuple[int, bytes]]:
-        """For each offset at which a rule starts, the end and the replacement of the longest such rule.
-
-        All characters descend the trie together, a byte per step, until none is left in it.
-        """
+    def longest_matches(self, source: bytes) -> Matches:
+        """All characters descend the trie together, a byte per step, until none is left in it."""
         data = np.frombuffer(source, np.uint8)
         starts = np.flatnonzero((data & 0xC0) != 0x80)
         nodes = np.full(len(starts), self._children[0])
@@ -62,16 +62,18 @@ class Normaliser:
 
     def __call__(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised form of valid UTF-8, and the source offset of each of its bytes and of its end."""
-        text, origins = self._rewrite(source)
-        end = len(source)
+        matches, begin, end = self._matches(source), 0, len(source)
+        while self.collapse_spaces and (step := matches.get(begin, (begin + 1, source[begin : begin + 1])))[1] == b" ":
+            begin = step[0]
+        if begin == end:
+            return b"", np.array([end], np.int32)
+        text, origins = _rewrite(source, matches)
         if self.collapse_spaces:
             data = np.frombuffer(text, np.uint8)
             kept = (data != SPACE) | (np.append(SPACE, data)[:-1] != SPACE)
             text, origins = data[kept].tobytes(), origins[kept]
-        if not text:
-            return b"", np.array([end], np.int32)
         if self.leading_space:
-            text, origins = b" " + text, np.append(origins[0], origins)
+            text, origins = b" " + text, np.append(np.int32(begin), origins)
         space = SPACE_MARK if self.mark_spaces else b" "
         widths = np.where(np.frombuffer(text, np.uint8) == SPACE, len(space), 1)
         text, origins = text.replace(b" ", space), np.repeat(origins, widths)
@@ -82,22 +84,26 @@ class Normaliser:
         suffix = space if self.trailing_space else b""
         return text[:length] + suffix, np.append(origins[:length], np.full(len(suffix) + 1, end, np.int32))
 
-    def _rewrite(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        """A copied byte comes from the start of its character, and a replacement from the start of its match."""
-        begins_character = (np.frombuffer(source, np.uint8) & 0xC0) != 0x80
-        own_origins = np.maximum.accumulate(np.arange(len(source), dtype=np.int32) * begins_character)
+    def _matches(self, source: bytes) -> Matches:
         matches = self.character_map.longest_matches(source) if self.character_map else {}
         if matches and self.verbatim:
             matches |= {found.start(): (found.end(1), found[1]) for found in self._verbatim_pattern.finditer(source)}
-        parts, origins, done = [], [], 0
-        for start, (end, replacement) in sorted(matches.items()):
-            if start >= done:
-                parts += [source[done:start], replacement]
-                origins += [own_origins[done:start], np.full(len(replacement), start, np.int32)]
-                done = end
-        return b"".join([*parts, source[done:]]), np.concatenate([*origins, own_origins[done:]])
+        return matches
 
     @cached_property
     def _verbatim_pattern(self) -> re.Pattern[bytes]:
         longest_first = sorted(self.verbatim, key=len, reverse=True)
         return re.compile(b"(?=(%b))" % b"|".join(map(re.escape, longest_first)))
+
+
+def _rewrite(source: bytes, matches: Matches) -> tuple[bytes, np.ndarray]:
+    """A copied byte comes from the start of its character, and a replacement from the start of its match."""
+    begins_character = (np.frombuffer(source, np.uint8) & 0xC0) != 0x80
+    own_origins = np.maximum.accumulate(np.arange(len(source), dtype=np.int32) * begins_character)
+    parts, origins, done = [], [], 0
+    for start, (end, replacement) in sorted(matches.items()):
+        if start >= done:
+            parts += [source[done:start], replacement]
+            origins += [own_origins[done:start], np.full(len(replacement), start, np.int32)]
+            done = end
+    return b"".join([*parts, source[done:]]), np.concatenate([*origins, own_origins[done:]])
