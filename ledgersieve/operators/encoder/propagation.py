@@ -3,8 +3,8 @@
 This is a block-wise sparse matrix product. Nodes are dealt into *blocks*, each a DataFrame row that holds its
 nodes' vectors as packed matrices: node i is row i div n of block i mod n. The links that leave a block form
 a *tile*, except that a hub's links are cut into further tiles of their own. To propagate, each tile is joined
-to its senders and sums their messages per receiving node, and these partial sums are shuffled to the
-receivers' blocks. A hub that many accounts pay thus gets one vector per tile rather than one per payer.
+to its senders, each task sums its tiles' messages per receiving node, and these partial sums are shuffled to
+the receivers' blocks. A hub that many accounts pay thus gets a few vectors per task rather than one per payer.
 """
 
 from collections.abc import Iterator, Sequence
@@ -54,11 +54,10 @@ class BlockedGraph:
         n_blocks = self.n_blocks
 
         def scatter(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in each_row(tiles):
-                yield step.scatter(tile, n_blocks)
+            return step.scatter(each_row(tiles), n_blocks)
 
         def gather(arrivals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield step.gather(each_row(arrivals), n_blocks)
+            yield step.gather(arrivals, n_blocks)
 
         senders = _place(_senders(blocks, [*step.kept, *step.reads]), self.n_partitions)
         tiles = self.tiles.selectExpr(*_TILE_KEY, f"{step.weighting} AS links")
@@ -96,9 +95,9 @@ class BlockedGraph:
 def blocked_graph(graph: TransferGraph) -> Iterator[BlockedGraph]:
     """Lay a graph out in blocks and tiles, and keep them cached for the length of a ``with`` block."""
     spark = graph.nodes.sparkSession
-    pairs = checkpoint(graph.edges.groupBy("src", "dst").agg(F.expr("count(*) AS n")))
+    pairs = edge_pairs(graph)
     counts, sizes = checkpoint_measuring(
-        _transfer_counts(graph.nodes, pairs), n_nodes="count(*)", n_edges="sum(paid)", n_links="sum(n_links)"
+        transfer_counts(graph.nodes, pairs), n_nodes="count(*)", n_edges="sum(paid)", n_links="sum(n_links)"
     )
     n_blocks = partitions_for(spark, sizes["n_links"], LEAST_BLOCK_LINKS, MOST_BLOCK_LINKS)
     n_partitions = min(n_blocks, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
@@ -120,7 +119,12 @@ def blocked_graph(graph: TransferGraph) -> Iterator[BlockedGraph]:
         yield BlockedGraph(accounts, blocks, tiles, n_blocks, n_partitions, sizes["n_nodes"], sizes["n_edges"])
 
 
-def _transfer_counts(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+def edge_pairs(graph: TransferGraph) -> DataFrame:
+    """A checkpoint of the number ``n`` of transfers per ``src`` and ``dst``."""
+    return checkpoint(graph.edges.groupBy("src", "dst").agg(F.expr("count(*) AS n")))
+
+
+def transfer_counts(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per node: the transfers it pays, receives and pays to itself, its links at most, and its own tiles."""
     ends = pairs.selectExpr("stack(2, src, n, 0L, 0L, dst, 0L, n, if(src = dst, n, 0)) AS (node_id, paid, got, own)")
     return (

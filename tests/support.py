@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -30,7 +32,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "array<double>": pa.list_(pa.float64()),
 }
-DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>"}
+DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "DOUBLE[]": "array<double>", "BIGINT[]": "array<bigint>"}
 
 SCHEMAS = {feed: schema_of(feed) for feed in COLUMN_TYPES} | {
     "csv_lines": "file_id bigint, line_no bigint, feed string, line_text string",
@@ -48,6 +50,8 @@ def start_session(folder: Path) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "400",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
@@ -131,6 +135,27 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block ends, the list holds the final plan of everything that this thread ran in it."""
+    context, history = spark.sparkContext, spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        last = history.executionsList().lastOption()
+        return last.get().executionId() if last.isDefined() else 0
+
+    label, first, plans = uuid.uuid4().hex, latest(), []
+    context.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    for found in map(history.execution, range(first, latest() + 1)):
+        if found.isDefined() and found.get().description() == label:
+            plans.append(found.get().physicalPlanDescription().split("== Initial Plan ==")[0])
+
+
 def by_key(result: DataFrame, *key: str) -> dict[Any, dict[str, Any]]:
     """A result's rows by their unique key, which defaults to ``acct``."""
     rows = [dict(zip(result.columns, row)) for row in rows_of(result)]
@@ -166,11 +191,13 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 @contextmanager
-def stopping(owner: Any, name: str, after: bool = False) -> Iterator[None]:
-    """Expect the block to be stopped by a crash just before, or just after, its first call of a function."""
-    original = getattr(owner, name)
+def stopping(owner: Any, name: str, after: bool = False, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped by a crash just before, or just after, its n-th call of a function."""
+    original, calls = getattr(owner, name), itertools.count(1)
 
     def crash(*arguments, **keywords):
+        if next(calls) < call:
+            return original(*arguments, **keywords)
         if after:
             original(*arguments, **keywords)
         raise RuntimeError("simulated stop")

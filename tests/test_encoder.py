@@ -8,8 +8,8 @@ import pytest
 
 from ledgersieve.config import EncoderSettings
 from ledgersieve.operators import similarity
-from ledgersieve.operators.encoder import propagation
-from ledgersieve.operators.encoder.inference import encode_blocked
+from ledgersieve.operators.encoder import kernels, propagation
+from ledgersieve.operators.encoder.inference import encode_blocked, graph_convolve, normalise_nodes
 from ledgersieve.operators.encoder.parameters import fresh_layers, layers_from_table, layers_to_table
 from ledgersieve.operators.encoder.training import dropout_factors
 from ledgersieve.operators.subgraph import TransferGraph
@@ -18,7 +18,16 @@ from ledgersieve.queries import graph, graph_sql, screening
 from ledgersieve.queries.common import guarded_ledger
 from ledgersieve.sources.tables import Tables
 from tests.plain_encoder import TRAINED, PlainEncoder
-from tests.support import assert_matches_sql, assert_same_rows, by_key, data_dir, frame, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    data_dir,
+    executed_plans,
+    frame,
+    rows_of,
+    run_sql,
+)
 
 N_NODES = 40
 _draw = random.Random(5)
@@ -63,6 +72,7 @@ def test_training_with_hub_tiles_equals_plain_training_and_resumes_exactly(spark
     monkeypatch.setattr(propagation, "MOST_BLOCK_LINKS", 20)
     monkeypatch.setattr(propagation, "HUB_TILE_LINKS", 8)
     monkeypatch.setattr(propagation, "MAX_COLLECTED_SUMS", 8)
+    monkeypatch.setattr(kernels, "MAX_HELD_VECTORS", 20)
     layers = fresh_layers(SMALL.widths, SMALL.seed)
     plain = PlainEncoder(N_NODES, EDGES, layers)
     with propagation.blocked_graph(make_graph(spark)) as blocked:
@@ -82,6 +92,25 @@ def test_training_with_hub_tiles_equals_plain_training_and_resumes_exactly(spark
     np.testing.assert_allclose([vector for _, vector in sorted(rows_of(embeddings))], plain.encode(), atol=1e-6)
 
 
+def test_a_task_sends_each_receiver_one_sum_for_all_its_tiles():
+    links = np.zeros(1000, kernels._LINK)
+    links["target_block"], links["weight"] = np.arange(1000), 2
+    tile = {"block": 0, "n_rows": 1, "hub_row": 0, "scale": np.ones(1).tobytes(), "links": links.tobytes()}
+    step = kernels.Step(kernels.FROM_PAYERS, lambda block: block["x"], ["x"], "sums", [], lambda block: block["sums"])
+    (parcels,) = step.scatter((tile | {"tile": n, "x": np.array([1.0, n]).tobytes()} for n in (1, 2, 3)), 1000)
+    assert parcels["block"].to_pylist() == list(range(1000))
+    assert set(parcels["sums"].to_pylist()) == {np.array([6.0, 12.0]).tobytes()}
+
+
+def test_the_first_layer_alone_stays_in_the_jvm(spark):
+    layer = fresh_layers(SMALL.widths, SMALL.seed)[0]
+    with executed_plans(spark) as plans:
+        normalised = np.array([vector for _, vector in rows_of(normalise_nodes(make_graph(spark), layer)[0])])
+        assert len(rows_of(graph_convolve(make_graph(spark), layer))) == N_NODES
+    np.testing.assert_allclose([normalised.mean(axis=0), normalised.std(axis=0)], [[0] * 6, [1] * 6], atol=1e-3)
+    assert plans and not any("Arrow" in plan or "Python" in plan for plan in plans)
+
+
 def test_training_recomputes_cached_blocks_that_are_lost_in_mid_epoch(spark, warehouse, monkeypatch):
     total = propagation.BlockedGraph.total
 
