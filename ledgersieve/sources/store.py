@@ -7,6 +7,7 @@ deleted or overwritten. A table has one writer at a time.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import Any
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from ledgersieve.sources import files
 from ledgersieve.sources.workspace import new_folder
 
-# An upsert rewrites the table once readers would have to reconcile this many folders.
+# An upsert rewrites the table, or one partition of it, once readers would have to reconcile this many folders.
 MAX_UPSERT_FOLDERS = 16
 
 _VERSION = "_version"
@@ -78,39 +79,49 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not change the returned DataFrame."""
+    def read(self, partitions: Iterable[object] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes do not change the returned DataFrame.
+
+        ``matching`` has key columns, and picks rows before the versions of a keyed table are reconciled.
+        """
         commit = self._commits.latest()
         if not commit:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         folders = commit["folders"] if partitions is None else _within(commit["folders"], partitions)
         rows = self._scan(folders, StructType.fromJson(commit["schema"]))
-        return _newest(rows, commit["key"]).drop(_VERSION) if commit["key"] else rows
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if commit["key"] and max(_depths(folders).values(), default=0) > 1:
+            rows = _newest(rows, commit["key"])
+        return rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
-        return self._commit(rows, [self._write(rows)], [], notes)
+        return self._commit(rows, self._write(rows), [], notes)
 
     def replace_partitions(self, rows: DataFrame, by: Column, only: Iterable[object] | None = None) -> StoredTable:
         """Store ``rows`` in a folder per value of ``by``, replacing the partitions in ``only``, or else all."""
         stored = [] if only is None else self._folders(key=[])
         superseded = set(_within(stored, only or []))
-        folder = files.unique_name("rows")
-        rows.withColumn(_PARTITION, by).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        written = [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
-        return self._commit(rows, [name for name in stored if name not in superseded] + written, [], {})
+        return self._commit(rows, [name for name in stored if name not in superseded] + self._write(rows, by), [], {})
 
     def append(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Add ``rows`` to the table."""
-        return self._commit(rows, [*self._folders(key=[]), self._write(rows)], [], notes)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], **notes: Any) -> StoredTable:
-        """Let ``rows`` supersede all stored rows with the same key, writing only the change."""
-        kept = self._folders(list(key))
-        rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
-        if len(kept) >= MAX_UPSERT_FOLDERS:
-            rows, kept = _newest(rows.unionByName(self._scan(kept, rows.schema)), key), []
-        return self._commit(rows, [*kept, self._write(rows)], list(key), notes)
+        return self._commit(rows, [*self._folders(key=[]), *self._write(rows)], [], notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], by: Column | None = None, **notes: Any) -> StoredTable:
+        """Let ``rows`` supersede all stored rows with the same key, writing only the change.
+
+        ``by`` partitions the table. It must follow from the key, and be the same in every write.
+        """
+        stored = self._folders(list(key))
+        rows, depths = rows.withColumn(_VERSION, F.lit(self.version + 1)), _depths(stored)
+        kept = [folder for folder in stored if depths[_partition_of(folder)] < MAX_UPSERT_FOLDERS]
+        if crowded := sorted({*stored} - {*kept}):
+            rows = _newest(rows.unionByName(self._scan(crowded, rows.schema)), key)
+        if by is not None:
+            rows = rows.withColumn(_PARTITION, by).hint("rebalance", _PARTITION).drop(_PARTITION)
+        return self._commit(rows, kept + self._write(rows, by), list(key), notes)
 
     def _folders(self, key: list[str]) -> list[str]:
         commit = self._commits.latest()
@@ -121,10 +132,13 @@ class StoredTable:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, by: Column | None = None) -> list[str]:
         folder = files.unique_name("rows")
-        rows.write.parquet(f"{self.path}/{folder}")
-        return folder
+        if by is None:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return [folder]
+        rows.withColumn(_PARTITION, by).write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/{folder}")]
 
     def _commit(self, rows: DataFrame, folders: list[str], key: list[str], notes: dict[str, Any]) -> StoredTable:
         self._commits.append({"folders": folders, "schema": rows.schema.jsonValue(), "key": key, "notes": notes})
@@ -139,9 +153,9 @@ class Warehouse:
         self.folder = str(folder)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
+    def scratch(cls, spark: SparkSession, purpose: str, folder: str | None = None) -> Warehouse:
+        """A new, empty warehouse in the cluster's shared folder, unless the caller names a ``folder``."""
+        return cls(spark, folder or new_folder(spark, purpose))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -158,7 +172,15 @@ class Warehouse:
 
 def _within(folders: Sequence[str], partitions: Iterable[object]) -> list[str]:
     wanted = {f"{_PARTITION}={value}" for value in partitions}
-    return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+    return [folder for folder in folders if _partition_of(folder) in wanted]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _depths(folders: Sequence[str]) -> Counter[str]:
+    return Counter(map(_partition_of, folders))
 
 
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,32 +13,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgersieve.config import LedgerRules
 from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.ledger import by_account, normalise
-from ledgersieve.sources.store import StoredTable, Warehouse
+from ledgersieve.sources.store import Warehouse
+from ledgersieve.sources.workspace import cached
 from ledgersieve.streaming.sinks import for_each_batch, lacks_batch
+from ledgersieve.streaming.state import N_BUCKETS, AccountState
 
 _WATCHLIST = "alert_watchlist"
 
 
 def screen_transfers(
-    transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, warehouse: Warehouse
+    transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, warehouse: Warehouse, n_buckets: int = N_BUCKETS
 ) -> DataStreamWriter:
     """Keep, per account with an alert day, the transfers it made or received from that day onwards."""
-    watchlist, history = warehouse.table(_WATCHLIST), warehouse.table("daily_activity")
+    watchlist = warehouse.table(_WATCHLIST)
+    history = AccountState(warehouse.table("daily_activity"), ("acct", "day"), n_buckets)
     events = (
         by_account(normalise(transfers, rules))
-        .selectExpr("acct", "txn_date AS day", "false AS is_alert", "txn_amt_ntd")
-        .union(alerts.selectExpr("acct", "event_date", "true", "NULL"))
+        .selectExpr("acct", "txn_date AS day", "false AS is_alert", "1L AS n_rows", "txn_amt_ntd AS amt")
+        .union(alerts.selectExpr("acct", "event_date", "true", "0L", "NULL"))
         .dropna(subset=["acct", "day"])
     )
 
     def screen(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(watchlist, batch_id):
             return
-        totals = F.expr("count(*) AS n_rows"), total("txn_amt_ntd").alias("amt")
-        daily = batch.groupBy("acct", "day", "is_alert").agg(*totals)
-        history.replace_partitions(daily, by=F.lit(batch_id), only=[batch_id])
-        changes = _changed_hits(history.read([batch_id]), history.read(range(batch_id)), watchlist)
-        watchlist.upsert(changes, key=["acct"], batch_id=batch_id)
+        with cached(_daily_totals(batch)) as days:
+            if lacks_batch(history.table, batch_id):
+                history.update(_daily_totals(history.with_stored(days)), batch_id)
+            watchlist.upsert(_hits(history.rows_for(days.select("acct"))), key=["acct"], batch_id=batch_id)
 
     return for_each_batch(events, watchlist, screen)
 
@@ -48,32 +50,13 @@ def post_alert_hits(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(_WATCHLIST).read().where("n_hits > 0")
 
 
-def _changed_hits(new: DataFrame, earlier: DataFrame, watchlist: StoredTable) -> DataFrame:
-    """Watchlist rows that a batch changes. Earlier days only matter where an alert day is new or has moved."""
-    alerts = new.where("is_alert").selectExpr(
-        "acct", "day AS alert_day", "0L AS n_hits", "0D AS hit_amt", "int(NULL) AS last_hit_day"
-    )
-    stored = watchlist.read() if watchlist.exists() else alerts.limit(0)
-    days = (
-        stored.selectExpr("acct", "alert_day", "alert_day AS old_day")
-        .union(alerts.selectExpr("acct", "alert_day", "NULL"))
-        .groupBy("acct")
-        .agg(F.min("alert_day").alias("alert_day"), F.min("old_day").alias("old_day"))
-    )
-    uncovered = earlier.join(days.where("NOT alert_day <=> old_day"), "acct").where("old_day IS NULL OR day < old_day")
-    hits = new.join(days, "acct").unionByName(uncovered).where("NOT is_alert AND day >= alert_day")
-    changes = alerts.union(hits.select("acct", "alert_day", "n_rows", "amt", "day"))
-    return (
-        changes.withColumn("is_change", F.lit(True))
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy("acct")
-        .agg(
-            F.min("alert_day").alias("alert_day"),
-            F.sum("n_hits").alias("n_hits"),
-            F.sum("hit_amt").alias("hit_amt"),
-            F.max("last_hit_day").alias("last_hit_day"),
-            F.bool_or("is_change").alias("is_change"),
-        )
-        .where("is_change")
-        .drop("is_change")
-    )
+def _daily_totals(events: DataFrame) -> DataFrame:
+    totals = F.bool_or("is_alert").alias("is_alert"), F.sum("n_rows").alias("n_rows"), total("amt").alias("amt")
+    return events.groupBy("acct", "day").agg(*totals)
+
+
+def _hits(days: DataFrame) -> DataFrame:
+    """Watchlist rows from the whole history of some accounts, which has at most a row per account and day."""
+    dated = days.withColumn("alert_day", F.expr("min(if(is_alert, day, NULL)) OVER (PARTITION BY acct)"))
+    hits = ("sum(n_rows) AS n_hits", "sum(amt) AS hit_amt", "max(if(n_rows > 0, day, NULL)) AS last_hit_day")
+    return dated.where("day >= alert_day").groupBy("acct", "alert_day").agg(*map(F.expr, hits))

@@ -20,20 +20,24 @@ from ledgersieve.operators.patterns import merge_sessions, session_fragments
 from ledgersieve.sources.store import StoredTable
 from ledgersieve.sources.workspace import cached
 from ledgersieve.streaming.sinks import for_each_batch, lacks_batch
+from ledgersieve.streaming.state import N_BUCKETS, AccountState
 
 
 def track_sessions(
-    transfers: DataFrame, rules: LedgerRules, table: StoredTable, max_gap_seconds: int = 1800
+    transfers: DataFrame,
+    rules: LedgerRules,
+    table: StoredTable,
+    max_gap_seconds: int = 1800,
+    n_buckets: int = N_BUCKETS,
 ) -> DataStreamWriter:
     """Keep all sessions of every payer, short ones included, as they may yet grow."""
+    state = AccountState(table, n_buckets=n_buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not lacks_batch(table, batch_id):
             return
         with cached(session_fragments(batch, max_gap_seconds)) as fragments:
-            if table.exists():
-                fragments = fragments.unionByName(table.read().join(fragments.select("acct"), "acct", "left_semi"))
-            table.upsert(merge_sessions(fragments, max_gap_seconds), key=["acct"], batch_id=batch_id)
+            state.update(merge_sessions(state.with_stored(fragments), max_gap_seconds), batch_id)
 
     return for_each_batch(normalise(transfers, rules), table, merge)
 

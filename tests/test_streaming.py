@@ -1,17 +1,20 @@
 """Streams lose and double nothing when they are stopped mid-batch or fed out of order."""
 
 import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgersieve.config import LedgerRules
 from ledgersieve.schemas import schema_of
+from ledgersieve.sources import store
 from ledgersieve.sources.store import StoredTable
 from ledgersieve.streaming import alert_hits, ledger, monitors, sessions
 from ledgersieve.streaming.sources import drain, watch_parquet
+from ledgersieve.streaming.state import AccountState
 from tests.odd_rows import SHORT_HEADER
-from tests.support import arrow_table, assert_same_rows, stopping, transfer
+from tests.support import arrow_table, assert_same_rows, frame, stopping, transfer
 
 
 class Inbox:
@@ -29,9 +32,9 @@ def transfers(spark, tmp_path):
     return Inbox(spark, tmp_path, "transfers")
 
 
-def drain_with_a_stop(job, method):
-    """Stop right after the batch's first such write, before Spark notes the batch as done, and restart."""
-    with stopping(StoredTable, method, after=True):
+def drain_with_a_stop(job, method, call=1):
+    """Stop right after the batch's n-th such write, before Spark notes the batch as done, and restart."""
+    with stopping(StoredTable, method, after=True, call=call):
         drain(job)
     drain(job)
 
@@ -66,11 +69,11 @@ def test_alerts_reach_back_to_transfers_that_arrived_before_them(spark, tmp_path
     transfers.deliver(*(transfer("a", "b", float(day), day) for day in (1, 4, 8)))
     drain(job)
     alerts.deliver(("a", 8), ("b", 50))
-    drain_with_a_stop(job, "replace_partitions")
+    drain_with_a_stop(job, "upsert")
     assert_same_rows(alert_hits.post_alert_hits(warehouse), [("a", 8, 1, 8.0, 8)])
     alerts.deliver(("a", 4), ("a", 9))
     transfers.deliver(transfer("a", "a", 5.0, 5))
-    drain_with_a_stop(job, "upsert")
+    drain_with_a_stop(job, "upsert", call=2)
     assert_same_rows(alert_hits.post_alert_hits(warehouse), [("a", 4, 3, 17.0, 8)])
 
 
@@ -85,3 +88,16 @@ def test_each_watched_file_is_loaded_once_even_if_the_job_stops_between_its_tabl
     drain(job)
     assert_same_rows(ledger.control_totals(warehouse), [(7, 2, 2, 64.0)])
     assert [warehouse.table(name).read().count() for name in ("transfers", "transfers_quarantine")] == [2, 2]
+
+
+def test_after_many_batches_one_account_costs_one_bucket_of_few_folders(spark, warehouse):
+    state = AccountState(warehouse.table("state"), n_buckets=4)
+    for batch in range(20):
+        state.update(spark.range(batch, 40, numPartitions=1).selectExpr("string(id) AS acct", f"{batch} AS batch"), batch)
+    reopened = AccountState(warehouse.table("state"), n_buckets=9)
+    found = reopened.rows_for(frame(spark, [("17",)], "targets"))
+    assert_same_rows(found, [("17", 17)])
+    assert_same_rows(state.table.read(), [(str(account), min(account, 19)) for account in range(40)])
+    folders = {Path(path).parent for path in found.inputFiles()}
+    assert len({folder.name for folder in folders}) == 1
+    assert len(folders) == 20 - store.MAX_UPSERT_FOLDERS
