@@ -62,11 +62,15 @@ def _require(condition: bool, message: str) -> None:
 
 @dataclass(frozen=True)
 class LedgerRules:
-    """How raw transfers are normalised."""
+    """How raw transfers are normalised.
+
+    A screening run refuses a CSV file that lacks a required column, unless ``skip_unusable_files`` is set.
+    """
 
     rates: Mapping[str, float] = field(default_factory=NTD_RATES.copy)
     base_date: datetime.date = BASE_DATE
     default_hour: int = 12
+    skip_unusable_files: bool = False
 
     def __post_init__(self) -> None:
         _require(0 <= self.default_hour < 24, "default_hour must be an hour of the day")
@@ -123,15 +127,26 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """The boosted-tree classifier. ``bins`` is the number of candidate split points per feature."""
+    """The boosted-tree classifier. ``bins`` is the number of candidate split points per feature.
+
+    Rows are sampled per partition, so the model depends on ``tasks``, the least number of partitions that a large
+    training set is cut into, and never on the cluster. ``max_rows`` bounds the accounts that are fitted on: each
+    class is then sampled and weighed up to make good what was left out. By default all accounts are used.
+    """
 
     trees: int = 400
     depth: int = 6
     learning_rate: float = 0.05
     row_sampling: float = 0.8
     column_sampling: float = 0.8
-    bins: int = 32
+    bins: int = 256
     seed: int = 42
+    tasks: int = 8
+    max_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        _require(self.tasks > 0, "the fit needs at least one task")
+        _require(self.max_rows is None or self.max_rows >= 2, "max_rows must leave room for both classes")
 
 
 @dataclass(frozen=True)

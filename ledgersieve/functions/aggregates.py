@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgersieve.functions.lookups import look_up
-
-MAX_BITMASK_CODES = 63
 _SCORE_UNITS = 1e8
 
 
@@ -26,15 +21,3 @@ def score_total(score: str) -> Column:
 def four_places(value: Column) -> Column:
     """The value at four decimal places, halves going to the even neighbour."""
     return F.rint(value * 10000.0) / 10000.0
-
-
-def count_codes(column: str, codes: Sequence[str] | None) -> Column:
-    """Exact number of distinct non-null values.
-
-    When ``codes`` lists every value of the column, each group only keeps one bit per code. That spares
-    the row expansion and the extra shuffle of a distinct aggregate, which is used otherwise.
-    """
-    if not codes or len(codes) > MAX_BITMASK_CODES:
-        return F.count_distinct(column)
-    bit = look_up(column, {code: 1 << position for position, code in enumerate(codes)}, 0)
-    return F.bit_count(F.bit_or(bit)).cast("long")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.ledger import by_side
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.operators.skew import HotKeys, Lookup
 
 
 def distinct_accounts(*lists: DataFrame) -> DataFrame:
@@ -36,10 +36,12 @@ def mark_members(accounts: DataFrame, members: DataFrame, name: str) -> DataFram
     return accounts.join(listed, "acct", "left").fillna({name: False})
 
 
-def flag_listed(rows: DataFrame, members: DataFrame, name: str, on: str = "acct") -> DataFrame:
+def flag_listed(
+    rows: DataFrame, members: DataFrame, name: str, on: str = "acct", hubs: HotKeys | None = None
+) -> DataFrame:
     """Like :func:`mark_members`, for rows in which one account may recur any number of times."""
     listed = Lookup(distinct_accounts(members).withColumn(name, F.lit(True)))
-    return listed.attach(rows, on).fillna({name: False})
+    return listed.attach(rows, on, hot=hubs).fillna({name: False})
 
 
 def label_accounts(accounts: DataFrame, alerts: DataFrame) -> DataFrame:

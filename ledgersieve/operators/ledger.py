@@ -11,7 +11,7 @@ from ledgersieve.config import LedgerRules, RiskRules
 from ledgersieve.functions import risk
 from ledgersieve.functions.clock import hour_of, instant_of, offset_to_date
 from ledgersieve.functions.lookups import to_ntd
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.operators.skew import HotKeys, Lookup
 from ledgersieve.schemas import CATEGORY_DEFAULTS, CURRENCY_COLUMNS, SIDES, require_columns
 
 
@@ -51,9 +51,9 @@ def alert_days(alerts: DataFrame) -> DataFrame:
     return alerts.where("acct IS NOT NULL").groupBy("acct").agg(F.expr(f"min({day}) AS alert_day"))
 
 
-def attach_alert_dates(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def attach_alert_dates(ledger: DataFrame, alerts: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """Add each end's alert day and whether it is alerted at all: ``{side}_alert_day``, ``{side}_alerted``."""
-    marked = Lookup(alert_days(alerts).withColumn("alerted", F.lit(True))).attach_each(ledger)
+    marked = Lookup(alert_days(alerts).withColumn("alerted", F.lit(True))).attach_each(ledger, hot=hubs)
     return marked.fillna(False, [f"{side}_alerted" for side in SIDES])
 
 
@@ -63,20 +63,22 @@ def precedes_alerts() -> Column:
     return F.expr(" AND ".join(checks))
 
 
-def leakage_guard(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
+def leakage_guard(ledger: DataFrame, alerts: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """Drop what an account did from its alert day onwards, so that no model learns from the aftermath.
 
     The columns of :func:`attach_alert_dates` stay on the result.
     """
-    return attach_alert_dates(ledger, alerts).where(precedes_alerts())
+    return attach_alert_dates(ledger, alerts, hubs).where(precedes_alerts())
 
 
-def prepare_ledger(transfers: DataFrame, alerts: DataFrame, rules: LedgerRules) -> DataFrame:
+def prepare_ledger(
+    transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, hubs: HotKeys | None = None
+) -> DataFrame:
     """The normalised, guarded ledger, with each end's alert date in ``from_event`` and ``to_event``."""
     ledger = normalise(transfers, rules)
     events = (offset_to_date(f"{side}_alert_day", rules.base_date).alias(f"{side}_event") for side in SIDES)
     attached = (f"{side}_{name}" for side in SIDES for name in ("alert_day", "alerted"))
-    return leakage_guard(ledger, alerts).select("*", *events).drop(*attached)
+    return leakage_guard(ledger, alerts, hubs).select("*", *events).drop(*attached)
 
 
 def add_currency_signals(ledger: DataFrame, rules: RiskRules) -> DataFrame:
@@ -124,10 +126,15 @@ def timed_transfers(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("instant", instant_of("txn_date", "txn_time")).where("instant IS NOT NULL")
 
 
-def by_side(ledger: DataFrame) -> DataFrame:
-    """One row per transfer and known end, adding ``acct``, its ``side`` and the ``partner`` opposite."""
+def by_end(ledger: DataFrame) -> DataFrame:
+    """Two rows per transfer, adding the ``acct`` at one end, its ``side`` and the ``partner`` opposite."""
     ends = "stack(2, 'from', from_acct, to_acct, 'to', to_acct, from_acct) AS (side, acct, partner)"
-    return ledger.selectExpr("*", ends).where("acct IS NOT NULL")
+    return ledger.selectExpr("*", ends)
+
+
+def by_side(ledger: DataFrame) -> DataFrame:
+    """The rows of :func:`by_end` whose account is known."""
+    return by_end(ledger).where("acct IS NOT NULL")
 
 
 def by_account(ledger: DataFrame) -> DataFrame:

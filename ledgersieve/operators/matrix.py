@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql.types import NumericType
 from ledgersieve.operators.skew import Lookup
 from ledgersieve.operators.vocabulary import Vocabulary
 from ledgersieve.schemas import SIDES
+from ledgersieve.sources.workspace import snapshot
 
 
 @dataclass(frozen=True)
@@ -20,6 +23,11 @@ class FeatureMatrix:
     rows: DataFrame
     names: list[str]
     vocabulary: Vocabulary
+    is_stored: bool = False
+
+    def stored(self) -> FeatureMatrix:
+        """The matrix with its rows written out, unless they already are, for work that reads them repeatedly."""
+        return self if self.is_stored else replace(self, rows=snapshot(self.rows), is_stored=True)
 
 
 def embedding_names(width: int) -> list[str]:
@@ -39,15 +47,26 @@ def model_matrix(features: DataFrame, vocabulary: Vocabulary, names: list[str] |
     """
     keys = [name for name in ("acct", "label") if name in features.columns]
     numeric = [column.name for column in features.schema if isinstance(column.dataType, NumericType)]
-    sources = {name: f"`{name}`" for name in numeric if name not in keys}
+    sources = {name: (f"double(`{name}`)", None) for name in numeric if name not in keys}
     entries = [f"{column}_{value}" for column, values in vocabulary.items() for value in values]
     for side in SIDES:
-        sources |= {f"{side}_{entry}": f"{side}_category_counts[{i}]" for i, entry in enumerate(entries)}
+        sources |= {f"{side}_{entry}": (f"{side}_category_counts", i) for i, entry in enumerate(entries)}
     names = sorted(sources) if names is None else names
     if missing := [name for name in names if name not in sources]:
         raise ValueError(f"the ledger does not provide these features: {', '.join(missing)}")
-    values = ", ".join(f"double({sources[name]})" for name in names)
-    return FeatureMatrix(features.selectExpr(*keys, f"array({values}) AS features"), names, vocabulary)
+    vector = f"concat({', '.join(_stretches([sources[name] for name in names]))}) AS features"
+    return FeatureMatrix(features.selectExpr(*keys, vector), names, vocabulary)
+
+
+def _stretches(sources: Sequence[tuple[str, int | None]]) -> Iterator[str]:
+    """SQL for consecutive parts of a vector, from values and array elements. A run of elements is one slice."""
+    runs = groupby(enumerate(sources), lambda at: None if at[1][1] is None else (at[1][0], at[1][1] - at[0]))
+    for is_slice, run in runs:
+        columns, indexes = zip(*(source for _, source in run))
+        if is_slice:
+            yield f"cast(slice({columns[0]}, {indexes[0] + 1}, {len(indexes)}) AS array<double>)"
+        else:
+            yield f"array({', '.join(columns)})"
 
 
 def attach_embeddings(accounts: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:

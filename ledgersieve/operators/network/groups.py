@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.accounts import mark_members
 from ledgersieve.operators.network.links import Network
-from ledgersieve.operators.skew import Lookup
-from ledgersieve.sources.workspace import measuring, snapshot
+from ledgersieve.operators.skew import HotKeys, Lookup
+from ledgersieve.sources.workspace import Scratch, checkpoint, measuring, snapshot
 
 _ENDS = {"src": "src_", "dst": "dst_"}
 
@@ -29,18 +29,18 @@ def connected_groups(network: Network) -> DataFrame:
     Each step merges every node into a nearby one, chosen by a fresh random order. That removes a constant
     share of the nodes, so even a long thin chain needs only logarithmically many steps on ever fewer links.
     """
-    links, merges = network.to_payees.drop("n"), []
-    has_links = network.n_pairs > 0
-    while has_links:
-        choices = links.selectExpr("stack(2, src, dst, dst, src) AS (acct, other)")
-        own, others = (f"struct(xxhash64({len(merges)}, {name}) AS draw, {name} AS node)" for name in ("acct", "other"))
-        chosen = snapshot(choices.groupBy("acct").agg(F.expr(f"least({own}, min({others})).node AS group")))
-        merge = Lookup(_follow(chosen, chosen), reused=True)
-        merges.append(merge.table)
-        between = merge.attach_each(links, _ENDS).where("src_group <> dst_group")
-        shrunk = between.selectExpr("least(src_group, dst_group) AS src", "greatest(src_group, dst_group) AS dst")
-        shrunk, observed = measuring(shrunk.distinct(), n_links="count(*)")
-        links, has_links = snapshot(shrunk), observed.get["n_links"] > 0
+    links, n_links, merges = network.to_payees.drop("n"), network.n_pairs, []
+    with Scratch() as scratch:
+        while n_links:
+            choices = links.selectExpr("stack(2, src, dst, dst, src) AS (acct, other)")
+            own, others = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS node)" for end in ("acct", "other"))
+            chosen = scratch.write(choices.groupBy("acct").agg(F.expr(f"least({own}, min({others})).node AS group")))
+            merge = Lookup(_follow(chosen, chosen), reused=True)
+            merges.append(merge.table)
+            between = merge.attach_each(links, _ENDS).where("src_group <> dst_group")
+            shrunk = between.selectExpr("least(src_group, dst_group) AS src", "greatest(src_group, dst_group) AS dst")
+            previous, (links, n_links) = links, scratch.write_counting(shrunk.distinct())
+            scratch.release(previous, chosen)
     return _final_groups(network, merges)
 
 
@@ -50,22 +50,26 @@ def communities(network: Network, seed: int = 42) -> DataFrame:
     Each level lets nodes join a neighbour's community where that raises modularity, then merges every
     community into one node. A level that lowers modularity is discarded.
     """
-    links = snapshot(network.both_ways.groupBy("src", "dst").agg(F.expr("double(sum(n)) AS weight")))
-    nodes, link_ends, modularity = _summarise_level(links)
     merges = []
-    while link_ends:
-        members = nodes.selectExpr("acct", "strength", "acct AS group")
-        for sweep, resolution in enumerate(SWEEP_RESOLUTIONS):
-            members = _sweep(links, members, resolution / link_ends, draw=f"{seed}, {len(merges)}, {sweep}")
-        merged = Lookup(members.drop("strength")).attach_each(links, _ENDS)
-        merged = merged.groupBy(F.expr("src_group AS src"), F.expr("dst_group AS dst"))
-        links, before = snapshot(merged.agg(F.sum("weight").alias("weight"))), modularity
-        nodes, _, modularity = _summarise_level(links)
-        if modularity > before:
-            merges.append(members.drop("strength"))
-        if modularity < before + MIN_MODULARITY_GAIN:
-            break
-    return _final_groups(network, merges)
+    with Scratch() as scratch:
+        links = scratch.write(network.both_ways.groupBy("src", "dst").agg(F.expr("double(sum(n)) AS weight")))
+        nodes, link_ends, modularity = _summarise_level(links, scratch)
+        while link_ends:
+            members, hubs = nodes.selectExpr("acct", "strength", "acct AS group"), HotKeys(links, _ENDS)
+            for sweep, resolution in enumerate(SWEEP_RESOLUTIONS):
+                moved = _sweep(links, hubs, members, resolution / link_ends, draw=f"{seed}, {len(merges)}, {sweep}")
+                previous, members = members, scratch.write(moved)
+                scratch.release(previous)
+            merged = Lookup(members.drop("strength")).attach_each(links, _ENDS, hot=hubs)
+            merged = merged.groupBy(F.expr("src_group AS src"), F.expr("dst_group AS dst"))
+            previous, links, before = links, scratch.write(merged.agg(F.sum("weight").alias("weight"))), modularity
+            scratch.release(previous, nodes)
+            nodes, _, modularity = _summarise_level(links, scratch)
+            if modularity > before:
+                merges.append(members.drop("strength"))
+            if modularity < before + MIN_MODULARITY_GAIN:
+                break
+        return checkpoint(_final_groups(network, merges))
 
 
 def describe_groups(members: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -89,25 +93,25 @@ def _final_groups(network: Network, merges: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(steps))
 
 
-def _summarise_level(links: DataFrame) -> tuple[DataFrame, float, float]:
+def _summarise_level(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, float]:
     """Each node's link ends, their total, and the modularity of leaving every node on its own."""
     nodes = links.groupBy(F.expr("src AS acct")).agg(
         F.sum("weight").alias("strength"), total("weight", where="src = dst").alias("inside")
     )
     nodes, observed = measuring(nodes, ends="sum(strength)", inside="sum(inside)", squares="sum(strength * strength)")
-    nodes, sums = snapshot(nodes), observed.get
+    nodes, sums = scratch.write(nodes), observed.get
     ends = sums["ends"]
     return nodes, ends, (sums["inside"] / ends - sums["squares"] / ends**2) if ends else 0.0
 
 
-def _sweep(links: DataFrame, members: DataFrame, price: float, draw: str) -> DataFrame:
+def _sweep(links: DataFrame, hubs: HotKeys, members: DataFrame, price: float, draw: str) -> DataFrame:
     """Let nodes move to the community that gains most. Moves only lead to larger ones, so none can swap."""
     volumes = Lookup(members.groupBy("group").agg(F.sum("strength").alias("volume")), key="group")
     may_move = f"pmod(xxhash64({draw}, src), 100) < {MOVING_PERCENT}"
     is_larger = "(dst_volume > src_volume OR dst_volume = src_volume AND dst_group > src_group)"
     options = (
         Lookup(volumes.attach(members))
-        .attach_each(links, _ENDS)
+        .attach_each(links, _ENDS, hot=hubs)
         .selectExpr("*", "src_group = dst_group AS stays", f"{may_move} AND {is_larger} AS moves")
         # A link that offers no move still offers staying, so that every node has that option.
         .groupBy(
@@ -119,4 +123,4 @@ def _sweep(links: DataFrame, members: DataFrame, price: float, draw: str) -> Dat
         .agg(total("weight", where="src <> dst AND (stays OR moves)").alias("weight"))
     )
     best = F.expr(f"max(struct(weight - {price!r}D * strength * others, group)).group AS group")
-    return snapshot(options.groupBy("acct", "strength").agg(best))
+    return options.groupBy("acct", "strength").agg(best)

@@ -9,7 +9,7 @@ from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.accounts import distinct_accounts, flag_listed, mark_members
 from ledgersieve.operators.ledger import between_accounts, by_side, payments
 from ledgersieve.operators.partners import account_pairs
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.operators.skew import HotKeys, Lookup
 from ledgersieve.sources.workspace import snapshot
 
 
@@ -21,26 +21,28 @@ def three_cycles(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     found exactly once: at the leg between its two lower accounts, where their lists share the third.
     """
     legs = snapshot(payments(ledger).groupBy("from_acct", "to_acct").agg(F.sum("txn_amt_ntd").alias("amt")))
-    degrees = Lookup(by_side(legs).groupBy("acct").agg(F.expr("count(*) AS legs")))
-    ranked = degrees.attach_each(legs).withColumn(
-        "pays_upwards", F.expr("from_legs < to_legs OR from_legs = to_legs AND from_acct < to_acct")
-    )
-    higher = ranked.groupBy(F.expr("if(pays_upwards, from_acct, to_acct) AS acct")).agg(
-        F.expr("map_from_entries(collect_list(if(pays_upwards, struct(to_acct, amt), NULL))) AS payees"),
-        F.expr("map_from_entries(collect_list(if(pays_upwards, NULL, struct(from_acct, amt)))) AS payers"),
+    hubs = HotKeys(legs)
+    degrees = mark_members(by_side(legs).groupBy("acct").agg(F.expr("count(*) AS legs")), alerts, "alerted")
+    ranked = Lookup(degrees).attach_each(legs, hot=hubs)
+    ranked = ranked.selectExpr("*", "from_legs < to_legs OR from_legs = to_legs AND from_acct < to_acct AS upwards")
+    partners = "map_from_entries(collect_list(if({}, ({side}_acct, (amt, {side}_alerted AS alerted)), NULL)))".format
+    higher = ranked.groupBy(F.expr("if(upwards, from_acct, to_acct) AS acct")).agg(
+        F.expr("bool_or(if(upwards, from_alerted, to_alerted)) AS alerted"),
+        F.expr(partners("upwards", side="to")).alias("payees"),
+        F.expr(partners("NOT upwards", side="from")).alias("payers"),
     )
     rotations = "array(from_acct, to_acct, third), array(to_acct, third, from_acct), array(third, from_acct, to_acct)"
-    cycles = (
+    return (
         Lookup(higher)
-        .attach_each(legs, how="inner")
+        .attach_each(legs, how="inner", hot=hubs)
         .withColumn("third", F.expr("explode(array_intersect(map_keys(to_payees), map_keys(from_payers)))"))
-        .selectExpr(f"least({rotations}) AS ring", "least(amt, to_payees[third], from_payers[third]) AS min_leg_amt")
-        .selectExpr("ring[0] AS acct_a", "ring[1] AS acct_b", "ring[2] AS acct_c", "min_leg_amt")
+        .selectExpr(
+            f"least({rotations}) AS ring",
+            "least(amt, to_payees[third].amt, from_payers[third].amt) AS min_leg_amt",
+            "int(from_alerted) + int(to_alerted) + int(to_payees[third].alerted) AS n_alerted",
+        )
+        .selectExpr("ring[0] AS acct_a", "ring[1] AS acct_b", "ring[2] AS acct_c", "min_leg_amt", "n_alerted")
     )
-    alerted = Lookup(distinct_accounts(alerts).withColumn("alerted", F.lit(1)))
-    marked = alerted.attach_each(cycles, {f"acct_{place}": f"{place}_" for place in "abc"})
-    n_alerted = " + ".join(f"coalesce({place}_alerted, 0)" for place in "abc")
-    return marked.selectExpr(*cycles.columns, f"{n_alerted} AS n_alerted")
 
 
 def alert_exposure(ledger: DataFrame, alerts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -49,15 +51,17 @@ def alert_exposure(ledger: DataFrame, alerts: DataFrame, targets: DataFrame) ->
     Counting each account's alerted partners once is enough to tell the links, so no two-hop path is listed.
     """
     targets = distinct_accounts(targets)
-    partners = snapshot(account_pairs(between_accounts(ledger))).selectExpr(
+    pairs = snapshot(account_pairs(between_accounts(ledger)))
+    hubs = HotKeys(pairs, ["acct_lo", "acct_hi"])
+    partners = pairs.selectExpr(
         "stack(2, acct_lo, acct_hi, fwd_amt, back_amt, acct_hi, acct_lo, back_amt, fwd_amt)"
         " AS (acct, partner, amt_to, amt_from)"
     )
-    partners = flag_listed(partners, alerts, "partner_alerted", on="partner")
+    partners = snapshot(flag_listed(partners, alerts, "partner_alerted", on="partner", hubs=hubs))
     exposed = Lookup(partners.where("partner_alerted").groupBy("acct").agg(F.expr("count(*) AS partner_exposure")))
-    of_targets = Lookup(mark_members(targets, alerts, "is_alerted")).attach(partners, how="inner")
+    of_targets = Lookup(mark_members(targets, alerts, "is_alerted")).attach(partners, how="inner", hot=hubs)
     exposure = (
-        exposed.attach(of_targets, on="partner")
+        exposed.attach(of_targets, on="partner", hot=hubs)
         .groupBy("acct")
         .agg(
             F.expr("count(*) AS n_partners"),

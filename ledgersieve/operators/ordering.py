@@ -36,13 +36,18 @@ def running_totals(rows: DataFrame, group: Sequence[str], value: str, measures:
     return _accumulate(bucketed.withColumn("_bucket", F.expr("-int(_bucket)")), group, [F.desc(value)], measures)
 
 
+def random_draw(key: str, seed: int) -> str:
+    """SQL for the number by which :func:`shuffled_positions` orders rows. Equal draws go by the key."""
+    return f"xxhash64({int(seed)}L, {key})"
+
+
 def shuffled_positions(rows: DataFrame, group: Sequence[str], key: str, seed: int) -> DataFrame:
     """Add ``position``, numbering each group's rows from 0 in a pseudo-random order of their unique key.
 
     The order depends on keys and seed alone, not on the layout of the input. ``rows`` is read twice.
     """
     bits = (_bucket_count(rows) - 1).bit_length()
-    draw = f"xxhash64({int(seed)}L, {key})"
+    draw = random_draw(key, seed)
     drawn = rows.selectExpr("*", f"{draw} AS _draw", f"shiftright({draw}, {64 - bits}) AS _bucket", "1L AS _row")
     numbered = _accumulate(drawn, group, ["_draw", key], ["_row"])
     return numbered.select(*rows.columns, F.expr("_row_running - 1 AS position"))

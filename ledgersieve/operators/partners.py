@@ -10,8 +10,9 @@ from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.accounts import flag_listed
 from ledgersieve.operators.ledger import by_side, complete_transfers, payments
 from ledgersieve.operators.ordering import top_rows
-from ledgersieve.operators.skew import TRANSFER_ENDS
+from ledgersieve.operators.skew import TRANSFER_ENDS, HotKeys
 from ledgersieve.schemas import SIDES
+from ledgersieve.sources.workspace import snapshot
 
 
 def by_pair(ledger: DataFrame) -> DataFrame:
@@ -77,13 +78,14 @@ def top_counterparties(ledger: DataFrame, alerts: DataFrame, k: int = 3) -> Data
 
     Amounts are ranked at five decimal places, so floating-point noise cannot break a true tie.
     """
-    flows = payments(ledger).groupBy("from_acct", "to_acct")
-    flows = by_side(flows.agg(F.expr("count(*) AS n_rows"), F.expr("sum(txn_amt_ntd) AS amt_sum")))
+    pairs = payments(ledger).groupBy("from_acct", "to_acct")
+    pairs = snapshot(pairs.agg(F.expr("count(*) AS n_rows"), F.expr("sum(txn_amt_ntd) AS amt_sum")))
+    flows = by_side(pairs)
     order = [F.round("amt_sum", 5).desc(), F.asc("partner")]
     largest = top_rows(flows.drop("from_acct", "to_acct"), ["acct", "side"], order, k, "partner_rank")
-    side_totals = by_side(payments(ledger)).groupBy("acct", "side").agg(F.expr("sum(txn_amt_ntd) AS side_total"))
+    side_totals = flows.groupBy("acct", "side").agg(F.expr("sum(amt_sum) AS side_total"))
     shares = largest.join(side_totals.hint("merge"), ["acct", "side"])
-    return flag_listed(shares, alerts, "partner_alerted", on="partner").selectExpr(
+    return flag_listed(shares, alerts, "partner_alerted", on="partner", hubs=HotKeys(pairs)).selectExpr(
         "acct",
         "side",
         "partner_rank",

@@ -1,24 +1,36 @@
 """Per-account behaviour and risk features.
 
 A *block* is a set of named aggregates over the transfers on one side of an account. Any number of blocks
-are computed in one grouped pass per side, and every aggregate has a fixed-size buffer, so a hub's rows are
-combined on the map side before anything is shuffled.
+are computed in one grouped pass, and every aggregate has a fixed-size buffer, so a hub's rows are combined
+on the map side before anything is shuffled.
+
+For the full set of features the ledger is first reduced to *cells*: totals per account, side and combination
+of category values. Blocks, category counts and the vocabulary all follow from the cells. A block is told by
+``n_rows`` how to count transfers, so that it works on either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.config import RiskRules
-from ledgersieve.functions.aggregates import count_codes, four_places, score_total, total
-from ledgersieve.operators.ledger import add_risk_signals, by_side
+from ledgersieve.functions.aggregates import four_places, score_total, total
+from ledgersieve.operators.ledger import add_risk_signals, by_end, by_side
 from ledgersieve.operators.partners import partner_counts
-from ledgersieve.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary, category_vocabulary, list_codes
+from ledgersieve.operators.vocabulary import (
+    CATEGORY_COLUMNS,
+    Vocabulary,
+    dense_counts,
+    fit_vocabulary,
+    unpivot,
+    with_positions,
+)
 from ledgersieve.schemas import SIDES
+from ledgersieve.sources.workspace import snapshot
 
 Block = dict[str, Column]
 
@@ -27,6 +39,10 @@ FLOW_RATIO_OFFSET = 0.001
 
 DIVERSITY_COLUMNS = {"ch_nuniq": "channel_type", "curr_nuniq": "currency_type"}
 
+_PER_TRANSFER = "count(*)"
+_PER_CELL = "sum(n_rows)"
+_SUMMED = ("txn_hour", "is_high_risk_curr", "is_safe_hour", "channel_risk_score", "is_cross_bank", "is_small_txn")
+
 
 def amount_stats() -> Block:
     """Number, sum, mean and sample deviation of the non-null amounts; 0 where undefined."""
@@ -38,65 +54,54 @@ def amount_stats() -> Block:
     }
 
 
-def hour_stats() -> Block:
+def hour_stats(n_rows: str = _PER_TRANSFER) -> Block:
     """The mean hour of day."""
-    return {"hour_mean": F.expr("sum(txn_hour) / count(*)")}
-
-
-def diversity_counts(ledger: DataFrame, codes: Vocabulary) -> Block:
-    """Distinct channels and currencies, given the ledger's ``list_codes``."""
-    present = {name: column for name, column in DIVERSITY_COLUMNS.items() if column in ledger.columns}
-    return {name: count_codes(column, codes.get(column)) for name, column in present.items()}
+    return {"hour_mean": F.expr(f"sum(txn_hour) / {n_rows}")}
 
 
-def category_counts(vocabulary: Vocabulary) -> Block:
-    """Transfers per vocabulary entry. An array rather than columns, as values may differ only in case."""
-    matches = (F.equal_null(column, F.lit(value)) for column, values in vocabulary.items() for value in values)
-    return {"category_counts": F.array(*(F.sum(match.cast("int")) for match in matches))}
-
-
-def currency_risk_profile() -> Block:
+def currency_risk_profile(n_rows: str = _PER_TRANSFER) -> Block:
     """Use of high-risk currencies and country risk. ``nuniq`` counts flag values, so it is 1 or 2."""
     country_risk = score_total("curr_country_risk")
     return {
-        "is_high_risk_curr_mean": four_places(F.expr("sum(is_high_risk_curr) / count(*)")),
+        "is_high_risk_curr_mean": four_places(F.expr(f"sum(is_high_risk_curr) / {n_rows}")),
         "is_high_risk_curr_sum": F.sum("is_high_risk_curr"),
-        "is_high_risk_curr_nuniq": F.expr("if(sum(is_high_risk_curr) IN (0, count(*)), 1L, 2L)"),
-        "curr_country_risk_mean": four_places(country_risk / F.expr("count(*)")),
+        "is_high_risk_curr_nuniq": F.expr(f"if(sum(is_high_risk_curr) IN (0, {n_rows}), 1L, 2L)"),
+        "curr_country_risk_mean": four_places(country_risk / F.expr(n_rows)),
         "curr_country_risk_sum": four_places(country_risk),
     }
 
 
-def _share_and_count(flag: str, name: str) -> Block:
-    return {f"{name}_ratio": F.expr(f"sum({flag}) / count(*)"), f"{name}_cnt": F.sum(flag)}
+def _share_and_count(flag: str, name: str, n_rows: str) -> Block:
+    return {f"{name}_ratio": F.expr(f"sum({flag}) / {n_rows}"), f"{name}_cnt": F.sum(flag)}
 
 
-def off_hours_profile() -> Block:
+def off_hours_profile(n_rows: str = _PER_TRANSFER) -> Block:
     """Share and count of transfers outside office hours."""
-    return _share_and_count("is_safe_hour", "is_safe_hour")
+    return _share_and_count("is_safe_hour", "is_safe_hour", n_rows)
 
 
-def channel_risk_profile() -> Block:
+def channel_risk_profile(n_rows: str = _PER_TRANSFER) -> Block:
     """Mean and sum of the channel risk."""
     return {
-        "channel_risk_mean": F.expr("sum(channel_risk_score) / count(*)"),
+        "channel_risk_mean": F.expr(f"sum(channel_risk_score) / {n_rows}"),
         "channel_risk_sum": F.sum("channel_risk_score"),
     }
 
 
-def cross_bank_profile() -> Block:
+def cross_bank_profile(n_rows: str = _PER_TRANSFER) -> Block:
     """Share and count of transfers between banks."""
-    return _share_and_count("is_cross_bank", "is_cross_bank")
+    return _share_and_count("is_cross_bank", "is_cross_bank", n_rows)
 
 
-def small_amount_profile() -> Block:
+def small_amount_profile(n_rows: str = _PER_TRANSFER) -> Block:
     """Share and count of small transfers. Those without an amount count in the denominator."""
-    return _share_and_count("is_small_txn", "small")
+    return _share_and_count("is_small_txn", "small", n_rows)
 
 
-def behaviour_profile() -> Block:
+def behaviour_profile(n_rows: str = _PER_TRANSFER) -> Block:
     """The four blocks about when, how and in what portions an account moves money."""
-    return off_hours_profile() | channel_risk_profile() | cross_bank_profile() | small_amount_profile()
+    blocks = (off_hours_profile, channel_risk_profile, cross_bank_profile, small_amount_profile)
+    return {name: aggregate for block in blocks for name, aggregate in block(n_rows).items()}
 
 
 def profile_by_side(ledger: DataFrame, block: Block) -> DataFrame:
@@ -138,40 +143,107 @@ def flow_balance(features: DataFrame) -> DataFrame:
 
 def flow_profile(ledger: DataFrame) -> DataFrame:
     """Per account of a prepared ledger: amounts, mean hour and diversity on both sides, and their balance."""
-    codes = list_codes(ledger, list(DIVERSITY_COLUMNS.values()))
-    block = amount_stats() | hour_stats() | diversity_counts(ledger, codes)
-    return flow_balance(merge_sides(*profile_sides(ledger, block)))
+    cells = snapshot(_cells(ledger, DIVERSITY_COLUMNS.values()))
+    profile = merge_sides(*_profile_cells(cells, hour_stats(_PER_CELL)), category_counts(cells, {}))
+    return flow_balance(profile.select("acct", *_flow_names(cells)))
 
 
 def account_features(
-    ledger: DataFrame, rules: RiskRules, vocabulary: Vocabulary | None = None
+    ledger: DataFrame,
+    rules: RiskRules,
+    vocabulary: Vocabulary | None = None,
+    store: Callable[[DataFrame], DataFrame] = snapshot,
 ) -> tuple[DataFrame, Vocabulary]:
     """All tabular features of each account in a prepared ledger, and the vocabulary they follow.
 
-    The vocabulary is fitted on the ledger unless one is given, as when scoring with a saved model. Its
-    counts are in the arrays ``from_category_counts`` and ``to_category_counts``, in vocabulary order.
+    The vocabulary, of any size, is fitted on the ledger unless one is given, as when scoring with a saved model.
+    Its counts are in the arrays ``from_category_counts`` and ``to_category_counts``, in vocabulary order. The
+    ledger is read twice: for the cells, which are kept by ``store``, and for the partners.
     """
-    codes = list_codes(ledger, [*CATEGORY_COLUMNS, "currency_type"])
+    cells = store(_cells(add_risk_signals(ledger, rules), [*CATEGORY_COLUMNS, "currency_type"]))
     if vocabulary is None:
-        vocabulary = category_vocabulary(codes)
-    flow = amount_stats() | hour_stats() | diversity_counts(ledger, codes)
-    currency = currency_risk_profile() if "currency_type" in ledger.columns else {}
-    behaviour = behaviour_profile()
+        vocabulary = fit_vocabulary(cells)
+    currency = currency_risk_profile(_PER_CELL) if "currency_type" in ledger.columns else {}
+    behaviour = behaviour_profile(_PER_CELL)
     partners = partner_counts(ledger, rules.one_way_mode)
-    sides = profile_sides(add_risk_signals(ledger, rules), flow | currency | behaviour | category_counts(vocabulary))
-
-    def named(block: Iterable[str]) -> list[str]:
-        return [f"{side}_{name}" for side in SIDES for name in block]
-
-    no_counts = f"array_repeat(0L, {sum(map(len, vocabulary.values()))})"
-    features = flow_balance(merge_sides(partners, *sides, how="left")).selectExpr(
+    sides = _profile_cells(cells, hour_stats(_PER_CELL) | currency | behaviour)
+    width = sum(map(len, vocabulary.values()))
+    features = flow_balance(merge_sides(partners, *sides, category_counts(cells, vocabulary), how="left")).selectExpr(
         "acct",
-        *named(flow),
+        *_flow_names(cells),
         "net_amt",
         "io_ratio",
-        *named(currency),
+        *_on_both_sides(currency),
         *partners.columns[1:],
-        *named(behaviour),
-        *(f"coalesce({name}, {no_counts}) AS {name}" for name in named(["category_counts"])),
+        *_on_both_sides(behaviour),
+        *(f"{dense_counts(f'{side}_entries', width)} AS {side}_category_counts" for side in SIDES),
     )
     return features, vocabulary
+
+
+def category_counts(cells: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per account and side: its diversity counts, and ``entries`` of ``(position, n_rows)`` for the values it uses.
+
+    Counting in long form takes the same few aggregates however many values there are.
+    """
+    columns = [name for name in (*CATEGORY_COLUMNS, "currency_type") if name in cells.columns]
+    known = cells.where("acct IS NOT NULL").repartition("acct")
+    values = known.selectExpr("acct", "side", "n_rows", unpivot(columns)).dropna()
+    counts = values.groupBy("acct", "side", "category", "category_value").agg(F.expr("sum(n_rows) AS n_rows"))
+    entries = "sort_array(collect_list(if(side = '{0}' AND position >= 0, (position, n_rows), NULL))) AS {0}_entries"
+    aggregates = [*diversity_counts(cells), *map(entries.format, SIDES)]
+    return with_positions(counts, vocabulary).groupBy("acct").agg(*map(F.expr, aggregates))
+
+
+def diversity_counts(cells: DataFrame) -> list[str]:
+    """SQL for the distinct channels and currencies on each side, over rows that list each value once."""
+    return [
+        f"count_if(side = '{side}' AND category = '{column}') AS {side}_{name}"
+        for side in SIDES
+        for name, column in DIVERSITY_COLUMNS.items()
+        if column in cells.columns
+    ]
+
+
+def _cells(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """``spread`` is the sum of squared deviations from the cell's mean, which merges without cancellation.
+
+    Unknown accounts get cells too, since the values in their transfers belong to the vocabulary.
+    """
+    totals = {"n_rows": F.expr("count(*)"), "txn_cnt": F.count("txn_amt_ntd"), "amt_sum": total("txn_amt_ntd")}
+    totals["spread"] = F.expr("var_pop(txn_amt_ntd) * count(txn_amt_ntd)")
+    totals |= {"amt_min": F.min("txn_amt_ntd"), "amt_max": F.max("txn_amt_ntd")}
+    totals |= {name: F.sum(name) for name in _SUMMED if name in ledger.columns}
+    if "curr_country_risk" in ledger.columns:
+        totals["curr_country_risk"] = score_total("curr_country_risk")
+    cells = by_end(ledger).groupBy("acct", "side", *(name for name in columns if name in ledger.columns))
+    return cells.agg(*(value.alias(name) for name, value in totals.items()))
+
+
+def _profile_cells(cells: DataFrame, block: Block) -> list[DataFrame]:
+    """:func:`profile_sides` of :func:`amount_stats` and a block. Equal amounts have a deviation of exactly 0."""
+    spread = "sum(spread + txn_cnt * pow(try_divide(amt_sum, txn_cnt) - overall_mean, 2))"
+    varies = "min(amt_min) < max(amt_max)"
+    amounts = {
+        "txn_cnt": F.sum("txn_cnt"),
+        "amt_sum": F.sum("amt_sum"),
+        "amt_mean": F.expr("coalesce(max(overall_mean), 0)"),
+        "amt_std": F.expr(f"if({varies}, sqrt({spread} / (sum(txn_cnt) - 1)), 0)"),
+    }
+    mean = F.expr("try_divide(sum(amt_sum) OVER (PARTITION BY acct), sum(txn_cnt) OVER (PARTITION BY acct))")
+    return [
+        cells.where(f"side = '{side}' AND acct IS NOT NULL")
+        .withColumn("overall_mean", mean)
+        .groupBy("acct")
+        .agg(*(aggregate.alias(f"{side}_{name}") for name, aggregate in (amounts | block).items()))
+        for side in SIDES
+    ]
+
+
+def _flow_names(cells: DataFrame) -> list[str]:
+    diversity = (name for name, column in DIVERSITY_COLUMNS.items() if column in cells.columns)
+    return _on_both_sides([*amount_stats(), *hour_stats(), *diversity])
+
+
+def _on_both_sides(names: Iterable[str]) -> list[str]:
+    return [f"{side}_{name}" for side in SIDES for name in names]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.ledger import between_accounts, by_side, complete_transfers
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.operators.skew import HotKeys, Lookup
 from ledgersieve.schemas import SIDES
 from ledgersieve.sources.workspace import snapshot
 
@@ -71,8 +71,10 @@ def approx_two_hop_reach(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
     neighbours are thus summarised once rather than listed for every seed next to it.
     """
     neighbours = snapshot(by_side(between_accounts(ledger)).select("acct", "partner").distinct())
-    first_hops = Lookup(seeds).attach(neighbours, how="left_semi")
-    second_hops = Lookup(first_hops.selectExpr("partner AS acct").distinct()).attach(neighbours, how="left_semi")
+    hubs = HotKeys(neighbours, ["acct"])
+    first_hops = snapshot(Lookup(seeds).attach(neighbours, how="left_semi", hot=hubs))
+    reached = Lookup(first_hops.selectExpr("partner AS acct").distinct())
+    second_hops = reached.attach(neighbours, how="left_semi", hot=hubs)
     neighbourhoods = (
         second_hops.selectExpr("acct", "explode(array(acct, partner)) AS member")
         .groupBy("acct")
@@ -80,7 +82,7 @@ def approx_two_hop_reach(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
     )
     reach = (
         Lookup(neighbourhoods)
-        .attach(first_hops, on="partner")
+        .attach(first_hops, on="partner", hot=hubs)
         .groupBy("acct")
         .agg(F.expr("count(*) AS n_neighbours"), _estimate(F.hll_union_agg("sketch")).alias("approx_reach"))
     )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
@@ -17,8 +18,6 @@ from ledgersieve.sources.workspace import checkpoint_measuring
 SAMPLE_SHARE = 0.01
 # A key is not split into pieces smaller than this: any task handles so many rows in an instant.
 MIN_SHARD_ROWS = 25_000
-# A stream cannot be sampled in advance, so every one of its keys is split this many ways.
-STREAM_SHARDS = 32
 # Sizes estimated from compressed files are only trusted when they fit this many times over.
 COMPRESSION_ALLOWANCE = 20
 
@@ -30,25 +29,30 @@ class HotKeys:
     """How many ways to split each value of some key columns so that no shard dominates a shuffle.
 
     With P shuffle partitions only the P most frequent keys can outweigh a partition, so at most P keys are
-    recorded and broadcast, however large the data.
+    recorded and broadcast, however large the data. They are looked for once, and only if a join needs them.
+    Find them in the stored rows that a job starts from, and pass them on to every join of that job.
     """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        spark = rows.sparkSession
-        self._partitions = shuffle_partitions(spark)
-        self._default_shards = min(STREAM_SHARDS, self._partitions) if rows.isStreaming else 1
-        self.shards = {} if rows.isStreaming else self._estimate_shards(rows, columns)
-        if self.shards:
-            table = pa.table({"_hot_key": list(self.shards), "_shards": list(self.shards.values())})
-            self._table = F.broadcast(spark.createDataFrame(table))
-
-    def _estimate_shards(self, rows: DataFrame, columns: Sequence[str]) -> dict[object, int]:
-        keys = rows.select(*columns).sample(SAMPLE_SHARE, seed=0).select(F.explode(F.array(*columns)))
+    def __init__(self, rows: DataFrame, columns: Iterable[str] = TRANSFER_ENDS):
+        if rows.isStreaming:
+            raise ValueError("a stream cannot be sampled; pass the hot keys of its stored history")
+        self._keys = rows.select(*columns)
+        self._partitions = shuffle_partitions(rows.sparkSession)
+
+    @cached_property
+    def shards(self) -> dict[object, int]:
+        keys = self._keys.sample(SAMPLE_SHARE, seed=0).select(F.explode(F.array("*")))
         busiest = keys.dropna().groupBy("col").count().orderBy(F.desc("count")).take(self._partitions)
         fair_share = sum(count for _, count in busiest) / (4 * self._partitions)
         shard_size = max(fair_share, MIN_SHARD_ROWS * SAMPLE_SHARE)
         return {key: math.ceil(count / shard_size) for key, count in busiest if count > shard_size}
 
+    @cached_property
+    def _table(self) -> DataFrame:
+        entries = json.dumps([{"_hot_key": key, "_shards": shards} for key, shards in self.shards.items()])
+        parsed = F.from_json(F.lit(entries), f"array<struct<_hot_key {self._keys.dtypes[0][1]}, _shards int>>")
+        return F.broadcast(self._keys.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)))
+
     def spread(self, rows: DataFrame, key: str, by: Column) -> DataFrame:
         """Add a salt that sends each row to one shard of its key. Null keys are spread as well."""
         shards = F.when(F.isnull(key), self._partitions).otherwise(F.col("_shards"))
@@ -61,7 +65,7 @@ class HotKeys:
 
     def _with_shards(self, rows: DataFrame, key: str) -> DataFrame:
         if not self.shards:
-            return rows.withColumn("_shards", F.lit(self._default_shards))
+            return rows.withColumn("_shards", F.lit(1))
         marked = rows.join(self._table, F.col(key) == F.col("_hot_key"), "left")
         return marked.drop("_hot_key").fillna({"_shards": 1})
 
@@ -84,15 +88,22 @@ class Lookup:
             self.table, measured = checkpoint_measuring(table, n_bytes=f"sum({row_bytes})")
             self.is_small = measured["n_bytes"] <= limit
 
-    def attach(self, rows: DataFrame, on: str | None = None, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, on: str | None = None, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
         """Add the table's other columns to ``rows``, matching its key with column ``on``."""
-        return self.attach_each(rows, {on or self.key: ""}, how)
+        return self.attach_each(rows, {on or self.key: ""}, how, hot)
 
     def attach_each(
-        self, rows: DataFrame, prefixes: Mapping[str, str] = TRANSFER_ENDS, how: str = "left"
+        self,
+        rows: DataFrame,
+        prefixes: Mapping[str, str] = TRANSFER_ENDS,
+        how: str = "left",
+        hot: HotKeys | None = None,
     ) -> DataFrame:
-        """Attach once per key column in ``prefixes``, naming the added columns with that column's prefix."""
-        hot_keys = None if self.is_small else HotKeys(rows, list(prefixes))
+        """Attach once per key column in ``prefixes``, naming the added columns with that column's prefix.
+
+        Without ``hot``, the hot keys are looked for in ``rows``, which computes them once more.
+        """
+        hot_keys = None if self.is_small else hot or HotKeys(rows, prefixes)
         for on, prefix in prefixes.items():
             table = self.table.toDF(*("_key" if name == self.key else prefix + name for name in self.table.columns))
             if hot_keys is None:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgersieve.operators.accounts import distinct_accounts, mark_members
 from ledgersieve.operators.ledger import by_side, complete_transfers
 from ledgersieve.operators.ordering import shuffled_positions
-from ledgersieve.operators.skew import Lookup
-from ledgersieve.operators.vocabulary import MAX_CODES, list_codes
+from ledgersieve.operators.skew import HotKeys, Lookup
+from ledgersieve.operators.vocabulary import fit_vocabulary, with_positions
 from ledgersieve.sources.workspace import checkpoint
 
 
@@ -29,15 +29,15 @@ def seed_accounts(alerts: DataFrame, targets: DataFrame) -> DataFrame:
     return distinct_accounts(alerts, targets)
 
 
-def _dealings_with(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
+def _dealings_with(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None) -> DataFrame:
     sides = by_side(complete_transfers(ledger)).select("acct", "side", "partner")
-    return Lookup(seeds).attach(sides, on="partner", how="left_semi")
+    return Lookup(seeds).attach(sides, on="partner", how="left_semi", hot=hubs)
 
 
-def seed_neighbours(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
+def seed_neighbours(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """Every account that pays a seed or is paid by one, with the number of seeds on either side."""
     neighbours = (
-        _dealings_with(ledger, seeds)
+        _dealings_with(ledger, seeds, hubs)
         .distinct()
         .groupBy("acct")
         .agg(
@@ -49,9 +49,9 @@ def seed_neighbours(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
     return marked.select("acct", "is_candidate", "candidate_payees", "candidate_payers")
 
 
-def graph_nodes(ledger: DataFrame, seeds: DataFrame) -> DataFrame:
+def graph_nodes(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """The seeds, even those without transfers, and their neighbours; ``is_candidate`` marks the seeds."""
-    neighbours = _dealings_with(ledger, seeds).selectExpr("acct", "false AS is_candidate")
+    neighbours = _dealings_with(ledger, seeds, hubs).selectExpr("acct", "false AS is_candidate")
     mentions = neighbours.union(seeds.selectExpr("acct", "true"))
     return mentions.groupBy("acct").agg(F.expr("bool_or(is_candidate) AS is_candidate"))
 
@@ -62,32 +62,31 @@ def index_nodes(nodes: DataFrame) -> DataFrame:
     return numbered.drop("graph").withColumnRenamed("position", "node_id")
 
 
-def induced_subgraph(ledger: DataFrame, nodes: DataFrame) -> TransferGraph:
+def induced_subgraph(ledger: DataFrame, nodes: DataFrame, hubs: HotKeys | None = None) -> TransferGraph:
     """Keep the transfers between indexed nodes, with repeats and self-transfers, and add their node ids."""
     index = Lookup(nodes, reused=True)
-    edges = index.attach_each(complete_transfers(ledger), how="inner")
+    edges = index.attach_each(complete_transfers(ledger), how="inner", hot=hubs)
     return TransferGraph(index.table, edges.selectExpr(*ledger.columns, "from_node_id AS src", "to_node_id AS dst"))
 
 
-def candidate_graph(ledger: DataFrame, seeds: DataFrame) -> TransferGraph:
+def candidate_graph(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None = None) -> TransferGraph:
     """The graph of the seeds, their neighbours and all transfers among them."""
-    return induced_subgraph(ledger, index_nodes(graph_nodes(ledger, seeds)))
+    hubs = hubs or HotKeys(ledger)
+    return induced_subgraph(ledger, index_nodes(graph_nodes(ledger, seeds, hubs)), hubs)
 
 
 def ledger_channels(ledger: DataFrame) -> Sequence[str]:
     """The channels that one-hot vectors distinguish, in code point order."""
-    codes = list_codes(ledger, ["channel_type"])
-    if "channel_type" not in codes:
-        raise ValueError(f"channel_type is absent or takes more than {MAX_CODES} values")
-    return codes["channel_type"]
+    return fit_vocabulary(ledger, ["channel_type"])["channel_type"]
 
 
 def edge_table(graph: TransferGraph, channels: Sequence[str]) -> DataFrame:
     """Edges with their NTD amount and one-hot channel, which is all zeros for a null channel."""
-    onehot = F.array(*(F.equal_null("channel_type", F.lit(channel)) for channel in channels))
-    return graph.edges.select(
-        "from_acct", "to_acct", "src", "dst", "txn_amt_ntd", onehot.cast("array<double>").alias("channel_onehot")
-    )
+    edges = graph.edges.selectExpr("*", "'channel_type' AS category", "channel_type AS category_value")
+    marked = f"concat(array_repeat(0D, position), array(1D), array_repeat(0D, {len(channels)} - position - 1))"
+    onehot = f"coalesce({marked}, array_repeat(0D, {len(channels)})) AS channel_onehot"
+    indexed = with_positions(edges, {"channel_type": channels})
+    return indexed.selectExpr("from_acct", "to_acct", "src", "dst", "txn_amt_ntd", onehot)
 
 
 def node_degrees(graph: TransferGraph) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.ledger import by_side
-from ledgersieve.operators.ordering import top_rows
 from ledgersieve.schemas import CATEGORY_DEFAULTS
 
 # Column name to its distinct non-null values, in code point order.
@@ -16,43 +16,50 @@ Vocabulary = Mapping[str, Sequence[str]]
 
 CATEGORY_COLUMNS = tuple(CATEGORY_DEFAULTS)
 
-# A column with more values than this holds free text rather than codes.
-MAX_CODES = 999
 
-
-def _unpivot(columns: Sequence[str]) -> str:
+def unpivot(columns: Sequence[str]) -> str:
+    """SQL that turns each of the columns into a row of ``category`` and ``category_value``."""
     pairs = ", ".join(f"'{name}', {name}" for name in columns)
     return f"stack({len(columns)}, {pairs}) AS (category, category_value)"
 
 
 def category_values(ledger: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``(category, category_value)`` for each distinct non-null value of the given columns."""
-    return ledger.select(*columns).distinct().selectExpr(_unpivot(columns)).dropna().distinct()
+    return ledger.select(*columns).distinct().selectExpr(unpivot(columns)).dropna().distinct()
+
+
+def fit_vocabulary(ledger: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Vocabulary:
+    """Every value of the given columns. They are the layout of a feature vector, and no more than it is wide."""
+    vocabulary: dict[str, list[str]] = {name: [] for name in columns}
+    for category, value in sorted(category_values(ledger, columns).collect()):
+        vocabulary[category].append(value)
+    return vocabulary
 
 
-def list_codes(ledger: DataFrame, columns: Sequence[str]) -> Vocabulary:
-    """All values of the given columns, found in one pass. A column that is absent or free text is left out."""
-    codes: dict[str, list[str]] = {name: [] for name in columns if name in ledger.columns}
-    if codes:
-        values = category_values(ledger, list(codes))
-        for row in top_rows(values, ["category"], [F.asc("category_value")], MAX_CODES + 1, "rank").collect():
-            codes[row.category].append(row.category_value)
-    return {name: sorted(values) for name, values in codes.items() if len(values) <= MAX_CODES}
+def with_positions(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``position`` of each row's ``category`` and ``category_value`` in the vocabulary, or else null."""
+    index = {
+        "category": pa.array([name for name, values in vocabulary.items() for _ in values], pa.string()),
+        "category_value": pa.array([value for values in vocabulary.values() for value in values], pa.string()),
+        "position": pa.array(range(sum(map(len, vocabulary.values()))), pa.int32()),
+    }
+    table = rows.sparkSession.createDataFrame(pa.table(index))
+    return rows.join(F.broadcast(table), ["category", "category_value"], "left")
 
 
-def category_vocabulary(codes: Vocabulary) -> Vocabulary:
-    """The category columns' part of a result of :func:`list_codes`, which must cover them all."""
-    for name in CATEGORY_COLUMNS:
-        if name not in codes:
-            raise ValueError(f"{name} takes more than {MAX_CODES} values, too many to make each a feature")
-    return {name: codes[name] for name in CATEGORY_COLUMNS}
+def dense_counts(entries: str, width: int) -> str:
+    """SQL for an array of ``width`` counts, from a sorted array of ``(position, n_rows)`` for those not 0."""
+    gap = f"entry.position - coalesce(get({entries}, i - 1).position, -1) - 1"
+    filled = f"flatten(transform({entries}, (entry, i) -> array_append(array_repeat(0L, {gap}), entry.n_rows)))"
+    rest = f"{width} - coalesce(try_element_at({entries}, -1).position, -1) - 1"
+    return f"concat(coalesce({filled}, array()), array_repeat(0L, {rest}))"
 
 
 def category_count_rows(ledger: DataFrame) -> DataFrame:
-    """Transfers per account, side, category column and value, in long form and for any number of values."""
+    """Transfers per account, side, category column and value, in long form."""
     return (
         by_side(ledger)
-        .selectExpr("acct", "side", _unpivot(CATEGORY_COLUMNS))
+        .selectExpr("acct", "side", unpivot(CATEGORY_COLUMNS))
         .where("category_value IS NOT NULL")
         .groupBy("acct", "side", "category", "category_value")
         .agg(F.expr("count(*) AS n_rows"))

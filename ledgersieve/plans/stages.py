@@ -23,11 +23,12 @@ from ledgersieve.operators.ledger import prepare_ledger
 from ledgersieve.operators.matrix import FeatureMatrix, attach_embeddings, model_matrix, scoring_frame
 from ledgersieve.operators.profiles import account_features
 from ledgersieve.operators.sampling import stratified_split
+from ledgersieve.operators.skew import HotKeys
 from ledgersieve.operators.subgraph import TransferGraph
 from ledgersieve.operators.thresholds import select_threshold
 from ledgersieve.sources.decisions import write_decisions
 from ledgersieve.sources.store import Journal, Warehouse
-from ledgersieve.sources.workspace import checkpoint
+from ledgersieve.sources.workspace import Scratch, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +59,10 @@ def prepare_stage(warehouse: Warehouse, transfers: DataFrame, alerts: DataFrame,
 
 def feature_stage(warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, rules: RiskRules) -> DataFrame:
     """Store one labelled row of features per account, with the vocabulary and the feature order as notes."""
-    features, vocabulary = account_features(ledger, rules)
-    notes = {"vocabulary": vocabulary, "feature_names": model_matrix(features, vocabulary).names}
-    stored = warehouse.table(ACCOUNT_FEATURES).replace(label_accounts(features, alerts), **notes).read()
+    with Scratch() as scratch:
+        features, vocabulary = account_features(ledger, rules, store=scratch.write)
+        notes = {"vocabulary": vocabulary, "feature_names": model_matrix(features, vocabulary).names}
+        stored = warehouse.table(ACCOUNT_FEATURES).replace(label_accounts(features, alerts), **notes).read()
     classes = label_distribution(stored).first()
     shape = (sum(classes), len(notes["feature_names"]))
     log.info("features: %d accounts x %d features; %d unalerted, %d alerted", *shape, *classes)
@@ -73,9 +75,11 @@ def stored_matrix(warehouse: Warehouse) -> FeatureMatrix:
     return model_matrix(table.read(), table.notes["vocabulary"], table.notes["feature_names"])
 
 
-def graph_stage(warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, targets: DataFrame) -> TransferGraph:
+def graph_stage(
+    warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, targets: DataFrame, hubs: HotKeys | None = None
+) -> TransferGraph:
     """Store the graph one hop around alerted and target accounts, as a node and an edge table."""
-    graph = subgraph.candidate_graph(ledger, subgraph.seed_accounts(alerts, targets))
+    graph = subgraph.candidate_graph(ledger, subgraph.seed_accounts(alerts, targets), hubs)
     channels = subgraph.ledger_channels(ledger)
     edges = warehouse.table(GRAPH_EDGES).replace(subgraph.edge_table(graph, channels), channels=channels).read()
     nodes = subgraph.node_degrees(TransferGraph(graph.nodes.select("acct", "node_id", "is_candidate"), edges))
@@ -121,8 +125,9 @@ def embedding_stage(
 
 
 def fit_holding_out(matrix: FeatureMatrix, settings: Settings) -> tuple[AccountClassifier, FeatureMatrix]:
-    """Fit on the training accounts alone. The returned matrix is checkpointed and has ``is_validation``."""
-    split = checkpoint(stratified_split(matrix.rows, settings.split))
+    """Fit on the training accounts alone. The returned matrix is stored and has ``is_validation``."""
+    matrix = matrix.stored()
+    split = stratified_split(matrix.rows, settings.split)
     classifier = train_classifier(replace(matrix, rows=split.where("NOT is_validation")), settings.booster)
     return classifier, replace(matrix, rows=split)
 

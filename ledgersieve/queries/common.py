@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersieve.config import LedgerRules
-from ledgersieve.operators.accounts import label_accounts
-from ledgersieve.operators.ledger import alert_days, default_columns, leakage_guard, normalise, prepare_ledger
-from ledgersieve.operators.matrix import FeatureMatrix, model_matrix
-from ledgersieve.operators.profiles import account_features
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.config import LedgerRules, Settings
+from ledgersieve.operators.ledger import (
+    alert_days,
+    convert_currency,
+    default_columns,
+    leakage_guard,
+    normalise,
+    prepare_ledger,
+)
+from ledgersieve.operators.matrix import FeatureMatrix
+from ledgersieve.operators.skew import HotKeys, Lookup
 from ledgersieve.operators.subgraph import TransferGraph, candidate_graph, seed_accounts
+from ledgersieve.plans.vectors import labelled_vectors
 from ledgersieve.sources.deliveries import read_delivery
 from ledgersieve.sources.landing import land_lines
 from ledgersieve.sources.tables import Tables
-from ledgersieve.sources.workspace import new_folder, snapshot
+from ledgersieve.sources.workspace import checkpoint, new_folder
 from ledgersieve.streaming.sources import batch_number
 
 MERGE_BATCHES = 2
@@ -36,25 +42,29 @@ def guarded_transfers(tables: Tables) -> DataFrame:
     return leakage_guard(default_columns(tables.transfers), tables.alerts)
 
 
-def reusable_ledger(tables: Tables) -> DataFrame:
-    """:func:`guarded_ledger` for work that reads it several times."""
-    return _for_reuse(guarded_ledger(tables), tables)
+def labelled_matrix(tables: Tables, settings: Settings = Settings()) -> FeatureMatrix:
+    """Every account's label and tabular feature vector, stored."""
+    settings = tables.configured(settings)
+    return labelled_vectors(prepare_ledger(tables.transfers, tables.alerts, settings.ledger), tables.alerts, settings.risk)
 
 
-def labelled_matrix(tables: Tables) -> FeatureMatrix:
-    """Every account's label and tabular feature vector."""
-    features, vocabulary = account_features(reusable_ledger(tables), tables.risk_rules)
-    return model_matrix(label_accounts(features, tables.alerts), vocabulary)
+def current_transfers(tables: Tables) -> DataFrame:
+    """The stored transfers and the delivered ones together, each with its NTD amount."""
+    history = convert_currency(default_columns(tables.transfers), tables.ledger_rules.rates)
+    return history.unionByName(delivered_rows(tables, "transfers"), allowMissingColumns=True)
 
 
 def candidates(tables: Tables) -> DataFrame:
     return seed_accounts(tables.alerts, tables.targets)
 
 
-def transfer_graph(tables: Tables) -> TransferGraph:
-    """The guarded transfers one hop around alerted and target accounts."""
-    ledger = _for_reuse(guarded_transfers(tables).select("from_acct", "to_acct"), tables)
-    return candidate_graph(ledger, candidates(tables))
+def transfer_graph(tables: Tables, guarded: DataFrame | None = None) -> TransferGraph:
+    """The guarded transfers one hop around alerted and target accounts; by default only their two ends."""
+    if guarded is None:
+        guarded = guarded_transfers(tables).select("from_acct", "to_acct")
+    # The edges are read later, so any copy is a checkpoint, which Spark drops once nothing refers to it.
+    reusable = guarded if Lookup(alert_days(tables.alerts)).is_small else checkpoint(guarded)
+    return candidate_graph(reusable, candidates(tables), HotKeys(tables.transfers))
 
 
 def landed_files(tables: Tables, feed: str) -> str:
@@ -71,8 +81,3 @@ def delivered_rows(tables: Tables, feed: str) -> DataFrame:
 def merge_batches(rows: DataFrame, key: str) -> list[DataFrame]:
     """All rows, dealt into batches that never split a ``key``."""
     return [rows.where(batch_number(MERGE_BATCHES, key) == batch) for batch in range(MERGE_BATCHES)]
-
-
-def _for_reuse(guarded: DataFrame, tables: Tables) -> DataFrame:
-    """Guarding again is cheaper than storing the result, unless the alerts are too many to broadcast."""
-    return guarded if Lookup(alert_days(tables.alerts)).is_small else snapshot(guarded)

@@ -10,16 +10,27 @@ from ledgersieve.plans.ingestion import ingest_all, ingest_feed, profile_deliver
 from ledgersieve.plans.registers import AccountStatistics, AlertRegister, retract_transfers
 from ledgersieve.plans.stages import prepare_stage
 from ledgersieve.queries.common import delivered_rows, landed_files, merge_batches
-from ledgersieve.sources.landing import land_lines
+from ledgersieve.sources import files
+from ledgersieve.sources.deliveries import read_delivery
+from ledgersieve.sources.landing import OTHER_FEEDS, by_file_feed, file_feeds, land_lines
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.tables import Tables
 
 
 def load_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all three feeds, and report each file's shape and its good and bad lines."""
-    warehouse = Warehouse.scratch(spark, "delivery")
-    paths = land_lines(Tables(spark, data_dir).csv_lines, warehouse.path("files"))
-    return reduce(DataFrame.union, (delivery.report() for delivery in ingest_all(warehouse, paths).values()))
+    """Load all three feeds, and report each file's shape and its good and bad lines.
+
+    A file of any other feed is checked as a list of accounts and reported, but not loaded.
+    """
+    lines, warehouse = Tables(spark, data_dir).csv_lines, Warehouse.scratch(spark, "delivery")
+    feeds = file_feeds(lines)
+    paths = land_lines(by_file_feed(lines, feeds), warehouse.path("files"))
+    reports = [delivery.report() for delivery in ingest_all(warehouse, paths).values()]
+    if files.exists(spark, paths[OTHER_FEEDS]):
+        others = read_delivery(spark, paths[OTHER_FEEDS], "targets")
+        warehouse.table(f"{OTHER_FEEDS}_quarantine").replace(others.quarantine)
+        reports.append(others.report().drop("feed").join(feeds.table, "file_id"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def ingest_transfer_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from ledgersieve.queries.common_sql import ALERT_DAYS, CONVERTED_LEDGER, GUARDED
 
 _CHECKED_LINES = """
 WITH split AS (
-    SELECT file_id, line_no, feed, line_text,
+    SELECT file_id, line_no, arg_min(feed, line_no) OVER (PARTITION BY file_id) AS feed, line_text,
            list_transform(
                regexp_extract_all(without_mark || ',', '("([^"]|"")*"|[^,]*),', 1),
                lambda f: if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)

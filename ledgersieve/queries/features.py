@@ -9,9 +9,11 @@ from ledgersieve.operators.accounts import label_accounts
 from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, complete_transfers
 from ledgersieve.operators.matrix import scoring_frame
 from ledgersieve.operators.vocabulary import category_count_rows, category_values
-from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix, reusable_ledger
+from ledgersieve.plans.vectors import for_reuse
+from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.tables import Tables
+from ledgersieve.sources.workspace import Scratch
 
 
 def transfer_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def transfer_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account sent and received: amounts, mean hour, channels, currencies and the balance."""
-    return profiles.flow_profile(reusable_ledger(Tables(spark, data_dir)))
+    return profiles.flow_profile(guarded_ledger(Tables(spark, data_dir)))
 
 
 def account_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +100,7 @@ def target_scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each named feature alone tells alerted accounts from the rest."""
     tables = Tables(spark, data_dir)
-    features, _ = profiles.account_features(reusable_ledger(tables), tables.risk_rules, vocabulary={})
-    return evaluation.feature_separation(label_accounts(features, tables.alerts))
+    with Scratch() as scratch:
+        ledger = for_reuse(guarded_ledger(tables), tables.alerts, scratch)
+        features, _ = profiles.account_features(ledger, tables.risk_rules, vocabulary={}, store=scratch.write)
+        return evaluation.feature_separation(label_accounts(features, tables.alerts))

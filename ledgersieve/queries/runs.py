@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.config import ThresholdRule
 from ledgersieve.operators import evaluation, thresholds
+from ledgersieve.plans.evidence import CaseEvidence
 from ledgersieve.plans.registers import DecisionRegister
 from ledgersieve.queries.common import converted_ledger, merge_batches
 from ledgersieve.sources.decisions import read_decisions, write_decisions
@@ -75,6 +76,13 @@ def merge_decision_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.table.read()
 
 
+def export_case_evidence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The full statement of every account that its latest run flagged, with alerted partners and running totals."""
+    tables, evidence = Tables(spark, data_dir), CaseEvidence(Warehouse.scratch(spark, "cases", folder))
+    flagged = merge_decision_register(spark, data_dir).where("latest_label = 1")
+    return evidence.export(flagged.selectExpr("acct", "latest_run AS run_id"), converted_ledger(tables), tables.alerts)
+
+
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return evaluation.label_scores(tables.run_scores, tables.alerts)

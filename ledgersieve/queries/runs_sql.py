@@ -1,6 +1,6 @@
 """DuckDB SQL for the thresholds, decisions and metrics of logged screening runs."""
 
-from ledgersieve.queries.common_sql import ALERTED, CONVERTED_LEDGER
+from ledgersieve.queries.common_sql import ALERTED, CONVERTED_LEDGER, both_sides
 
 _SCORES = f"""
 SELECT *, coalesce(acct IN ({ALERTED}), false)::INT AS label, least(greatest(score, 0.000001), 0.999999) AS clipped
@@ -107,3 +107,13 @@ SELECT *, (SELECT coalesce(sum(txn_amt_ntd), 0) FROM ledger WHERE from_acct = ac
        (SELECT coalesce(sum(txn_amt_ntd), 0) FROM ledger WHERE to_acct = acct) AS received_amt
 FROM queue WHERE queue_rank <= 170
 """
+
+CASE_EVIDENCE = f"""
+SELECT acct, latest_run AS run_id, side, partner AS counterparty,
+       if(side IS NULL, NULL, coalesce(partner IN ({ALERTED}), false)) AS counterparty_alerted,
+       txn_date, txn_time, txn_amt_ntd,
+       if(instant IS NULL, NULL, coalesce(sum(txn_amt_ntd) FILTER (side = 'from') OVER so_far, 0)) AS sent_so_far,
+       if(instant IS NULL, NULL, coalesce(sum(txn_amt_ntd) FILTER (side = 'to') OVER so_far, 0)) AS received_so_far
+FROM (FROM ({DECISION_REGISTER}) WHERE latest_label = 1) LEFT JOIN ({both_sides(CONVERTED_LEDGER)}) USING (acct)
+WINDOW so_far AS (PARTITION BY acct ORDER BY instant NULLS LAST)
+"""

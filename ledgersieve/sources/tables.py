@@ -85,9 +85,11 @@ class Tables:
     def risk_rules(self) -> RiskRules:
         return replace(self.currency_rules, channel_scores=self.channel_rules.channel_scores)
 
-    @cached_property
-    def settings(self) -> Settings:
-        return Settings(ledger=self.ledger_rules, risk=self.risk_rules)
+    def configured(self, settings: Settings = Settings()) -> Settings:
+        """``settings`` with the rates and risk scores of the configuration tables."""
+        listed = ("high_risk_currencies", "currency_scores", "channel_scores")
+        risk = replace(settings.risk, **{name: getattr(self.risk_rules, name) for name in listed})
+        return replace(settings, ledger=replace(settings.ledger, rates=self.ledger_rules.rates), risk=risk)
 
     def _configuration(self, name: str, schema: str) -> list[Row]:
         return sorted(collect_bounded(self.read(name, schema), MAX_CONFIGURATION_ROWS, f"table {name}"))

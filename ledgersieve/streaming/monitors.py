@@ -16,14 +16,18 @@ from ledgersieve.functions.clock import SECONDS_PER_DAY, SECONDS_PER_HOUR, to_ti
 from ledgersieve.operators.ledger import add_risk_signals, between_accounts, normalise, prepare_ledger
 from ledgersieve.operators.partners import by_pair
 from ledgersieve.operators.profiles import amount_stats, profile_by_side
+from ledgersieve.operators.skew import HotKeys
 from ledgersieve.sources.store import StoredTable
 from ledgersieve.streaming.sinks import upsert_updates
 
 
 def account_profiles(
-    transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, risk: RiskRules, table: StoredTable
+    transfers: DataFrame, alerts: DataFrame, rules: LedgerRules, risk: RiskRules, hubs: HotKeys, table: StoredTable
 ) -> DataStreamWriter:
-    """Keep amount statistics and risk shares per account and side, over the guarded transfers."""
+    """Keep amount statistics and risk shares per account and side, over the guarded transfers.
+
+    ``hubs`` are the hot accounts of the stored history, which the guard's joins spread.
+    """
     block = {
         "n_rows": F.expr("count(*)"),
         **amount_stats(),
@@ -32,7 +36,7 @@ def account_profiles(
         "off_hours_ratio": F.avg("is_safe_hour"),
         "small_ratio": F.avg("is_small_txn"),
     }
-    ledger = add_risk_signals(prepare_ledger(transfers, alerts, rules), risk)
+    ledger = add_risk_signals(prepare_ledger(transfers, alerts, rules, hubs), risk)
     return upsert_updates(profile_by_side(ledger, block), table, key=["acct", "side"])
 
 

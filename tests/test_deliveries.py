@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from ledgersieve.plans.ingestion import ingest_all, ingest_feed, profile_delivery
-from ledgersieve.queries import deliveries_sql
+from ledgersieve.queries import deliveries, deliveries_sql
 from ledgersieve.session import session_settings
 from ledgersieve.sources.deliveries import read_alerts, read_delivery, read_targets, read_transactions
 from ledgersieve.sources.files import list_names
@@ -13,7 +13,7 @@ from ledgersieve.sources.landing import land_lines
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import shared_folder
 from tests.odd_rows import SHORT_HEADER
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
 
 
 def write_files(folder, **texts):
@@ -91,3 +91,18 @@ def test_profiling_a_delivery_accounts_for_every_line(warehouse, delivery):
     assert_same_rows(profiles, [("a", 1, 5.0, 0, 0.0, 5.0, 0, True), ("b", 0, 0.0, 1, 5.0, -5.0, 1, False)])
     audit = dict(rows_of(warehouse.table("delivery_audit").read()))
     assert [audit[f"transfers_{fate}"] for fate in ("read", "rejected", "dropped_by_guard")] == [3, 1, 1]
+
+
+def test_every_file_is_reported_once_under_the_feed_of_its_first_line(spark, tmp_path):
+    lines = [(1, 1, "transfers", SHORT_HEADER), (2, 1, "alerts", "acct"), (2, 2, "targets", "a"), (3, 1, "targets", "acct")]
+    lines += [(4, 1, "memos", "note,acct"), (4, 2, "memos", "x,a"), (4, 3, "memos", "x,a,y"), (5, 2, "", "a")]
+    assert_same_rows(
+        deliveries.load_input_files(spark, write_tables(tmp_path, csv_lines=lines)),
+        [
+            (1, "transfers", True, 5, 0, 0),
+            (2, "alerts", True, 1, 1, 0),
+            (3, "targets", True, 1, 0, 0),
+            (4, "memos", True, 2, 1, 1),
+            (5, "", False, 0, 0, 1),
+        ],
+    )

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 
 from ledgersieve.config import LedgerRules, RiskRules, Settings
 from ledgersieve.functions.clock import hour_of, second_of_day
-from ledgersieve.operators import vocabulary
 from ledgersieve.operators.accounts import label_accounts, label_distribution
 from ledgersieve.operators.ledger import add_risk_signals, normalise, prepare_ledger
 from ledgersieve.operators.matrix import model_matrix
@@ -113,18 +112,6 @@ def test_a_given_vocabulary_fixes_the_features(transfers):
         model_matrix(features, used, ["from_channel_type_99"])
 
 
-def test_free_text_is_counted_exactly_but_refused_as_a_vocabulary(spark):
-    n_values = vocabulary.MAX_CODES + 5
-    rows = [
-        transfer("A", "B", currency_type=f"c{number % 70}", channel_type=f"t{number}") for number in range(n_values)
-    ]
-    ledger = normalise(frame(spark, rows, "transfers"), LedgerRules())
-    payer = by_key(flow_profile(ledger))["A"]
-    assert (payer["from_curr_nuniq"], payer["from_ch_nuniq"]) == (70, n_values)
-    with pytest.raises(ValueError, match="channel_type"):
-        account_features(ledger, RiskRules())
-
-
 @settings(max_examples=8, deadline=None)
 @given(
     st.lists(
@@ -157,7 +144,7 @@ def test_the_guard_keeps_exactly_what_precedes_every_alert_of_either_end(spark,
 
 
 def test_standard_settings_equal_the_configuration_tables(spark):
-    assert Tables(spark, data_dir("sf0.001")).settings == Settings()
+    assert Tables(spark, data_dir("sf0.001")).configured() == Settings()
 
 
 def test_settings_are_overridden_by_section_and_checked():

@@ -2,16 +2,20 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgersieve.config import RiskRules
+from ledgersieve.operators.network.groups import connected_groups
 from ledgersieve.operators.network.links import Network, laid_out
 from ledgersieve.operators.profiles import account_features
-from ledgersieve.queries import features, investigations
+from ledgersieve.queries import estimates, features, graph, investigations, network, screening
 from ledgersieve.queries.common import converted_ledger
+from ledgersieve.session import session_settings
+from ledgersieve.sources.files import list_names
 from ledgersieve.sources.tables import Tables
-from ledgersieve.sources.workspace import checkpoint
-from tests.support import physical_plan
+from ledgersieve.sources.workspace import checkpoint, shared_folder
+from tests.support import executed_plans, physical_plan, rows_of
 
 
 def shuffle_keys(result):
@@ -34,10 +38,44 @@ def test_partner_counts_read_only_three_ledger_columns(spark, odd_tables):
     assert re.findall(r"ReadSchema: struct<(from_acct.*)>", plan) == ["from_acct:string,to_acct:string,txn_date:int"]
 
 
-def test_all_features_take_four_shuffles_and_only_fixed_size_buffers(spark, odd_tables):
-    rows, _ = account_features(converted_ledger(Tables(spark, odd_tables)), RiskRules())
-    assert len(shuffle_keys(rows)) == 4
-    assert not re.search("ObjectHashAggregate|SortAggregate|Expand|Python|Arrow", physical_plan(rows))
+def test_all_features_take_two_scans_that_aggregate_in_fixed_size_buffers(spark, odd_tables):
+    ledger = converted_ledger(Tables(spark, odd_tables))
+    with executed_plans(spark) as plans:
+        rows_of(account_features(ledger, RiskRules())[0])
+    assert "".join(plans).count("transfers.parquet") == 2
+    assert not re.search("ObjectHashAggregate|SortAggregate", plans[0])
+    assert not re.search("Expand|Python|Arrow", "".join(plans))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        network.round_trip_cycles,
+        investigations.top_counterparties,
+        graph.candidate_neighbours,
+        network.target_alert_exposure,
+        estimates.approx_two_hop_reach,
+        screening.build_account_features,
+    ],
+)
+def test_without_broadcasts_no_join_runs_only_to_be_sampled(spark, odd_tables, query):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        rows_of(query(spark, odd_tables))
+    assert not any("Join" in plan for plan in plans if "Sample" in plan)
+    work = "".join(plan for plan in plans if "Sample" not in plan)
+    assert work.count("transfers.parquet") == 1
+    assert work.count("Generate explode(array_intersect") == (query is network.round_trip_cycles)
+
+
+def test_iterations_and_ledger_copies_leave_no_scratch_table_behind(spark, odd_tables):
+    def tables():
+        return {name for name in list_names(spark, shared_folder(spark)) if name.startswith(("snapshot", "temporary"))}
+
+    before = tables()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        screening.build_account_features(spark, odd_tables)
+    connected_groups(Network.of(Tables(spark, odd_tables).transfers)).collect()
+    assert tables() == before
 
 
 def test_the_ledger_is_scanned_once_for_timing_patterns(spark, odd_tables):
