@@ -23,7 +23,8 @@ def fit_baseline(features: DataFrame) -> DataFrame:
     Cut k is the value at ascending position ceil(k n / 10). Equal cuts all stay; without rows there are none.
     """
     names = [column.name for column in features.schema if isinstance(column.dataType, NumericType)]
-    values = running_totals(_long_form(features, names).groupBy("feature", "value").count(), ["feature"], "value", ["count"])
+    counts = _long_form(features, names).groupBy("feature", "value").count()
+    values = running_totals(counts, ["feature"], "value", ["count"])
     # Of the cuts, this many lie at or below an ascending position.
     cuts_up_to = f"least(({{}}) * {N_BINS} div count_total, {N_BINS - 1})".format
     below = "count_total - count_running"
@@ -56,6 +57,7 @@ def _long_form(features: DataFrame, names: Sequence[str]) -> DataFrame:
 def _with_counts(cuts: DataFrame, values: DataFrame, name: str) -> DataFrame:
     """Add the number of values in each bin to ``cuts``, which has one row per feature."""
     passed = " + ".join(f"int(value - get(cuts, {cut}) > {CUT_TOLERANCE:f}D IS TRUE)" for cut in range(N_BINS - 1))
-    binned = values.join(F.broadcast(cuts.select("feature", "cuts")), "feature").selectExpr("feature", f"{passed} AS bin")
+    limits = F.broadcast(cuts.select("feature", "cuts"))
+    binned = values.join(limits, "feature").selectExpr("feature", f"{passed} AS bin")
     counts = binned.groupBy("feature").agg(F.array(*(F.count_if(F.col("bin") == n) for n in range(N_BINS))).alias(name))
     return cuts.join(counts, "feature", "left").withColumn(name, F.expr(f"nvl({name}, array_repeat(0L, {N_BINS}))"))

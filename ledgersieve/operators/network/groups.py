@@ -33,7 +33,9 @@ def connected_groups(network: Network) -> DataFrame:
     with Scratch() as scratch:
         while n_links:
             choices = links.selectExpr("stack(2, src, dst, dst, src) AS (acct, other)")
-            own, others = (f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS node)" for end in ("acct", "other"))
+            own, others = (
+                f"struct(xxhash64({len(merges)}, {end}) AS draw, {end} AS node)" for end in ("acct", "other")
+            )
             chosen = scratch.write(choices.groupBy("acct").agg(F.expr(f"least({own}, min({others})).node AS group")))
             merge = Lookup(_follow(chosen, chosen), reused=True)
             merges.append(merge.table)

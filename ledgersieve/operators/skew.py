@@ -88,7 +88,9 @@ class Lookup:
             self.table, measured = checkpoint_measuring(table, n_bytes=f"sum({row_bytes})")
             self.is_small = measured["n_bytes"] <= limit
 
-    def attach(self, rows: DataFrame, on: str | None = None, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, on: str | None = None, how: str = "left", hot: HotKeys | None = None
+    ) -> DataFrame:
         """Add the table's other columns to ``rows``, matching its key with column ``on``."""
         return self.attach_each(rows, {on or self.key: ""}, how, hot)
 

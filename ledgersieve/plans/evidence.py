@@ -43,8 +43,9 @@ class CaseEvidence:
                 .withColumnRenamed("partner", "counterparty")
             )
             columns = ("acct", "run_id", "side", "counterparty", "counterparty_alerted", *_COPIED)
-            ordered = statements.hint("rebalance", "acct").sortWithinPartitions(_bucket(F.col("acct")), "acct", "instant")
-            self.table.replace_partitions(ordered.select(*columns, "sent_so_far", "received_so_far"), _bucket(F.col("acct")))
+            bucket = _bucket(F.col("acct"))
+            ordered = statements.hint("rebalance", "acct").sortWithinPartitions(bucket, "acct", "instant")
+            self.table.replace_partitions(ordered.select(*columns, "sent_so_far", "received_so_far"), bucket)
         return self.table.read()
 
     def statement(self, account: str) -> DataFrame:
@@ -56,8 +57,9 @@ class CaseEvidence:
 def _running_totals(lines: DataFrame) -> DataFrame:
     """The window sees a row per account and second, so the calendar bounds it however busy the account is."""
     sums = total("txn_amt_ntd", "side = 'from'").alias("sent"), total("txn_amt_ntd", "side = 'to'").alias("received")
-    so_far = (f"sum({name}) OVER (PARTITION BY acct ORDER BY instant) AS {name}_so_far" for name in ("sent", "received"))
-    return lines.where("instant IS NOT NULL").groupBy("acct", "instant").agg(*sums).selectExpr("acct", "instant", *so_far)
+    seconds = lines.where("instant IS NOT NULL").groupBy("acct", "instant").agg(*sums)
+    so_far = "sum({0}) OVER (PARTITION BY acct ORDER BY instant) AS {0}_so_far".format
+    return seconds.selectExpr("acct", "instant", so_far("sent"), so_far("received"))
 
 
 def _bucket(account: Column) -> Column:

@@ -45,7 +45,8 @@ def guarded_transfers(tables: Tables) -> DataFrame:
 def labelled_matrix(tables: Tables, settings: Settings = Settings()) -> FeatureMatrix:
     """Every account's label and tabular feature vector, stored."""
     settings = tables.configured(settings)
-    return labelled_vectors(prepare_ledger(tables.transfers, tables.alerts, settings.ledger), tables.alerts, settings.risk)
+    ledger = prepare_ledger(tables.transfers, tables.alerts, settings.ledger)
+    return labelled_vectors(ledger, tables.alerts, settings.risk)
 
 
 def current_transfers(tables: Tables) -> DataFrame:

@@ -94,7 +94,9 @@ def test_profiling_a_delivery_accounts_for_every_line(warehouse, delivery):
 
 
 def test_every_file_is_reported_once_under_the_feed_of_its_first_line(spark, tmp_path):
-    lines = [(1, 1, "transfers", SHORT_HEADER), (2, 1, "alerts", "acct"), (2, 2, "targets", "a"), (3, 1, "targets", "acct")]
+    lines = [
+        (1, 1, "transfers", SHORT_HEADER), (2, 1, "alerts", "acct"), (2, 2, "targets", "a"), (3, 1, "targets", "acct")
+    ]
     lines += [(4, 1, "memos", "note,acct"), (4, 2, "memos", "x,a"), (4, 3, "memos", "x,a,y"), (5, 2, "", "a")]
     assert_same_rows(
         deliveries.load_input_files(spark, write_tables(tmp_path, csv_lines=lines)),

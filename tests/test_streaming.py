@@ -93,7 +93,9 @@ def test_each_watched_file_is_loaded_once_even_if_the_job_stops_between_its_tabl
 def test_after_many_batches_one_account_costs_one_bucket_of_few_folders(spark, warehouse):
     state = AccountState(warehouse.table("state"), n_buckets=4)
     for batch in range(20):
-        state.update(spark.range(batch, 40, numPartitions=1).selectExpr("string(id) AS acct", f"{batch} AS batch"), batch)
+        state.update(
+            spark.range(batch, 40, numPartitions=1).selectExpr("string(id) AS acct", f"{batch} AS batch"), batch
+        )
     reopened = AccountState(warehouse.table("state"), n_buckets=9)
     found = reopened.rows_for(frame(spark, [("17",)], "targets"))
     assert_same_rows(found, [("17", 17)])
