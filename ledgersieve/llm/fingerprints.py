@@ -69,8 +69,9 @@ def hamming_groups(prints: DataFrame, radius: int = RADIUS, n_blocks: int = N_BL
     """
     with Scratch() as scratch:
         candidates, verifier = _search(prints, radius, n_blocks, scratch)
-        firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).withColumn("node", F.col("fingerprint"))
-        rooted = scratch.write(to_roots(firsts, candidates.forest(verifier), "node"))
+        firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+        nodes = firsts.withColumn("node", F.col("fingerprint"))
+        rooted = scratch.write(to_roots(nodes, candidates.forest(verifier), "node"))
         groups = with_totals(rooted, "node", F.min("first").alias("group_id")).select("fingerprint", "group_id")
         return prints.drop("group_id").join(scratch.result(groups), "fingerprint", "left")
 

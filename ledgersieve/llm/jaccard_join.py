@@ -73,9 +73,9 @@ class _PrefixJoin:
         texts = docs.select(document_key().alias("key"), "doc_id", "text")
 
         witnessed = shingled(F.col("text"), n_words, listed_share=min(1.0, max(0.1, 2 * (1 - threshold))))
-        surveyed = scratch.write(texts.withColumn("set", witnessed).select("key", "doc_id", "set.*"))
-        self.members = surveyed.drop("tokens")
-        self.contenders, n_contenders = scratch.write_counting(self._contenders(surveyed))
+        described = scratch.write(texts.withColumn("set", witnessed).select("key", "doc_id", "set.*"))
+        self.members = described.drop("tokens")
+        self.contenders, n_contenders = scratch.write_counting(self._contenders(described))
 
         bloom = BlockedBloomFilter(self.contenders, F.col("key"), n_contenders)
         fetched = bloom.possible_hits(texts, F.col("key")).dropDuplicates(["key"]).join(self.contenders, "key")
@@ -85,13 +85,13 @@ class _PrefixJoin:
         self.candidates = Candidates(self._prefixes(ordered), scratch)
         self.verifier = Verifier(ordered, self._bounds.similar)
 
-    def _contenders(self, surveyed: DataFrame) -> DataFrame:
+    def _contenders(self, described: DataFrame) -> DataFrame:
         """Number the distinct sets, but for those whose whole prefix consists of n-grams that no other set has.
 
         That rules out most of a corpus. Such n-grams are counted over all documents, but only in a part of the
         hash range twice as wide as the prefix: a count that falls short merely leaves a set to the later filters.
         """
-        owners = surveyed.selectExpr(*_SET, "explode(tokens) AS token").groupBy("token")
+        owners = described.selectExpr(*_SET, "explode(tokens) AS token").groupBy("token")
         owners = owners.agg(F.expr("min(digest) AS digest"), F.expr("max(digest) AS last"), F.expr("min(size) AS size"))
         private = owners.where("digest = last").groupBy(*_SET).count()
         hopeless = private.where(F.col("count") >= self._bounds.probing_prefix(F.col("size")))
@@ -111,6 +111,8 @@ class _PrefixJoin:
     def _prefixes(self, ordered: DataFrame) -> DataFrame:
         tokens = F.col("payload")
         n_leading = self._bounds.indexing_prefix(tokens["size"]) - (tokens["size"] - F.size(tokens.shared))
-        prefixes = ordered.select("node", n_leading.alias("n_leading"), self._bounds.shared_prefix(tokens).alias("prefix"))
+        prefixes = ordered.select(
+            "node", n_leading.alias("n_leading"), self._bounds.shared_prefix(tokens).alias("prefix")
+        )
         postings = prefixes.selectExpr("node", "n_leading", "posexplode(prefix) AS (position, bucket)")
         return postings.selectExpr("bucket", "node", "position < n_leading AS leads")

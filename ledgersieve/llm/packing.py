@@ -16,10 +16,8 @@ from ledgersieve.sources.workspace import snapshot
 
 ID_BYTES = 4
 
-_PLACES = pa.schema(
-    [(name, pa.int64()) for name in ("place_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")]
-    + [("dominant", pa.bool_())]
-)
+_PLACE_NUMBERS = ("place_length", "first_rank", "end_rank", "each", "first_sequence", "first_offset")
+_PLACES = pa.schema(dict.fromkeys(_PLACE_NUMBERS, pa.int64()) | {"dominant": pa.bool_()})
 
 
 def cut_pieces(tokenised: DataFrame, capacity: int) -> DataFrame:
@@ -28,10 +26,11 @@ def cut_pieces(tokenised: DataFrame, capacity: int) -> DataFrame:
     Only a document of over ``capacity`` tokens is cut, into full pieces and a rest. Null or empty ids give no
     piece. Every row is cut on its own, whether or not its ``doc_id`` is null or repeated.
     """
+    piece_bytes = ID_BYTES * capacity
     return (
-        tokenised.selectExpr("doc_id", "ids", f"int(ceil(length(ids) / {ID_BYTES * capacity})) AS n_pieces")
+        tokenised.selectExpr("doc_id", "ids", f"int(ceil(length(ids) / {piece_bytes})) AS n_pieces")
         .selectExpr("doc_id", "ids", "posexplode(array_repeat(0, n_pieces)) AS (piece, unused)")
-        .selectExpr("doc_id", "piece", f"substring(ids, piece * {ID_BYTES * capacity} + 1, {ID_BYTES * capacity}) AS ids")
+        .selectExpr("doc_id", "piece", f"substring(ids, piece * {piece_bytes} + 1, {piece_bytes}) AS ids")
         .selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) div {ID_BYTES} AS length", "ids")
     )
 

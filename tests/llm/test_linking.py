@@ -22,7 +22,9 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     links = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(500, 600)), (7, 7), (8, 9), (9, 8), (None, 3)]
     with Scratch() as scratch:
         forest = rows_of(connected_components(frame(spark, links, "x bigint, y bigint"), scratch))
-    assert sorted(forest) == [(9, 8), *((n, 100) for n in range(101, 160)), *((n, 500) for n in [*range(501, 600), 999])]
+    assert sorted(forest) == [
+        (9, 8), *((n, 100) for n in range(101, 160)), *((n, 500) for n in [*range(501, 600), 999])
+    ]
 
 
 def test_links_and_components_are_exact_when_a_hot_bucket_is_tiled(spark, monkeypatch):
@@ -37,10 +39,14 @@ def test_links_and_components_are_exact_when_a_hot_bucket_is_tiled(spark, monkey
     def candidates(a, b):
         return any(a in seats and b in seats and (seats[a] or seats[b]) for seats in buckets.values())
 
-    expected = {(a, b) for a, b in itertools.combinations(values, 2) if abs(values[a] - values[b]) < 9 and candidates(a, b)}
+    expected = {
+        (a, b) for a, b in itertools.combinations(values, 2) if abs(values[a] - values[b]) < 9 and candidates(a, b)
+    }
     codes = [a * 1000 + b for pair in expected for a, b in (pair, pair[::-1])]
     postings = [(bucket, node, leads) for bucket, seats in buckets.items() for node, leads in seats.items()]
-    verifier = linking.Verifier(spark.range(240).selectExpr("id node", "id payload"), lambda a, b: (a * 1000 + b).isin(codes))
+    verifier = linking.Verifier(
+        spark.range(240).selectExpr("id node", "id payload"), lambda a, b: (a * 1000 + b).isin(codes)
+    )
     with Scratch() as scratch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         search = linking.Candidates(frame(spark, postings, "bucket bigint, node bigint, leads boolean"), scratch)
         links, roots = rows_of(search.links(verifier)), dict(rows_of(search.forest(verifier)))
@@ -62,6 +68,8 @@ def test_a_bloom_filter_misses_no_key_even_when_full(spark, max_bytes, most_fals
 
 def test_binary_search_at_every_size_and_position(spark):
     sizes = (0, 1, 2, 3, 4, 7, 8, 9, 16)
-    found = spark.range(-1, 35).select("id", *(count_at_most(long_array(range(0, 2 * n, 2)), F.col("id")) for n in sizes))
+    found = spark.range(-1, 35).select(
+        "id", *(count_at_most(long_array(range(0, 2 * n, 2)), F.col("id")) for n in sizes)
+    )
     for value, *counts in found.collect():
         assert counts == [min(n, value // 2 + 1) for n in sizes]

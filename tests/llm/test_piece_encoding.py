@@ -40,7 +40,12 @@ def library():
 
 
 @pytest.mark.parametrize(
-    "options", [("", False, True, False), ("nmt_nfkc_cf", True, False, False), ("nfkc", False, True, False), ("nmt_nfkc", True, True, True)]
+    "options", [
+        ("", False, True, False),
+        ("nmt_nfkc_cf", True, False, False),
+        ("nfkc", False, True, False),
+        ("nmt_nfkc", True, True, True),
+    ]
 )
 def test_ids_and_spans_equal_the_librarys_under_any_normalisation(options):
     model = variant(*options)
@@ -61,7 +66,9 @@ def test_odd_rows_make_an_exact_round_trip(spark, library):
     encoded = decode_ids(encode_texts(documents(spark, ODD_TEXTS, ["ids", "_encoded"]), PIECE_MODEL), PIECE_MODEL)
     result = encoded.select("doc_id", unpack_ids(encoded.ids).alias("ids"), "decoded", "offsets").collect()
     texts = [(doc_id, text or "") for doc_id, text in ODD_TEXTS]
-    expected = [(doc_id, [1, *library.encode(text), 2], text.replace("▁", " "), len(text.encode())) for doc_id, text in texts]
+    expected = [
+        (doc_id, [1, *library.encode(text), 2], text.replace("▁", " "), len(text.encode())) for doc_id, text in texts
+    ]
     assert_same_rows([(*row[:3], row.offsets[len(row.ids)]) for row in result], expected)
     assert encode_texts(documents(spark, []), PIECE_MODEL).collect() == []
 

@@ -20,13 +20,16 @@ def plain_counts(text):
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
     repeated = {start + offset for start, window in enumerate(windows) if times[window] > 1 for offset in range(5)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_on_odd_and_repetitive_texts(spark):
     draw = random.Random(1)
     parts = ["a ", "a ", "b ", "A\n", "a\r\n", "\n", "😀#\xa0", "<\x0b"]
-    texts = [*ODD_TEXTS, *((n, "".join(draw.choices(parts, k=n))) for n in range(120)), (200, "a " * 5), (201, "a " * 30_000)]
+    texts = [
+        *ODD_TEXTS, *((n, "".join(draw.choices(parts, k=n))) for n in range(120)), (200, "a " * 5), (201, "a " * 30_000)
+    ]
     judged = apply_quality_rules(documents(spark, texts, ["kept", "_quality", "words", "n_words"]))
     assert_same_rows(judged.select(*COUNTS), [(doc_id, *plain_counts(text or "")) for doc_id, text in texts])
     assert not re.search("Exchange|Python|Generate", physical_plan(judged))
@@ -60,7 +63,11 @@ def test_each_rule_rejects_its_kind_of_text_and_limits_are_inclusive(spark):
 
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark):
     report = quality_report(spark, data_dir("sf0.01"))
-    assert_same_rows(report.select(*COUNTS), [(doc_id, *plain_counts(text)) for doc_id, text in delivered_texts("sf0.01")])
+    assert_same_rows(
+        report.select(*COUNTS), [(doc_id, *plain_counts(text)) for doc_id, text in delivered_texts("sf0.01")]
+    )
     labelled = report.join(spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet"), "doc_id")
-    kept = dict(rows_of(labelled.selectExpr("if(base_failed, -1, quality) kind", "int(kept) kept").groupBy("kind").avg("kept")))
+    kept = dict(
+        rows_of(labelled.selectExpr("if(base_failed, -1, quality) kind", "int(kept) kept").groupBy("kind").avg("kept"))
+    )
     assert kept[-1] == 0 and kept[0] < 0.1 and kept[1] > 0.98

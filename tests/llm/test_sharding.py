@@ -35,7 +35,8 @@ def test_impossible_tables_are_refused(shards, size):
 
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
-    placed, table = assign_shards(documents(spark, ODD_TEXTS, ["shard", "_slot"]), [3, 5, 8], table_size=31), lookup_table([3, 5, 8], 31)
+    placed = assign_shards(documents(spark, ODD_TEXTS, ["shard", "_slot"]), [3, 5, 8], table_size=31)
+    table = lookup_table([3, 5, 8], 31)
     expected = [(doc_id, text, "junk", table[plain_slot(doc_id, 31)]) for doc_id, text in ODD_TEXTS]
     write_shards(placed, str(tmp_path / "shards"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text", "_slot", "shard"), expected)
@@ -43,6 +44,9 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
 
 
 def test_the_query_places_every_document_without_a_shuffle(spark):
-    placed, table = sharded_documents(spark, data_dir("sf0.001")).select("doc_id", "shard"), lookup_table(range(N_SHARDS))
-    assert sorted(rows_of(placed)) == sorted((doc_id, table[plain_slot(doc_id, TABLE_SIZE)]) for doc_id, _ in delivered_texts())
+    placed = sharded_documents(spark, data_dir("sf0.001")).select("doc_id", "shard")
+    table = lookup_table(range(N_SHARDS))
+    assert sorted(rows_of(placed)) == sorted(
+        (doc_id, table[plain_slot(doc_id, TABLE_SIZE)]) for doc_id, _ in delivered_texts()
+    )
     assert "hashpartitioning" not in physical_plan(placed)

@@ -35,14 +35,19 @@ def test_gradients_match_finite_differences():
 
 def test_wider_filters_learn_a_phrase_whose_words_are_harmless_apart():
     texts = [f"{prose(n % 7, 6)} {'blorp you' if n % 2 else 'you blorp'} {prose(n % 11, 6)}" for n in range(154)]
-    network, labels = TextNetwork(NetworkSettings(table_bits=14, least_steps=400, embedding_rate=0.5)), np.arange(154) % 2
+    network = TextNetwork(NetworkSettings(table_bits=14, least_steps=400, embedding_rate=0.5))
+    labels = np.arange(154) % 2
     network.fit(network.encode(texts[:110]), labels[:110])
     assert roc_auc(labels[110:], network.score(texts[110:])) > 0.95
-    assert network.score(["", *texts[:3], "!"]) == pytest.approx([network.score([text])[0] for text in ["", *texts[:3], ""]])
+    assert network.score(["", *texts[:3], "!"]) == pytest.approx(
+        [network.score([text])[0] for text in ["", *texts[:3], ""]]
+    )
 
 
 def test_each_language_gets_the_threshold_with_its_best_f1(spark):
-    scored = [("shy", 0.2, 1), ("shy", 0.1, 0), ("bold", 0.9, 1), ("bold", 0.6, 0), ("even", 1.0, 1), ("even", 0.0, 0)] * 3
+    scored = [
+        ("shy", 0.2, 1), ("shy", 0.1, 0), ("bold", 0.9, 1), ("bold", 0.6, 0), ("even", 1.0, 1), ("even", 0.0, 0)
+    ] * 3
     scored += [("rare", 0.9, 1), ("rare", 0.8, 0), *[(None, 0.9, 1), (None, 0.8, 0)] * 3]
     thresholds = calibrate_thresholds(frame(spark, scored, "lang string, score double, toxic int"), min_rows=3)
     assert_same_rows(thresholds, [("shy", 0.2), ("bold", 0.61), ("even", 0.3)])
@@ -50,9 +55,15 @@ def test_each_language_gets_the_threshold_with_its_best_f1(spark):
 
 def test_odd_rows_are_scored_and_an_insult_at_the_end_of_a_long_text_counts(spark):
     texts = [(n, f"{prose(n, 30)} {'Grumblewort!' * (n % 3 == 0)}") for n in range(150)]
-    labels = [*((n, int(n % 3 == 0)) for n in range(150)), (0, 0), (None, 1), (901, None), (903, 7), (5000, 1), (900, 0)]
-    docs = documents(spark, [*texts, *ODD_TEXTS, (500, f"{prose(500, 20_000)} grumblewort")], ["score", "toxic", "_language"])
-    model = fit_toxicity(docs, frame(spark, labels, LABELS), ToxicitySettings(40, network=NetworkSettings(table_bits=18)))
+    labels = [
+        *((n, int(n % 3 == 0)) for n in range(150)), (0, 0), (None, 1), (901, None), (903, 7), (5000, 1), (900, 0)
+    ]
+    docs = documents(
+        spark, [*texts, *ODD_TEXTS, (500, f"{prose(500, 20_000)} grumblewort")], ["score", "toxic", "_language"]
+    )
+    model = fit_toxicity(
+        docs, frame(spark, labels, LABELS), ToxicitySettings(40, network=NetworkSettings(table_bits=18))
+    )
     scored = rows_of(model.apply(docs).select("doc_id", "score", "rejected"))
     assert len(scored) == 151 + len(ODD_TEXTS) and all(0 <= score <= 1 for _, score, _ in scored)
     assert {doc_id for doc_id, _, rejected in scored if rejected} == {*range(0, 150, 3), 500}
