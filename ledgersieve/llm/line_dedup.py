@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.bloom import BlockedBloomFilter
-from ledgersieve.llm.expressions import WHITE_SPACE, bind, overlap, unused_name
+from ledgersieve.llm.expressions import WHITE_SPACE, bind, count_at_most, overlap, unused_name
 from ledgersieve.llm.identity import document_key, join_distinct_documents
 from ledgersieve.llm.linking import Candidates, Verifier, with_totals
 from ledgersieve.llm.union_find import to_roots
@@ -20,6 +20,14 @@ from ledgersieve.sources.workspace import Scratch
 
 _POSITION = ("id", "text_hash", "line_no")
 _DIGEST = ("digest", "digest_2")
+_PARITY_WORDS = 16
+# Signing updates a group per character and counting makes one per band, so aggregates get a larger fast level.
+# What they write is hashes, of which a dictionary would be built in vain.
+_MANY_GROUPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -28,7 +36,8 @@ class LineSettings:
 
     A hash deals the shingles into ``parts``, and each part yields ``bands_per_part`` bands of ``band_rows``
     minima, so a shingle is permuted for its own part only. With the defaults, a pair at 0.8 shares a band with
-    probability 0.998, and a pair at 0.9 fails to three times in a million.
+    probability 0.998, and a pair at 0.9 fails to three times in a million. Characters are UTF-16 units, so
+    one beyond the basic plane, such as an emoji, counts as two.
     """
 
     threshold: float = 0.8
@@ -47,9 +56,11 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     """
     with Scratch() as scratch:
         texts = docs.select(document_key().alias("key"), "text").select("key.*", "text")
-        with _in_small_tasks(docs.sparkSession):
-            signed = scratch.write(_signatures(_first_occurrences(_lines(texts)), settings))
-        candidates = Candidates(signed.selectExpr("explode(bands) AS bucket", "node", "true AS leads"), scratch)
+        with session_settings(docs.sparkSession, _MANY_GROUPS):
+            with _in_small_tasks(docs.sparkSession):
+                signed = scratch.write(_signatures(_first_occurrences(_lines(texts)), settings))
+            postings = signed.selectExpr("explode(bands) AS bucket", "node", "true AS leads").dropna(subset="bucket")
+            candidates = Candidates(postings, scratch)
         nodes, n_nodes = scratch.write_counting(candidates.nodes)
         likely = BlockedBloomFilter(nodes, F.col("node"), n_nodes).possible_hits(signed, F.col("node"))
         suspects = scratch.write(likely.join(nodes, "node"))
@@ -64,9 +75,8 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
 
 
 def _in_small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Signing updates a group per character, which is twice as fast while a task's groups fit one memory page."""
+    """The fast level of an aggregate is one memory page, so a task should sign no more lines than that holds."""
     settings = {
-        "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
         "spark.sql.shuffle.partitions": str(3 * shuffle_partitions(spark)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     }
@@ -89,9 +99,9 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """Number the distinct lines and compute their band keys. They are grouped by digest, so nothing is shuffled."""
     line = (*_DIGEST, *_POSITION)
     shingles = (
-        lines.select(*line, _code_points(F.col("line")).alias("points"))
-        .select("*", F.explode_outer(_shingle_starts(F.col("points"), settings)).alias("start"))
-        .select(*line, _shingle_hash(F.col("points"), F.col("start"), settings).alias("hash"))
+        lines.select(*line, _code_units(F.col("line")).alias("units"))
+        .select("*", F.explode_outer(_shingle_starts(F.col("units"), settings)).alias("start"))
+        .select(*line, _shingle_hash(F.col("units"), F.col("start"), settings).alias("hash"))
         .selectExpr(*line, f"(hash & 65535) * {settings.parts} >> 16 AS part", "hash >>> 33 AS value")
     )
     # Multiplying by an odd number permutes the 32-bit integers.
@@ -107,7 +117,7 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
         for part in range(settings.parts)
         for band in range(settings.bands_per_part)
     ]
-    signed = by_part.groupBy(*line).agg(F.array_compact(F.array(*columns)).alias("bands"))
+    signed = by_part.groupBy(*line).agg(F.array(*columns).alias("bands"))
     return signed.select(F.monotonically_increasing_id().alias("node"), *_POSITION, "bands")
 
 
@@ -117,19 +127,48 @@ def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
     lines = _lines(BlockedBloomFilter(suspects, document, n).possible_hits(texts, document))
     fetched = BlockedBloomFilter(suspects, position, n).possible_hits(lines, position).join(suspects, list(_POSITION))
 
-    def shingles(points: Column) -> Column:
-        return F.transform(_shingle_starts(points, settings), lambda start: _shingle_hash(points, start, settings))
+    def decoded(line: Column) -> Column:
+        units = _code_units(line.line)
+        return F.struct(
+            line.bands.alias("bands"), units.alias("units"), _shingle_starts(units, settings).alias("starts")
+        )
 
-    def unpack(payload: Column) -> Column:
-        distinct = F.array_distinct(bind(_code_points(payload.line), shingles))
-        return F.struct(payload.bands.alias("bands"), distinct.alias("shingles"))
+    def shingled(line: Column) -> Column:
+        hashes = bind(line.units, lambda units: F.transform(line.starts, lambda at: _shingle_hash(units, at, settings)))
+        no_parity = F.expr(f"array_repeat(0L, {_PARITY_WORDS}) AS parity")
+        return F.struct(line.bands.alias("bands"), F.array_distinct(hashes).alias("shingles"), no_parity)
+
+    def in_order(line: Column) -> Column:
+        return line.withField("shingles", F.sort_array(line.shingles))
+
+    def with_parity(line: Column) -> Column:
+        return line.withField("parity", bind(line.shingles, _parity_bits))
 
     def similar(a: Column, b: Column) -> Column:
-        common, both = overlap(a.shingles, b.shingles), F.size(a.shingles).cast("bigint") + F.size(b.shingles)
-        reaches = common * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
-        return F.when(F.arrays_overlap(a.bands, b.bands), reaches)
+        def allows(n_different: Column) -> Column:
+            margin = threshold.denominator - threshold.numerator
+            return n_different * (threshold.denominator + threshold.numerator) <= both * margin
+
+        both = F.size(a.shingles).cast("bigint") + F.size(b.shingles)
+        at_least = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in range(_PARITY_WORDS))
+        possible = allows(at_least.cast("bigint")) & F.arrays_overlap(a.bands, b.bands)
+        return F.when(possible, allows(both - 2 * overlap(a.shingles, b.shingles)))
+
+    payloads = scratch.write(fetched.selectExpr("node", "struct(bands, line) AS payload"))
+    return Verifier(payloads, similar, unpacking=(decoded, shingled), indexing=(in_order, with_parity))
+
+
+def _parity_bits(hashes: Column) -> Column:
+    """Each of the sorted hashes flips one bit, so two sets differ in at least as many elements as bits."""
+
+    def word(cuts: Column, number: Column) -> Column:
+        own = F.slice(hashes, cuts[number] + 1, cuts[number + 1] - cuts[number])
+        one = F.lit(1).cast("bigint")
+        return F.aggregate(own, one, lambda bits, x: bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(x))))
 
-    return Verifier(scratch.write(fetched.selectExpr("node", "struct(bands, line) AS payload")), similar, unpack)
+    tops = F.array(*(F.lit(2**64 // _PARITY_WORDS * n - 2**63 - 1) for n in range(1, _PARITY_WORDS + 1)))
+    ends = F.concat(F.array(F.lit(0)), F.transform(tops, lambda top: count_at_most(hashes, top)))
+    return bind(ends, lambda cuts: F.transform(tops, lambda _, number: word(cuts, number)))
 
 
 def _rewrite(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -155,14 +194,14 @@ def _stripped(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
-def _code_points(line: Column) -> Column:
-    """Four bytes per character, so that a shingle is cut out in constant time however long the line is."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+def _code_units(line: Column) -> Column:
+    """Two bytes per character, so that a shingle is cut out in constant time however long the line is."""
+    return F.encode(line, "UTF-16LE")
 
 
-def _shingle_starts(points: Column, settings: LineSettings) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * settings.shingle_chars + 1, F.lit(1)), F.lit(4))
+def _shingle_starts(units: Column, settings: LineSettings) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(units) - 2 * settings.shingle_chars + 1, F.lit(1)), F.lit(2))
 
 
-def _shingle_hash(points: Column, start: Column, settings: LineSettings) -> Column:
-    return F.xxhash64(F.substring(points, start, F.lit(4 * settings.shingle_chars)))
+def _shingle_hash(units: Column, start: Column, settings: LineSettings) -> Column:
+    return F.xxhash64(F.substring(units, start, F.lit(2 * settings.shingle_chars)))

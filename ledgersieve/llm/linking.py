@@ -5,7 +5,7 @@ A bucket is whatever proposes candidates: a MinHash band, a prefix n-gram or a b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,11 +24,16 @@ MOST_TASK_VISITS = 10_000
 
 @dataclass(frozen=True)
 class Verifier:
-    """The exact test. ``payloads`` is ``(node, payload)``; ``similar`` compares two payloads after ``unpack``."""
+    """The exact test. ``payloads`` is ``(node, payload)``, and ``similar`` compares two of them.
+
+    After their last shuffle, payloads go through the ``unpacking`` steps. Those that will meet many others also go
+    through the ``indexing`` steps, which may add whatever lets ``similar`` say no sooner.
+    """
 
     payloads: DataFrame
     similar: Callable[[Column, Column], Column]
-    unpack: Callable[[Column], Column] = lambda payload: payload
+    unpacking: Sequence[Callable[[Column], Column]] = ()
+    indexing: Sequence[Callable[[Column], Column]] = ()
 
 
 class Candidates:
@@ -104,7 +109,8 @@ class Candidates:
         (visits, n_visits), tile = self._scratch.write_counting(visits), ["low", "high"]
         n_tasks = partitions_for(visits.sparkSession, n_visits, least_rows=BLOCK_NODES, most_rows=MOST_TASK_VISITS)
         left, right = (visits.where(f"block = {end}").repartition(n_tasks, *tile) for end in tile)
-        left, right = (side.withColumn("payload", verifier.unpack(F.col("payload"))) for side in (left, right))
+        for step in (*verifier.unpacking, *verifier.indexing):
+            left, right = (side.withColumn("payload", _once(step(F.col("payload")))) for side in (left, right))
         untested = F.expr(
             "a.component <> b.component AND (a.block <> b.block OR a.node < b.node)"
             " AND NOT array_contains(a.met, b.node) AND NOT array_contains(b.met, a.node)"
@@ -129,10 +135,16 @@ def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
 def _meet_pivots(seats: DataFrame, verifier: Verifier) -> DataFrame:
     pairs = seats.select("node", "pivot", "pivot_centrality").distinct().join(verifier.payloads, "node")
     pairs = pairs.join(verifier.payloads.toDF("pivot", "pivot_payload"), "pivot")
-    both = F.struct(verifier.unpack(F.col("payload")).alias("a"), verifier.unpack(F.col("pivot_payload")).alias("b"))
-    # Passing the payloads through a generator keeps the filter from unpacking them anew at every use.
-    unpacked = pairs.select("node", "pivot", "pivot_centrality", F.inline_outer(F.array(both)))
-    return unpacked.where(verifier.similar(F.col("a"), F.col("b"))).drop("a", "b")
+    pairs = pairs.selectExpr("node", "pivot", "pivot_centrality", "array(payload, pivot_payload) AS ends")
+    first, second = F.col("ends")[0], F.col("ends")[1]
+    for step in verifier.unpacking:
+        pairs = pairs.withColumn("ends", _once(F.array(step(first), step(second))))
+    return pairs.where(verifier.similar(first, second)).drop("ends")
+
+
+def _once(value: Column) -> Column:
+    """The value through a generator, which keeps Spark from computing it anew at each later use."""
+    return F.explode_outer(F.array(value))
 
 
 def _with_homes(seats: DataFrame) -> DataFrame:
