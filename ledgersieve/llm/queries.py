@@ -84,7 +84,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(docs: DataFrame) -> DataFrame:
     """Tokenised documents, cut only where they exceed a sequence, with a checksum of each piece's ids."""
-    tokenised = tokenize(docs, WORD_VOCABULARY, END_OF_DOCUMENT, by_word=True)
+    tokenised = tokenize(docs, WORD_VOCABULARY, END_OF_DOCUMENT)
     return cut_pieces(tokenised, SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 from functools import cached_property
 
@@ -14,43 +16,93 @@ from ledgersieve.llm.batches import map_slices, share, utf8_texts
 from ledgersieve.llm.vocabularies import read_vocabulary
 
 # A worker remembers the first words that it meets, which include the frequent ones: about 100 MB.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 690_000
 LONGEST_REMEMBERED_WORD = 32
 
+# The steps of a vocabulary that folds case, drops white space, and merges within runs of letters or of signs.
+WORDWISE_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# Latin-1 letters and then sentence punctuation, which those steps merely put in lower case and cut in two.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
 
-def tokenize(docs: DataFrame, vocabulary_path: str, end_id: int, by_word: bool = False) -> DataFrame:
+
+def tokenize(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
     """Add ``ids``: the text's tokens and then ``end_id``, packed as little-endian unsigned 32-bit integers.
 
-    A null text is empty. Set ``by_word`` for a vocabulary that drops white space: a text's ids are then those
-    of its words, so most words need only be looked up, which is several times faster.
+    They are the library's ids without added special tokens, padding or truncation. A null text is empty.
     """
-    encoder = share(docs.sparkSession, _Encoder(read_vocabulary(vocabulary_path)))
-    end = struct.pack("<I", end_id)
+    encoder, end = share(docs.sparkSession, TextEncoder(read_vocabulary(vocabulary_path))), _pack([end_id])
 
     def encode(texts: pa.Array) -> pa.Array:
-        units = (text.split() if by_word else [text] for text in utf8_texts(texts))
-        return pa.array([b"".join(map(encoder.value.__getitem__, parts)) + end for parts in units], pa.binary())
+        return pa.array([encoder.value.encode(text) + end for text in utf8_texts(texts)], pa.binary())
 
     return docs.withColumn("ids", map_slices(encode, F.make_valid_utf8("text"), "binary"))
 
 
-class _Encoder(dict):
-    """Maps UTF-8 text to its packed ids."""
+class TextEncoder(dict):
+    """Turns UTF-8 into packed ids. As a dictionary, it holds the ids of the words that it has met."""
 
     def __init__(self, vocabulary: bytes):
         super().__init__()
-        self._vocabulary = vocabulary
+        self._vocabulary, steps = vocabulary, json.loads(vocabulary)
+        are_tags = all(re.fullmatch(r"<\S+>", token["content"]) for token in steps["added_tokens"])
+        self.is_wordwise = are_tags and all(steps[name] == step for name, step in WORDWISE_STEPS.items())
+
+    def encode(self, text: bytes) -> bytes:
+        """With a wordwise vocabulary a text's ids are those of its words, most of which need only be looked up."""
+        return b"".join(map(self.__getitem__, text.split())) if self.is_wordwise else self._by_library(text.decode())
 
-    def __missing__(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < REMEMBERED_WORDS and len(text) <= LONGEST_REMEMBERED_WORD:
-            self[text] = packed
+    def __missing__(self, word: bytes) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(text := word.decode())):
+            packed = self._by_library(text)
+        elif (letters := plain[1].lower()) != text:
+            packed = self[letters.encode()] + self[plain[2].encode()]
+        else:
+            symbols = letters if letters.isascii() else letters.translate(self._byte_symbols)
+            packed = _pack([token.id for token in self._merge(symbols)])
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
+            self[word] = packed
         return packed
 
+    def _by_library(self, text: str) -> bytes:
+        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._vocabulary)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+    @cached_property
+    def _merge(self):
+        return self._tokenizer.model.tokenize
+
+    @cached_property
+    def _byte_symbols(self) -> dict[int, str]:
+        """How the vocabulary spells the bytes of each accented lower-case letter."""
+        return {point: self._tokenizer.pre_tokenizer.pre_tokenize_str(chr(point))[0][0] for point in range(0xDF, 0x100)}
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
