@@ -17,6 +17,8 @@ Model = TypeVar("Model")
 
 # A slice holds about this many bytes plus one text, so that working memory does not depend on Spark's batch size.
 SLICE_BYTES = 1 << 19
+# Spark holds several copies of a batch outside its heap, which at the default of 64 MB outweigh all the slices.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -28,7 +30,9 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
-    """Apply a function that gives one value per text."""
+    """Apply a function that gives one value per text. A session that has no ``BATCH_SETTING`` is given one."""
+    if (conf := SparkSession.active().conf).get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -93,6 +94,19 @@ class TextNetwork:
     def dense_parameters(self) -> list[np.ndarray]:
         return [*self.kernels, self.filter_bias, self.weights, self.bias]
 
+    def to_bytes(self) -> bytes:
+        """All parameters, without the embedding rows that are still zero."""
+        rows, buffer = np.flatnonzero(self.embeddings.any(axis=1)), io.BytesIO()
+        np.savez(buffer, rows, self.embeddings[rows], *self.dense_parameters)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, saved: bytes, settings: NetworkSettings) -> TextNetwork:
+        network, (rows, vectors, *dense) = cls(settings), np.load(io.BytesIO(saved)).values()
+        network.embeddings[rows] = vectors
+        *network.kernels, network.filter_bias, network.weights, network.bias = dense
+        return network
+
     def gradients(
         self, encoded: Sequence[np.ndarray], labels: np.ndarray
     ) -> tuple[float, list[np.ndarray], np.ndarray, np.ndarray]:
@@ -142,15 +156,17 @@ class TextNetwork:
         The chances are those of a noisy-or model, fitted by expectation maximisation: it gives no credit to
         words that merely accompany telling ones.
         """
-        present = [np.unique(words) for words in encoded]
-        n_texts = np.bincount(np.concatenate(present), minlength=len(self.embeddings))
-        positives = [rows for rows, label in zip(present, labels) if label]
-        rows, entries = np.unique(np.concatenate(positives), return_inverse=True)
+        n_texts, positives = np.zeros((2, len(self.embeddings)), np.int32), []
+        for words, label in zip(encoded, labels):
+            n_texts[int(label), words] += 1
+            positives += [np.unique(words)] if label else []
+        rows, entries = np.flatnonzero(n_texts[1]), (np.cumsum(n_texts[1] > 0) - 1)[np.concatenate(positives)]
         owners = np.repeat(np.arange(len(positives)), [len(text) for text in positives])
+        n_holders = n_texts[:, rows].sum(axis=0)
         chances = np.full(len(rows), 1e-3)
         for _ in range(60):
             explained = 1 - 0.99 * np.exp(np.bincount(owners, np.log1p(-chances)[entries]))
-            chances *= np.bincount(entries, 1 / explained[owners], len(rows)) / (n_texts[rows] + 2)
+            chances *= np.bincount(entries, 1 / explained[owners], len(rows)) / (n_holders + 2)
         self.embeddings[rows, 0] = chances
         self.kernels[0][0, 0, 0], self.weights[0], self.bias[0] = 3, 4, -4
 

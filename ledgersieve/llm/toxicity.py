@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +26,7 @@ THRESHOLD_STEPS = 100
 class ToxicitySettings:
     """The network is fitted on at most ``rows_per_class`` whole texts per label, of at most ``max_text_bytes``.
 
-    Those two bound what reaches Spark's driver process. Calibration and scoring take all rows, of any length.
+    Those two bound the memory of the one task that fits it. Calibration and scoring take all rows and lengths.
     A language gets a threshold of its own once it has ``min_language_rows`` labelled documents of each class.
     """
 
@@ -33,11 +36,23 @@ class ToxicitySettings:
     network: NetworkSettings = NetworkSettings()
 
 
+@dataclass
+class SavedNetwork:
+    """A fitted network's parameters, which each worker loads on first use."""
+
+    parameters: bytes
+    settings: NetworkSettings
+
+    @cached_property
+    def loaded(self) -> TextNetwork:
+        return TextNetwork.from_bytes(self.parameters, self.settings)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A broadcast network of fixed size, and ``(lang, threshold)`` for the languages that were calibrated."""
 
-    network: Broadcast[TextNetwork]
+    network: Broadcast[SavedNetwork]
     thresholds: DataFrame
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -95,7 +110,7 @@ def calibrate_thresholds(scored: DataFrame, min_rows: int) -> DataFrame:
     return choices.withColumn("place", F.row_number().over(best)).where("place = 1").select("lang", "threshold")
 
 
-def _fit_network(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> TextNetwork:
+def _fit_network(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> SavedNetwork:
     """The sample is drawn by hash and fitted in hash order, so the model does not depend on the cluster."""
     clean, toxic = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(settings.rows_per_class)
@@ -109,16 +124,23 @@ def _fit_network(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings)
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("text"))
         .limit(2 * settings.rows_per_class)
-        .toArrow()
     )
-    network = TextNetwork(settings.network)
-    texts = sample["text"].combine_chunks()
-    network.fit([rows for part in slices(texts) for rows in network.encode(part.to_pylist())], sample["toxic"].to_numpy())
-    return network
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, encoded, targets = TextNetwork(settings.network), [], []
+        for batch in batches:
+            encoded += [rows for texts in slices(batch["text"]) for rows in network.encode(texts.to_pylist())]
+            targets += batch["toxic"].to_pylist()
+        network.fit(encoded, np.array(targets, int))
+        yield pa.record_batch({"parameters": [network.to_bytes()]})
+
+    fitted = sample.mapInArrow(fit, "parameters binary").collect()
+    parameters = fitted[0].parameters if fitted else next(fit(iter([])))["parameters"][0].as_py()
+    return SavedNetwork(bytes(parameters), settings.network)
 
 
-def _score(network: Broadcast[TextNetwork]) -> Column:
+def _score(network: Broadcast[SavedNetwork]) -> Column:
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(network.value.score(texts.fill_null("").to_pylist()), pa.float64())
+        return pa.array(network.value.loaded.score(texts.fill_null("").to_pylist()), pa.float64())
 
     return map_slices(score, F.make_valid_utf8("text"), "double")
