@@ -34,10 +34,10 @@ _MANY_GROUPS = {
 class LineSettings:
     """Two lines link if they share a band and their character shingles have a Jaccard similarity of ``threshold``.
 
-    A hash deals the shingles into ``parts``, and each part yields ``bands_per_part`` bands of ``band_rows``
-    minima, so a shingle is permuted for its own part only. With the defaults, a pair at 0.8 shares a band with
-    probability 0.998, and a pair at 0.9 fails to three times in a million. Characters are UTF-16 units, so
-    one beyond the basic plane, such as an emoji, counts as two.
+    A hash deals the shingles into ``parts``, and each part's into ``band_rows`` bins. A band is a minimum from
+    every bin of a part, and each part has ``bands_per_part`` of them, so a shingle is permuted only that often
+    (Li, Owen and Zhang, 2012). With the defaults, a pair at 0.8 shares a band with probability 0.998, and a pair
+    at 0.9 misses three times in a million. Characters are UTF-16 units, so an emoji counts as two.
     """
 
     threshold: float = 0.8
@@ -102,12 +102,18 @@ def _signatures(lines: DataFrame, settings: LineSettings) -> DataFrame:
         lines.select(*line, _code_units(F.col("line")).alias("units"))
         .select("*", F.explode_outer(_shingle_starts(F.col("units"), settings)).alias("start"))
         .select(*line, _shingle_hash(F.col("units"), F.col("start"), settings).alias("hash"))
-        .selectExpr(*line, f"(hash & 65535) * {settings.parts} >> 16 AS part", "hash >>> 33 AS value")
+        .selectExpr(
+            *line,
+            f"(hash & 65535) * {settings.parts} >> 16 AS part",
+            f"(hash >> 16 & 65535) * {settings.band_rows} >> 16 AS band_row",
+            "hash >>> 33 AS value",
+        )
     )
     # Multiplying by an odd number permutes the 32-bit integers.
     draws = random.Random(0)
+    minimum = "min(value * {}L & 4294967295L) FILTER (WHERE band_row = {})".format
     minima = [
-        [f"min(value * {draws.getrandbits(32) | 1}L & 4294967295L)" for _ in range(settings.band_rows)]
+        [minimum(draws.getrandbits(32) | 1, row) for row in range(settings.band_rows)]
         for _ in range(settings.bands_per_part)
     ]
     bands = F.array(*(F.expr(f"xxhash64({', '.join(rows)})") for rows in minima))
@@ -127,16 +133,15 @@ def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
     lines = _lines(BlockedBloomFilter(suspects, document, n).possible_hits(texts, document))
     fetched = BlockedBloomFilter(suspects, position, n).possible_hits(lines, position).join(suspects, list(_POSITION))
 
-    def decoded(line: Column) -> Column:
-        units = _code_units(line.line)
-        return F.struct(
-            line.bands.alias("bands"), units.alias("units"), _shingle_starts(units, settings).alias("starts")
-        )
+    def shingles(units: Column) -> Column:
+        return F.transform(_shingle_starts(units, settings), lambda start: _shingle_hash(units, start, settings))
 
     def shingled(line: Column) -> Column:
-        hashes = bind(line.units, lambda units: F.transform(line.starts, lambda at: _shingle_hash(units, at, settings)))
-        no_parity = F.expr(f"array_repeat(0L, {_PARITY_WORDS}) AS parity")
-        return F.struct(line.bands.alias("bands"), F.array_distinct(hashes).alias("shingles"), no_parity)
+        hashes = bind(_code_units(line.line), shingles)
+        return F.struct(line.bands.alias("bands"), hashes.alias("shingles"), F.expr("NULL::array<bigint> AS parity"))
+
+    def as_set(line: Column) -> Column:
+        return line.withField("shingles", F.array_distinct(line.shingles))
 
     def in_order(line: Column) -> Column:
         return line.withField("shingles", F.sort_array(line.shingles))
@@ -151,11 +156,11 @@ def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
 
         both = F.size(a.shingles).cast("bigint") + F.size(b.shingles)
         at_least = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in range(_PARITY_WORDS))
-        possible = allows(at_least.cast("bigint")) & F.arrays_overlap(a.bands, b.bands)
+        possible = allows(F.coalesce(at_least, F.lit(0)).cast("bigint")) & F.arrays_overlap(a.bands, b.bands)
         return F.when(possible, allows(both - 2 * overlap(a.shingles, b.shingles)))
 
     payloads = scratch.write(fetched.selectExpr("node", "struct(bands, line) AS payload"))
-    return Verifier(payloads, similar, unpacking=(decoded, shingled), indexing=(in_order, with_parity))
+    return Verifier(payloads, similar, unpacking=(shingled, as_set), indexing=(in_order, with_parity))
 
 
 def _parity_bits(hashes: Column) -> Column:

@@ -20,6 +20,8 @@ from ledgersieve.sources.workspace import Scratch
 BLOCK_NODES = 256
 # Comparing costs far more than the bytes suggest, so tasks are sized by the nodes that they compare.
 MOST_TASK_VISITS = 10_000
+# Indexing a payload costs a few comparisons, so it only pays among at least this many nodes.
+LEAST_INDEXED_NODES = 12
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class Verifier:
     """The exact test. ``payloads`` is ``(node, payload)``, and ``similar`` compares two of them.
 
     After their last shuffle, payloads go through the ``unpacking`` steps. Those that will meet many others also go
-    through the ``indexing`` steps, which may add whatever lets ``similar`` say no sooner.
+    through the ``indexing`` steps, which may add whatever lets ``similar`` say no sooner. Spark interprets a step
+    that holds a lambda, and compiles any other, so the two kinds are best kept apart.
     """
 
     payloads: DataFrame
@@ -92,25 +95,24 @@ class Candidates:
 
         Nodes of one ``side`` are connected already. They fill blocks of their own, which never visit each other.
         """
-        housed = with_totals(seats, "home", F.expr(f"ceil(count_if(at_home) / {BLOCK_NODES}) AS n_blocks"))
-        seats = self._write(housed.withColumn("block", F.expr("xxhash64(home, pmod(xxhash64(node), n_blocks))")))
+        housed = with_totals(seats, "home", F.expr("count_if(at_home) AS n_housed"))
+        block = F.expr(f"xxhash64(home, pmod(xxhash64(node), ceil(n_housed / {BLOCK_NODES})))")
+        seats = self._write(housed.withColumn("block", block))
         hosts = seats.groupBy("bucket", F.expr("side AS host_side")).agg(
             F.expr("collect_set(block) AS all_blocks"), F.expr("collect_set(if(leads, block, NULL)) AS led_blocks")
         )
         visits = (
             seats.join(hosts, "bucket")
             .where("coalesce(side <> host_side, true)")
-            .groupBy("node", "component", "block", "met")
+            .groupBy("node", "component", "block", "met", F.expr(f"n_housed >= {LEAST_INDEXED_NODES} AS is_busy"))
             .agg(F.expr("array_distinct(flatten(collect_set(if(leads, all_blocks, led_blocks)))) AS hosts"))
             .join(verifier.payloads, "node")
-            .selectExpr("node", "component", "block", "met", "payload", "explode(hosts) AS host")
+            .selectExpr("node", "component", "block", "met", "is_busy", "payload", "explode(hosts) AS host")
             .selectExpr("*", "least(block, host) AS low", "greatest(block, host) AS high")
         )
         (visits, n_visits), tile = self._scratch.write_counting(visits), ["low", "high"]
         n_tasks = partitions_for(visits.sparkSession, n_visits, least_rows=BLOCK_NODES, most_rows=MOST_TASK_VISITS)
-        left, right = (visits.where(f"block = {end}").repartition(n_tasks, *tile) for end in tile)
-        for step in (*verifier.unpacking, *verifier.indexing):
-            left, right = (side.withColumn("payload", _once(step(F.col("payload")))) for side in (left, right))
+        left, right = (_prepared(visits.where(f"block = {end}").repartition(n_tasks, *tile), verifier) for end in tile)
         untested = F.expr(
             "a.component <> b.component AND (a.block <> b.block OR a.node < b.node)"
             " AND NOT array_contains(a.met, b.node) AND NOT array_contains(b.met, a.node)"
@@ -142,6 +144,15 @@ def _meet_pivots(seats: DataFrame, verifier: Verifier) -> DataFrame:
     return pairs.where(verifier.similar(first, second)).drop("ends")
 
 
+def _prepared(visits: DataFrame, verifier: Verifier) -> DataFrame:
+    payload = F.col("payload")
+    for step in verifier.unpacking:
+        visits = visits.withColumn("payload", _once(step(payload)))
+    for step in verifier.indexing:
+        visits = visits.withColumn("payload", _once(F.when(F.col("is_busy"), step(payload)).otherwise(payload)))
+    return visits
+
+
 def _once(value: Column) -> Column:
     """The value through a generator, which keeps Spark from computing it anew at each later use."""
     return F.explode_outer(F.array(value))
