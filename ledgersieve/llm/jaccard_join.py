@@ -74,8 +74,9 @@ class _PrefixJoin:
 
         witnessed = shingled(F.col("text"), n_words, listed_share=min(1.0, max(0.1, 2 * (1 - threshold))))
         described = scratch.write(texts.withColumn("set", witnessed).select("key", "doc_id", "set.*"))
-        self.members = described.drop("tokens")
+        self.members = scratch.write(described.drop("tokens"))
         self.contenders, n_contenders = scratch.write_counting(self._contenders(described))
+        scratch.release(described)
 
         bloom = BlockedBloomFilter(self.contenders, F.col("key"), n_contenders)
         fetched = bloom.possible_hits(texts, F.col("key")).dropDuplicates(["key"]).join(self.contenders, "key")
