@@ -155,7 +155,9 @@ def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
             return n_different * (threshold.denominator + threshold.numerator) <= both * margin
 
         both = F.size(a.shingles).cast("bigint") + F.size(b.shingles)
-        at_least = sum(F.bit_count(a.parity[word].bitwiseXOR(b.parity[word])) for word in range(_PARITY_WORDS))
+        # A loop rather than a sum of terms, which would make the generated method too long for the JVM to compile.
+        flipped = F.zip_with(a.parity, b.parity, lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
+        at_least = F.aggregate(flipped, F.lit(0), lambda total, n_bits: total + n_bits)
         possible = allows(F.coalesce(at_least, F.lit(0)).cast("bigint")) & F.arrays_overlap(a.bands, b.bands)
         return F.when(possible, allows(both - 2 * overlap(a.shingles, b.shingles)))
 
