@@ -1,4 +1,4 @@
-"""Command line: ``python -m ledgersieve {detect,ingest,query}``."""
+"""Command line: ``python -m ledgersieve {detect,recover,ingest,query}``."""
 
 from __future__ import annotations
 
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersieve.config import Settings
 from ledgersieve.plans.ingestion import ingest_feed
-from ledgersieve.plans.screening import STAGES, ScreeningRun
+from ledgersieve.plans.screening import STAGES, OutdatedStageError, ScreeningRun
 from ledgersieve.schemas import FEEDS, MissingColumnsError
 from ledgersieve.session import build_session
+from ledgersieve.sources.publication import Publisher
 from ledgersieve.sources.store import Warehouse
 
 QUERY_MODULES = (
@@ -51,17 +52,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("ledgersieve").setLevel(logging.INFO)
     try:
         arguments.run(build_session(), arguments)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError, OutdatedStageError) as error:
         raise SystemExit(f"ledgersieve: error: {error}") from error
 
 
 def _detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = (getattr(arguments, feed) for feed in FEEDS)
     run = ScreeningRun(spark, *inputs, arguments.output, arguments.run_date, arguments.settings, arguments.single_file)
-    if arguments.only:
+    if arguments.only == "publish":
+        run.publish()
+    elif arguments.only:
         run.run_stage(arguments.only)
     else:
-        run.run(arguments.until).show(truncate=False)
+        run.run(arguments.until, arguments.hold).show(truncate=False)
+    if arguments.hold:
+        draft, submission = run.draft(), run.submission
+        submission.report(draft).show(truncate=False, vertical=True)
+        print(f"The decisions are in {submission.file_path(draft)}")
+
+
+def _recover(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    was_stopped = Publisher(spark, arguments.output).recover()
+    print("An unfinished publication was rolled back." if was_stopped else "Nothing needed repair.")
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -99,9 +111,14 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--single-file", action="store_true", help="publish one CSV file, not a folder of parts")
     extent = detect.add_mutually_exclusive_group()
     extent.add_argument("--until", choices=STAGES, default="decide", help="stop after this stage")
-    extent.add_argument("--only", choices=STAGES, help="run this stage alone, from stored tables")
+    extent.add_argument("--only", choices=[*STAGES, "publish"], help="take this step alone, from stored tables")
+    extent.add_argument("--hold", action="store_true", help="leave file and report as a draft for the next run")
     detect.set_defaults(run=_detect)
 
+    recover = commands.add_parser("recover", help="restore the outputs that a crash during publishing displaced")
+    recover.add_argument("--output", required=True, help="folder of the published decisions")
+    recover.set_defaults(run=_recover)
+
     ingest = commands.add_parser("ingest", parents=[shared], help="load one feed's CSV files")
     ingest.add_argument("feed", choices=FEEDS)
     ingest.add_argument("path", help="CSV file or folder of CSV files")

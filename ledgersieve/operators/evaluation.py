@@ -66,6 +66,22 @@ def ranking_metrics(labelled: DataFrame, group: Sequence[str] = RUN) -> DataFram
     return f1_curve(points).withColumn("clipped", clip_scores("score")).groupBy(*group).agg(*map(F.expr, metrics))
 
 
+def flagging_metrics(labelled: DataFrame, group: Sequence[str] = RUN) -> DataFrame:
+    """Per group, against the true ``label``: ROC AUC of ``score``, and precision, recall and F1 of ``flagged``.
+
+    A measure whose denominator is 0 is null.
+    """
+    hits = "sum(flagged * label)"
+    measures = (
+        "sum(flagged) AS n_flagged",
+        f"try_divide({hits}, sum(flagged)) AS precision",
+        f"try_divide({hits}, sum(label)) AS recall",
+        f"try_divide(2 * {hits}, sum(flagged + label)) AS f1",
+    )
+    ranking = ranking_metrics(labelled, group).select(*group, "n_rows", "n_positive", "roc_auc")
+    return ranking.join(labelled.groupBy(*group).agg(*map(F.expr, measures)), list(group))
+
+
 def score_calibration(scored: DataFrame, n_bands: int = 10) -> DataFrame:
     """Per run and score band: mean score against observed alert rate, and validation against target volume."""
     rows = scored.where("cohort IN ('validation', 'target')").selectExpr(

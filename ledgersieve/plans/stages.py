@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -26,7 +25,6 @@ from ledgersieve.operators.sampling import stratified_split
 from ledgersieve.operators.skew import HotKeys
 from ledgersieve.operators.subgraph import TransferGraph
 from ledgersieve.operators.thresholds import select_threshold
-from ledgersieve.sources.decisions import write_decisions
 from ledgersieve.sources.store import Journal, Warehouse
 from ledgersieve.sources.workspace import Scratch, checkpoint
 
@@ -121,7 +119,8 @@ def embedding_stage(
         else:
             embeddings = graph.nodes.withColumn("embedding", F.array_repeat(F.lit(0.0), width))
     flat = flatten_embeddings(attach_embeddings(accounts, embeddings, width), width)
-    return gather_embeddings(warehouse.table(ACCOUNT_EMBEDDINGS).replace(flat, width=width).read(), width)
+    table = warehouse.table(ACCOUNT_EMBEDDINGS).replace(flat, width=width, losses=state.losses)
+    return gather_embeddings(table.read(), width)
 
 
 def fit_holding_out(matrix: FeatureMatrix, settings: Settings) -> tuple[AccountClassifier, FeatureMatrix]:
@@ -169,18 +168,13 @@ def decide(matrix: FeatureMatrix, targets: DataFrame, settings: Settings) -> Dec
     return Decisions(classifier, matrix, scores, choice)
 
 
-def decision_stage(
-    warehouse: Warehouse,
-    matrix: FeatureMatrix,
-    targets: DataFrame,
-    settings: Settings,
-    run_date: datetime.date,
-    single_file: bool = False,
-) -> DataFrame:
-    """Decide, store the classifier and all scores, and only then publish the targets' dated decisions."""
+def decision_stage(warehouse: Warehouse, matrix: FeatureMatrix, targets: DataFrame, settings: Settings) -> DataFrame:
+    """Decide, and store the classifier and all scores. Nothing is published."""
     decisions = decide(matrix, targets, settings)
     model_path = decisions.classifier.save(warehouse.spark, warehouse.new_path("classifier"))
-    scores = warehouse.table(SCORES).replace(decisions.scores, classifier=model_path, **decisions.choice.asDict())
-    path = write_decisions(decisions.targets.select("acct", "label"), warehouse.folder, run_date, single_file)
-    log.info("decisions published at %s", path)
-    return scores.read()
+    return warehouse.table(SCORES).replace(decisions.scores, classifier=model_path, **decisions.choice.asDict()).read()
+
+
+def stored_decisions(warehouse: Warehouse) -> DataFrame:
+    """Each target row's score, threshold and label, as stored by :func:`decision_stage`."""
+    return warehouse.table(SCORES).read().where("cohort = 'target'").drop("cohort")

@@ -11,11 +11,14 @@ from ledgersieve.operators import evaluation, thresholds
 from ledgersieve.plans.evidence import CaseEvidence
 from ledgersieve.plans.registers import DecisionRegister
 from ledgersieve.queries.common import converted_ledger, merge_batches
-from ledgersieve.sources.decisions import read_decisions, write_decisions
+from ledgersieve.sources.decisions import Submission, read_decisions, write_decisions
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import checkpoint, new_folder
 
+# The budget of a team that can take on about a fifth more cases.
+WIDER_BUDGET = ThresholdRule(budget=(195, 205), preferred=(198, 202))
+
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, validation precision, recall and F1 at every distinct score."""
@@ -67,6 +70,15 @@ def publish_decisions(
     return read_decisions(spark, write_decisions(decisions, folder, run_date, single_file), decisions.schema)
 
 
+def preview_budget_change(spark: SparkSession, data_dir: str, revised: ThresholdRule = WIDER_BUDGET) -> DataFrame:
+    """Whose flags would change under another alert budget, from a draft that is read back but never published."""
+    scored = _labelled_scores(spark, data_dir)
+    submission = Submission(spark, new_folder(spark, "decisions"), datetime.date.today())
+    submission.publish(submission.write_draft(_decisions(spark, data_dir)))
+    revision = thresholds.apply_threshold(scored, thresholds.select_threshold(scored, revised))
+    return submission.changes(submission.write_draft(revision), revision.schema)
+
+
 def merge_decision_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's latest verdict and flag history, merged batch by batch from all runs' decisions."""
     decisions = checkpoint(_decisions(spark, data_dir))

@@ -22,3 +22,16 @@ UNION ALL SELECT 'label_1', count(*), true FROM accounts WHERE label = 1
 UNION ALL SELECT 'graph_nodes', count(*), false FROM ({GRAPH_ACCOUNTS})
 UNION ALL SELECT 'graph_edges', count(*), false FROM ({GRAPH_TRANSFERS})
 """
+
+BLIND_TARGETS = f"""
+WITH withheld AS MATERIALIZED (FROM alerts SEMI JOIN targets USING (acct)),
+remaining AS MATERIALIZED (FROM alerts ANTI JOIN targets USING (acct)),
+seen AS (
+    WITH alerts AS (FROM remaining)
+    SELECT acct, count(*) AS n_guarded
+    FROM (SELECT unnest(list_distinct([from_acct, to_acct])) AS acct FROM ({GUARDED_LEDGER})) GROUP BY acct
+)
+SELECT acct, coalesce(acct IN (SELECT acct FROM withheld), false)::INT AS was_alerted,
+       coalesce(n_guarded, 0) AS n_guarded
+FROM targets LEFT JOIN seen USING (acct)
+"""

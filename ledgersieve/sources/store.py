@@ -8,7 +8,7 @@ deleted or overwritten. A table has one writer at a time.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +26,7 @@ _PARTITION = "partition"
 
 
 class Journal:
-    """A folder of numbered JSON documents, of which only the latest counts."""
+    """A folder of numbered JSON documents, each of which supersedes the one before."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -51,6 +51,9 @@ class Journal:
             self._loaded = number, files.read_json(self.spark, self._entry(number))
         return self._loaded[1]
 
+    def newest_first(self) -> Iterator[dict[str, Any]]:
+        return (files.read_json(self.spark, self._entry(number)) for number in range(self.length, 0, -1))
+
     def append(self, document: dict[str, Any]) -> None:
         files.create_json(self.spark, self._entry(self.length + 1), document)
 

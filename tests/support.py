@@ -191,14 +191,18 @@ def roc_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 @contextmanager
-def stopping(owner: Any, name: str, after: bool = False, call: int = 1) -> Iterator[None]:
-    """Expect the block to be stopped by a crash just before, or just after, its n-th call of a function."""
+def stopping(owner: Any, name: str, after: bool = False, call: int = 1, once: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped by a crash just before, or just after, its n-th call of a function.
+
+    Later calls fail too, as if the process had died, unless it is an error that happens ``once``.
+    """
     original, calls = getattr(owner, name), itertools.count(1)
 
     def crash(*arguments, **keywords):
-        if next(calls) < call:
+        number = next(calls)
+        if number < call or once and number > call:
             return original(*arguments, **keywords)
-        if after:
+        if after and number == call:
             original(*arguments, **keywords)
         raise RuntimeError("simulated stop")
 
