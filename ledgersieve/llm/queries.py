@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersieve.llm.collocations import frequent_phrases, rank_collocations
 from ledgersieve.llm.corpus import read_documents, read_table
 from ledgersieve.llm.jaccard_join import jaccard_groups
 from ledgersieve.llm.line_dedup import deduplicate_lines
+from ledgersieve.llm.mixing import MixSettings, plan_mixture
 from ledgersieve.llm.packing import cut_pieces, pack_pieces
 from ledgersieve.llm.piece_encoding import encode_texts
 from ledgersieve.llm.quality import RATIOS, apply_quality_rules
@@ -28,6 +30,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX = MixSettings(share=1.5, max_copies=2)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,3 +110,13 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(F.filter("secrets", lambda span: span.kind != RANDOM)), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times or more."""
+    return rank_collocations(frequent_phrases(read_documents(spark, folder)))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of 150% of the corpus, with sources weighing 5, 2 and 1 in turn."""
+    return plan_mixture(read_documents(spark, folder), SOURCE_WEIGHTS, MIX).drop("document")
