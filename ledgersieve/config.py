@@ -82,6 +82,7 @@ class RiskRules:
 
     ``one_way_mode`` decides which partners count as one-way: every partner but the account itself
     (``non_self``), or only those with no transfer in the opposite direction (``unreciprocated``).
+    A category value in fewer than ``min_category_transfers`` transfers gets no feature; by default all get one.
     """
 
     high_risk_currencies: tuple[str, ...] = HIGH_RISK_CURRENCIES
@@ -92,6 +93,7 @@ class RiskRules:
     office_hours: tuple[int, int] = (9, 18)
     small_amount_limit: float = 1000.0
     one_way_mode: str = "non_self"
+    min_category_transfers: int = 1
 
     def __post_init__(self) -> None:
         _require(self.one_way_mode in ONE_WAY_MODES, f"one_way_mode must be one of {ONE_WAY_MODES}")

@@ -13,9 +13,9 @@ def total(value: str, where: str = "true") -> Column:
     return F.expr(f"coalesce(sum(if({where}, {value}, NULL)), 0)")
 
 
-def score_total(score: str) -> Column:
+def score_total(score: str, where: str = "true") -> Column:
     """Sum of risk scores, added up as whole units so that row order cannot tip a later rounding."""
-    return F.expr(f"sum(rint({score} * {_SCORE_UNITS}D)) / {_SCORE_UNITS}D")
+    return F.expr(f"sum(rint({score} * {_SCORE_UNITS}D)) FILTER (WHERE {where}) / {_SCORE_UNITS}D")
 
 
 def four_places(value: Column) -> Column:

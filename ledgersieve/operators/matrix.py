@@ -1,30 +1,115 @@
-"""Feature vectors: the one order of features that training and scoring share."""
+"""Feature vectors: the one order of features that training and scoring share.
+
+Vectors are sparse from the feature table up to the model, so an account costs as much as its values that are not 0,
+however wide a dirty category column makes the matrix. Plain arrays are only built on request, for output.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import cached_property
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ledgersieve.functions import sparse
 from ledgersieve.operators.skew import Lookup
 from ledgersieve.operators.vocabulary import Vocabulary
 from ledgersieve.schemas import SIDES
 from ledgersieve.sources.workspace import snapshot
 
+_KEYS = ("acct", "label")
+
+
+@dataclass(frozen=True)
+class FeatureLayout:
+    """Which feature lies at which position, in a size that does not depend on the vocabulary's.
+
+    Each of ``parts`` is the name of one feature, or a prefix ``<side>_<category>_`` that stands for the counts of all
+    values of that category. Their names share the prefix, so they stay together when features are ordered by name.
+    """
+
+    parts: tuple[str, ...]
+    vocabulary: Vocabulary
+
+    def __post_init__(self) -> None:
+        if unplaced := sorted(_count_runs(self.vocabulary).keys() - set(self.parts)):
+            raise ValueError(f"the feature order has no place for the counts of {', '.join(unplaced)}")
+
+    @classmethod
+    def by_name(cls, features: DataFrame, vocabulary: Vocabulary) -> FeatureLayout:
+        """The numeric columns and category counts of a result of ``account_features``, in code point order."""
+        columns = [column for column in features.schema if column.name not in _KEYS]
+        numeric = [column.name for column in columns if isinstance(column.dataType, NumericType)]
+        return cls(tuple(sorted([*numeric, *_count_runs(vocabulary)])), vocabulary)
+
+    @property
+    def width(self) -> int:
+        return sum(self._widths)
+
+    @property
+    def columns(self) -> dict[str, int]:
+        """The position of each feature that is no category count."""
+        runs = _count_runs(self.vocabulary)
+        return {part: start for part, start in self._starts.items() if part not in runs}
+
+    def followed_by(self, names: Sequence[str]) -> FeatureLayout:
+        return replace(self, parts=(*self.parts, *names))
+
+    def count_position(self, side: str, position: str) -> str:
+        """SQL for where in a vector one side's count lies, given the position of its value in the vocabulary."""
+        shifts = (
+            f"WHEN {position} < {span.stop} THEN {self._starts[f'{side}_{category}_'] - span.start}"
+            for category, span in self.vocabulary.spans.items()
+        )
+        return f"{position} + CASE {' '.join(shifts)} END"
+
+    def names(self) -> DataFrame:
+        """``(position, feature)`` for every feature."""
+        entries, columns = self.vocabulary.entries, self.columns
+        table = {"position": pa.array(columns.values(), pa.int32()), "feature": pa.array(list(columns), pa.string())}
+        names = entries.sparkSession.createDataFrame(pa.table(table))
+        for side in self.counted_sides:
+            name = f"concat('{side}_', category, '_', category_value)"
+            names = names.union(entries.selectExpr(self.count_position(side, "position"), name))
+        return names
+
+    @property
+    def counted_sides(self) -> Sequence[str]:
+        return SIDES if self.vocabulary.size else ()
+
+    @cached_property
+    def _widths(self) -> list[int]:
+        runs = _count_runs(self.vocabulary)
+        return [runs.get(part, 1) for part in self.parts]
+
+    @cached_property
+    def _starts(self) -> dict[str, int]:
+        return dict(zip(self.parts, accumulate(self._widths, initial=0)))
+
 
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """``rows`` has one ``features`` array per account, whose positions ``names`` describes."""
+    """``rows`` has one sparse ``features`` vector per account, whose positions ``layout`` describes."""
 
     rows: DataFrame
-    names: list[str]
-    vocabulary: Vocabulary
+    layout: FeatureLayout
     is_stored: bool = False
 
+    @classmethod
+    def from_dense(cls, rows: DataFrame, names: Sequence[str]) -> FeatureMatrix:
+        """A matrix of features that were made elsewhere, from plain ``features`` arrays in the order of ``names``."""
+        layout = FeatureLayout(tuple(names), Vocabulary.empty(rows.sparkSession))
+        return cls(rows.withColumn("features", F.expr(sparse.from_dense("features"))), layout)
+
+    def dense(self) -> DataFrame:
+        """The rows with ``features`` as plain arrays, zeros included."""
+        return self.rows.withColumn("features", F.expr(sparse.to_dense("features", self.layout.width)))
+
     def stored(self) -> FeatureMatrix:
         """The matrix with its rows written out, unless they already are, for work that reads them repeatedly."""
         return self if self.is_stored else replace(self, rows=snapshot(self.rows), is_stored=True)
@@ -40,33 +125,25 @@ def or_zeros(column: str, width: int) -> str:
     return f"coalesce({column}, array_repeat(0D, {width}))"
 
 
-def model_matrix(features: DataFrame, vocabulary: Vocabulary, names: list[str] | None = None) -> FeatureMatrix:
-    """Assemble a result of ``account_features`` into vectors, keeping ``acct`` and any ``label``.
+def model_matrix(features: DataFrame, vocabulary: Vocabulary) -> FeatureMatrix:
+    """Assemble a result of ``account_features`` into vectors whose features are ordered by name."""
+    return assemble(features, FeatureLayout.by_name(features, vocabulary))
 
-    Features are ordered by name, unless ``names`` gives the order that a saved model expects.
-    """
-    keys = [name for name in ("acct", "label") if name in features.columns]
-    numeric = [column.name for column in features.schema if isinstance(column.dataType, NumericType)]
-    sources = {name: (f"double(`{name}`)", None) for name in numeric if name not in keys}
-    entries = [f"{column}_{value}" for column, values in vocabulary.items() for value in values]
-    for side in SIDES:
-        sources |= {f"{side}_{entry}": (f"{side}_category_counts", i) for i, entry in enumerate(entries)}
-    names = sorted(sources) if names is None else names
-    if missing := [name for name in names if name not in sources]:
-        raise ValueError(f"the ledger does not provide these features: {', '.join(missing)}")
-    vector = f"concat({', '.join(_stretches([sources[name] for name in names]))}) AS features"
-    return FeatureMatrix(features.selectExpr(*keys, vector), names, vocabulary)
 
+def assemble(features: DataFrame, layout: FeatureLayout) -> FeatureMatrix:
+    """Vectors in a given layout, such as a saved model's, keeping ``acct`` and any ``label``.
 
-def _stretches(sources: Sequence[tuple[str, int | None]]) -> Iterator[str]:
-    """SQL for consecutive parts of a vector, from values and array elements. A run of elements is one slice."""
-    runs = groupby(enumerate(sources), lambda at: None if at[1][1] is None else (at[1][0], at[1][1] - at[0]))
-    for is_slice, run in runs:
-        columns, indexes = zip(*(source for _, source in run))
-        if is_slice:
-            yield f"cast(slice({columns[0]}, {indexes[0] + 1}, {len(indexes)}) AS array<double>)"
-        else:
-            yield f"array({', '.join(columns)})"
+    The category counts must have been made with the layout's vocabulary.
+    """
+    if missing := sorted(layout.columns.keys() - set(features.columns)):
+        raise ValueError(f"the ledger does not provide these features: {', '.join(missing)}")
+    named = (sparse.entry(position, f"double(`{name}`)") for name, position in layout.columns.items())
+    pieces = [sparse.non_zero(f"array({', '.join(named)})")]
+    for side in layout.counted_sides:
+        moved = sparse.entry(layout.count_position(side, "entry.position"), "double(entry.value)")
+        pieces.append(f"transform({side}_category_counts, entry -> {moved})")
+    keys = [name for name in _KEYS if name in features.columns]
+    return FeatureMatrix(features.selectExpr(*keys, f"sort_array(concat({', '.join(pieces)})) AS features"), layout)
 
 
 def attach_embeddings(accounts: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
@@ -78,20 +155,28 @@ def attach_embeddings(accounts: DataFrame, embeddings: DataFrame, width: int) ->
 
 def with_embeddings(matrix: FeatureMatrix, embeddings: DataFrame, width: int) -> FeatureMatrix:
     """Extend every feature vector by the account's embedding, and add ``in_graph``."""
-    rows = attach_embeddings(matrix.rows, embeddings, width)
-    rows = rows.withColumn("features", F.concat("features", "embedding")).drop("embedding")
-    return FeatureMatrix(rows, matrix.names + embedding_names(width), matrix.vocabulary)
+    extended = F.expr(f"concat(features, {sparse.from_dense('embedding', start=matrix.layout.width)})")
+    rows = attach_embeddings(matrix.rows, embeddings, width).withColumn("features", extended).drop("embedding")
+    return FeatureMatrix(rows, matrix.layout.followed_by(embedding_names(width)))
 
 
-def scoring_frame(targets: DataFrame, matrix: FeatureMatrix) -> DataFrame:
+def scoring_frame(targets: DataFrame, matrix: FeatureMatrix) -> FeatureMatrix:
     """Add ``has_history`` and ``features`` to every target row; without history the features are zeros."""
     wanted = matrix.rows.select("acct", "features").join(targets.select("acct").distinct(), "acct", "left_semi")
-    return (
-        Lookup(wanted)
-        .attach(targets)
-        .selectExpr(
-            *targets.drop("label").columns,
-            "features IS NOT NULL AS has_history",
-            f"{or_zeros('features', len(matrix.names))} AS features",
-        )
-    )
+    added = ("features IS NOT NULL AS has_history", "coalesce(features, array()) AS features")
+    rows = Lookup(wanted).attach(targets).selectExpr(*targets.drop("label").columns, *added)
+    return FeatureMatrix(rows, matrix.layout)
+
+
+def feature_occupancy(matrix: FeatureMatrix, tolerance: float = 1e-6) -> DataFrame:
+    """Per ``position`` and ``feature``: the accounts, and the alerted ones, whose value is over ``tolerance`` from 0.
+
+    A feature that hardly any account has cannot teach the model anything, yet widens every pass of its fit.
+    """
+    entries = matrix.rows.selectExpr("label", "inline(features)").where(F.abs("value") > tolerance)
+    counts = entries.groupBy("position").agg(F.expr("count(*) AS n_accounts"), F.expr("sum(label) AS n_alerted"))
+    return matrix.layout.names().join(counts, "position", "left").fillna(0, ["n_accounts", "n_alerted"])
+
+
+def _count_runs(vocabulary: Vocabulary) -> dict[str, int]:
+    return {f"{side}_{category}_": size for side in SIDES for category, size in vocabulary.sizes.items()}

@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersieve.session import shuffle_partitions
-from ledgersieve.sources.workspace import checkpoint_measuring
+from ledgersieve.sources.workspace import Scratch, checkpoint_measuring
 
 BUCKETS_PER_PARTITION = 4
 MAX_BUCKETS = 1 << 15
 SAMPLES_PER_BUCKET = 16
+SORTED_BUCKET_ROWS = 50_000
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
@@ -53,6 +54,23 @@ def shuffled_positions(rows: DataFrame, group: Sequence[str], key: str, seed: in
     return numbered.select(*rows.columns, F.expr("_row_running - 1 AS position"))
 
 
+def sorted_positions(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Add ``position``, numbering each group's rows from 0 by an ``order`` without ties. No group key may be null.
+
+    The ``n_rows`` rows are cut into ranges, which works for keys of any type. A range's limits depend on a sample,
+    so the ranges are kept in ``scratch`` before they are counted and numbered. Results are exact.
+    """
+    n_buckets = min(math.ceil(n_rows / SORTED_BUCKET_ROWS), _bucket_count(rows))
+    if n_buckets <= 1:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("position", number.cast("bigint") - 1)
+    ranges = rows.repartitionByRange(n_buckets, *group, *order).withColumn("_bucket", F.spark_partition_id())
+    numbered = _accumulate(scratch.write(ranges).withColumn("_row", F.lit(1)), group, order, ["_row"])
+    return numbered.select(*rows.columns, F.expr("_row_running - 1 AS position"))
+
+
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in column ``rank``.
 

@@ -5,45 +5,63 @@ are computed in one grouped pass, and every aggregate has a fixed-size buffer, s
 on the map side before anything is shuffled.
 
 For the full set of features the ledger is first reduced to *cells*: totals per account, side and combination
-of category values. Blocks, category counts and the vocabulary all follow from the cells. A block is told by
-``n_rows`` how to count transfers, so that it works on either.
+of category values. Blocks, category counts and the vocabulary all follow from the cells, which are shuffled by
+account just once. A block is told by a :class:`Scope` which rows to cover, so that it works on either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import reduce
+from operator import call, methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.config import RiskRules
+from ledgersieve.functions import sparse
 from ledgersieve.functions.aggregates import four_places, score_total, total
 from ledgersieve.operators.ledger import add_risk_signals, by_end, by_side
 from ledgersieve.operators.partners import partner_counts
-from ledgersieve.operators.vocabulary import (
-    CATEGORY_COLUMNS,
-    Vocabulary,
-    dense_counts,
-    fit_vocabulary,
-    unpivot,
-    with_positions,
-)
+from ledgersieve.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary, fit_vocabulary, unpivot
 from ledgersieve.schemas import SIDES
-from ledgersieve.sources.workspace import snapshot
+from ledgersieve.session import map_concurrently, shuffle_partitions
 
 Block = dict[str, Column]
+Cache = Callable[[DataFrame], DataFrame]
 
 # Added to the amount sent so that an account that only receives has a finite in/out ratio.
 FLOW_RATIO_OFFSET = 0.001
 
 DIVERSITY_COLUMNS = {"ch_nuniq": "channel_type", "curr_nuniq": "currency_type"}
+COUNT_COLUMNS = tuple(f"{side}_category_counts" for side in SIDES)
 
-_PER_TRANSFER = "count(*)"
-_PER_CELL = "sum(n_rows)"
+_cache = methodcaller("cache")
 _SUMMED = ("txn_hour", "is_high_risk_curr", "is_safe_hour", "channel_risk_score", "is_cross_bank", "is_small_txn")
 
 
+@dataclass(frozen=True)
+class Scope:
+    """SQL for which rows of a group an aggregate covers, and for how many transfers each of them stands."""
+
+    where: str = "true"
+    weight: str = "1"
+
+    def over(self, aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE {self.where})"
+
+    def sum(self, value: str) -> str:
+        return self.over(f"sum({value})")
+
+    @property
+    def n_rows(self) -> str:
+        return self.sum(self.weight)
+
+    def mean(self, value: str) -> Column:
+        return F.expr(f"{self.sum(value)} / {self.n_rows}")
+
+
 def amount_stats() -> Block:
     """Number, sum, mean and sample deviation of the non-null amounts; 0 where undefined."""
     return {
@@ -54,54 +72,52 @@ def amount_stats() -> Block:
     }
 
 
-def hour_stats(n_rows: str = _PER_TRANSFER) -> Block:
+def hour_stats(scope: Scope = Scope()) -> Block:
     """The mean hour of day."""
-    return {"hour_mean": F.expr(f"sum(txn_hour) / {n_rows}")}
+    return {"hour_mean": scope.mean("txn_hour")}
 
 
-def currency_risk_profile(n_rows: str = _PER_TRANSFER) -> Block:
+def currency_risk_profile(scope: Scope = Scope()) -> Block:
     """Use of high-risk currencies and country risk. ``nuniq`` counts flag values, so it is 1 or 2."""
-    country_risk = score_total("curr_country_risk")
+    n_risky, country_risk = scope.sum("is_high_risk_curr"), score_total("curr_country_risk", scope.where)
     return {
-        "is_high_risk_curr_mean": four_places(F.expr(f"sum(is_high_risk_curr) / {n_rows}")),
-        "is_high_risk_curr_sum": F.sum("is_high_risk_curr"),
-        "is_high_risk_curr_nuniq": F.expr(f"if(sum(is_high_risk_curr) IN (0, {n_rows}), 1L, 2L)"),
-        "curr_country_risk_mean": four_places(country_risk / F.expr(n_rows)),
+        "is_high_risk_curr_mean": four_places(scope.mean("is_high_risk_curr")),
+        "is_high_risk_curr_sum": F.expr(n_risky),
+        "is_high_risk_curr_nuniq": F.expr(f"bigint({n_risky} > 0) + bigint({n_risky} < {scope.n_rows})"),
+        "curr_country_risk_mean": four_places(country_risk / F.expr(scope.n_rows)),
         "curr_country_risk_sum": four_places(country_risk),
     }
 
 
-def _share_and_count(flag: str, name: str, n_rows: str) -> Block:
-    return {f"{name}_ratio": F.expr(f"sum({flag}) / {n_rows}"), f"{name}_cnt": F.sum(flag)}
+def _share_and_count(flag: str, name: str, scope: Scope) -> Block:
+    return {f"{name}_ratio": scope.mean(flag), f"{name}_cnt": F.expr(scope.sum(flag))}
 
 
-def off_hours_profile(n_rows: str = _PER_TRANSFER) -> Block:
+def off_hours_profile(scope: Scope = Scope()) -> Block:
     """Share and count of transfers outside office hours."""
-    return _share_and_count("is_safe_hour", "is_safe_hour", n_rows)
+    return _share_and_count("is_safe_hour", "is_safe_hour", scope)
 
 
-def channel_risk_profile(n_rows: str = _PER_TRANSFER) -> Block:
+def channel_risk_profile(scope: Scope = Scope()) -> Block:
     """Mean and sum of the channel risk."""
-    return {
-        "channel_risk_mean": F.expr(f"sum(channel_risk_score) / {n_rows}"),
-        "channel_risk_sum": F.sum("channel_risk_score"),
-    }
+    score = "channel_risk_score"
+    return {"channel_risk_mean": scope.mean(score), "channel_risk_sum": F.expr(scope.sum(score))}
 
 
-def cross_bank_profile(n_rows: str = _PER_TRANSFER) -> Block:
+def cross_bank_profile(scope: Scope = Scope()) -> Block:
     """Share and count of transfers between banks."""
-    return _share_and_count("is_cross_bank", "is_cross_bank", n_rows)
+    return _share_and_count("is_cross_bank", "is_cross_bank", scope)
 
 
-def small_amount_profile(n_rows: str = _PER_TRANSFER) -> Block:
+def small_amount_profile(scope: Scope = Scope()) -> Block:
     """Share and count of small transfers. Those without an amount count in the denominator."""
-    return _share_and_count("is_small_txn", "small", n_rows)
+    return _share_and_count("is_small_txn", "small", scope)
 
 
-def behaviour_profile(n_rows: str = _PER_TRANSFER) -> Block:
+def behaviour_profile(scope: Scope = Scope()) -> Block:
     """The four blocks about when, how and in what portions an account moves money."""
     blocks = (off_hours_profile, channel_risk_profile, cross_bank_profile, small_amount_profile)
-    return {name: aggregate for block in blocks for name, aggregate in block(n_rows).items()}
+    return {name: aggregate for block in blocks for name, aggregate in block(scope).items()}
 
 
 def profile_by_side(ledger: DataFrame, block: Block) -> DataFrame:
@@ -141,103 +157,147 @@ def flow_balance(features: DataFrame) -> DataFrame:
     )
 
 
-def flow_profile(ledger: DataFrame) -> DataFrame:
+def flow_profile(ledger: DataFrame, keep: Cache = _cache) -> DataFrame:
     """Per account of a prepared ledger: amounts, mean hour and diversity on both sides, and their balance."""
-    cells = snapshot(_cells(ledger, DIVERSITY_COLUMNS.values()))
-    profile = merge_sides(*_profile_cells(cells, hour_stats(_PER_CELL)), category_counts(cells, {}))
+    cells = _computed(keep(_cells(ledger, categories=())))
+    profile = merge_sides(_profile_values(cells), _profile_totals(cells, [hour_stats]), how="inner")
     return flow_balance(profile.select("acct", *_flow_names(cells)))
 
 
 def account_features(
-    ledger: DataFrame,
-    rules: RiskRules,
-    vocabulary: Vocabulary | None = None,
-    store: Callable[[DataFrame], DataFrame] = snapshot,
+    ledger: DataFrame, rules: RiskRules, vocabulary_path: str | None = None, keep: Cache = _cache
 ) -> tuple[DataFrame, Vocabulary]:
-    """All tabular features of each account in a prepared ledger, and the vocabulary they follow.
+    """All tabular features of each account in a prepared ledger, and the vocabulary that was fitted for them.
 
-    The vocabulary, of any size, is fitted on the ledger unless one is given, as when scoring with a saved model.
-    Its counts are in the arrays ``from_category_counts`` and ``to_category_counts``, in vocabulary order. The
-    ledger is read twice: for the cells, which are kept by ``store``, and for the partners.
+    The vocabulary, of any size, is stored at ``vocabulary_path``. Its counts are the sparse vectors
+    ``from_category_counts`` and ``to_category_counts``. The ledger is read twice, side by side: for the cells and for
+    the partners. Both are cached; pass a scratch's ``cache`` as ``keep`` to have them released with it.
     """
-    cells = store(_cells(add_risk_signals(ledger, rules), [*CATEGORY_COLUMNS, "currency_type"]))
-    if vocabulary is None:
-        vocabulary = fit_vocabulary(cells)
-    currency = currency_risk_profile(_PER_CELL) if "currency_type" in ledger.columns else {}
-    behaviour = behaviour_profile(_PER_CELL)
-    partners = partner_counts(ledger, rules.one_way_mode)
-    sides = _profile_cells(cells, hour_stats(_PER_CELL) | currency | behaviour)
-    width = sum(map(len, vocabulary.values()))
-    features = flow_balance(merge_sides(partners, *sides, category_counts(cells, vocabulary), how="left")).selectExpr(
+    cells = keep(_cells(add_risk_signals(ledger, rules), CATEGORY_COLUMNS))
+
+    def count_values() -> tuple[Vocabulary, DataFrame]:
+        paid, least = cells.where("side = 'from'"), rules.min_category_transfers
+        fitted = fit_vocabulary(paid, CATEGORY_COLUMNS, vocabulary_path, least, weight="n_rows")
+        return fitted, _profile_values(cells, fitted)
+
+    def count_partners() -> DataFrame:
+        return _with_totals(_computed(keep(partner_counts(ledger, rules.one_way_mode))), cells)
+
+    (vocabulary, values), totals = map_concurrently(ledger.sparkSession, call, [count_values, count_partners])
+    return _features(cells, values, totals), vocabulary
+
+
+def features_for(ledger: DataFrame, rules: RiskRules, vocabulary: Vocabulary | None, keep: Cache = _cache) -> DataFrame:
+    """:func:`account_features` under a known vocabulary, such as a saved model's. Other values get no feature.
+
+    Without any vocabulary, there are only the named features.
+    """
+    cells = _computed(keep(_cells(add_risk_signals(ledger, rules), vocabulary.sizes if vocabulary else ())))
+    totals = _with_totals(partner_counts(ledger, rules.one_way_mode), cells)
+    return _features(cells, _profile_values(cells, vocabulary), totals)
+
+
+def with_dense_counts(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The features with each side's counts as a plain array in vocabulary order, with 0 for a value not used."""
+    return features.withColumns({name: F.expr(sparse.to_dense(name, vocabulary.size, "0L")) for name in COUNT_COLUMNS})
+
+
+def category_counts(side: str) -> str:
+    """SQL for one side's sparse vector of transfers per vocabulary position, over rows that list each value once."""
+    listed = f"if(side = '{side}' AND position IS NOT NULL, {sparse.entry('position', 'n_rows')}, NULL)"
+    return f"sort_array(collect_list({listed})) AS {side}_category_counts"
+
+
+def diversity_counts(side: str) -> list[str]:
+    """SQL for one side's distinct channels and currencies, over rows that list each value once."""
+    counted = "count_if(side = '{0}' AND category = '{2}') AS {0}_{1}".format
+    return [counted(side, name, column) for name, column in DIVERSITY_COLUMNS.items()]
+
+
+def _computed(rows: DataFrame) -> DataFrame:
+    """Fill a cache. Only then do later plans know how it is partitioned."""
+    rows.select().write.format("noop").mode("append").save()
+    return rows
+
+
+def _with_totals(partners: DataFrame, cells: DataFrame) -> DataFrame:
+    totals = _profile_totals(cells, [hour_stats, *_currency_blocks(cells), behaviour_profile])
+    return partners.join(totals.hint("merge"), "acct")
+
+
+def _features(cells: DataFrame, values: DataFrame, totals: DataFrame) -> DataFrame:
+    return flow_balance(merge_sides(totals, values, how="inner")).selectExpr(
         "acct",
         *_flow_names(cells),
         "net_amt",
         "io_ratio",
-        *_on_both_sides(currency),
-        *partners.columns[1:],
-        *_on_both_sides(behaviour),
-        *(f"{dense_counts(f'{side}_entries', width)} AS {side}_category_counts" for side in SIDES),
+        *_on_both_sides([name for block in _currency_blocks(cells) for name in block(Scope())]),
+        *_on_both_sides(["total_partners", "oneway_partners", "oneway_ratio"]),
+        *_on_both_sides(behaviour_profile()),
+        *(name for name in COUNT_COLUMNS if name in values.columns),
     )
-    return features, vocabulary
 
 
-def category_counts(cells: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per account and side: its diversity counts, and ``entries`` of ``(position, n_rows)`` for the values it uses.
+def _currency_blocks(cells: DataFrame) -> list[Callable[[Scope], Block]]:
+    return [currency_risk_profile] if "currency_type" in cells.columns else []
 
-    Counting in long form takes the same few aggregates however many values there are.
-    """
-    columns = [name for name in (*CATEGORY_COLUMNS, "currency_type") if name in cells.columns]
-    known = cells.where("acct IS NOT NULL").repartition("acct")
-    values = known.selectExpr("acct", "side", "n_rows", unpivot(columns)).dropna()
-    counts = values.groupBy("acct", "side", "category", "category_value").agg(F.expr("sum(n_rows) AS n_rows"))
-    entries = "sort_array(collect_list(if(side = '{0}' AND position >= 0, (position, n_rows), NULL))) AS {0}_entries"
-    aggregates = [*diversity_counts(cells), *map(entries.format, SIDES)]
-    return with_positions(counts, vocabulary).groupBy("acct").agg(*map(F.expr, aggregates))
 
+def _cells(ledger: DataFrame, categories: Iterable[str]) -> DataFrame:
+    """``spread`` is the sum of squared deviations from the cell's mean, which merges without cancellation.
 
-def diversity_counts(cells: DataFrame) -> list[str]:
-    """SQL for the distinct channels and currencies on each side, over rows that list each value once."""
-    return [
-        f"count_if(side = '{side}' AND category = '{column}') AS {side}_{name}"
-        for side in SIDES
-        for name, column in DIVERSITY_COLUMNS.items()
-        if column in cells.columns
-    ]
+    Unknown accounts get cells too, since the values in their transfers belong to the vocabulary.
+    """
+    amounts = (
+        "count(*) AS n_rows",
+        "count(txn_amt_ntd) AS txn_cnt",
+        "sum(txn_amt_ntd) AS amt_sum",
+        "var_pop(txn_amt_ntd) * count(txn_amt_ntd) AS spread",
+        "min(txn_amt_ntd) AS amt_min",
+        "max(txn_amt_ntd) AS amt_max",
+    )
+    signals = {name: F.sum(name) for name in _SUMMED} | {"curr_country_risk": score_total("curr_country_risk")}
+    totals = [*map(F.expr, amounts), *(value.alias(name) for name, value in signals.items() if name in ledger.columns)]
+    keys = sorted({*categories, *DIVERSITY_COLUMNS.values()} & {*ledger.columns})
+    cells = by_end(ledger).groupBy("acct", "side", *keys).agg(*totals)
+    return cells.repartition(shuffle_partitions(ledger.sparkSession), "acct")
 
 
-def _cells(ledger: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """``spread`` is the sum of squared deviations from the cell's mean, which merges without cancellation.
+def _merged_amount_stats(scope: Scope) -> Block:
+    """:func:`amount_stats` over cells. Equal amounts have a deviation of exactly 0.
 
-    Unknown accounts get cells too, since the values in their transfers belong to the vocabulary.
+    The spread between cells is the sum of ``txn_cnt * (mean - overall)^2``. It equals the co-moment of their means
+    with ``amt_sum - overall * txn_cnt``, which splits into two that need no second pass and square no large number.
     """
-    totals = {"n_rows": F.expr("count(*)"), "txn_cnt": F.count("txn_amt_ntd"), "amt_sum": total("txn_amt_ntd")}
-    totals["spread"] = F.expr("var_pop(txn_amt_ntd) * count(txn_amt_ntd)")
-    totals |= {"amt_min": F.min("txn_amt_ntd"), "amt_max": F.max("txn_amt_ntd")}
-    totals |= {name: F.sum(name) for name in _SUMMED if name in ledger.columns}
-    if "curr_country_risk" in ledger.columns:
-        totals["curr_country_risk"] = score_total("curr_country_risk")
-    cells = by_end(ledger).groupBy("acct", "side", *(name for name in columns if name in ledger.columns))
-    return cells.agg(*(value.alias(name) for name, value in totals.items()))
-
-
-def _profile_cells(cells: DataFrame, block: Block) -> list[DataFrame]:
-    """:func:`profile_sides` of :func:`amount_stats` and a block. Equal amounts have a deviation of exactly 0."""
-    spread = "sum(spread + txn_cnt * pow(try_divide(amt_sum, txn_cnt) - overall_mean, 2))"
-    varies = "min(amt_min) < max(amt_max)"
-    amounts = {
-        "txn_cnt": F.sum("txn_cnt"),
-        "amt_sum": F.sum("amt_sum"),
-        "amt_mean": F.expr("coalesce(max(overall_mean), 0)"),
-        "amt_std": F.expr(f"if({varies}, sqrt({spread} / (sum(txn_cnt) - 1)), 0)"),
-    }
-    mean = F.expr("try_divide(sum(amt_sum) OVER (PARTITION BY acct), sum(txn_cnt) OVER (PARTITION BY acct))")
-    return [
-        cells.where(f"side = '{side}' AND acct IS NOT NULL")
-        .withColumn("overall_mean", mean)
-        .groupBy("acct")
-        .agg(*(aggregate.alias(f"{side}_{name}") for name, aggregate in (amounts | block).items()))
+    count, amount = scope.sum("txn_cnt"), scope.sum("amt_sum")
+    overall = f"try_divide({amount}, {count})"
+    co_moment = scope.over("regr_sxy({}, try_divide(amt_sum, txn_cnt))").format
+    spread = f"{scope.sum('spread')} + greatest({co_moment('amt_sum')} - {overall} * {co_moment('txn_cnt')}, 0)"
+    varies = f"{scope.over('min(amt_min)')} < {scope.over('max(amt_max)')}"
+    deviation = f"if({varies}, sqrt(({spread}) / ({count} - 1)), 0)"
+    return dict(zip(("txn_cnt", "amt_sum", "amt_mean", "amt_std"), map(F.expr, (count, amount, overall, deviation))))
+
+
+def _profile_totals(cells: DataFrame, blocks: Iterable[Callable[[Scope], Block]]) -> DataFrame:
+    """Per account, the amounts and some more blocks of both sides, as conditional aggregates over its cells."""
+    aggregates = {
+        f"{side}_{name}": aggregate
         for side in SIDES
-    ]
+        for block in (_merged_amount_stats, *blocks)
+        for name, aggregate in block(Scope(f"side = '{side}'", weight="n_rows")).items()
+    }
+    return cells.where("acct IS NOT NULL").groupBy("acct").agg(*aggregates.values()).toDF("acct", *aggregates)
+
+
+def _profile_values(cells: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """Per account, diversity and any category counts. The long form takes the same few aggregates for any number."""
+    columns = sorted({*CATEGORY_COLUMNS, *DIVERSITY_COLUMNS.values()} & {*cells.columns})
+    values = cells.selectExpr("acct", "side", "n_rows", unpivot(columns))
+    known = values.where("acct IS NOT NULL AND category_value IS NOT NULL")
+    counts = known.groupBy("acct", "side", "category", "category_value").agg(F.expr("sum(n_rows) AS n_rows"))
+    aggregates = [count for side in SIDES for count in diversity_counts(side)]
+    if vocabulary:
+        counts, aggregates = vocabulary.encode(counts), [*aggregates, *map(category_counts, SIDES)]
+    return counts.groupBy("acct").agg(*map(F.expr, aggregates))
 
 
 def _flow_names(cells: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructField, StructType
 
 from ledgersieve.session import shuffle_partitions
 from ledgersieve.sources.workspace import checkpoint_measuring
@@ -41,12 +41,15 @@ class HotKeys:
 
     @cached_property
     def shards(self) -> dict[object, int]:
-        keys = self._keys.sample(SAMPLE_SHARE, seed=0).select(F.explode(F.array("*")))
-        busiest = keys.dropna().groupBy("col").count().orderBy(F.desc("count")).take(self._partitions)
+        busiest = self._rows_per_key().toDF("key", "n_rows").orderBy(F.desc("n_rows")).take(self._partitions)
         fair_share = sum(count for _, count in busiest) / (4 * self._partitions)
-        shard_size = max(fair_share, MIN_SHARD_ROWS * SAMPLE_SHARE)
+        shard_size = max(fair_share, MIN_SHARD_ROWS)
         return {key: math.ceil(count / shard_size) for key, count in busiest if count > shard_size}
 
+    def _rows_per_key(self) -> DataFrame:
+        keys = self._keys.sample(SAMPLE_SHARE, seed=0).select(F.explode(F.array("*")))
+        return keys.dropna().groupBy("col").agg(F.count("*") / SAMPLE_SHARE)
+
     @cached_property
     def _table(self) -> DataFrame:
         entries = json.dumps([{"_hot_key": key, "_shards": shards} for key, shards in self.shards.items()])
@@ -70,6 +73,17 @@ class HotKeys:
         return marked.drop("_hot_key").fillna({"_shards": 1})
 
 
+class CountedKeys(HotKeys):
+    """The hot keys according to a table of each key and its number of rows, so that nothing is sampled."""
+
+    def __init__(self, counts: DataFrame):
+        super().__init__(counts, counts.columns[:1])
+        self._counts = counts
+
+    def _rows_per_key(self) -> DataFrame:
+        return self._counts
+
+
 class Lookup:
     """A table with one row per key, ready to be joined onto rows whose keys may be very uneven.
 
@@ -132,4 +146,10 @@ def _value_bytes(column: StructField) -> str:
         return "8L"
     if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         return f"16L + 8L * coalesce(array_size({name}), 0)"
+    if isinstance(data_type, ArrayType) and _is_numeric_struct(data_type.elementType):
+        return f"16L + {16 + 8 * len(data_type.elementType)}L * coalesce(array_size({name}), 0)"
     return f"16L + coalesce(octet_length(to_json({name})), 0)"
+
+
+def _is_numeric_struct(data_type: DataType) -> bool:
+    return isinstance(data_type, StructType) and all(isinstance(field.dataType, NumericType) for field in data_type)

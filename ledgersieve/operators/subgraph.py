@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersieve.functions.sparse import one_hot
 from ledgersieve.operators.accounts import distinct_accounts, mark_members
 from ledgersieve.operators.ledger import by_side, complete_transfers
 from ledgersieve.operators.ordering import shuffled_positions
 from ledgersieve.operators.skew import HotKeys, Lookup
-from ledgersieve.operators.vocabulary import fit_vocabulary, with_positions
+from ledgersieve.operators.vocabulary import Vocabulary, fit_vocabulary
 from ledgersieve.sources.workspace import checkpoint
 
 
@@ -75,18 +75,31 @@ def candidate_graph(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None =
     return induced_subgraph(ledger, index_nodes(graph_nodes(ledger, seeds, hubs)), hubs)
 
 
-def ledger_channels(ledger: DataFrame) -> Sequence[str]:
-    """The channels that one-hot vectors distinguish, in code point order."""
-    return fit_vocabulary(ledger, ["channel_type"])["channel_type"]
+def ledger_channels(ledger: DataFrame, path: str | None = None) -> Vocabulary:
+    """The channels that edges distinguish, numbered in code point order and stored at ``path``."""
+    return fit_vocabulary(ledger, ["channel_type"], path)
 
 
-def edge_table(graph: TransferGraph, channels: Sequence[str]) -> DataFrame:
-    """Edges with their NTD amount and one-hot channel, which is all zeros for a null channel."""
-    edges = graph.edges.selectExpr("*", "'channel_type' AS category", "channel_type AS category_value")
-    marked = f"concat(array_repeat(0D, position), array(1D), array_repeat(0D, {len(channels)} - position - 1))"
-    onehot = f"coalesce({marked}, array_repeat(0D, {len(channels)})) AS channel_onehot"
-    indexed = with_positions(edges, {"channel_type": channels})
-    return indexed.selectExpr("from_acct", "to_acct", "src", "dst", "txn_amt_ntd", onehot)
+def edge_table(graph: TransferGraph, channels: Vocabulary) -> DataFrame:
+    """Edges with their NTD amount and ``channel_position``, so a row's size ignores how many channels there are."""
+    edges = channels.encode(graph.edges.selectExpr("*", "'channel_type' AS category", "channel_type AS category_value"))
+    return edges.selectExpr("from_acct", "to_acct", "src", "dst", "txn_amt_ntd", "position AS channel_position")
+
+
+def with_one_hot_channels(edges: DataFrame, channels: Vocabulary) -> DataFrame:
+    """Expand ``channel_position`` into ``channel_onehot``, which is all zeros for a null channel.
+
+    A reader that does not select the column never builds it.
+    """
+    expanded = F.expr(one_hot("channel_position", channels.size))
+    return edges.withColumn("channel_onehot", expanded).drop("channel_position")
+
+
+def channel_mix(edges: DataFrame, channels: Vocabulary) -> DataFrame:
+    """Per channel, its transfers in the ledger and how many of them, with how much money, an edge table holds."""
+    totals = edges.groupBy("channel_position").agg(F.expr("count(*) AS n_edges"), F.expr("sum(txn_amt_ntd) AS amt_sum"))
+    names = channels.entries.selectExpr("position AS channel_position", "category_value AS channel_type", "n_transfers")
+    return names.join(totals, "channel_position", "left").fillna(0, ["n_edges", "amt_sum"])
 
 
 def node_degrees(graph: TransferGraph) -> DataFrame:

@@ -1,58 +1,98 @@
-"""The values that the ledger's category columns take. Each becomes a feature on both sides."""
+"""The values that the ledger's category columns take. Each becomes a feature on both sides.
+
+A dirty column can hold any number of values. They are therefore found, numbered and looked up on the cluster, and
+only the number of values per column is known outside it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.operators.ledger import by_side
+from ledgersieve.operators.ordering import sorted_positions
+from ledgersieve.operators.skew import CountedKeys, Lookup
 from ledgersieve.schemas import CATEGORY_DEFAULTS
-
-# Column name to its distinct non-null values, in code point order.
-Vocabulary = Mapping[str, Sequence[str]]
+from ledgersieve.sources import files
+from ledgersieve.sources.workspace import Scratch, measuring, new_folder
 
 CATEGORY_COLUMNS = tuple(CATEGORY_DEFAULTS)
 
-
-def unpivot(columns: Sequence[str]) -> str:
-    """SQL that turns each of the columns into a row of ``category`` and ``category_value``."""
-    pairs = ", ".join(f"'{name}', {name}" for name in columns)
-    return f"stack({len(columns)}, {pairs}) AS (category, category_value)"
-
-
-def category_values(ledger: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """``(category, category_value)`` for each distinct non-null value of the given columns."""
-    return ledger.select(*columns).distinct().selectExpr(unpivot(columns)).dropna().distinct()
-
-
-def fit_vocabulary(ledger: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Vocabulary:
-    """Every value of the given columns. They are the layout of a feature vector, and no more than it is wide."""
-    vocabulary: dict[str, list[str]] = {name: [] for name in columns}
-    for category, value in sorted(category_values(ledger, columns).collect()):
-        vocabulary[category].append(value)
-    return vocabulary
-
-
-def with_positions(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``position`` of each row's ``category`` and ``category_value`` in the vocabulary, or else null."""
-    index = {
-        "category": pa.array([name for name, values in vocabulary.items() for _ in values], pa.string()),
-        "category_value": pa.array([value for values in vocabulary.values() for value in values], pa.string()),
-        "position": pa.array(range(sum(map(len, vocabulary.values()))), pa.int32()),
-    }
-    table = rows.sparkSession.createDataFrame(pa.table(index))
-    return rows.join(F.broadcast(table), ["category", "category_value"], "left")
-
-
-def dense_counts(entries: str, width: int) -> str:
-    """SQL for an array of ``width`` counts, from a sorted array of ``(position, n_rows)`` for those not 0."""
-    gap = f"entry.position - coalesce(get({entries}, i - 1).position, -1) - 1"
-    filled = f"flatten(transform({entries}, (entry, i) -> array_append(array_repeat(0L, {gap}), entry.n_rows)))"
-    rest = f"{width} - coalesce(try_element_at({entries}, -1).position, -1) - 1"
-    return f"concat(coalesce({filled}, array()), array_repeat(0L, {rest}))"
+_ENTRY_TYPES = {"category": "string", "category_value": "string", "position": "int", "n_transfers": "bigint"}
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """``entries`` has each ``category`` and non-null ``category_value`` with its ``position`` and ``n_transfers``.
+
+    Positions run from 0 without gaps, by category and then by value, both in code point order. ``sizes`` has the
+    number of values per category.
+    """
+
+    entries: DataFrame
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Vocabulary:
+        return cls(spark.range(0).selectExpr(*(f"{kind}(NULL) AS {name}" for name, kind in _ENTRY_TYPES.items())), {})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
+        sizes = files.read_json(spark, files.require_path(spark, f"{path}/sizes.json", "vocabulary"))
+        schema = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_TYPES.items())
+        return cls(spark.read.schema(schema).parquet(f"{path}/entries"), sizes)
+
+    def save(self, path: str) -> Vocabulary:
+        """Write into a new folder, and return the stored copy. The sizes come last and mark it as complete."""
+        self.entries.select(*_ENTRY_TYPES).write.parquet(f"{path}/entries")
+        files.create_json(self.entries.sparkSession, f"{path}/sizes.json", dict(self.sizes))
+        return self.load(self.entries.sparkSession, path)
+
+    @property
+    def size(self) -> int:
+        return sum(self.sizes.values())
+
+    @property
+    def spans(self) -> dict[str, range]:
+        """The positions of each category's values."""
+        return _spans(self.sizes)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the ``position`` of each row's ``category`` and ``category_value``, or null if that is not listed.
+
+        The entries are broadcast only if they are small enough. Otherwise the common values are salted.
+        """
+        key = "concat(category, '_', category_value) AS _entry"
+        index = Lookup(self.entries.selectExpr(key, "position"), key="_entry")
+        common = None if index.is_small else CountedKeys(self.entries.selectExpr(key, "n_transfers"))
+        return index.attach(rows.selectExpr("*", key), hot=common).drop("_entry")
+
+
+def fit_vocabulary(
+    rows: DataFrame,
+    columns: Sequence[str] = CATEGORY_COLUMNS,
+    path: str | None = None,
+    min_transfers: int = 1,
+    weight: str = "1",
+) -> Vocabulary:
+    """Number the values of some columns and store them at ``path``, which by default is in the shared folder.
+
+    Values in fewer than ``min_transfers`` transfers are left out. ``weight`` is SQL for the transfers in one row.
+    """
+    values = rows.selectExpr(f"{weight} AS weight", unpivot(columns)).where("category_value IS NOT NULL")
+    counted = values.groupBy("category", "category_value").agg(F.expr("sum(weight) AS n_transfers"))
+    per_category = {name: f"count_if(category = '{name}')" for name in sorted(columns)}
+    counted, sizes = measuring(counted.where(F.col("n_transfers") >= min_transfers), **per_category)
+    with Scratch() as scratch:
+        counted = scratch.write(counted)
+        numbered = sorted_positions(counted, ["category"], ["category_value"], sum(sizes.get.values()), scratch)
+        starts = " ".join(f"WHEN '{name}' THEN {span.start}" for name, span in _spans(sizes.get).items())
+        entries = numbered.withColumn("position", F.expr(f"int(position + CASE category {starts} END)"))
+        return Vocabulary(entries, sizes.get).save(path or new_folder(rows.sparkSession, "vocabulary"))
 
 
 def category_count_rows(ledger: DataFrame) -> DataFrame:
@@ -64,3 +104,15 @@ def category_count_rows(ledger: DataFrame) -> DataFrame:
         .groupBy("acct", "side", "category", "category_value")
         .agg(F.expr("count(*) AS n_rows"))
     )
+
+
+def unpivot(columns: Sequence[str]) -> str:
+    """SQL that turns each of the columns into a row of ``category`` and ``category_value``."""
+    pairs = ", ".join(f"'{name}', {name}" for name in columns)
+    return f"stack({len(columns)}, {pairs}) AS (category, category_value)"
+
+
+def _spans(sizes: Mapping[str, int]) -> dict[str, range]:
+    names = sorted(sizes)
+    limits = pairwise(accumulate((sizes[name] for name in names), initial=0))
+    return {name: range(start, stop) for name, (start, stop) in zip(names, limits)}

@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 from ledgersieve.config import EncoderSettings, LedgerRules, RiskRules, Settings
 from ledgersieve.functions.scores import clip_scores
 from ledgersieve.operators import subgraph
-from ledgersieve.operators.accounts import label_accounts, label_distribution
+from ledgersieve.operators.accounts import label_accounts
 from ledgersieve.operators.classifier import AccountClassifier, score_accounts, train_classifier
 from ledgersieve.operators.encoder.inference import encode_blocked, flatten_embeddings, gather_embeddings
 from ledgersieve.operators.encoder.parameters import Layer, fresh_layers, layers_to_table
 from ledgersieve.operators.encoder.propagation import BlockedGraph, blocked_graph
 from ledgersieve.operators.encoder.training import TrainingState, train_epochs
 from ledgersieve.operators.ledger import prepare_ledger
-from ledgersieve.operators.matrix import FeatureMatrix, attach_embeddings, model_matrix, scoring_frame
-from ledgersieve.operators.profiles import account_features
+from ledgersieve.operators.matrix import FeatureLayout, FeatureMatrix, attach_embeddings, model_matrix, scoring_frame
+from ledgersieve.operators.profiles import account_features, with_dense_counts
 from ledgersieve.operators.sampling import stratified_split
 from ledgersieve.operators.skew import HotKeys
 from ledgersieve.operators.subgraph import TransferGraph
 from ledgersieve.operators.thresholds import select_threshold
-from ledgersieve.sources.store import Journal, Warehouse
-from ledgersieve.sources.workspace import Scratch, checkpoint
+from ledgersieve.operators.vocabulary import Vocabulary
+from ledgersieve.session import fixed_partitioning, shuffle_partitions
+from ledgersieve.sources.files import unique_name
+from ledgersieve.sources.store import Journal, StoredTable, Warehouse
+from ledgersieve.sources.workspace import Scratch, checkpoint, measuring
 
 log = logging.getLogger(__name__)
 
@@ -56,34 +59,56 @@ def prepare_stage(warehouse: Warehouse, transfers: DataFrame, alerts: DataFrame,
 
 
 def feature_stage(warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, rules: RiskRules) -> DataFrame:
-    """Store one labelled row of features per account, with the vocabulary and the feature order as notes."""
-    with Scratch() as scratch:
-        features, vocabulary = account_features(ledger, rules, store=scratch.write)
-        notes = {"vocabulary": vocabulary, "feature_names": model_matrix(features, vocabulary).names}
-        stored = warehouse.table(ACCOUNT_FEATURES).replace(label_accounts(features, alerts), **notes).read()
-    classes = label_distribution(stored).first()
-    shape = (sum(classes), len(notes["feature_names"]))
-    log.info("features: %d accounts x %d features; %d unalerted, %d alerted", *shape, *classes)
-    return stored
+    """Store one labelled row of features per account, and the vocabulary of its sparse category counts."""
+    table, folder = warehouse.table(ACCOUNT_FEATURES), unique_name("vocabulary")
+    with Scratch() as scratch, fixed_partitioning(warehouse.spark, shuffle_partitions(warehouse.spark)):
+        features, vocabulary = account_features(ledger, rules, f"{table.path}/{folder}", scratch.cache)
+        labelled, sizes = measuring(label_accounts(features, alerts), n_accounts="count(*)", n_alerted="sum(label)")
+        table.replace(labelled, vocabulary=folder)
+    n_accounts, n_alerted = sizes.get["n_accounts"], sizes.get["n_alerted"]
+    shape = n_accounts, FeatureLayout.by_name(features, vocabulary).width
+    log.info("features: %d accounts x %d features; %d unalerted, %d alerted", *shape, n_accounts - n_alerted, n_alerted)
+    return stored_features(warehouse)
+
+
+def stored_vocabulary(table: StoredTable) -> Vocabulary:
+    """The vocabulary that a table's positions refer to. One commit makes both current, so they cannot disagree."""
+    if not table.exists():
+        raise FileNotFoundError(f"no table has been written at {table.path}")
+    return Vocabulary.load(table.spark, f"{table.path}/{table.notes['vocabulary']}")
+
+
+def stored_features(warehouse: Warehouse) -> DataFrame:
+    """The output of :func:`feature_stage` with every category count, 0 where absent, as an array per side."""
+    table = warehouse.table(ACCOUNT_FEATURES)
+    return with_dense_counts(table.read(), stored_vocabulary(table))
 
 
 def stored_matrix(warehouse: Warehouse) -> FeatureMatrix:
-    """The output of :func:`feature_stage` as vectors."""
+    """The output of :func:`feature_stage` as sparse vectors."""
     table = warehouse.table(ACCOUNT_FEATURES)
-    return model_matrix(table.read(), table.notes["vocabulary"], table.notes["feature_names"])
+    return model_matrix(table.read(), stored_vocabulary(table))
 
 
 def graph_stage(
     warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, targets: DataFrame, hubs: HotKeys | None = None
 ) -> TransferGraph:
-    """Store the graph one hop around alerted and target accounts, as a node and an edge table."""
+    """Store the graph one hop around alerted and target accounts: nodes, edges and the channels of the edges."""
     graph = subgraph.candidate_graph(ledger, subgraph.seed_accounts(alerts, targets), hubs)
-    channels = subgraph.ledger_channels(ledger)
-    edges = warehouse.table(GRAPH_EDGES).replace(subgraph.edge_table(graph, channels), channels=channels).read()
+    table, folder = warehouse.table(GRAPH_EDGES), unique_name("vocabulary")
+    channels = subgraph.ledger_channels(ledger, f"{table.path}/{folder}")
+    edges = table.replace(subgraph.edge_table(graph, channels), vocabulary=folder).read()
     nodes = subgraph.node_degrees(TransferGraph(graph.nodes.select("acct", "node_id", "is_candidate"), edges))
     nodes = warehouse.table(GRAPH_NODES).replace(nodes).read()
     log.info("graph: %d nodes, %d edges", nodes.count(), edges.count())
-    return TransferGraph(nodes, edges)
+    return stored_graph(warehouse)
+
+
+def stored_graph(warehouse: Warehouse) -> TransferGraph:
+    """The output of :func:`graph_stage`, with each edge's channel expanded into ``channel_onehot``."""
+    table = warehouse.table(GRAPH_EDGES)
+    edges = subgraph.with_one_hot_channels(table.read(), stored_vocabulary(table))
+    return TransferGraph(warehouse.table(GRAPH_NODES).read(), edges)
 
 
 def train_encoder(
@@ -149,7 +174,7 @@ def decide(matrix: FeatureMatrix, targets: DataFrame, settings: Settings) -> Dec
     """Fit the classifier, score validation accounts and targets, and flag within the alert budget."""
     classifier, matrix = fit_holding_out(matrix, settings)
     validation = score_accounts(classifier, matrix.rows.where("is_validation"))
-    judged = score_accounts(classifier, scoring_frame(targets.select("acct"), matrix))
+    judged = score_accounts(classifier, scoring_frame(targets.select("acct"), matrix).rows)
     cohorts = validation.selectExpr("'validation' AS cohort", "acct", "score", "label").union(
         judged.select(F.lit("target"), "acct", clip_scores("score"), F.lit(None))
     )

@@ -21,5 +21,5 @@ def for_reuse(guarded: DataFrame, alerts: DataFrame, scratch: Scratch) -> DataFr
 def labelled_vectors(guarded: DataFrame, alerts: DataFrame, rules: RiskRules) -> FeatureMatrix:
     """Every account's label and tabular feature vector, stored."""
     with Scratch() as scratch:
-        features, vocabulary = account_features(for_reuse(guarded, alerts, scratch), rules, store=scratch.write)
+        features, vocabulary = account_features(for_reuse(guarded, alerts, scratch), rules, keep=scratch.cache)
         return model_matrix(label_accounts(features, alerts), vocabulary).stored()

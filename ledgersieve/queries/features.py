@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersieve.operators import evaluation, partners, profiles
+from ledgersieve.operators import evaluation, matrix, partners, profiles
 from ledgersieve.operators.accounts import label_accounts
 from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, complete_transfers
-from ledgersieve.operators.matrix import scoring_frame
-from ledgersieve.operators.vocabulary import category_count_rows, category_values
+from ledgersieve.operators.vocabulary import category_count_rows, fit_vocabulary
 from ledgersieve.plans.vectors import for_reuse
 from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix
 from ledgersieve.sources.store import Warehouse
@@ -35,16 +34,22 @@ def transfer_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account sent and received: amounts, mean hour, channels, currencies and the balance."""
-    return profiles.flow_profile(guarded_ledger(Tables(spark, data_dir)))
+    with Scratch() as scratch:
+        return scratch.result(profiles.flow_profile(guarded_ledger(Tables(spark, data_dir)), scratch.cache))
 
 
-def account_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_category_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each account's transfers per side and category value. The values found are stored as a vocabulary."""
     ledger = guarded_transfers(Tables(spark, data_dir))
-    Warehouse.scratch(spark, "categories").table("vocabulary").replace(category_values(ledger))
+    fit_vocabulary(ledger, path=vocabulary_path)
     return category_count_rows(ledger)
 
 
+def category_vocabulary(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Every category value of the guarded ledger, with the position that stored counts use and its transfers."""
+    return fit_vocabulary(guarded_transfers(Tables(spark, data_dir)), path=vocabulary_path).entries
+
+
 def currency_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each account's activity is in high-risk currencies, and its country risk."""
     tables = Tables(spark, data_dir)
@@ -83,18 +88,22 @@ def account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return partners.account_pairs(guarded_ledger(Tables(spark, data_dir)))
 
 
-def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's label and feature vector. The order of the features is stored for training and scoring."""
-    matrix = labelled_matrix(Tables(spark, data_dir))
-    layout = {"names": matrix.names, "vocabulary": matrix.vocabulary}
-    Warehouse.scratch(spark, "matrix").journal("feature_layout").append(layout)
-    return matrix.rows
+def model_matrix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each account's label and feature vector. The order of the features is stored as the table ``feature_names``."""
+    vectors = labelled_matrix(Tables(spark, data_dir))
+    Warehouse.scratch(spark, "matrix", folder).table("feature_names").replace(vectors.layout.names())
+    return vectors.dense()
+
+
+def feature_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature with its position in the vectors, and for how many accounts, and alerted ones, it is not 0."""
+    return matrix.feature_occupancy(labelled_matrix(Tables(spark, data_dir)))
 
 
 def target_scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target row's feature vector in training order; zeros for an account without history."""
     tables = Tables(spark, data_dir)
-    return scoring_frame(tables.targets, labelled_matrix(tables))
+    return matrix.scoring_frame(tables.targets, labelled_matrix(tables)).dense()
 
 
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +111,5 @@ def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     with Scratch() as scratch:
         ledger = for_reuse(guarded_ledger(tables), tables.alerts, scratch)
-        features, _ = profiles.account_features(ledger, tables.risk_rules, vocabulary={}, store=scratch.write)
+        features = profiles.features_for(ledger, tables.risk_rules, vocabulary=None, keep=scratch.cache)
         return evaluation.feature_separation(label_accounts(features, tables.alerts))

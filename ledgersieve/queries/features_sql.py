@@ -122,7 +122,13 @@ UNPIVOT (SELECT acct, label, COLUMNS(* EXCLUDE (acct, label))::DOUBLE FROM ({ACC
 ON COLUMNS(* EXCLUDE (acct, label)) INTO NAME feature VALUE amount
 """
 
-MODEL_MATRIX = f"""
+CATEGORY_VOCABULARY = f"""
+SELECT category, category_value, (row_number() OVER (ORDER BY category, category_value) - 1)::INT AS position,
+       count(*) AS n_transfers
+FROM ({GUARDED_LEDGER}) UNPIVOT {_CATEGORIES} GROUP BY category, category_value
+"""
+
+_MATRIX_CELLS = f"""
 WITH named AS MATERIALIZED ({_FEATURE_CELLS}),
 vocabulary AS (SELECT DISTINCT category, category_value FROM ({GUARDED_LEDGER}) UNPIVOT {_CATEGORIES}),
 counted AS (
@@ -130,7 +136,20 @@ counted AS (
     FROM (FROM (SELECT DISTINCT acct, label FROM named), vocabulary, (VALUES ('from'), ('to')) sides(side))
     LEFT JOIN ({ACCOUNT_CATEGORY_COUNTS}) USING (acct, side, category, category_value)
 )
-SELECT acct, label, list(amount ORDER BY feature) AS features FROM (FROM named UNION ALL FROM counted) GROUP BY ALL
+FROM named UNION ALL FROM counted
+"""
+
+MODEL_MATRIX = f"SELECT acct, label, list(amount ORDER BY feature) AS features FROM ({_MATRIX_CELLS}) GROUP BY ALL"
+
+FEATURE_OCCUPANCY = f"""
+WITH cells AS MATERIALIZED ({_MATRIX_CELLS}),
+names AS (
+    SELECT feature FROM cells
+    UNION SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (acct, label) FROM ({ACCOUNT_FEATURES}))
+)
+SELECT (row_number() OVER (ORDER BY feature) - 1)::INT AS position, feature, count(acct) AS n_accounts,
+       count(*) FILTER (label = 1) AS n_alerted
+FROM names LEFT JOIN (FROM cells WHERE abs(amount) > 1e-6) USING (feature) GROUP BY feature
 """
 
 TARGET_SCORING_FRAME = f"""

@@ -31,6 +31,14 @@ SELECT from_acct, to_acct, txn_amt_ntd,
 FROM ({GRAPH_TRANSFERS}), (SELECT list_sort(list_distinct(list(channel_type))) AS channels FROM ({GUARDED_LEDGER}))
 """
 
+CHANNEL_MIX = f"""
+SELECT (row_number() OVER (ORDER BY channel_type) - 1)::INT AS channel_position, channel_type, n_transfers,
+       coalesce(n_edges, 0) AS n_edges, coalesce(amt_sum, 0) AS amt_sum
+FROM (SELECT channel_type, count(*) AS n_transfers FROM ({GUARDED_LEDGER}) WHERE channel_type IS NOT NULL GROUP BY 1)
+LEFT JOIN (SELECT channel_type, count(*) AS n_edges, sum(txn_amt_ntd) AS amt_sum FROM ({GRAPH_TRANSFERS}) GROUP BY 1)
+USING (channel_type)
+"""
+
 _GRAPH = f"""
 edges AS MATERIALIZED (SELECT from_acct, to_acct FROM ({GRAPH_TRANSFERS})),
 x0 AS MATERIALIZED (SELECT acct, [out_deg, in_deg]::DOUBLE[] AS x FROM ({NODE_DEGREES})),

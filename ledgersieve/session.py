@@ -63,10 +63,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def fixed_partitioning(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
-    """Settings for a loop whose tables are all partitioned alike.
+    """Settings for a job whose tables are all partitioned alike.
 
-    Without adaptive execution a checkpoint remembers its partitioning, so the next pass joins it to the
-    loop's cached tables without shuffling either.
+    Without adaptive execution a checkpoint remembers its partitioning, so the next step joins it to the
+    job's cached tables without shuffling either.
     """
     settings = {
         "spark.sql.adaptive.enabled": "false",

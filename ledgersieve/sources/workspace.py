@@ -93,6 +93,10 @@ class Scratch(ExitStack):
         rows, observation = measuring(rows, n_rows=f"count_if({condition})")
         return self.write(rows), observation.get["n_rows"]
 
+    def cache(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` until the block ends. Unlike a written table, they keep their partitioning."""
+        return self.enter_context(cached(rows))
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that nothing will read again. Those that this block did not write are left alone."""
         for table in tables:

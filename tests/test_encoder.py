@@ -51,7 +51,7 @@ def test_nodes_and_edges_match_their_definitions_and_share_dense_ids(spark, odd_
     assert all((ids[payer], ids[payee]) == (src, dst) for payer, payee, src, dst, *_ in rows_of(edges))
     tables = Tables(spark, odd_tables)
     stages.graph_stage(warehouse, guarded_ledger(tables), tables.alerts, tables.targets)
-    assert_same_rows(warehouse.table(stages.GRAPH_EDGES).read(), rows_of(edges))
+    assert_same_rows(stages.stored_graph(warehouse).edges, rows_of(edges))
 
 
 def test_the_plain_encoders_gradients_match_finite_differences():

@@ -2,6 +2,7 @@
 
 import datetime
 import re
+import statistics
 
 import pytest
 from hypothesis import given, settings
@@ -11,8 +12,9 @@ from ledgersieve.config import LedgerRules, RiskRules, Settings
 from ledgersieve.functions.clock import hour_of, second_of_day
 from ledgersieve.operators.accounts import label_accounts, label_distribution
 from ledgersieve.operators.ledger import add_risk_signals, normalise, prepare_ledger
-from ledgersieve.operators.matrix import model_matrix
-from ledgersieve.operators.profiles import account_features, flow_profile
+from ledgersieve.operators.matrix import FeatureLayout, assemble, model_matrix
+from ledgersieve.operators.profiles import account_features, features_for, flow_profile
+from ledgersieve.operators.vocabulary import fit_vocabulary
 from ledgersieve.schemas import MissingColumnsError
 from ledgersieve.sources.tables import Tables
 from tests.support import assert_same_rows, by_key, data_dir, frame, rows_of, transfer
@@ -95,7 +97,7 @@ def test_a_column_named_currency_converts_but_makes_no_currency_features(transfe
     ledger = prepare_ledger(transfers.withColumnRenamed("currency_type", "currency"), alerts, LedgerRules())
     features, fitted = account_features(ledger, RiskRules())
     assert by_key(features)["B"]["from_amt_sum"] == 6900
-    assert len(model_matrix(features, fitted).names) == 36 + 2 * sum(map(len, fitted.values()))
+    assert model_matrix(features, fitted).layout.width == 36 + 2 * fitted.entries.count()
 
 
 def test_a_missing_required_column_is_named(transfers):
@@ -103,13 +105,26 @@ def test_a_missing_required_column_is_named(transfers):
         normalise(transfers.drop("txn_time"), LedgerRules())
 
 
-def test_a_given_vocabulary_fixes_the_features(transfers):
-    known = {"channel_type": ["UNK", "retired"]}
-    features, used = account_features(normalise(transfers, LedgerRules()), RiskRules(), known)
-    matrix = model_matrix(features, used, ["from_channel_type_retired", "from_channel_type_UNK", "from_ch_nuniq"])
-    assert by_key(matrix.rows)["A"]["features"] == [0, 1, 3]
-    with pytest.raises(ValueError, match="from_channel_type_99"):
-        model_matrix(features, used, ["from_channel_type_99"])
+def test_a_given_vocabulary_fixes_the_features(spark, transfers):
+    known = fit_vocabulary(frame(spark, [("retired",), ("UNK",)], "channel_type string"), ["channel_type"])
+    features = features_for(normalise(transfers, LedgerRules()), RiskRules(), known)
+    matrix = assemble(features, FeatureLayout(("from_channel_type_", "from_ch_nuniq", "to_channel_type_"), known))
+    names = ["from_channel_type_UNK", "from_channel_type_retired", "from_ch_nuniq"]
+    assert_same_rows(matrix.layout.names(), enumerate([*names, "to_channel_type_UNK", "to_channel_type_retired"]))
+    assert by_key(matrix.dense())["A"]["features"][:3] == [1, 0, 3]
+    with pytest.raises(ValueError, match="from_age"):
+        assemble(features, matrix.layout.followed_by(["from_age"]))
+    with pytest.raises(ValueError, match="to_channel_type_"):
+        FeatureLayout(("from_channel_type_",), known)
+
+
+def test_the_deviation_of_large_and_nearly_equal_amounts_survives_merging_cells(spark):
+    amounts = [1e9 + number * number % 17 / 8 for number in range(60)]
+    rows = [transfer("A", "B", amount, channel_type=str(number % 11 % 4)) for number, amount in enumerate(amounts)]
+    rows += [transfer("C", "D", amount, channel_type=str(number)) for number, amount in enumerate([0.1] * 7 + [None])]
+    profile = by_key(flow_profile(normalise(frame(spark, rows, "transfers"), LedgerRules())))
+    assert profile["A"]["from_amt_std"] == pytest.approx(statistics.stdev(amounts), rel=1e-6)
+    assert (profile["C"]["from_amt_std"], profile["C"]["to_amt_std"]) == (0, 0)
 
 
 def test_free_text_is_counted_exactly(spark):

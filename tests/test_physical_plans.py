@@ -14,14 +14,14 @@ from ledgersieve.queries.common import converted_ledger
 from ledgersieve.session import session_settings
 from ledgersieve.sources.files import list_names
 from ledgersieve.sources.tables import Tables
-from ledgersieve.sources.workspace import checkpoint, shared_folder
+from ledgersieve.sources.workspace import Scratch, checkpoint, shared_folder
 from tests.support import executed_plans, physical_plan, rows_of
 
 
 def shuffle_keys(result):
     """The first key of each shuffle in the plan, apart from those that once filled a cache."""
     keys, cached_below = [], None
-    for line in physical_plan(result).splitlines():
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
         depth = re.match(r"[ :+-]*", line).end()
         if cached_below is None or depth <= cached_below:
             cached_below = depth if "InMemoryRelation" in line else None
@@ -38,13 +38,33 @@ def test_partner_counts_read_only_three_ledger_columns(spark, odd_tables):
     assert re.findall(r"ReadSchema: struct<(from_acct.*)>", plan) == ["from_acct:string,to_acct:string,txn_date:int"]
 
 
-def test_all_features_take_two_scans_that_aggregate_in_fixed_size_buffers(spark, odd_tables):
-    ledger = converted_ledger(Tables(spark, odd_tables))
-    with executed_plans(spark) as plans:
-        rows_of(account_features(ledger, RiskRules())[0])
-    assert "".join(plans).count("transfers.parquet") == 2
-    assert not re.search("ObjectHashAggregate|SortAggregate", plans[0])
-    assert not re.search("Expand|Python|Arrow", "".join(plans))
+def test_all_features_take_two_scans_of_the_ledger(spark, odd_tables):
+    ledger, n_read = converted_ledger(Tables(spark, odd_tables)), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    with Scratch() as scratch:
+        rows_of(account_features(ledger.mapInArrow(counting, ledger.schema), RiskRules(), keep=scratch.cache)[0])
+    assert n_read.value == 2 * ledger.count()
+
+
+def test_cells_are_summed_in_fixed_size_buffers_and_shuffled_by_account_once(spark, odd_tables):
+    plans = []
+
+    def keep(rows):
+        plans.append((physical_plan(rows.select("*")), shuffle_keys(rows.select("*"))))
+        return scratch.cache(rows)
+
+    with Scratch() as scratch:
+        result, _ = account_features(converted_ledger(Tables(spark, odd_tables)), RiskRules(), keep=keep)
+        assert shuffle_keys(result) == []
+        assert not re.search("Expand|Window|Python|Arrow", physical_plan(result) + "".join(plan for plan, _ in plans))
+    (cells, _), (_, partner_shuffles) = plans
+    assert len(re.findall(r"hashpartitioning\(acct#\d+, \d+\)", cells)) == 1 and len(partner_shuffles) == 2
+    assert not re.search("ObjectHashAggregate|SortAggregate", cells)
 
 
 @pytest.mark.parametrize(
