@@ -49,7 +49,10 @@ class TextNetwork:
 
     def score(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of label 1 for each text. All texts without words get the same one."""
-        return _sigmoid(self._forward(self.encode(texts))[0])
+        return self.score_encoded(self.encode(texts))
+
+    def score_encoded(self, encoded: Sequence[np.ndarray]) -> np.ndarray:
+        return _sigmoid(self._forward(encoded)[0])
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """For each text, the table rows of each word: a run of letters and digits, in lower case."""
@@ -70,9 +73,12 @@ class TextNetwork:
         return np.split(np.stack(rows, axis=1), np.searchsorted(starts, text_ends[:-1]))
 
     def fit(self, encoded: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Minimise log loss over mini-batches: Adam for the filters and output, plain steps for the embeddings."""
-        self.bias[0] = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 9))
+        """Minimise log loss over mini-batches: Adam for the filters and output, plain steps for the embeddings.
+
+        One class alone teaches nothing, and gives every text a score of a tenth at most.
+        """
         if labels.all() or not labels.any():
+            self.bias[0] = -math.log(len(labels) - labels.sum() + 9)
             return
         self._warm_start(encoded, labels)
         settings, random = self.settings, np.random.default_rng(self.settings.seed)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,27 +14,33 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersieve.llm.batches import map_slices, share, slices
+from ledgersieve.llm.batches import map_slices, share
 from ledgersieve.llm.bloom import BlockedBloomFilter
 from ledgersieve.llm.expressions import unused_name
 from ledgersieve.llm.text_network import NetworkSettings, TextNetwork
-from ledgersieve.sources.workspace import Scratch
+from ledgersieve.sources.workspace import Scratch, measuring
+
+log = logging.getLogger(__name__)
 
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 100
+# A threshold is trusted if its F1 falls short of 1 by at most this share of what rejecting everything does.
+MAX_RELATIVE_SHORTFALL = 0.75
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The network is fitted on at most ``rows_per_class`` whole texts per label, of at most ``max_text_bytes``.
+    """Whole texts of any length are fitted on, in hash order, up to ``rows_per_class`` or ``bytes_per_class``.
 
-    Those two bound the memory of the one task that fits it. Calibration and scoring take all rows and lengths.
-    A language gets a threshold of its own once it has ``min_language_rows`` labelled documents of each class.
+    Those two bound the memory of the one task that fits it. Calibration and scoring take all rows. For calibration, a
+    fitted text is scored by another network that saw only the other ``folds``. A language gets a threshold of its own
+    once it has ``min_language_rows`` labelled documents of each class.
     """
 
     rows_per_class: int = 4_000
-    max_text_bytes: int = 32_000
+    bytes_per_class: int = 32 << 20
     min_language_rows: int = 20
+    folds: int = 3
     network: NetworkSettings = NetworkSettings()
 
 
@@ -73,29 +81,43 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the documents that ``labels``, as ``(doc_id, toxic)``, marks with 0 or 1.
 
-    Other labels, and null ids, are ignored. Of conflicting labels, 1 wins. Unless both classes occur, every text
-    gets the same smoothed share of toxic ones as its score, so that without any label nothing is rejected.
+    Other labels, and null ids, are ignored. Of conflicting labels, 1 wins, and a repeated row counts once. Unless both
+    classes occur, there is a warning, and every text gets the same low score, so that nothing is rejected.
     """
-    docs = docs.select("doc_id", "text", "lang")
+    spark, docs = docs.sparkSession, docs.selectExpr("doc_id", "make_valid_utf8(nvl(text, '')) AS text", "lang")
     known = labels.where("toxic IN (0, 1)").groupBy(F.expr("bigint(doc_id) AS doc_id")).agg(F.expr("max(toxic) toxic"))
+    known = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    known, counted = measuring(known, n_clean="count_if(toxic = 0)", n_toxic="count_if(toxic = 1)")
     with Scratch() as scratch:
-        known, n_known = scratch.write_counting(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-        network = share(docs.sparkSession, _fit_network(docs, known, settings))
-        bloom = BlockedBloomFilter(known, F.col("doc_id"), n_known)
-        likely = bloom.possible_hits(docs, F.col("doc_id").cast("bigint"))
-        scored = likely.select("doc_id", "lang", _score(network).alias("score")).join(known, "doc_id")
+        known, class_sizes = scratch.write(known), (counted.get["n_clean"], counted.get["n_toxic"])
+        if not all(class_sizes):
+            log.warning("nothing can be learned from %d clean and %d toxic documents; none is rejected", *class_sizes)
+        saved, out_of_fold = _fit_network(docs, known, class_sizes, settings)
+        network, bloom = share(spark, saved), BlockedBloomFilter(known, F.col("doc_id"), sum(class_sizes))
+        scored = (
+            bloom.possible_hits(docs, F.col("doc_id").cast("bigint"))
+            .select("doc_id", "lang", F.xxhash64("text").alias("text_hash"), _score(network).alias("score"))
+            .distinct()
+            .join(known, "doc_id")
+            .join(F.broadcast(out_of_fold), "text_hash", "left")
+            .withColumn("score", F.coalesce("unseen_score", "score"))
+        )
         return ToxicityModel(network, scratch.result(calibrate_thresholds(scored, settings.min_language_rows)))
 
 
 def calibrate_thresholds(scored: DataFrame, min_rows: int) -> DataFrame:
     """``(lang, threshold)`` with the best F1 on ``(lang, score, toxic)``; of equals, that nearest the default.
 
+    If that F1 does not clearly beat rejecting everything, the scores tell nothing about the language. It then keeps the
+    default, or a higher threshold if any of its clean documents would reach that.
+
     It works on a histogram of fixed width per language, so a dominant language costs no more than any other.
     """
-    step = F.expr(f"least(floor(score * {THRESHOLD_STEPS}), {THRESHOLD_STEPS - 1}) AS step")
+    step = F.expr(f"floor(score * {THRESHOLD_STEPS}) AS step")
     histogram = scored.groupBy("lang", step).agg(F.expr("count(*) AS n"), F.expr("sum(toxic) AS n_toxic"))
     languages = histogram.groupBy("lang").agg(
         F.expr("collect_list(struct(step, n, n_toxic)) AS bins"),
+        F.expr(f"(max(if(n > n_toxic, step, 0)) + 1) / {THRESHOLD_STEPS} AS above_clean"),
         F.expr("sum(n_toxic) AS n_toxic"),
         F.expr("sum(n - n_toxic) AS n_clean"),
     )
@@ -106,37 +128,68 @@ def calibrate_thresholds(scored: DataFrame, min_rows: int) -> DataFrame:
         .withColumn("threshold", F.col("step") / THRESHOLD_STEPS)
         .withColumn("f1", F.expr(f"2 * {reached('n_toxic')} / ({reached('n')} + n_toxic)"))
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "step")
-    return choices.withColumn("place", F.row_number().over(best)).where("place = 1").select("lang", "threshold")
+    merit = Window.partitionBy("lang").orderBy(F.desc("f1"), F.abs(F.col("threshold") - DEFAULT_THRESHOLD), "step")
+    best = choices.withColumn("place", F.row_number().over(merit)).where("place = 1")
+    is_telling = f"1 - f1 <= {MAX_RELATIVE_SHORTFALL} * n_clean / (n_clean + 2 * n_toxic)"
+    cautious = f"greatest(above_clean, {DEFAULT_THRESHOLD}D)"
+    return best.selectExpr("lang", f"if({is_telling}, threshold, {cautious}) AS threshold")
 
 
-def _fit_network(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> SavedNetwork:
-    """The sample is drawn by hash and fitted in hash order, so the model does not depend on the cluster."""
+def _fit_network(
+    docs: DataFrame, labels: DataFrame, class_sizes: Sequence[int], settings: ToxicitySettings
+) -> tuple[SavedNetwork, DataFrame]:
+    """The network, and the ``unseen_score`` of each ``text_hash`` that it was fitted on.
+
+    The sample is drawn by hash and fitted in hash order, so the model does not depend on the cluster.
+    """
     clean, toxic = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(settings.rows_per_class)
         for label in (0, 1)
     )
     sample = (
-        docs.fillna({"text": ""})
-        .where(F.octet_length("text") <= settings.max_text_bytes)
-        .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .groupBy(F.make_valid_utf8("text").alias("text"))
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("text"))
+        docs.join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy(F.xxhash64("text").alias("text_hash"), "text")
+        .agg(F.expr("int(max(toxic)) AS toxic"))
+        .orderBy("text_hash")
         .limit(2 * settings.rows_per_class)
     )
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, encoded, targets = TextNetwork(settings.network), [], []
-        for batch in batches:
-            encoded += [rows for texts in slices(batch["text"]) for rows in network.encode(texts.to_pylist())]
-            targets += batch["toxic"].to_pylist()
-        network.fit(encoded, np.array(targets, int))
-        yield pa.record_batch({"parameters": [network.to_bytes()]})
-
-    fitted = sample.mapInArrow(fit, "parameters binary").collect()
-    parameters = fitted[0].parameters if fitted else next(fit(iter([])))["parameters"][0].as_py()
-    return SavedNetwork(bytes(parameters), settings.network)
+    drawn_shares = [settings.rows_per_class / max(size, settings.rows_per_class) for size in class_sizes]
+    fit = partial(_fit_sample, drawn_shares=drawn_shares, settings=settings)
+    fitted = sample.mapInArrow(fit, "parameters binary, text_hash array<bigint>, unseen_score array<double>").toArrow()
+    fitted = fitted if len(fitted) else next(fit(iter([])))
+    scores = pa.table({name: fitted[name][0].values for name in ("text_hash", "unseen_score")})
+    return SavedNetwork(fitted["parameters"][0].as_py(), settings.network), docs.sparkSession.createDataFrame(scores)
+
+
+def _fit_sample(
+    batches: Iterator[pa.RecordBatch], drawn_shares: Sequence[float], settings: ToxicitySettings
+) -> Iterator[pa.RecordBatch]:
+    """Each network's odds are corrected by the classes' sampling rates, so a score means the same at any size."""
+    encode, encoded, hashes, targets = TextNetwork(settings.network).encode, [], [], []
+    n_offered, n_bytes = [0, 0], [0, 0]
+    for text_hash, text, label in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+        n_offered[label] += 1
+        if n_bytes[label] < settings.bytes_per_class:
+            n_bytes[label] += len(text.encode())
+            encoded += encode([text])
+            hashes.append(text_hash)
+            targets.append(label)
+    targets = np.array(targets, int)
+
+    def fitted_on(rows: np.ndarray) -> TextNetwork:
+        network = TextNetwork(settings.network)
+        network.fit([encoded[row] for row in rows], targets[rows])
+        if (n_fitted := np.bincount(targets[rows], minlength=2)).all():
+            clean_rate, toxic_rate = n_fitted / n_offered * drawn_shares
+            network.bias += math.log(clean_rate / toxic_rate)
+        return network
+
+    by_class, scores = np.argsort(targets, kind="stable"), np.zeros(len(targets))
+    for fold in (by_class[first :: settings.folds] for first in range(settings.folds)):
+        unseeing = fitted_on(np.setdiff1d(by_class, fold))
+        scores[fold] = [unseeing.score_encoded([encoded[row]])[0] for row in fold]
+    columns = [[fitted_on(np.arange(len(targets))).to_bytes()], [np.array(hashes, np.int64)], [scores]]
+    yield pa.record_batch(columns, ["parameters", "text_hash", "unseen_score"])
 
 
 def _score(network: Broadcast[SavedNetwork]) -> Column:
