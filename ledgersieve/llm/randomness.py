@@ -20,6 +20,8 @@ ENCODINGS = {
     "base64": (digits + "+/", ascii_uppercase, ascii_lowercase),
     "base64url": (digits + "-_", ascii_uppercase, ascii_lowercase),
 }
+# The twelve commonest letters of English and of program text. Names are full of them, and keys are not.
+COMMON_LETTERS = "acdeilnorstu"
 # A string that cannot hold this many random bits is no key, and is too short for the tests to tell anything.
 MIN_BITS = 96
 
@@ -50,11 +52,15 @@ def run_battery(token: str) -> Trial | None:
         return None
     ranks = bytes.maketrans(alphabet.encode(), bytes(range(len(alphabet))))
     symbols = np.frombuffer(token.encode().translate(ranks), np.uint8)
-    counts, class_sizes = np.bincount(symbols, minlength=len(alphabet)), np.array([len(kind) for kind in classes])
+    class_of = np.repeat(np.arange(len(classes)), [len(kind) for kind in classes])
+    is_common = np.array([letter in COMMON_LETTERS for letter in (alphabet if "a" in alphabet else alphabet.lower())])
+    wordiness = np.array([letter.isalpha() + (letter.lower() in COMMON_LETTERS) for letter in alphabet])
     p_values = (
-        uniformity_test(counts, np.ones(len(alphabet))),
-        uniformity_test(np.add.reduceat(counts, np.cumsum(class_sizes) - class_sizes), class_sizes),
+        uniformity_test(*_tally(symbols, np.arange(len(alphabet)))),
+        uniformity_test(*_tally(symbols, class_of)),
+        uniformity_test(*_tally(symbols, is_common)),
         runs_test(symbols >= len(alphabet) / 2),
+        class_runs_test(symbols, class_of, wordiness),
         serial_correlation_test(symbols),
     )
     return Trial(encoding, int(2 * math.log2(len(token))), min(1.0, len(p_values) * min(p_values)))
@@ -73,6 +79,18 @@ def runs_test(high: np.ndarray) -> float:
     return _normal_tails(max(0.0, excess - 0.5) / math.sqrt(gaps / 4))
 
 
+def class_runs_test(symbols: np.ndarray, class_of: np.ndarray, bonus: np.ndarray) -> float:
+    """One-sided test for long runs of digits, capitals or small letters, as words and acronyms make them.
+
+    Each symbol scores 1 if it continues a run, plus its ``bonus``. Weak signs of both kinds thus add up.
+    """
+    scores, gaps = (class_of[:, None] == class_of) + bonus, len(symbols) - 1
+    scores = scores - scores.mean()
+    variance = gaps * (scores**2).mean() + 2 * (gaps - 1) * (scores.mean(axis=0) * scores.mean(axis=1)).mean()
+    excess = scores[symbols[:-1], symbols[1:]].sum() - 0.5
+    return _normal_tails(excess / math.sqrt(variance)) / 2 if variance else 1.0
+
+
 def serial_correlation_test(symbols: np.ndarray) -> float:
     """Two-sided test of the correlation between each symbol and the next, taken cyclically."""
     centred, n = symbols - symbols.mean(), len(symbols)
@@ -92,5 +110,11 @@ def chi_squared_tail(statistic: float, degrees: int) -> float:
     return series + degrees % 2 * math.erfc(math.sqrt(half))
 
 
+def _tally(symbols: np.ndarray, cell_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the symbols, and how many of the alphabet's, fall into each cell."""
+    sizes = np.bincount(cell_of)
+    return np.bincount(cell_of[symbols], minlength=len(sizes)), sizes
+
+
 def _normal_tails(deviations: float) -> float:
     return math.erfc(deviations / math.sqrt(2))
