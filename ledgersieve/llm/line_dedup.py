@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgersieve.llm.bloom import BlockedBloomFilter
 from ledgersieve.llm.expressions import WHITE_SPACE, bind, count_at_most, overlap, unused_name
 from ledgersieve.llm.identity import document_key, join_distinct_documents
-from ledgersieve.llm.linking import Candidates, Verifier, with_totals
+from ledgersieve.llm.linking import Candidates, Subdivision, Verifier, with_totals
 from ledgersieve.llm.union_find import to_roots
 from ledgersieve.session import session_settings, shuffle_partitions
 from ledgersieve.sources.workspace import Scratch
@@ -21,6 +21,8 @@ from ledgersieve.sources.workspace import Scratch
 _POSITION = ("id", "text_hash", "line_no")
 _DIGEST = ("digest", "digest_2")
 _PARITY_WORDS = 16
+# Shuffling a shingle to count it and again to rank it costs about as much as this many comparisons of two lines.
+_COMPARISONS_PER_SHINGLE = 4
 # Signing updates a group per character and counting makes one per band, so aggregates get a larger fast level.
 # What they write is hashes, of which a dictionary would be built in vain.
 _MANY_GROUPS = {
@@ -65,7 +67,8 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
         likely = BlockedBloomFilter(nodes, F.col("node"), n_nodes).possible_hits(signed, F.col("node"))
         suspects = scratch.write(likely.join(nodes, "node"))
 
-        forest = candidates.forest(_verifier(texts, suspects, n_nodes, settings, scratch))
+        verifier = _verifier(texts, suspects, n_nodes, settings, scratch)
+        forest = candidates.forest(verifier, _by_rare_shingles(settings, scratch))
         members = to_roots(suspects.select(F.col("node"), F.struct(*_POSITION).alias("position")), forest, "node")
         later = with_totals(members, "node", F.min("position").alias("first")).where("position > first")
         marks = signed.selectExpr(*_POSITION, "true AS stays").union(later.selectExpr("position.*", "false"))
@@ -133,11 +136,8 @@ def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
     lines = _lines(BlockedBloomFilter(suspects, document, n).possible_hits(texts, document))
     fetched = BlockedBloomFilter(suspects, position, n).possible_hits(lines, position).join(suspects, list(_POSITION))
 
-    def shingles(units: Column) -> Column:
-        return F.transform(_shingle_starts(units, settings), lambda start: _shingle_hash(units, start, settings))
-
     def shingled(line: Column) -> Column:
-        hashes = bind(_code_units(line.line), shingles)
+        hashes = _shingles(line.line, settings)
         return F.struct(line.bands.alias("bands"), hashes.alias("shingles"), F.expr("NULL::array<bigint> AS parity"))
 
     def as_set(line: Column) -> Column:
@@ -165,6 +165,31 @@ def _verifier(texts: DataFrame, suspects: DataFrame, n: int, settings: LineSetti
     return Verifier(payloads, similar, unpacking=(shingled, as_set), indexing=(in_order, with_parity))
 
 
+def _by_rare_shingles(settings: LineSettings, scratch: Scratch) -> Subdivision:
+    """Lines made from one template share bands, yet differ too much to link. Their rarest shingles tell them apart.
+
+    With shingles in order of rarity, two linked lines have all their overlap still to come at the first that they
+    share. That overlap is at least t of either line, and 2t / (1 + t) of the shorter one, which leads.
+    """
+    least, whole = Fraction(str(settings.threshold)).as_integer_ratio()
+
+    def postings(lines: DataFrame) -> DataFrame:
+        distinct = F.array_distinct(_shingles(F.col("payload.line"), settings))
+        shingles = scratch.write(lines.select("node", F.explode_outer(distinct).alias("bucket")))
+        ranked = with_totals(shingles, "bucket", F.expr("count(*) AS n_lines")).selectExpr(
+            "*",
+            "count(*) OVER (PARTITION BY node) AS size",
+            "count(*) OVER (PARTITION BY node ORDER BY n_lines DESC, bucket) AS to_come",
+        )
+        rare = ranked.where(f"n_lines > 1 AND to_come * {whole} >= size * {least}")
+        leads = f"to_come * {whole + least} >= size * {2 * least} AS leads"
+        listed = scratch.write(rare.selectExpr("bucket", "node", leads))
+        scratch.release(shingles)
+        return listed
+
+    return Subdivision(postings, lambda payload: F.length(payload.line).cast("bigint") * _COMPARISONS_PER_SHINGLE)
+
+
 def _parity_bits(hashes: Column) -> Column:
     """Each of the sorted hashes flips one bit, so two sets differ in at least as many elements as bits."""
 
@@ -206,6 +231,13 @@ def _code_units(line: Column) -> Column:
     return F.encode(line, "UTF-16LE")
 
 
+def _shingles(line: Column, settings: LineSettings) -> Column:
+    def hashes(units: Column) -> Column:
+        return F.transform(_shingle_starts(units, settings), lambda start: _shingle_hash(units, start, settings))
+
+    return bind(_code_units(line), hashes)
+
+
 def _shingle_starts(units: Column, settings: LineSettings) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.length(units) - 2 * settings.shingle_chars + 1, F.lit(1)), F.lit(2))
 

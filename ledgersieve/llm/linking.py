@@ -39,6 +39,18 @@ class Verifier:
     indexing: Sequence[Callable[[Column], Column]] = ()
 
 
+@dataclass(frozen=True)
+class Subdivision:
+    """A dearer but sharper source of buckets, for crowds of nodes that are alike without being linked.
+
+    ``postings`` takes some payloads, and must put any two that pass the test into a bucket that one of them leads.
+    ``cost`` is the number of comparisons that this is worth for one payload.
+    """
+
+    postings: Callable[[DataFrame], DataFrame]
+    cost: Callable[[Column], Column]
+
+
 class Candidates:
     """The pairs of nodes that share a bucket in which at least one of the two ``leads``.
 
@@ -64,11 +76,12 @@ class Candidates:
         strangers = ("node AS component", "bigint(NULL) AS side", "bigint(NULL) AS met", "true AS divided")
         return self._meet_in_tiles(self._write(_with_homes(self._with_pivots().selectExpr("*", *strangers))), verifier)
 
-    def forest(self, verifier: Verifier) -> DataFrame:
+    def forest(self, verifier: Verifier, subdivision: Subdivision | None = None) -> DataFrame:
         """``(node, root)`` for the components of :meth:`links`, without testing pairs known to be connected.
 
         First every node is tested against the pivots of its buckets, which joins a group of near copies in
-        linear time. Then only those that are still apart meet each other. No pair is tested twice.
+        linear time. Then only those that are still apart meet each other, unless they are so many that
+        ``subdivision`` is cheaper. Either way, every link is found.
         """
         seats = self._write(self._with_pivots().where("node <> pivot"))
         spokes = self._scratch.write(_meet_pivots(seats, verifier))
@@ -78,6 +91,11 @@ class Candidates:
 
         placed = seats.selectExpr("*", "node AS component", "pivot AS side", "pivot AS met")
         placed = self._write(to_roots(placed, stars, "component", "side"))
+        if subdivision and (crowded := self._crowded_buckets(placed, verifier, subdivision)) is not None:
+            members = self._write(placed.join(crowded, "bucket", "left_semi").select("node").distinct())
+            finer = Candidates(subdivision.postings(verifier.payloads.join(members, "node")), self._scratch)
+            links = links.union(to_roots(finer.forest(verifier), stars, "node", "root"))
+            placed = placed.join(crowded, "bucket", "left_anti")
         divided = with_totals(placed, "bucket", F.expr("min(component) < max(component) AS divided"))
         divided, n_divided = self._scratch.write_counting(in_few_files(_with_homes(divided), self._n_seats))
         if n_divided:
@@ -85,6 +103,16 @@ class Candidates:
         merged = connected_components(links, self._scratch)
         return self._write(to_roots(stars, merged, "root").union(merged))
 
+    def _crowded_buckets(self, seats: DataFrame, verifier: Verifier, subdivision: Subdivision) -> DataFrame | None:
+        """The buckets in which so many failed to join the pivot that meeting them would cost more than subdividing."""
+        strangers = seats.where(f"size > {BLOCK_NODES} AND component <> side").groupBy("bucket", "pivot").count()
+        crowded, n_crowded = self._scratch.write_counting(strangers.where(f"count > {BLOCK_NODES}"))
+        if n_crowded:
+            priced = crowded.join(verifier.payloads.toDF("pivot", "payload"), "pivot")
+            dear = priced.where(F.col("count") > subdivision.cost(F.col("payload")))
+            crowded, n_crowded = self._scratch.write_counting(dear.select("bucket"))
+        return crowded if n_crowded else None
+
     def _with_pivots(self) -> DataFrame:
         """A bucket's pivot is its most central node, which among near copies tends to be the original."""
         best = F.expr("max((centrality, node))")
