@@ -51,9 +51,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @_keeping_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. A document that loses all its lines goes with them."""
-    cleaned = deduplicate_lines(docs).where("n_removed < n_lines OR n_lines = 0")
-    return _recounted(cleaned, F.col("n_removed") > 0)
+    """Keep the first of each group of similar lines.
+
+    A document that loses all its lines goes with them. So does one that loses both most of its lines and most of its
+    characters: it was a near copy, and no later stage could recognise the scrap that is left.
+    """
+    cleaned = deduplicate_lines(docs.withColumn("old_length", F.length("text")))
+    is_scrap = "n_removed > n_lines / 2 AND (n_removed = n_lines OR length(text) < old_length / 2)"
+    return _recounted(cleaned.where(f"NOT ({is_scrap})"), F.col("n_removed") > 0)
 
 
 @_keeping_columns
