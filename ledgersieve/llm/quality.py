@@ -66,6 +66,9 @@ def apply_quality_rules(
     Words are separated by ASCII white space. Lines are separated by ``\\n`` and count only if they hold a word;
     a duplicate line equals an earlier one. Repeat words lie in a five-word window that occurs more than once.
     A null text is empty, so all its measures are 0. Every row is judged on its own, and nothing is shuffled.
+
+    The default stop words are English, German, French and Spanish, so good prose in any other language fails
+    ``stop_word_ratio``. For such text, pass its own ``stop_words`` or a table without that threshold.
     """
     if unknown := {threshold.measure for threshold in thresholds} - {*COUNTS, *RATIOS}:
         raise ValueError(f"no such measure: {', '.join(sorted(unknown))}")

@@ -46,7 +46,8 @@ def cheapest_edits(rows, costs=EditCosts()):
             role, text, fault = rows[used]
             heapq.heappush(queue, (cost + costs.delete, audit + "D", used + 1, last, messages))
             if fault in (None, "truncated"):
-                extra, fits = costs.truncated * bool(fault), role[:1] == NEXT_ROLE[last][0] or not last and role[:1] == "s"
+                extra = costs.truncated * bool(fault)
+                fits = role[:1] == NEXT_ROLE[last][0] or not last and role[:1] == "s"
                 options += [(costs.rerole + extra, "R", NEXT_ROLE[last], text), *[(extra, "K", role, text)] * fits]
         for price, edit, role, text in options:
             made = (*messages, (role, text, edit))
@@ -121,7 +122,7 @@ def test_splitting_only_between_charts_gives_the_cells_of_one_whole_chart():
         assert best(RepairParser(chart_rows=1), letters) == cheapest_edits(as_rows(letters))[:2]
 
 
-@pytest.mark.parametrize("settings", [RepairSettings(), RepairSettings(segment_rows=4, fan_in=4)], ids=["whole", "parts"])
+@pytest.mark.parametrize("settings", [RepairSettings(), RepairSettings(segment_rows=4, fan_in=4)])
 def test_reports_and_turns_match_the_search(spark, monkeypatch, settings):
     monkeypatch.setattr(ordering, "SORTED_BUCKET_ROWS", 50)
     turns = [*random_turns(), *ODD_TURNS, *[(904, 0, "user", "Same.")] * 120, *[(None, 9, "user", "Hm")] * 3]

@@ -49,6 +49,7 @@ def test_the_search_finds_everything_within_the_radius(spark):
     flips = [draw.sample(range(64) if n % 2 else range(10), draw.randrange(6)) for n in range(400)]
     values = [signed(centres[max(0, n % 24 - 12)] ^ sum(1 << bit for bit in bits)) for n, bits in enumerate(flips)]
     prints = frame(spark, [*enumerate(values), (500, None), (None, values[0])], "doc_id bigint, fingerprint bigint")
+    prints = prints.selectExpr("*", "'junk' AS group_id")
 
     close = [(a, b, distance(a, b)) for a, b in itertools.combinations(sorted(set(values)), 2) if distance(a, b) <= 3]
     assert_same_rows(hamming_pairs(prints), close)

@@ -1,5 +1,6 @@
 """The lookup table is even and stable, and placement follows it."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -23,6 +24,25 @@ def test_shards_own_equally_many_slots(n_shards, size):
     assert max(owned.values()) - min(owned.values()) <= 1
 
 
+def plain_table(shards, size):
+    """Write out every shard's preferences, and in each turn look through them from the top for a free slot."""
+    preferences, table = {}, [None] * size
+    for shard in shards:
+        digest = hashlib.sha256(str(shard).encode()).hexdigest()
+        first, step = int(digest[:16], 16), int(digest[16:32], 16) % (size - 1) + 1
+        preferences[shard] = [(first + rank * step) % size for rank in range(size)]
+        assert sorted(preferences[shard]) == list(range(size))
+    for turn in range(size):
+        shard = sorted(shards)[turn % len(shards)]
+        table[next(slot for slot in preferences[shard] if table[slot] is None)] = shard
+    return table
+
+
+@pytest.mark.parametrize(("shards", "size"), [([8, 3, 5], 31), (range(7), 7), (range(N_SHARDS), 2003)])
+def test_the_table_is_filled_turn_by_turn(shards, size):
+    assert lookup_table(shards, size) == plain_table(shards, size)
+
+
 def test_losing_a_shard_moves_little_besides_its_own_slots():
     before, after = lookup_table(range(50)), lookup_table([shard for shard in reversed(range(50)) if shard != 13])
     assert sum(old != new and old != 13 for old, new in zip(before, after)) < 0.01 * TABLE_SIZE
@@ -36,7 +56,7 @@ def test_impossible_tables_are_refused(shards, size):
 
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     placed = assign_shards(documents(spark, ODD_TEXTS, ["shard", "_slot"]), [3, 5, 8], table_size=31)
-    table = lookup_table([3, 5, 8], 31)
+    table = plain_table([3, 5, 8], 31)
     expected = [(doc_id, text, "junk", table[plain_slot(doc_id, 31)]) for doc_id, text in ODD_TEXTS]
     write_shards(placed, str(tmp_path / "shards"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text", "_slot", "shard"), expected)
