@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
 from ledgersieve.session import shuffle_partitions
 from ledgersieve.sources.workspace import checkpoint_measuring
@@ -21,6 +21,10 @@ MIN_SHARD_ROWS = 25_000
 # Sizes estimated from compressed files are only trusted when they fit this many times over.
 COMPRESSION_ALLOWANCE = 20
 
+# A stored table's hash buckets hold about this much each, within limits on their number.
+BUCKET_BYTES = 256 << 20
+LEAST_BUCKETS, MOST_BUCKETS = 16, 1 << 14
+
 SALT = "_salt"
 TRANSFER_ENDS = {"from_acct": "from_", "to_acct": "to_"}
 
@@ -137,6 +141,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def buckets_for(stored: DataFrame) -> int:
+    """How many hash buckets of accounts suit a table that grows as large as these stored rows."""
+    return min(max(LEAST_BUCKETS, math.ceil(estimated_bytes(stored) / BUCKET_BYTES)), MOST_BUCKETS)
+
+
 def _value_bytes(column: StructField) -> str:
     """SQL for roughly how much room one value takes in a broadcast row."""
     name, data_type = f"`{column.name}`", column.dataType
@@ -144,12 +153,9 @@ def _value_bytes(column: StructField) -> str:
         return f"16L + coalesce(octet_length({name}), 0)"
     if isinstance(data_type, AtomicType):
         return "8L"
-    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+    element = data_type.elementType if isinstance(data_type, ArrayType) else None
+    if isinstance(element, NumericType):
         return f"16L + 8L * coalesce(array_size({name}), 0)"
-    if isinstance(data_type, ArrayType) and _is_numeric_struct(data_type.elementType):
-        return f"16L + {16 + 8 * len(data_type.elementType)}L * coalesce(array_size({name}), 0)"
+    if isinstance(element, StructType) and all(isinstance(field.dataType, NumericType) for field in element):
+        return f"16L + {16 + 8 * len(element)}L * coalesce(array_size({name}), 0)"
     return f"16L + coalesce(octet_length(to_json({name})), 0)"
-
-
-def _is_numeric_struct(data_type: DataType) -> bool:
-    return isinstance(data_type, StructType) and all(isinstance(field.dataType, NumericType) for field in data_type)

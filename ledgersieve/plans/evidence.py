@@ -9,12 +9,10 @@ from ledgersieve.functions.aggregates import total
 from ledgersieve.functions.clock import instant_of
 from ledgersieve.operators.accounts import flag_listed
 from ledgersieve.operators.ledger import by_side
-from ledgersieve.operators.skew import HotKeys, Lookup
+from ledgersieve.operators.skew import HotKeys, Lookup, buckets_for
 from ledgersieve.sources.store import Warehouse
 from ledgersieve.sources.workspace import Scratch
 
-N_BUCKETS = 16
-
 _COPIED = ("txn_date", "txn_time", "txn_amt_ntd")
 
 
@@ -43,14 +41,15 @@ class CaseEvidence:
                 .withColumnRenamed("partner", "counterparty")
             )
             columns = ("acct", "run_id", "side", "counterparty", "counterparty_alerted", *_COPIED)
-            bucket = _bucket(F.col("acct"))
+            bucket = _bucket(F.col("acct"), n_buckets := buckets_for(lines))
             ordered = statements.hint("rebalance", "acct").sortWithinPartitions(bucket, "acct", "instant")
-            self.table.replace_partitions(ordered.select(*columns, "sent_so_far", "received_so_far"), bucket)
+            exported = ordered.select(*columns, "sent_so_far", "received_so_far")
+            self.table.replace_partitions(exported, bucket, n_buckets=n_buckets)
         return self.table.read()
 
     def statement(self, account: str) -> DataFrame:
         """One account's rows, from its bucket alone."""
-        (bucket,) = self.table.spark.range(1).select(_bucket(F.lit(account))).first()
+        (bucket,) = self.table.spark.range(1).select(_bucket(F.lit(account), self.table.notes["n_buckets"])).first()
         return self.table.read([bucket]).where(F.col("acct") == account)
 
 
@@ -62,5 +61,5 @@ def _running_totals(lines: DataFrame) -> DataFrame:
     return seconds.selectExpr("acct", "instant", so_far("sent"), so_far("received"))
 
 
-def _bucket(account: Column) -> Column:
-    return F.pmod(F.xxhash64(account), F.lit(N_BUCKETS))
+def _bucket(account: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(account), F.lit(n_buckets))

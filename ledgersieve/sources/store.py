@@ -102,11 +102,14 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         return self._commit(rows, self._write(rows), [], notes)
 
-    def replace_partitions(self, rows: DataFrame, by: Column, only: Iterable[object] | None = None) -> StoredTable:
+    def replace_partitions(
+        self, rows: DataFrame, by: Column, only: Iterable[object] | None = None, **notes: Any
+    ) -> StoredTable:
         """Store ``rows`` in a folder per value of ``by``, replacing the partitions in ``only``, or else all."""
         stored = [] if only is None else self._folders(key=[])
         superseded = set(_within(stored, only or []))
-        return self._commit(rows, [name for name in stored if name not in superseded] + self._write(rows, by), [], {})
+        kept = [name for name in stored if name not in superseded]
+        return self._commit(rows, kept + self._write(rows, by), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Add ``rows`` to the table."""

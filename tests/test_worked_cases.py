@@ -5,9 +5,9 @@ import math
 
 import pytest
 
-from ledgersieve.operators import drift
+from ledgersieve.operators import drift, skew
 from ledgersieve.plans.evidence import CaseEvidence
-from ledgersieve.queries import features, investigations, network, runs
+from ledgersieve.queries import features, graph, investigations, models, network, runs, streams
 from ledgersieve.queries.common import converted_ledger
 from ledgersieve.session import session_settings
 from ledgersieve.sources.tables import Tables
@@ -234,3 +234,75 @@ def test_drift_is_measured_over_exact_deciles_with_equal_cuts(spark):
     psi = (0.8 - 1) * math.log(0.8) + (0.2 - 0.0001) * math.log(0.2 / 0.0001)
     expected = [("rising", [2, 1] * 5, [2, 1] * 5, 0.0), ("flat", [15, *[0] * 9], [12, *[0] * 8, 3], psi)]
     assert_same_rows(drift.measure_drift(current, baseline), expected)
+
+
+def test_evidence_is_found_in_however_many_buckets_its_size_called_for(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(skew, "BUCKET_BYTES", 10)
+    ledger = frame(spark, [transfer("a", "b"), transfer("b", "c")], "transfers").selectExpr("*", "txn_amt txn_amt_ntd")
+    flagged = frame(spark, [("a", 1), ("b", 1)], "acct string, run_id bigint")
+    CaseEvidence(warehouse).export(flagged, ledger, frame(spark, [], "alerts"))
+    reopened = CaseEvidence(warehouse)
+    assert reopened.table.notes["n_buckets"] > skew.LEAST_BUCKETS
+    assert [reopened.statement(account).count() for account in "ab"] == [1, 2]
+
+
+def test_a_pair_has_the_flow_each_way_before_any_alert(run):
+    transfers = [transfer("b", "a", 1.0), transfer("b", "a", None), transfer("a", "b", 2.0, currency_type="USD")]
+    transfers += [transfer("c", "c", 5.0), transfer("d", "B", 7.0), transfer("B", "d", day=9), transfer("a", None)]
+    expected = [("a", "b", 1, 63.0, 2, 1.0, True), ("c", "c", 1, 5.0, 0, 0.0, True), ("B", "d", 0, 0.0, 1, 7.0, False)]
+    assert_same_rows(run(features.account_pairs, transfers=transfers, alerts=[("d", 9)]), expected)
+
+
+def test_neighbours_are_exactly_one_guarded_transfer_from_a_candidate(run):
+    transfers = [transfer("a", "bad"), transfer("a", "bad"), transfer("a", "target"), transfer("bad", "target")]
+    transfers += [transfer("far", "a"), transfer("late", "bad", day=5), transfer(None, "bad")]
+    neighbours = run(graph.candidate_neighbours, transfers=transfers, alerts=[("bad", 5)], targets=[("target",)])
+    assert_same_rows(neighbours, [("a", False, 2, 0), ("bad", True, 1, 0), ("target", True, 0, 1)])
+
+
+def by_channel(payer, payee, channel, **other):
+    no_other_category = dict.fromkeys(["is_self_txn", "from_acct_type", "to_acct_type"])
+    return transfer(payer, payee, channel_type=channel, **no_other_category, **other)
+
+
+def test_category_values_are_counted_on_both_sides_and_numbered_even_without_an_account(run):
+    transfers = [by_channel("a", "a", "x"), by_channel("a", None, "x"), by_channel("a", "b", "X")]
+    transfers += [by_channel("b", "a", None), by_channel(None, None, "orphan"), by_channel("a", "b", "late", day=2)]
+    tables = {"transfers": transfers, "alerts": [("b", 2)]}
+    counts = [("a", "from", "x", 2), ("a", "to", "x", 1), ("a", "from", "X", 1), ("b", "to", "X", 1)]
+    assert_same_rows(run(features.account_category_counts, **tables).drop("category"), counts)
+    numbered = [("X", 0, 1), ("orphan", 1, 1), ("x", 2, 2)]
+    assert_same_rows(run(features.category_vocabulary, **tables).drop("category"), numbered)
+
+
+def test_a_target_has_its_features_in_name_order_or_zeros_without_history(run):
+    transfers = [by_channel("a", "b", "UNK", amount=2000.0), by_channel("c", "d", "ATM(1)")]
+    scored = by_key(run(features.target_scoring_frame, transfers=transfers, targets=[("a",), ("new",), (None,)]))
+    amounts, channels, currencies, hour = [2000, 0, 2000], [1, 0.5, 0.5, 0, 1], [1, 1, 1], [10]
+    flags, partners_and_counts, balance = [1, 1, 0, 1, 0, 0, 0], [1, 1, 0, 0, 1, 1], [0, 2000]
+    paying = [*amounts, *channels, *currencies, *hour, *flags, *partners_and_counts]
+    assert scored["a"] == {"acct": "a", "has_history": True, "features": [*paying, *balance, *[0] * 25]}
+    assert all(scored[name] == {"acct": name, "has_history": False, "features": [0] * 52} for name in ("new", None))
+
+
+def test_an_embedding_mixes_in_the_payers_degrees_and_is_zero_outside_the_graph(run):
+    # One output: a node's out-degree plus ten times its in-degree, plus a half, left as it is by the normalisation.
+    layer = [(1, 0, [1.0, 10.0], 0.5, 1.0, 0.0, 0.0, 1 - 1e-5)]
+    tables = {"transfers": [transfer("a", "b"), transfer("c", "d")], "targets": [("b",), ("idle",)]}
+    expected = [("a", True, [1.5]), ("b", True, [1 / math.sqrt(2) + 10 / 2 + 0.5]), ("idle", True, [0.5])]
+    expected += [("c", False, [0.0]), ("d", False, [0.0])]
+    assert_same_rows(run(graph.attach_embeddings, **tables, alerts=[("silent", 1)], encoder_params=layer), expected)
+
+
+def test_class_weights_come_from_the_training_accounts_alone(run):
+    transfers = [transfer(f"a{number}", None) for number in range(20)]
+    weights = run(models.class_balance_weights, transfers=transfers, alerts=[(f"a{n}", None) for n in (0, 1, 2, 2, 99)])
+    assert_same_rows(weights, [(0, 17, 14, 3, 1.0), (1, 3, 2, 1, math.sqrt(14 / 2.00001))])
+
+
+def test_hourly_volume_closes_an_hour_at_its_last_second_and_puts_bad_times_at_noon(run):
+    transfers = [at(1, "11:00"), at(1, "11:59:59", currency_type="JPY", to_acct_type="02"), at(None, "11:00")]
+    transfers += [at(1, "12:00", amount=None), at(1, "junk", amount=5.0), at(2, "0:00", channel_type=None)]
+    expected = [(moment(1, 11), "UNK", 2, 121.5, 1, 1), (moment(1, 12), "UNK", 2, 5.0, 0, 0)]
+    expected += [(moment(2, 0), None, 1, 100.0, 0, 0)]
+    assert_same_rows(run(streams.stream_hourly_risk_volume, transfers=transfers), expected)
