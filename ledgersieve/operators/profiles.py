@@ -160,7 +160,7 @@ def flow_balance(features: DataFrame) -> DataFrame:
 def flow_profile(ledger: DataFrame, keep: Cache = _cache) -> DataFrame:
     """Per account of a prepared ledger: amounts, mean hour and diversity on both sides, and their balance."""
     cells = _computed(keep(_cells(ledger, categories=())))
-    profile = merge_sides(_profile_values(cells), _profile_totals(cells, [hour_stats]), how="inner")
+    profile = merge_sides(_profile_totals(cells, [hour_stats]), _profile_values(cells), how="left")
     return flow_balance(profile.select("acct", *_flow_names(cells)))
 
 
@@ -226,7 +226,7 @@ def _with_totals(partners: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _features(cells: DataFrame, values: DataFrame, totals: DataFrame) -> DataFrame:
-    return flow_balance(merge_sides(totals, values, how="inner")).selectExpr(
+    return flow_balance(merge_sides(totals, values, how="left")).selectExpr(
         "acct",
         *_flow_names(cells),
         "net_amt",
@@ -234,7 +234,7 @@ def _features(cells: DataFrame, values: DataFrame, totals: DataFrame) -> DataFra
         *_on_both_sides([name for block in _currency_blocks(cells) for name in block(Scope())]),
         *_on_both_sides(["total_partners", "oneway_partners", "oneway_ratio"]),
         *_on_both_sides(behaviour_profile()),
-        *(name for name in COUNT_COLUMNS if name in values.columns),
+        *(f"coalesce({name}, array()) AS {name}" for name in COUNT_COLUMNS if name in values.columns),
     )
 
 
@@ -289,7 +289,10 @@ def _profile_totals(cells: DataFrame, blocks: Iterable[Callable[[Scope], Block]]
 
 
 def _profile_values(cells: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """Per account, diversity and any category counts. The long form takes the same few aggregates for any number."""
+    """Per account with any non-null value: its diversity and, given a vocabulary, its category counts.
+
+    Counting in long form takes the same few aggregates however many values there are.
+    """
     columns = sorted({*CATEGORY_COLUMNS, *DIVERSITY_COLUMNS.values()} & {*cells.columns})
     values = cells.selectExpr("acct", "side", "n_rows", unpivot(columns))
     known = values.where("acct IS NOT NULL AND category_value IS NOT NULL")

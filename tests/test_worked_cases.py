@@ -275,6 +275,13 @@ def test_category_values_are_counted_on_both_sides_and_numbered_even_without_an_
     assert_same_rows(run(features.category_vocabulary, **tables).drop("category"), numbered)
 
 
+def test_an_account_without_any_category_value_keeps_its_row(run):
+    transfers = [by_channel("a", None, None, currency_type=None), by_channel("b", None, "UNK")]
+    profiles = by_key(run(features.account_flow_profile, transfers=transfers))
+    assert [profiles["a"][f"from_{name}"] for name in ("txn_cnt", "ch_nuniq", "curr_nuniq")] == [1, 0, 0]
+    assert by_key(run(features.model_matrix, transfers=transfers))["a"]["features"][:7] == [100, 0, 100, 0, 0.5, 0.5, 0]
+
+
 def test_a_target_has_its_features_in_name_order_or_zeros_without_history(run):
     transfers = [by_channel("a", "b", "UNK", amount=2000.0), by_channel("c", "d", "ATM(1)")]
     scored = by_key(run(features.target_scoring_frame, transfers=transfers, targets=[("a",), ("new",), (None,)]))
