@@ -57,28 +57,35 @@ SELECT g.*, coalesce(f1, 0) AS f1
 FROM counted g ASOF LEFT JOIN ({PRECISION_RECALL_CURVE}) c ON g.run_id = c.run_id AND g.threshold >= c.threshold
 """
 
-
-def _alert_thresholds(budget: str, preferred: str) -> str:
-    return f"""
-    WITH winners AS (
-        SELECT *, f1 - if(alert_cnt BETWEEN {preferred}, 0, 0.015::DOUBLE) AS adjusted_f1
-        FROM ({THRESHOLD_SWEEP}) WHERE alert_cnt BETWEEN {budget} AND adjusted_f1 > 0
-        QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY adjusted_f1 DESC, threshold) = 1
-    )
-    SELECT run_id, coalesce(threshold, 0.3) AS threshold, coalesce(alert_cnt, at_fallback) AS alert_cnt, adjusted_f1,
-           adjusted_f1 IS NULL AS used_fallback
-    FROM (SELECT run_id, count(*) FILTER (cohort = 'target' AND score >= 0.3) AS at_fallback FROM run_scores GROUP BY 1)
-    LEFT JOIN winners USING (run_id)
-    """
-
-
-ALERT_THRESHOLDS = _alert_thresholds("165 AND 170", "166 AND 169")
+ALERT_THRESHOLDS = f"""
+WITH winners AS (
+    SELECT *, f1 - if(alert_cnt IN (165, 170), 0.015::DOUBLE, 0) AS adjusted_f1
+    FROM ({THRESHOLD_SWEEP}) WHERE alert_cnt BETWEEN 165 AND 170 AND adjusted_f1 > 0
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY adjusted_f1 DESC, threshold) = 1
+)
+SELECT run_id, coalesce(threshold, 0.3) AS threshold, coalesce(alert_cnt, at_fallback) AS alert_cnt, adjusted_f1,
+       adjusted_f1 IS NULL AS used_fallback
+FROM (SELECT run_id, count(*) FILTER (cohort = 'target' AND score >= 0.3) AS at_fallback FROM run_scores GROUP BY 1)
+LEFT JOIN winners USING (run_id)
+"""
 
 BUDGET_CHANGES = f"""
-SELECT run_id, acct, count(*) FILTER (clipped >= standard.threshold) AS published_flags,
-       count(*) FILTER (clipped >= wider.threshold) AS draft_flags
-FROM ({_SCORES}) JOIN ({ALERT_THRESHOLDS}) standard USING (run_id)
-JOIN ({_alert_thresholds("195 AND 205", "198 AND 202")}) wider USING (run_id)
+WITH rules(version, fewest, most, fewest_preferred, most_preferred) AS (
+    VALUES ('published', 165, 170, 166, 169), ('draft', 195, 205, 198, 202)
+),
+winners AS (
+    SELECT *, f1 - if(alert_cnt BETWEEN fewest_preferred AND most_preferred, 0, 0.015::DOUBLE) AS adjusted_f1
+    FROM ({THRESHOLD_SWEEP}), rules WHERE alert_cnt BETWEEN fewest AND most AND adjusted_f1 > 0
+    QUALIFY row_number() OVER (PARTITION BY run_id, version ORDER BY adjusted_f1 DESC, threshold) = 1
+),
+chosen AS (
+    SELECT run_id, max(threshold) FILTER (version = 'published') AS standard,
+           max(threshold) FILTER (version = 'draft') AS wider
+    FROM winners GROUP BY run_id
+)
+SELECT run_id, acct, count(*) FILTER (clipped >= coalesce(standard, 0.3)) AS published_flags,
+       count(*) FILTER (clipped >= coalesce(wider, 0.3)) AS draft_flags
+FROM ({_SCORES}) LEFT JOIN chosen USING (run_id)
 WHERE cohort = 'target' GROUP BY run_id, acct HAVING published_flags <> draft_flags
 """
 
