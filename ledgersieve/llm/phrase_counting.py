@@ -29,7 +29,6 @@ BITS_PER_PHRASE = 32
 _BIT_FIELDS = range(0, 30, 6)
 # The seed of Spark's xxhash64. Spark builds the filters, and tasks probe them with the same hash.
 _HASH_SEED = 42
-_BUCKETS_PER_TASK = 8
 
 _IN_WORD, _WORD_BREAK, _PIECE_BREAK = range(3)
 _BYTE_KINDS = bytes(_PIECE_BREAK * (byte in PIECE_BREAKS) + _WORD_BREAK * (byte in WORD_BREAKS) for byte in range(256))
@@ -86,22 +85,21 @@ class CountingPass:
     def count(self, texts: DataFrame, n_tasks: int) -> DataFrame:
         """``(lang, phrase, on_border, count)``. A first pass also counts all words, as the empty phrase.
 
-        Tasks sum each batch before they shuffle, so no phrase or language is hot. Phrases with the same destination
-        and count travel as the lines of one string, since most occur once and a row would outweigh them.
+        Tasks sum each batch before they shuffle, so no phrase or language is hot. Most phrases occur once, and a row
+        would outweigh them. They therefore travel in one parcel per language and receiving task.
         """
 
         def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang, words, pieces in _words_by_language(batches):
-                if len(self.filters) == 1:
-                    yield _parcels(lang, [0], [False], [len(words)], pa.array([b""]))
-                for level in self._levels(lang, words, pieces):
-                    if level.is_new.any():
-                        yield _pack(lang, level, n_tasks * _BUCKETS_PER_TASK)
+                levels = [*self._levels(lang, words, pieces), _empty_phrase(len(words), is_new=len(self.filters) == 1)]
+                if any(level.is_new.any() for level in levels):
+                    yield _parcels(lang, levels, n_tasks)
 
-        schema = "lang string, bucket bigint, on_border boolean, count bigint, phrases binary"
-        parcels = texts.mapInArrow(count_batches, schema).repartition(n_tasks, "bucket")
-        counts = parcels.withColumn("phrase", F.explode_outer(F.split(F.col("phrases").cast("string"), "\n")))
-        return counts.groupBy("bucket", "lang", "phrase", "on_border").agg(F.sum("count").alias("count")).drop("bucket")
+        schema = "lang string, task int, phrases binary, n_proposed bigint, counts array<bigint>"
+        parcels = texts.mapInArrow(count_batches, schema).repartitionById(n_tasks, "task")
+        lines = parcels.selectExpr("*", "posexplode_outer(split(string(phrases), '\\n')) AS (place, phrase)")
+        phrases = lines.groupBy("task", "lang", "phrase", F.expr("place >= n_proposed AS on_border"))
+        return phrases.agg(F.expr("sum(nvl(get(counts, place), 1)) AS count")).drop("task")
 
     def relevant_pieces(self, texts: DataFrame) -> DataFrame:
         """Only the pieces in which this pass has something to count, each as a text of its own."""
@@ -156,19 +154,29 @@ def _words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
                 yield lang, words, np.searchsorted(np.flatnonzero(kinds == _PIECE_BREAK), edges[::2], side="right")
 
 
-def _pack(lang: str, level: _Level, n_buckets: int) -> pa.RecordBatch:
-    buckets, counts = (level.hashes % np.uint64(n_buckets)).astype(np.int64), np.bincount(level.ids)
-    parcel = (2 * counts + level.on_border) * n_buckets + buckets
-    new = np.flatnonzero(level.is_new)
-    order = new[np.argsort(parcel[new])]
-    starts = _run_starts(parcel[order])
-    firsts, lines = order[starts], _join_runs(level.phrases.take(order), starts, b"\n")
-    return _parcels(lang, buckets[firsts], level.on_border[firsts], counts[firsts], lines)
-
-
-def _parcels(lang: str, buckets: Sequence, on_border: Sequence, counts: Sequence, lines: pa.Array) -> pa.RecordBatch:
-    columns = {"bucket": buckets, "on_border": on_border, "count": counts, "phrases": lines}
-    return pa.record_batch({"lang": pa.repeat(lang, len(lines))} | columns)
+def _empty_phrase(n_words: int, is_new: bool) -> _Level:
+    """The phrase of no words occurs once at every word."""
+    flags = np.array([is_new]), np.array([False])
+    return _Level(pa.array([b""]), np.zeros(1, np.uint64), *flags, np.arange(n_words), np.zeros(n_words, np.int32))
+
+
+def _parcels(lang: str, levels: Sequence[_Level], n_tasks: int) -> pa.RecordBatch:
+    """New phrases as lines. The proposed ones come first; border phrases seen once come last, and need no count."""
+    columns = ((level.is_new, level.hashes, level.on_border, np.bincount(level.ids)) for level in levels)
+    is_new, hashes, on_border, counts = map(np.concatenate, zip(*columns))
+    tasks, is_implied = (hashes % np.uint64(n_tasks)).astype(np.int32), on_border & (counts == 1)
+    order = np.flatnonzero(is_new)[np.argsort((3 * tasks + on_border + is_implied)[is_new])]
+    starts, is_stated = _run_starts(tasks[order]), ~is_implied[order]
+    count_offsets = np.append(0, np.cumsum(np.add.reduceat(is_stated, starts))).astype(np.int32)
+    return pa.record_batch(
+        {
+            "lang": pa.repeat(lang, len(starts)),
+            "task": tasks[order[starts]],
+            "phrases": _join_runs(pa.concat_arrays([level.phrases for level in levels]).take(order), starts, b"\n"),
+            "n_proposed": np.add.reduceat(~on_border[order], starts),
+            "counts": pa.ListArray.from_arrays(count_offsets, counts[order[is_stated]]),
+        }
+    )
 
 
 def _distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
