@@ -24,7 +24,7 @@ from ledgersieve.functions import sparse
 from ledgersieve.functions.aggregates import four_places, score_total, total
 from ledgersieve.operators.ledger import add_risk_signals, by_end, by_side
 from ledgersieve.operators.partners import partner_counts
-from ledgersieve.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary, fit_vocabulary, unpivot
+from ledgersieve.operators.vocabulary import CATEGORY_COLUMNS, Vocabulary, fit_vocabulary, value_key
 from ledgersieve.schemas import SIDES
 from ledgersieve.session import map_concurrently, shuffle_partitions
 
@@ -204,14 +204,14 @@ def with_dense_counts(features: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def category_counts(side: str) -> str:
     """SQL for one side's sparse vector of transfers per vocabulary position, over rows that list each value once."""
-    listed = f"if(side = '{side}' AND position IS NOT NULL, {sparse.entry('position', 'n_rows')}, NULL)"
+    listed = f"if(pays = {side == 'from'} AND position IS NOT NULL, {sparse.entry('position', 'n_rows')}, NULL)"
     return f"sort_array(collect_list({listed})) AS {side}_category_counts"
 
 
 def diversity_counts(side: str) -> list[str]:
     """SQL for one side's distinct channels and currencies, over rows that list each value once."""
-    counted = "count_if(side = '{0}' AND category = '{2}') AS {0}_{1}".format
-    return [counted(side, name, column) for name, column in DIVERSITY_COLUMNS.items()]
+    counted = "count_if(pays = {} AND startswith(value_key, {})) AS {}_{}".format
+    return [counted(side == "from", value_key(column, "''"), side, name) for name, column in DIVERSITY_COLUMNS.items()]
 
 
 def _computed(rows: DataFrame) -> DataFrame:
@@ -294,9 +294,9 @@ def _profile_values(cells: DataFrame, vocabulary: Vocabulary | None = None) -> D
     Counting in long form takes the same few aggregates however many values there are.
     """
     columns = sorted({*CATEGORY_COLUMNS, *DIVERSITY_COLUMNS.values()} & {*cells.columns})
-    values = cells.selectExpr("acct", "side", "n_rows", unpivot(columns))
-    known = values.where("acct IS NOT NULL AND category_value IS NOT NULL")
-    counts = known.groupBy("acct", "side", "category", "category_value").agg(F.expr("sum(n_rows) AS n_rows"))
+    keys = f"stack({len(columns)}, {', '.join(map(value_key, columns))}) AS value_key"
+    values = cells.selectExpr("acct", "side = 'from' AS pays", "n_rows", keys).dropna(subset=["acct", "value_key"])
+    counts = values.groupBy("acct", "pays", "value_key").agg(F.expr("sum(n_rows) AS n_rows"))
     aggregates = [count for side in SIDES for count in diversity_counts(side)]
     if vocabulary:
         counts, aggregates = vocabulary.encode(counts), [*aggregates, *map(category_counts, SIDES)]

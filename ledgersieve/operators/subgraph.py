@@ -12,7 +12,7 @@ from ledgersieve.operators.accounts import distinct_accounts, mark_members
 from ledgersieve.operators.ledger import by_side, complete_transfers
 from ledgersieve.operators.ordering import shuffled_positions
 from ledgersieve.operators.skew import HotKeys, Lookup
-from ledgersieve.operators.vocabulary import Vocabulary, fit_vocabulary
+from ledgersieve.operators.vocabulary import Vocabulary, fit_vocabulary, value_key
 from ledgersieve.sources.workspace import checkpoint
 
 
@@ -82,7 +82,7 @@ def ledger_channels(ledger: DataFrame, path: str | None = None) -> Vocabulary:
 
 def edge_table(graph: TransferGraph, channels: Vocabulary) -> DataFrame:
     """Edges with their NTD amount and ``channel_position``, so a row's size ignores how many channels there are."""
-    edges = channels.encode(graph.edges.selectExpr("*", "'channel_type' AS category", "channel_type AS category_value"))
+    edges = channels.encode(graph.edges.selectExpr("*", f"{value_key('channel_type')} AS value_key"))
     return edges.selectExpr("from_acct", "to_acct", "src", "dst", "txn_amt_ntd", "position AS channel_position")
 
 

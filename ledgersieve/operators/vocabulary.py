@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgersieve.operators.ledger import by_side
 from ledgersieve.operators.ordering import sorted_positions
 from ledgersieve.operators.skew import CountedKeys, Lookup
-from ledgersieve.schemas import CATEGORY_DEFAULTS
+from ledgersieve.schemas import CATEGORY_DEFAULTS, COLUMN_TYPES
 from ledgersieve.sources import files
 from ledgersieve.sources.workspace import Scratch, measuring, new_folder
 
@@ -62,14 +62,20 @@ class Vocabulary:
         return _spans(self.sizes)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``position`` of each row's ``category`` and ``category_value``, or null if that is not listed.
+        """Add the ``position`` of each row's ``value_key``, made by :func:`value_key`, or null if that is not listed.
 
         The entries are broadcast only if they are small enough. Otherwise the common values are salted.
         """
-        key = "concat(category, '_', category_value) AS _entry"
-        index = Lookup(self.entries.selectExpr(key, "position"), key="_entry")
+        keys = (f"WHEN '{name}' THEN {value_key(name, 'category_value')}" for name in CATEGORY_COLUMNS)
+        key = f"CASE category {' '.join(keys)} END AS value_key"
+        index = Lookup(self.entries.selectExpr(key, "position"), key="value_key")
         common = None if index.is_small else CountedKeys(self.entries.selectExpr(key, "n_transfers"))
-        return index.attach(rows.selectExpr("*", key), hot=common).drop("_entry")
+        return index.attach(rows, hot=common)
+
+
+def value_key(column: str, value: str | None = None) -> str:
+    """SQL for one short string that tells both a ledger column and its value. It is null for a null value."""
+    return f"concat('{list(COLUMN_TYPES['transfers']).index(column):x}', {value or column})"
 
 
 def fit_vocabulary(
@@ -79,11 +85,11 @@ def fit_vocabulary(
     min_transfers: int = 1,
     weight: str = "1",
 ) -> Vocabulary:
-    """Number the values of some columns and store them at ``path``, which by default is in the shared folder.
+    """Number the values of some category columns and store them at ``path``, by default in the shared folder.
 
     Values in fewer than ``min_transfers`` transfers are left out. ``weight`` is SQL for the transfers in one row.
     """
-    values = rows.selectExpr(f"{weight} AS weight", unpivot(columns)).where("category_value IS NOT NULL")
+    values = rows.selectExpr(f"{weight} AS weight", _unpivot(columns)).where("category_value IS NOT NULL")
     counted = values.groupBy("category", "category_value").agg(F.expr("sum(weight) AS n_transfers"))
     per_category = {name: f"count_if(category = '{name}')" for name in sorted(columns)}
     counted, sizes = measuring(counted.where(F.col("n_transfers") >= min_transfers), **per_category)
@@ -99,14 +105,14 @@ def category_count_rows(ledger: DataFrame) -> DataFrame:
     """Transfers per account, side, category column and value, in long form."""
     return (
         by_side(ledger)
-        .selectExpr("acct", "side", unpivot(CATEGORY_COLUMNS))
+        .selectExpr("acct", "side", _unpivot(CATEGORY_COLUMNS))
         .where("category_value IS NOT NULL")
         .groupBy("acct", "side", "category", "category_value")
         .agg(F.expr("count(*) AS n_rows"))
     )
 
 
-def unpivot(columns: Sequence[str]) -> str:
+def _unpivot(columns: Sequence[str]) -> str:
     """SQL that turns each of the columns into a row of ``category`` and ``category_value``."""
     pairs = ", ".join(f"'{name}', {name}" for name in columns)
     return f"stack({len(columns)}, {pairs}) AS (category, category_value)"

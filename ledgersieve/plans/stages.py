@@ -26,7 +26,7 @@ from ledgersieve.operators.skew import HotKeys
 from ledgersieve.operators.subgraph import TransferGraph
 from ledgersieve.operators.thresholds import select_threshold
 from ledgersieve.operators.vocabulary import Vocabulary
-from ledgersieve.session import fixed_partitioning, shuffle_partitions
+from ledgersieve.session import fixed_partitioning, many_groups, shuffle_partitions
 from ledgersieve.sources.files import unique_name
 from ledgersieve.sources.store import Journal, StoredTable, Warehouse
 from ledgersieve.sources.workspace import Scratch, checkpoint, measuring
@@ -60,8 +60,8 @@ def prepare_stage(warehouse: Warehouse, transfers: DataFrame, alerts: DataFrame,
 
 def feature_stage(warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, rules: RiskRules) -> DataFrame:
     """Store one labelled row of features per account, and the vocabulary of its sparse category counts."""
-    table, folder = warehouse.table(ACCOUNT_FEATURES), unique_name("vocabulary")
-    with Scratch() as scratch, fixed_partitioning(warehouse.spark, shuffle_partitions(warehouse.spark)):
+    spark, table, folder = warehouse.spark, warehouse.table(ACCOUNT_FEATURES), unique_name("vocabulary")
+    with Scratch() as scratch, fixed_partitioning(spark, shuffle_partitions(spark)), many_groups(spark):
         features, vocabulary = account_features(ledger, rules, f"{table.path}/{folder}", scratch.cache)
         labelled, sizes = measuring(label_accounts(features, alerts), n_accounts="count(*)", n_alerted="sum(label)")
         table.replace(labelled, vocabulary=folder)

@@ -76,6 +76,11 @@ def fixed_partitioning(spark: SparkSession, n_partitions: int) -> AbstractContex
     return session_settings(spark, settings)
 
 
+def many_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for aggregates with nearly a group per row, where a small first-level map is only probed in vain."""
+    return session_settings(spark, {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"})
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark work side by side, so that one job's tasks fill the cores another leaves idle."""
     with ThreadPoolExecutor() as pool:

@@ -13,7 +13,7 @@ from ledgersieve.config import LedgerRules, RiskRules
 from ledgersieve.functions import sparse
 from ledgersieve.operators import ordering
 from ledgersieve.operators.ledger import normalise
-from ledgersieve.operators.vocabulary import Vocabulary, fit_vocabulary
+from ledgersieve.operators.vocabulary import Vocabulary, fit_vocabulary, value_key
 from ledgersieve.plans import stages
 from ledgersieve.session import session_settings
 from ledgersieve.sources.store import StoredTable, Warehouse
@@ -99,7 +99,7 @@ def test_odd_values_get_the_same_positions_however_they_are_cut(spark, monkeypat
 def test_a_large_vocabulary_is_not_broadcast_and_its_common_value_is_spread(spark):
     values = "if(id % 3 = 0, 'counter', concat('terminal ', id)) AS channel_type"
     rows = spark.range(300_000, numPartitions=16).selectExpr(values)
-    long_form = rows.selectExpr("'channel_type' AS category", "channel_type AS category_value")
+    long_form = rows.selectExpr(f"{value_key('channel_type')} AS value_key")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m", "spark.sql.adaptive.enabled": "false"}):
         encoded = fit_vocabulary(rows, ["channel_type"]).encode(long_form)
         assert "SortMergeJoin" in physical_plan(encoded)
