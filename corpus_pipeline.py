@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersieve.llm.corpus import read_table, spread
+from ledgersieve.llm.expressions import WORD
 from ledgersieve.llm.jaccard_join import drop_near_duplicates
 from ledgersieve.llm.line_dedup import deduplicate_lines
 from ledgersieve.llm.packing import pack_pieces
@@ -53,11 +54,14 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines.
 
-    A document that loses all its lines goes with them. So does one that loses both most of its lines and most of its
-    characters: it was a near copy, and no later stage could recognise the scrap that is left.
+    A document that loses all its lines goes with them. So does one that loses most of its distinct lines, both by
+    number and by length: it was a near copy, and no later stage could recognise the scrap that is left.
     """
-    cleaned = deduplicate_lines(docs.withColumn("old_length", F.length("text")))
-    is_scrap = "n_removed > n_lines / 2 AND (n_removed = n_lines OR length(text) < old_length / 2)"
+    own = F.filter(F.array_distinct(F.split("text", "\n")), lambda line: line.rlike(WORD))
+    measures = {"n_distinct": F.array_size(own), "distinct_length": F.length(F.array_join(own, "\n"))}
+    cleaned = deduplicate_lines(docs.withColumns(measures))
+    lost_most = "n_lines - n_removed < n_distinct / 2 AND length(text) < distinct_length / 2"
+    is_scrap = f"n_removed > 0 AND (n_removed = n_lines OR {lost_most})"
     return _recounted(cleaned.where(f"NOT ({is_scrap})"), F.col("n_removed") > 0)
 
 

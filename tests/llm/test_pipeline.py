@@ -19,6 +19,7 @@ PLANTED = [
     (205, f"{prose(205, 20)} password = not-a-real-one"),
     (206, "\n".join(prose(seed, 15) for seed in range(300, 308))),
     (207, "\n".join(prose(seed, 15) for seed in range(301, 309))),
+    (208, "\n".join([prose(208, 15)] * 6)),
 ]
 
 
@@ -52,7 +53,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, inpu
     assert all(dtypes == columns[0] for dtypes in columns)
     raw, harmless, unrepeated, distinct, masked = ({row[:2] for row in rows} for rows in tables)
     assert harmless == raw - {*TOXIC}
-    assert unrepeated == harmless - {*PLANTED[1:3], PLANTED[7]} | {(201, prose(201, 20))}
+    assert unrepeated == harmless - {*PLANTED[1:3], *PLANTED[7:]} | {(201, prose(201, 20)), (208, prose(208, 15))}
     assert distinct == unrepeated - {PLANTED[4], (904, "ONE")}
     assert masked == distinct - {PLANTED[5]} | {(205, f"{prose(205, 20)} password = <SECRET>")}
     assert len(tables[-1]) == len(masked)
