@@ -21,6 +21,12 @@ SLICE_BYTES = 1 << 19
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give ``BATCH_SETTING`` to a session that lacks it. It stays set, as Spark reads it when a result is computed."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive, non-empty slices of a string or binary array."""
     totals = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -30,9 +36,7 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_slices(function: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
-    """Apply a function that gives one value per text. A session that has no ``BATCH_SETTING`` is given one."""
-    if (conf := SparkSession.active().conf).get(BATCH_SETTING, None) is None:
-        conf.set(BATCH_SETTING, BATCH_BYTES)
+    """Apply a function that gives one value per text."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

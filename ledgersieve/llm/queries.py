@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersieve.llm.batches import use_small_batches
 from ledgersieve.llm.collocations import frequent_phrases, rank_collocations
 from ledgersieve.llm.corpus import read_documents, read_table
 from ledgersieve.llm.jaccard_join import jaccard_groups
@@ -52,6 +53,7 @@ def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, digests of its SentencePiece ids and of their decoding, and the bytes that the pieces span."""
+    use_small_batches(spark)
     return encode_texts(read_documents(spark, folder), PIECE_MODEL, with_decoded=True).selectExpr(
         "doc_id",
         "length(ids) div 4 AS n_tokens",
@@ -63,6 +65,7 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 
 def trigram_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, where a link needs 90% of the word trigrams in common."""
+    use_small_batches(spark)
     groups = jaccard_groups(read_documents(spark, folder), n_words=3, threshold=0.9)
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
@@ -72,6 +75,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     ``predicted`` uses one threshold for all; ``rejected`` uses the ``threshold`` of the document's language.
     """
+    use_small_batches(spark)
     docs, held_out = read_documents(spark, folder), F.expr("crc32(string(doc_id)) % 4 <=> 2")
     scored = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)).apply(docs)
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
@@ -94,6 +98,7 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 
 def packing_layout(spark: SparkSession, folder: str) -> DataFrame:
     """For every piece of every document, the training sequence that it goes into and its offset there."""
+    use_small_batches(spark)
     return pack_pieces(document_pieces(read_documents(spark, folder)).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -103,6 +108,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
+    use_small_batches(spark)
     docs = read_documents(spark, folder)
     return find_secrets(docs, fit_cutoffs(docs)).select(
         "doc_id",
