@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgersieve.llm.expressions import WORD
 from ledgersieve.llm.linking import Candidates, Verifier, with_totals
 from ledgersieve.llm.union_find import to_roots
+from ledgersieve.session import partitions_for
 from ledgersieve.sources.workspace import Scratch
 
 BITS = 64
@@ -20,6 +21,9 @@ MAX_VOTES_PER_WORD = 2
 RADIUS = 3
 # Six blocks at radius 3 give 20 tables with keys of 31 bits or more, enough for billions of fingerprints.
 N_BLOCKS = 6
+# A fingerprint takes eight bytes on disk but becomes a key in every table, so tasks are sized by their keys.
+LEAST_TASK_KEYS = 100_000
+MOST_TASK_KEYS = 1_000_000
 
 
 def fingerprint_texts(docs: DataFrame, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -87,7 +91,9 @@ def _search(prints: DataFrame, radius: int, n_blocks: int, scratch: Scratch) ->
     masks = [sum(chosen) for chosen in itertools.combinations(blocks, n_blocks - radius)]
     signed = [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
     keys = ", ".join(f"xxhash64({table}, node & {mask}L)" for table, mask in enumerate(signed))
-    nodes = scratch.write(prints.selectExpr("fingerprint AS node").dropna().distinct())
+    nodes, n_nodes = scratch.write_counting(prints.selectExpr("fingerprint AS node").dropna().distinct())
+    n_tasks = partitions_for(prints.sparkSession, n_nodes * len(masks), LEAST_TASK_KEYS, MOST_TASK_KEYS)
+    nodes = nodes.repartition(n_tasks, "node")
     candidates = Candidates(nodes.selectExpr(f"explode(array({keys})) AS bucket", "node", "true AS leads"), scratch)
     payloads = candidates.nodes.selectExpr("node", "node AS payload")
     return candidates, Verifier(scratch.write(payloads), lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= radius)

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 from statistics import mean
 
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from ledgersieve.llm import fingerprints
 from ledgersieve.llm.fingerprints import fingerprint_texts, hamming_groups, hamming_pairs
 from tests.llm.texts import ODD_TEXTS, documents, edited, plain_components, prose
 from tests.support import assert_same_rows, frame, physical_plan
@@ -58,5 +60,18 @@ def test_the_search_finds_everything_within_the_radius(spark):
     assert_same_rows(hamming_groups(prints).select("doc_id", "group_id"), expected)
 
 
+def test_the_tables_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    task_sizes, candidates = [], fingerprints.Candidates
+
+    def counting(postings, scratch):
+        task_sizes.extend(size for _, size in postings.groupBy(F.spark_partition_id()).count().collect())
+        return candidates(postings, scratch)
+
+    monkeypatch.setattr(fingerprints, "Candidates", counting)
+    monkeypatch.setattr(fingerprints, "MOST_TASK_KEYS", 5_000)
+    assert hamming_pairs(spark.range(2_000).selectExpr("xxhash64(id) AS fingerprint")).collect() == []
+    assert sum(task_sizes) == 20 * 2_000 and max(task_sizes) < 1.3 * 5_000
+
+
 def test_no_documents(spark):
     assert hamming_groups(fingerprint_texts(documents(spark, []))).collect() == []
