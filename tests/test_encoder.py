@@ -102,6 +102,16 @@ def test_a_task_sends_each_receiver_one_sum_for_all_its_tiles():
     assert set(parcels["sums"].to_pylist()) == {np.array([6.0, 12.0]).tobytes()}
 
 
+def test_a_large_tile_is_sent_in_small_batches():
+    links = np.zeros(60_000, kernels._LINK)
+    links["target_row"], links["weight"] = np.arange(len(links)), 2
+    tile = {"block": 0, "tile": 1, "n_rows": 1, "hub_row": 0, "scale": np.ones(1).tobytes(), "links": links.tobytes()}
+    step = kernels.Step(kernels.FROM_PAYERS, lambda block: block["x"], ["x"], "sums", [], lambda block: block["sums"])
+    batches = list(step.scatter([tile | {"x": np.ones(64).tobytes()}], 1))
+    assert max(batch.nbytes for batch in batches) < 4 << 20
+    assert sum(np.frombuffer(sums).sum() for batch in batches for sums in batch["sums"].to_pylist()) == 60_000 * 128
+
+
 def test_the_first_layer_alone_stays_in_the_jvm(spark):
     layer = fresh_layers(SMALL.widths, SMALL.seed)[0]
     with executed_plans(spark) as plans:
