@@ -112,6 +112,25 @@ def test_a_large_tile_is_sent_in_small_batches():
     assert sum(np.frombuffer(sums).sum() for batch in batches for sums in batch["sums"].to_pylist()) == 60_000 * 128
 
 
+def test_narrow_inputs_travel_in_place_of_wide_messages_except_to_a_hub():
+    n_rows, random = 500, np.random.default_rng(3)
+    links = np.zeros(2 * n_rows, kernels._LINK)
+    links["target_row"][n_rows:], links["source_row"] = np.arange(n_rows), random.integers(n_rows, size=len(links))
+    links["weight"], scale, x = random.random(len(links)), random.random((n_rows, 1)), random.random((n_rows, 2))
+    tile = {"block": 0, "tile": 0, "n_rows": n_rows, "scale": scale.tobytes(), "x": x.tobytes()}
+
+    def message(block):
+        return np.tile(block["x"], 32) * dropout_factors(block["node_id"], 64, 0.3, (1,))
+
+    expected, messages = np.zeros((n_rows, 64)), message({"x": x, "node_id": np.arange(n_rows)}) * scale
+    np.add.at(expected, links["target_row"], messages[links["source_row"]] * links["weight"][:, None])
+    step = kernels.Step(kernels.FROM_PAYERS, message, ["x"], "y", [], lambda block: block["y"][0], widens=True)
+    parcels = list(step.scatter([tile | {"links": links.tobytes()}], 1))
+    assert sum(batch.nbytes for batch in parcels) < 50 * n_rows
+    received = np.frombuffer(step.gather(iter(parcels), 1)["y"][0].as_py())
+    np.testing.assert_allclose(received.reshape(n_rows, 64), expected * scale)
+
+
 def test_the_first_layer_alone_stays_in_the_jvm(spark):
     layer = fresh_layers(SMALL.widths, SMALL.seed)[0]
     with executed_plans(spark) as plans:
