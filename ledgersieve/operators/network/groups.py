@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.accounts import mark_members
-from ledgersieve.operators.network.links import Network
+from ledgersieve.operators.network.links import Links, Network, laid_out
 from ledgersieve.operators.skew import HotKeys, Lookup
 from ledgersieve.sources.workspace import Scratch, checkpoint, measuring, snapshot
 
@@ -21,6 +21,8 @@ _ENDS = {"src": "src_", "dst": "dst_"}
 SWEEP_RESOLUTIONS = (4.0, 2.0, 1.0)
 MOVING_PERCENT = 75
 MIN_MODULARITY_GAIN = 0.03
+# A sweep has up to one option per link, and a task holds those of its partition in memory.
+MOST_SWEPT_LINKS = 1_000_000
 
 
 def connected_groups(network: Network) -> DataFrame:
@@ -43,7 +45,7 @@ def connected_groups(network: Network) -> DataFrame:
             shrunk = between.selectExpr("least(src_group, dst_group) AS src", "greatest(src_group, dst_group) AS dst")
             previous, (links, n_links) = links, scratch.write_counting(shrunk.distinct())
             scratch.release(previous, chosen)
-    return _final_groups(network, merges)
+    return _final_groups(network.accounts, merges)
 
 
 def communities(network: Network, seed: int = 42) -> DataFrame:
@@ -54,24 +56,28 @@ def communities(network: Network, seed: int = 42) -> DataFrame:
     """
     merges = []
     with Scratch() as scratch:
-        links = scratch.write(network.both_ways.groupBy("src", "dst").agg(F.expr("double(sum(n)) AS weight")))
+        numbered, names = network.numbered(scratch)
+        pairs = numbered.to_payees.selectExpr("src", "dst", "double(n) AS weight")
+        links, n_links = _merged_links(pairs, scratch)
         nodes, link_ends, modularity = _summarise_level(links, scratch)
         while link_ends:
-            members, hubs = nodes.selectExpr("acct", "strength", "acct AS group"), HotKeys(links, _ENDS)
-            for sweep, resolution in enumerate(SWEEP_RESOLUTIONS):
-                moved = _sweep(links, hubs, members, resolution / link_ends, draw=f"{seed}, {len(merges)}, {sweep}")
-                previous, members = members, scratch.write(moved)
-                scratch.release(previous)
-            merged = Lookup(members.drop("strength")).attach_each(links, _ENDS, hot=hubs)
-            merged = merged.groupBy(F.expr("src_group AS src"), F.expr("dst_group AS dst"))
-            previous, links, before = links, scratch.write(merged.agg(F.sum("weight").alias("weight"))), modularity
+            draws = (f"xxhash64({seed}, {len(merges)}, {sweep}, name)" for sweep in range(len(SWEEP_RESOLUTIONS)))
+            turns = " + ".join(f"if(pmod({draw}, 100) < {MOVING_PERCENT}, {1 << n}, 0)" for n, draw in enumerate(draws))
+            alone = nodes.join(names, "acct").selectExpr("acct", "strength", f"{turns} AS turns", "acct AS group")
+            members = _settle(links, n_links, alone, link_ends, scratch).select("acct", "group")
+            merged = Lookup(members).attach_each(links.where("src <= dst"), _ENDS, hot=HotKeys(links, _ENDS))
+            pairs = merged.selectExpr("src_group", "dst_group", "if(src = dst, weight / 2, weight)")
+            previous, before = links, modularity
+            links, n_links = _merged_links(pairs.toDF("src", "dst", "weight"), scratch)
             scratch.release(previous, nodes)
             nodes, _, modularity = _summarise_level(links, scratch)
             if modularity > before:
-                merges.append(members.drop("strength"))
+                merges.append(members)
             if modularity < before + MIN_MODULARITY_GAIN:
                 break
-        return checkpoint(_final_groups(network, merges))
+        groups = scratch.write(_final_groups(names, merges))
+        named = Lookup(names).attach_each(groups, {"acct": "own_", "group": "group_"})
+        return checkpoint(named.selectExpr("own_name AS acct", "group_name AS group"))
 
 
 def describe_groups(members: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -89,9 +95,9 @@ def _follow(members: DataFrame, merge: DataFrame) -> DataFrame:
     return moved.selectExpr("acct", "coalesce(next_group, group) AS group")
 
 
-def _final_groups(network: Network, merges: Sequence[DataFrame]) -> DataFrame:
+def _final_groups(accounts: DataFrame, merges: Sequence[DataFrame]) -> DataFrame:
     """Chain the merges from the last, which is the smallest, back to the accounts."""
-    steps = [network.accounts.selectExpr("acct", "acct AS group"), *merges]
+    steps = [accounts.selectExpr("acct", "acct AS group"), *merges]
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(steps))
 
 
@@ -106,23 +112,53 @@ def _summarise_level(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, flo
     return nodes, ends, (sums["inside"] / ends - sums["squares"] / ends**2) if ends else 0.0
 
 
-def _sweep(links: DataFrame, hubs: HotKeys, members: DataFrame, price: float, draw: str) -> DataFrame:
-    """Let nodes move to the community that gains most. Moves only lead to larger ones, so none can swap."""
-    volumes = Lookup(members.groupBy("group").agg(F.sum("strength").alias("volume")), key="group")
-    may_move = f"pmod(xxhash64({draw}, src), 100) < {MOVING_PERCENT}"
-    is_larger = "(dst_volume > src_volume OR dst_volume = src_volume AND dst_group > src_group)"
-    options = (
-        Lookup(volumes.attach(members))
-        .attach_each(links, _ENDS, hot=hubs)
-        .selectExpr("*", "src_group = dst_group AS stays", f"{may_move} AND {is_larger} AS moves")
-        # A link that offers no move still offers staying, so that every node has that option.
-        .groupBy(
-            F.expr("src AS acct"),
-            F.expr("src_strength AS strength"),
-            F.expr("if(moves, dst_group, src_group) AS group"),
-            F.expr("if(moves, dst_volume, src_volume - src_strength) AS others"),
-        )
-        .agg(total("weight", where="src <> dst AND (stays OR moves)").alias("weight"))
-    )
+def _merged_links(pairs: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """A link each way with the whole weight between two nodes, and their number. A loop counts for both its ends."""
+    weights = pairs.groupBy(F.least(*_ENDS).alias("low"), F.greatest(*_ENDS).alias("high")).sum("weight")
+    ends = "stack(2, low, high, nullif(high, low), low) AS (src, dst)"
+    links = weights.toDF("low", "high", "weight").selectExpr(ends, "if(low = high, 2 * weight, weight) AS weight")
+    return scratch.write_counting(links.where("src IS NOT NULL"))
+
+
+def _settle(links: DataFrame, n_links: int, alone: DataFrame, link_ends: float, scratch: Scratch) -> DataFrame:
+    """Each node's group after the sweeps of one level. ``turns`` has a bit for each sweep in which it may move."""
+    pulls = links.withColumn("weight", F.expr("if(src = dst, 0, weight)"))
+    state, members = scratch.write(alone.withColumn("volume", F.col("strength"))), alone
+    with laid_out(pulls, n_links, MOST_SWEPT_LINKS) as layout:
+        for sweep, resolution in enumerate(SWEEP_RESOLUTIONS):
+            if sweep:
+                volumes = Lookup(members.groupBy("group").agg(F.sum("strength").alias("volume")), key="group")
+                state = scratch.write(volumes.attach(members))
+            previous, members = members, scratch.write(_sweep(layout, state, resolution / link_ends, sweep))
+            scratch.release(previous, state)
+    return members
+
+
+def _sweep(links: Links, state: DataFrame, price: float, sweep: int) -> DataFrame:
+    """Let nodes move to the community that gains most. Moves only lead to larger ones, so none can swap.
+
+    The neighbours' offers are shuffled once, to the node that chooses. Those for a hub are summed where they are.
+    """
+    is_larger = "(dst_volume > volume OR dst_volume = volume AND dst_group > group)"
     best = F.expr(f"max(struct(weight - {price!r}D * strength * others, group)).group AS group")
-    return options.groupBy("acct", "strength").agg(best)
+
+    def choose(offers: DataFrame, choosers: DataFrame) -> DataFrame:
+        options = (
+            offers.join(choosers, "acct")
+            .selectExpr("*", "group = dst_group AS stays", f"getbit(turns, {sweep}) = 1 AND {is_larger} AS moves")
+            # A link that offers no move still offers staying, so that every node has that option.
+            .groupBy(
+                "acct",
+                "strength",
+                "turns",
+                F.expr("if(moves, dst_group, group) AS group"),
+                F.expr("if(moves, dst_volume, volume - strength) AS others"),
+            )
+            .agg(total("weight", where="stays OR moves").alias("weight"))
+        )
+        return options.groupBy("acct", "strength", "turns").agg(best)
+
+    offers = links.send(state.selectExpr("acct", "group AS dst_group", "volume AS dst_volume"))
+    is_hub = F.col("acct").isin(links.hubs)
+    chosen = choose(offers.where(~is_hub), state.hint("shuffle_hash"))
+    return chosen.union(choose(offers.where(is_hub), F.broadcast(state.where(is_hub)))) if links.hubs else chosen
