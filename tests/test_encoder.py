@@ -9,7 +9,7 @@ import pytest
 from ledgersieve.config import EncoderSettings
 from ledgersieve.operators import similarity
 from ledgersieve.operators.encoder import kernels, propagation
-from ledgersieve.operators.encoder.inference import encode_blocked, graph_convolve, normalise_nodes
+from ledgersieve.operators.encoder.inference import edge_smoothness, encode_blocked, graph_convolve, normalise_nodes
 from ledgersieve.operators.encoder.parameters import fresh_layers, layers_from_table, layers_to_table
 from ledgersieve.operators.encoder.training import dropout_factors
 from ledgersieve.operators.subgraph import TransferGraph
@@ -131,6 +131,21 @@ def test_narrow_inputs_travel_in_place_of_wide_messages_except_to_a_hub():
     np.testing.assert_allclose(received.reshape(n_rows, 64), expected * scale)
 
 
+def test_the_loss_sends_vectors_in_one_direction_only(spark, monkeypatch):
+    propagate, weightings = propagation.BlockedGraph.propagate, set()
+
+    def recording(blocked, blocks, step):
+        weightings.add(step.weighting)
+        return propagate(blocked, blocks, step)
+
+    monkeypatch.setattr(propagation.BlockedGraph, "propagate", recording)
+    monkeypatch.setattr(propagation, "HUB_TILE_LINKS", 8)
+    layers = fresh_layers(SMALL.widths, SMALL.seed)
+    plain = PlainEncoder(N_NODES, EDGES, layers)
+    assert_same_rows(edge_smoothness(make_graph(spark), layers), [(len(EDGES), float(plain.loss(plain.encode())))])
+    assert weightings == {kernels.FROM_PAYERS}
+
+
 def test_the_first_layer_alone_stays_in_the_jvm(spark):
     layer = fresh_layers(SMALL.widths, SMALL.seed)[0]
     with executed_plans(spark) as plans:
