@@ -7,11 +7,17 @@ from pathlib import Path
 
 import pytest
 
+from ledgersieve.config import RiskRules
+from ledgersieve.operators import skew
 from ledgersieve.operators.encoder import inference, propagation
 from ledgersieve.operators.encoder.parameters import fresh_layers
-from ledgersieve.queries.common import transfer_graph
+from ledgersieve.operators.profiles import account_features
+from ledgersieve.queries import features_sql, screening
+from ledgersieve.queries.common import converted_ledger, transfer_graph
 from ledgersieve.sources.tables import Tables
-from tests.support import transfer, write_tables
+from ledgersieve.sources.workspace import Scratch
+from tests.support import assert_matches_sql, executed_plans, transfer, write_tables
+from tests.test_physical_plans import shuffle_keys
 
 LAYERS = fresh_layers((6, 5, 3), 1)
 
@@ -32,6 +38,18 @@ def graph(tables):
     return transfer_graph(tables)
 
 
+@pytest.fixture
+def known_hub(monkeypatch):
+    """No account of so small a ledger would be found hot."""
+    monkeypatch.setattr(skew.HotKeys, "shards", {"hub": 2})
+
+
+def assert_exact_with_hubs_apart(tables, query, sql):
+    with executed_plans(tables.spark) as plans:
+        assert_matches_sql(query(tables.spark, tables.folder), sql, tables.folder)
+    assert any("= hub)" in plan for plan in plans)
+
+
 @contextmanager
 def leaving_no_shuffle_files(spark):
     manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
@@ -53,3 +71,14 @@ def test_encoding_keeps_only_its_latest_step(spark, graph):
         before = set(spark.sparkContext._jsc.getPersistentRDDs())
         with leaving_no_shuffle_files(spark), inference._mixed_after(blocked, LAYERS[:2]):
             assert len(set(spark.sparkContext._jsc.getPersistentRDDs()) - before) == 1
+
+
+def test_stored_features_combine_only_the_hubs_rows_before_shuffling(tables, known_hub):
+    assert_exact_with_hubs_apart(tables, screening.build_account_features, features_sql.ACCOUNT_FEATURES)
+
+
+def test_the_cells_of_hubs_and_others_are_not_shuffled_again(tables, known_hub):
+    ledger = converted_ledger(tables)
+    with Scratch() as scratch:
+        result, _ = account_features(ledger, RiskRules(), keep=scratch.cache, hubs=skew.HotKeys(ledger))
+        assert shuffle_keys(result) == []
