@@ -12,7 +12,7 @@ from ledgersieve.operators import skew
 from ledgersieve.operators.encoder import inference, propagation
 from ledgersieve.operators.encoder.parameters import fresh_layers
 from ledgersieve.operators.profiles import account_features
-from ledgersieve.queries import features_sql, screening
+from ledgersieve.queries import features, features_sql, screening
 from ledgersieve.queries.common import converted_ledger, transfer_graph
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import Scratch
@@ -82,3 +82,7 @@ def test_the_cells_of_hubs_and_others_are_not_shuffled_again(tables, known_hub):
     with Scratch() as scratch:
         result, _ = account_features(ledger, RiskRules(), keep=scratch.cache, hubs=skew.HotKeys(ledger))
         assert shuffle_keys(result) == []
+
+
+def test_feature_vectors_combine_only_the_hubs_rows_before_shuffling(tables, known_hub):
+    assert_exact_with_hubs_apart(tables, features.model_matrix, features_sql.MODEL_MATRIX)
