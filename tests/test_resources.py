@@ -12,10 +12,11 @@ from ledgersieve.operators import skew
 from ledgersieve.operators.encoder import inference, propagation
 from ledgersieve.operators.encoder.parameters import fresh_layers
 from ledgersieve.operators.profiles import account_features
-from ledgersieve.queries import features, features_sql, screening
+from ledgersieve.queries import features, features_sql, models, models_sql, screening
 from ledgersieve.queries.common import converted_ledger, transfer_graph
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import Scratch
+from tests import odd_rows
 from tests.support import assert_matches_sql, executed_plans, transfer, write_tables
 from tests.test_physical_plans import shuffle_keys
 
@@ -29,8 +30,8 @@ def tables(spark, tmp_path_factory):
         transfer(*draw.choices(accounts, k=2), float(draw.randrange(3000)), day % 120, channel_type=draw.choice("abc"))
         for day in range(600)
     ]
-    folder = tmp_path_factory.mktemp("resources")
-    return Tables(spark, write_tables(folder, transfers=transfers, alerts=[("a1", 99)], targets=[("hub",), ("a2",)]))
+    lists = {"alerts": [("a1", 99)], "targets": [("hub",), ("a2",)], "csv_lines": odd_rows.CSV_LINES}
+    return Tables(spark, write_tables(tmp_path_factory.mktemp("resources"), transfers=transfers, **lists))
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +87,7 @@ def test_the_cells_of_hubs_and_others_are_not_shuffled_again(tables, known_hub):
 
 def test_feature_vectors_combine_only_the_hubs_rows_before_shuffling(tables, known_hub):
     assert_exact_with_hubs_apart(tables, features.model_matrix, features_sql.MODEL_MATRIX)
+
+
+def test_drift_combines_only_the_hubs_rows_before_shuffling(tables, known_hub):
+    assert_exact_with_hubs_apart(tables, models.monitor_feature_drift, models_sql.FEATURE_DRIFT)
