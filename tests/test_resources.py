@@ -12,12 +12,13 @@ from ledgersieve.operators import skew
 from ledgersieve.operators.encoder import inference, propagation
 from ledgersieve.operators.encoder.parameters import fresh_layers
 from ledgersieve.operators.profiles import account_features
+from ledgersieve.operators.subgraph import node_degrees
 from ledgersieve.queries import features, features_sql, models, models_sql, screening
 from ledgersieve.queries.common import converted_ledger, transfer_graph
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import Scratch
 from tests import odd_rows
-from tests.support import assert_matches_sql, executed_plans, transfer, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, rows_of, transfer, write_tables
 from tests.test_physical_plans import shuffle_keys
 
 LAYERS = fresh_layers((6, 5, 3), 1)
@@ -91,3 +92,10 @@ def test_feature_vectors_combine_only_the_hubs_rows_before_shuffling(tables, kno
 
 def test_drift_combines_only_the_hubs_rows_before_shuffling(tables, known_hub):
     assert_exact_with_hubs_apart(tables, models.monitor_feature_drift, models_sql.FEATURE_DRIFT)
+
+
+def test_vectors_leave_their_blocks_with_their_names_and_without_a_join(spark, graph):
+    with propagation.blocked_graph(graph) as blocked, executed_plans(spark) as plans:
+        named = blocked.per_account(blocked.blocks, lambda block: block["degrees"], ["degrees"], "degrees")
+    assert plans and not any("Join" in plan for plan in plans)
+    assert_same_rows(named, rows_of(node_degrees(graph).selectExpr("acct", "array(double(out_deg), double(in_deg))")))
