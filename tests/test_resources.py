@@ -99,3 +99,9 @@ def test_vectors_leave_their_blocks_with_their_names_and_without_a_join(spark, g
         named = blocked.per_account(blocked.blocks, lambda block: block["degrees"], ["degrees"], "degrees")
     assert plans and not any("Join" in plan for plan in plans)
     assert_same_rows(named, rows_of(node_degrees(graph).selectExpr("acct", "array(double(out_deg), double(in_deg))")))
+
+
+def test_wanted_nodes_get_the_embeddings_that_the_whole_graph_gives_them(graph):
+    expected = [row for row in rows_of(inference.encode_graph(graph, LAYERS)) if row[0] in ("a1", "a2", "hub")]
+    assert len(expected) == 3
+    assert_same_rows(inference.encode_graph(graph, LAYERS, wanted="is_candidate"), expected)
