@@ -13,8 +13,10 @@ from ledgersieve.operators.encoder import inference, propagation
 from ledgersieve.operators.encoder.parameters import fresh_layers
 from ledgersieve.operators.profiles import account_features
 from ledgersieve.operators.subgraph import node_degrees
+from ledgersieve.plans import stages
 from ledgersieve.queries import features, features_sql, models, models_sql, screening
 from ledgersieve.queries.common import converted_ledger, transfer_graph
+from ledgersieve.sources.store import StoredTable
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import Scratch
 from tests import odd_rows
@@ -46,6 +48,21 @@ def known_hub(monkeypatch):
     monkeypatch.setattr(skew.HotKeys, "shards", {"hub": 2})
 
 
+@pytest.fixture
+def sized_writes(spark, monkeypatch):
+    """For each write of a stored table, whether its scans were cut small and its shuffles widened to suit the data."""
+    write, sized = StoredTable._write, []
+
+    def recording(*arguments):
+        sized.append(spark._jconf.filesMaxPartitionBytes() == 1000 and spark._jconf.numShufflePartitions() > 8)
+        return write(*arguments)
+
+    monkeypatch.setattr(skew, "TASK_BYTES", 1000)
+    monkeypatch.setattr(StoredTable, "_write", recording)
+    yield sized
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def assert_exact_with_hubs_apart(tables, query, sql):
     with executed_plans(tables.spark) as plans:
         assert_matches_sql(query(tables.spark, tables.folder), sql, tables.folder)
@@ -105,3 +122,9 @@ def test_wanted_nodes_get_the_embeddings_that_the_whole_graph_gives_them(graph):
     expected = [row for row in rows_of(inference.encode_graph(graph, LAYERS)) if row[0] in ("a1", "a2", "hub")]
     assert len(expected) == 3
     assert_same_rows(inference.encode_graph(graph, LAYERS, wanted="is_candidate"), expected)
+
+
+def test_the_ledger_and_graph_stages_size_their_tasks_by_the_data(tables, warehouse, sized_writes):
+    ledger = stages.prepare_stage(warehouse, tables.transfers, tables.alerts, tables.ledger_rules)
+    stages.graph_stage(warehouse, ledger, tables.alerts, tables.targets)
+    assert sized_writes == [True] * 3
