@@ -22,7 +22,7 @@ from ledgersieve.operators.ledger import (
     precedes_alerts,
     prepare_ledger,
 )
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.operators.skew import Lookup, bounded_tasks
 from ledgersieve.plans.stages import GUARDED_LEDGER, ledger_period
 from ledgersieve.sources.store import StoredTable, Warehouse
 from ledgersieve.sources.workspace import checkpoint
@@ -198,5 +198,6 @@ def retract_transfers(warehouse: Warehouse, new_alerts: DataFrame) -> DataFrame:
 
 def backfill_profiles(warehouse: Warehouse, ledger: DataFrame, alerts: DataFrame, days: Sequence[int]) -> DataFrame:
     """Store account profiles as of the given days, leaving other days' snapshots alone. Return all snapshots."""
-    profiles = profiles_as_of(ledger, alerts, days)
-    return warehouse.table("profile_snapshots").replace_partitions(profiles, by=F.col("as_of_day"), only=days).read()
+    profiles, table = profiles_as_of(ledger, alerts, days), warehouse.table("profile_snapshots")
+    with bounded_tasks(ledger):
+        return table.replace_partitions(profiles, by=F.col("as_of_day"), only=days).read()

@@ -14,7 +14,7 @@ from ledgersieve.operators.encoder.parameters import fresh_layers
 from ledgersieve.operators.profiles import account_features
 from ledgersieve.operators.subgraph import node_degrees
 from ledgersieve.plans import stages
-from ledgersieve.queries import features, features_sql, models, models_sql, screening
+from ledgersieve.queries import features, features_sql, investigations, models, models_sql, screening
 from ledgersieve.queries.common import converted_ledger, transfer_graph
 from ledgersieve.sources.store import StoredTable
 from ledgersieve.sources.tables import Tables
@@ -128,3 +128,8 @@ def test_the_ledger_and_graph_stages_size_their_tasks_by_the_data(tables, wareho
     ledger = stages.prepare_stage(warehouse, tables.transfers, tables.alerts, tables.ledger_rules)
     stages.graph_stage(warehouse, ledger, tables.alerts, tables.targets)
     assert sized_writes == [True] * 3
+
+
+def test_past_profiles_size_their_tasks_by_the_data(spark, tables, sized_writes):
+    investigations.point_in_time_profiles(spark, tables.folder)
+    assert sized_writes == [True]
