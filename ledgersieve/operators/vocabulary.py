@@ -13,9 +13,9 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersieve.operators.ledger import by_side
+from ledgersieve.operators.ledger import split_ends
 from ledgersieve.operators.ordering import sorted_positions
-from ledgersieve.operators.skew import CountedKeys, Lookup
+from ledgersieve.operators.skew import CountedKeys, HotKeys, Lookup, partitions_by_size
 from ledgersieve.schemas import CATEGORY_DEFAULTS, COLUMN_TYPES
 from ledgersieve.sources import files
 from ledgersieve.sources.workspace import Scratch, measuring, new_folder
@@ -101,15 +101,19 @@ def fit_vocabulary(
         return Vocabulary(entries, sizes.get).save(path or new_folder(rows.sparkSession, "vocabulary"))
 
 
-def category_count_rows(ledger: DataFrame) -> DataFrame:
-    """Transfers per account, side, category column and value, in long form."""
-    return (
-        by_side(ledger)
-        .selectExpr("acct", "side", _unpivot(CATEGORY_COLUMNS))
-        .where("category_value IS NOT NULL")
-        .groupBy("acct", "side", "category", "category_value")
-        .agg(F.expr("count(*) AS n_rows"))
-    )
+def category_count_rows(ledger: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
+    """Transfers per account, side, category column and value, in long form.
+
+    An ordinary account's transfers are shuffled before they become a row per column. A hub's are counted first.
+    """
+
+    def counted(ends: DataFrame) -> DataFrame:
+        values = ends.selectExpr("acct", "side", _unpivot(CATEGORY_COLUMNS)).where("category_value IS NOT NULL")
+        return values.groupBy("acct", "side", "category", "category_value").agg(F.expr("count(*) AS n_rows"))
+
+    ordinary, of_hubs = split_ends(ledger, hubs or HotKeys(ledger))
+    gathered = ordinary.repartition(partitions_by_size(ledger), "acct")
+    return counted(gathered).union(counted(of_hubs.where("acct IS NOT NULL")))
 
 
 def _unpivot(columns: Sequence[str]) -> str:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.operators import evaluation, matrix, partners, profiles
 from ledgersieve.operators.accounts import label_accounts
 from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, complete_transfers
-from ledgersieve.operators.vocabulary import category_count_rows, fit_vocabulary
+from ledgersieve.operators.skew import bounded_tasks
+from ledgersieve.operators.vocabulary import CATEGORY_COLUMNS, category_count_rows, fit_vocabulary
 from ledgersieve.plans.vectors import for_reuse
 from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix
 from ledgersieve.sources.store import Warehouse
@@ -40,9 +41,12 @@ def account_flow_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_category_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each account's transfers per side and category value. The values found are stored as a vocabulary."""
-    ledger = guarded_transfers(Tables(spark, data_dir))
-    fit_vocabulary(ledger, path=vocabulary_path)
-    return category_count_rows(ledger)
+    tables = Tables(spark, data_dir)
+    with Scratch() as scratch, bounded_tasks(tables.transfers):
+        guarded = guarded_transfers(tables).select("from_acct", "to_acct", *CATEGORY_COLUMNS)
+        ledger = for_reuse(guarded, tables.alerts, scratch)
+        fit_vocabulary(ledger, path=vocabulary_path)
+        return scratch.result(category_count_rows(ledger))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

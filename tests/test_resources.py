@@ -133,3 +133,7 @@ def test_the_ledger_and_graph_stages_size_their_tasks_by_the_data(tables, wareho
 def test_past_profiles_size_their_tasks_by_the_data(spark, tables, sized_writes):
     investigations.point_in_time_profiles(spark, tables.folder)
     assert sized_writes == [True]
+
+
+def test_category_counts_combine_only_the_hubs_rows_before_shuffling(tables, known_hub):
+    assert_exact_with_hubs_apart(tables, features.account_category_counts, features_sql.ACCOUNT_CATEGORY_COUNTS)
