@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersieve.functions.aggregates import total
 from ledgersieve.operators.accounts import mark_members
 from ledgersieve.operators.ledger import by_side
 from ledgersieve.operators.network.links import Links, Network, laid_out
+from ledgersieve.session import many_groups
 from ledgersieve.sources.workspace import checkpoint, checkpoint_measuring
 
 DAMPING = 0.85
@@ -62,12 +65,27 @@ def collectors_and_distributors(network: Network, iterations: int = 10) -> DataF
 def propagate_risk(network: Network, alerts: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
     """Guilt by association: alerted accounts have risk 1, others a damped mean of their neighbours' risk."""
     weights = by_side(network.pairs).groupBy("acct").agg(total("n", "acct <> partner").alias("weight"))
+    accounts = checkpoint(mark_members(weights, alerts, "is_alerted"))
+    key = _distinct_keys(accounts)
+    keyed_links = network.both_ways.select(key("src"), key("dst"), "n")
     risk = f"if(is_alerted, 1, coalesce({float(damping)!r}D * received / weight, 0)) AS risk"
-    with laid_out(network.both_ways, 2 * network.n_pairs) as links:
-        state = checkpoint(mark_members(weights, alerts, "is_alerted").withColumn("risk", F.expr("double(is_alerted)")))
+    with laid_out(keyed_links, 2 * network.n_pairs) as links, many_groups(accounts.sparkSession):
+        nodes = accounts.select(key("acct"), "weight", "is_alerted", F.expr("double(is_alerted) AS risk"))
+        state = checkpoint(nodes.repartition("acct").sortWithinPartitions("acct"))
         for _ in range(iterations):
             sent = links.send(state.where("risk > 0").select("acct", "risk"))
             received = sent.groupBy("acct").agg(F.expr("sum(n * risk) AS received"))
             updated = state.join(received.hint("merge"), "acct", "left")
             state = checkpoint(updated.selectExpr("acct", "weight", "is_alerted", risk))
-    return state.drop("weight")
+    names = accounts.select(key("acct"), F.col("acct").alias("name"))
+    return state.join(names.hint("merge"), "acct").selectExpr("name AS acct", "is_alerted", "risk")
+
+
+def _distinct_keys(accounts: DataFrame, seed: int = 0) -> Callable[[str], Column]:
+    """A hash that is checked to tell all the accounts apart. Numbers are joined and grouped faster than text."""
+
+    def key(column: str) -> Column:
+        return F.xxhash64(F.lit(seed), column).alias(column)
+
+    is_distinct = accounts.groupBy(key("acct")).count().where("count > 1").isEmpty()
+    return key if is_distinct else _distinct_keys(accounts, seed + 1)
