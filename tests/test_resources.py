@@ -137,3 +137,8 @@ def test_past_profiles_size_their_tasks_by_the_data(spark, tables, sized_writes)
 
 def test_category_counts_combine_only_the_hubs_rows_before_shuffling(tables, known_hub):
     assert_exact_with_hubs_apart(tables, features.account_category_counts, features_sql.ACCOUNT_CATEGORY_COUNTS)
+
+
+def test_the_quality_report_sizes_its_tasks_by_the_data(spark, tables, sized_writes):
+    investigations.ledger_quality_report(spark, tables.folder)
+    assert sized_writes == [True]
