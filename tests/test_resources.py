@@ -19,6 +19,7 @@ from ledgersieve.queries.common import converted_ledger, transfer_graph
 from ledgersieve.sources.store import StoredTable
 from ledgersieve.sources.tables import Tables
 from ledgersieve.sources.workspace import Scratch
+from ledgersieve.streaming.sources import replay
 from tests import odd_rows
 from tests.support import assert_matches_sql, assert_same_rows, executed_plans, rows_of, transfer, write_tables
 from tests.test_physical_plans import shuffle_keys
@@ -142,3 +143,16 @@ def test_category_counts_combine_only_the_hubs_rows_before_shuffling(tables, kno
 def test_the_quality_report_sizes_its_tasks_by_the_data(spark, tables, sized_writes):
     investigations.ledger_quality_report(spark, tables.folder)
     assert sized_writes == [True]
+
+
+def test_a_replay_deals_its_batches_without_sorting_them(spark, tables, warehouse):
+    with executed_plans(spark) as plans:
+        replay(
+            warehouse,
+            {"transfers": tables.transfers},
+            lambda stream: stream.writeStream.format("noop").option("checkpointLocation", warehouse.path("progress")),
+        )
+    dealing = [plan for plan in plans if "_waiting" in plan]
+    assert dealing and not any("Sort " in plan for plan in dealing)
+    arrived = spark.read.parquet(warehouse.path("arrivals"), recursiveFileLookup=True)
+    assert_same_rows(arrived, rows_of(tables.transfers))
