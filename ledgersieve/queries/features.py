@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersieve.operators import evaluation, matrix, partners, profiles
 from ledgersieve.operators.accounts import label_accounts
 from ledgersieve.operators.ledger import add_currency_signals, add_risk_signals, complete_transfers
-from ledgersieve.operators.skew import bounded_tasks
+from ledgersieve.operators.skew import HotKeys, bounded_tasks
 from ledgersieve.operators.vocabulary import CATEGORY_COLUMNS, category_count_rows, fit_vocabulary
 from ledgersieve.plans.vectors import for_reuse
 from ledgersieve.queries.common import guarded_ledger, guarded_transfers, labelled_matrix
@@ -113,7 +113,7 @@ def target_scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each named feature alone tells alerted accounts from the rest."""
     tables = Tables(spark, data_dir)
-    with Scratch() as scratch:
+    with Scratch() as scratch, bounded_tasks(tables.transfers):
         ledger = for_reuse(guarded_ledger(tables), tables.alerts, scratch)
-        features = profiles.features_for(ledger, tables.risk_rules, vocabulary=None, keep=scratch.cache)
-        return evaluation.feature_separation(label_accounts(features, tables.alerts))
+        features = profiles.features_for(ledger, tables.risk_rules, None, scratch.cache, HotKeys(ledger))
+        return scratch.result(evaluation.feature_separation(label_accounts(features, tables.alerts)))

@@ -156,3 +156,8 @@ def test_a_replay_deals_its_batches_without_sorting_them(spark, tables, warehous
     assert dealing and not any("Sort " in plan for plan in dealing)
     arrived = spark.read.parquet(warehouse.path("arrivals"), recursiveFileLookup=True)
     assert_same_rows(arrived, rows_of(tables.transfers))
+
+
+def test_feature_separation_combines_only_the_hubs_rows_before_shuffling(spark, odd_tables, known_hub):
+    tables = Tables(spark, odd_tables)
+    assert_exact_with_hubs_apart(tables, features.feature_separation, features_sql.FEATURE_SEPARATION)
