@@ -94,8 +94,8 @@ def post_alert_activity(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
 def profiles_as_of(ledger: DataFrame, alerts: DataFrame, as_of_days: Sequence[int]) -> DataFrame:
     """Each account's totals, partners and label as they stood at the end of each of the given days.
 
-    The ledger is read once. It is totalled per pair and period between two such days, then per account and
-    period, and only those totals are repeated for the later days.
+    The ledger is read once. It is totalled per pair and period between two such days, and only those
+    totals are repeated for the later days.
     """
     days = sorted({int(day) for day in as_of_days})
     period = "CASE " + " ".join(f"WHEN txn_date <= {day} THEN {day}" for day in days) + " END AS period"
@@ -106,19 +106,17 @@ def profiles_as_of(ledger: DataFrame, alerts: DataFrame, as_of_days: Sequence[in
         .withColumn("is_new", F.expr("period = min(period) OVER (PARTITION BY from_acct, to_acct)"))
     )
     steps = by_side(pairs).withColumn("total_partners", F.expr("bigint(is_new AND partner IS NOT NULL)"))
-    measures = {
-        f"{side}_{name}": total(name, where=f"side = '{side}'")
-        for side in SIDES
-        for name in ("txn_cnt", "amt_sum", "total_partners")
-    }
     profiles = (
-        steps.groupBy("acct", "period")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .repartition("acct")
-        .withColumn("as_of_day", F.explode(F.lit(days)))
+        steps.withColumn("as_of_day", F.explode(F.lit(days)))
         .where("period <= as_of_day")
         .groupBy("as_of_day", "acct")
-        .agg(*(total(name).alias(name) for name in measures))
+        .agg(
+            *(
+                total(name, where=f"side = '{side}'").alias(f"{side}_{name}")
+                for side in SIDES
+                for name in ("txn_cnt", "amt_sum", "total_partners")
+            )
+        )
     )
     labelled = profiles.join(alert_days(alerts), "acct", "left")
     return labelled.selectExpr(*profiles.columns, "if(alert_day <= as_of_day, 1, 0) AS label")
