@@ -53,8 +53,8 @@ def alert_days(alerts: DataFrame) -> DataFrame:
 
 def attach_alert_dates(ledger: DataFrame, alerts: DataFrame, hubs: HotKeys | None = None) -> DataFrame:
     """Add each end's alert day and whether it is alerted at all: ``{side}_alert_day``, ``{side}_alerted``."""
-    marked = Lookup(alert_days(alerts).withColumn("alerted", F.lit(True))).attach_each(ledger, hot=hubs)
-    return marked.fillna(False, [f"{side}_alerted" for side in SIDES])
+    days = Lookup(alert_days(alerts).withColumn("alerted", F.lit(True)), selective=True)
+    return days.attach_each(ledger, hot=hubs).fillna(False, [f"{side}_alerted" for side in SIDES])
 
 
 def precedes_alerts() -> Column:
