@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgersieve.functions import sparse
-from ledgersieve.operators.skew import Lookup
+from ledgersieve.operators.skew import Lookup, bounded_tasks
 from ledgersieve.operators.vocabulary import Vocabulary
 from ledgersieve.schemas import SIDES
 from ledgersieve.sources.workspace import snapshot
@@ -148,11 +148,29 @@ def assemble(features: DataFrame, layout: FeatureLayout) -> FeatureMatrix:
 
 def attach_embeddings(accounts: DataFrame, embeddings: DataFrame, width: int) -> DataFrame:
     """Add ``in_graph`` and ``embedding``, which is all zeros for an account outside the graph."""
-    return accounts.join(embeddings.select("acct", "embedding"), "acct", "left").selectExpr(
+    embeddings = embeddings.select("acct", "embedding")
+    is_list = accounts.dtypes == embeddings.dtypes[:1]
+    joined = _listed_embeddings(accounts, embeddings) if is_list else accounts.join(embeddings, "acct", "left")
+    return joined.selectExpr(
         *accounts.columns, "embedding IS NOT NULL AS in_graph", f"{or_zeros('embedding', width)} AS embedding"
     )
 
 
+def _listed_embeddings(accounts: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """The left join for a bare list of accounts, which shuffles names and leaves the far wider vectors in place.
+
+    Nearly every vector is listed exactly once, so only the exceptions have to be looked up.
+    """
+    embedded = embeddings.where("acct IS NOT NULL").selectExpr("acct", "false")
+    mentions = accounts.withColumn("listed", F.lit(True)).union(embedded).groupBy("acct")
+    counted = mentions.agg(F.expr("int(count_if(listed)) AS copies"), F.expr("bool_or(NOT listed) AS embedded"))
+    with bounded_tasks(accounts):
+        exceptions = snapshot(counted.where("copies <> 1 OR NOT embedded"))
+    inside = Lookup(exceptions.where("embedded"), selective=True).attach(embeddings)
+    rows = inside.unionByName(exceptions.where("NOT embedded"), allowMissingColumns=True)
+    return rows.selectExpr("acct", "explode(array_repeat(embedding, coalesce(copies, 1))) AS embedding")
+
+
 def with_embeddings(matrix: FeatureMatrix, embeddings: DataFrame, width: int) -> FeatureMatrix:
     """Extend every feature vector by the account's embedding, and add ``in_graph``."""
     extended = F.expr(f"concat(features, {sparse.from_dense('embedding', start=matrix.layout.width)})")

@@ -31,7 +31,7 @@ def seed_accounts(alerts: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _dealings_with(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None) -> DataFrame:
     sides = by_side(complete_transfers(ledger)).select("acct", "side", "partner")
-    return Lookup(seeds).attach(sides, on="partner", how="left_semi", hot=hubs)
+    return Lookup(seeds, selective=True).attach(sides, on="partner", how="left_semi", hot=hubs)
 
 
 def seed_neighbours(ledger: DataFrame, seeds: DataFrame, hubs: HotKeys | None = None) -> DataFrame:

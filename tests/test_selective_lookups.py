@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from ledgersieve.operators import matrix
 from ledgersieve.operators.skew import Lookup
-from ledgersieve.queries import features, features_sql
+from ledgersieve.queries import features, features_sql, graph, graph_sql
 from ledgersieve.session import session_settings
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, transfer, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, transfer, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +46,18 @@ def test_a_selective_lookup_equals_a_plain_join(spark, shuffled, how, kind):
     table = spark.range(0, 500, 9).selectExpr("id AS acct", "-id AS value")
     assert_same_rows(Lookup(table, selective=True).attach(rows, how=how), rows_of(rows.join(table, "acct", how)))
     assert (shuffled[0].count() < 100) == (kind == "bigint")
+
+
+def test_neighbours_are_found_among_the_transfers_that_may_touch_a_candidate(spark, folder, shuffled):
+    assert_matches_sql(graph.candidate_neighbours(spark, folder), graph_sql.CANDIDATE_NEIGHBOURS, folder)
+    assert len(shuffled) == 2 and shuffled[1].count() < 120
+
+
+def test_embeddings_reach_a_list_of_accounts_without_being_shuffled(spark, shuffled):
+    vectors = [(None, [0.5]), ("a-1", None), *((f"a{number}", [number + 1.0]) for number in range(400))]
+    embeddings = frame(spark, vectors, "acct string, embedding array<double>")
+    listed = [None, None, "outside", "outside", "a-1", "a50", *(f"a{number}" for number in range(30, 400))]
+    known = dict(vectors[2:])
+    attached = matrix.attach_embeddings(frame(spark, [(account,) for account in listed], "targets"), embeddings, 1)
+    assert_same_rows(attached, [(account, account in known, known.get(account, [0.0])) for account in listed])
+    assert len(shuffled) == 1 and shuffled[0].count() < 60
