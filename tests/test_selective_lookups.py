@@ -6,7 +6,7 @@ import pytest
 
 from ledgersieve.operators import matrix
 from ledgersieve.operators.skew import Lookup
-from ledgersieve.queries import features, features_sql, graph, graph_sql
+from ledgersieve.queries import features, features_sql, graph, graph_sql, streams, streams_sql
 from ledgersieve.session import session_settings
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, transfer, write_tables
 
@@ -61,3 +61,9 @@ def test_embeddings_reach_a_list_of_accounts_without_being_shuffled(spark, shuff
     attached = matrix.attach_embeddings(frame(spark, [(account,) for account in listed], "targets"), embeddings, 1)
     assert_same_rows(attached, [(account, account in known, known.get(account, [0.0])) for account in listed])
     assert len(shuffled) == 1 and shuffled[0].count() < 60
+
+
+def test_a_stream_is_filtered_before_the_guard_sorts_it(spark, folder, shuffled):
+    assert_matches_sql(streams.stream_guarded_ledger(spark, folder), streams_sql.GUARDED_TRANSFERS, folder)
+    (stream,) = shuffled
+    assert stream.isStreaming and "Filter _possible" in stream._jdf.queryExecution().analyzed().toString()
