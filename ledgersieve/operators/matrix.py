@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgersieve.functions import sparse
-from ledgersieve.operators.skew import Lookup, bounded_tasks
+from ledgersieve.operators.skew import HotKeys, Lookup, bounded_tasks
 from ledgersieve.operators.vocabulary import Vocabulary
 from ledgersieve.schemas import SIDES
 from ledgersieve.sources.workspace import snapshot
@@ -180,7 +180,9 @@ def with_embeddings(matrix: FeatureMatrix, embeddings: DataFrame, width: int) ->
 
 def scoring_frame(targets: DataFrame, matrix: FeatureMatrix) -> FeatureMatrix:
     """Add ``has_history`` and ``features`` to every target row; without history the features are zeros."""
-    wanted = matrix.rows.select("acct", "features").join(targets.select("acct").distinct(), "acct", "left_semi")
+    listed = Lookup(targets.select("acct").distinct(), selective=True)
+    # The matrix repeats no account any more than the list does, so it is not computed just to be sampled for hot keys.
+    wanted = listed.attach(matrix.rows.select("acct", "features"), how="left_semi", hot=HotKeys(listed.table, ["acct"]))
     added = ("features IS NOT NULL AS has_history", "coalesce(features, array()) AS features")
     rows = Lookup(wanted).attach(targets).selectExpr(*targets.drop("label").columns, *added)
     return FeatureMatrix(rows, matrix.layout)

@@ -67,3 +67,12 @@ def test_a_stream_is_filtered_before_the_guard_sorts_it(spark, folder, shuffled)
     assert_matches_sql(streams.stream_guarded_ledger(spark, folder), streams_sql.GUARDED_TRANSFERS, folder)
     (stream,) = shuffled
     assert stream.isStreaming and "Filter _possible" in stream._jdf.queryExecution().analyzed().toString()
+
+
+def test_only_the_vectors_of_likely_targets_are_shuffled(spark, shuffled):
+    vectors = spark.range(900).selectExpr("string(id) AS acct", "array(id + 1D) AS features")
+    known = [(str(number), True, [number + 1.0]) for number in (7, *range(40))]
+    expected = [(None, False, [0.0]), ("absent", False, [0.0]), *known]
+    targets = frame(spark, [row[:1] for row in expected], "targets")
+    assert_same_rows(matrix.scoring_frame(targets, matrix.FeatureMatrix.from_dense(vectors, ["x"])).dense(), expected)
+    assert "features" in shuffled[0].columns and shuffled[0].count() < 80
