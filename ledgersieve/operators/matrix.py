@@ -161,8 +161,8 @@ def _listed_embeddings(accounts: DataFrame, embeddings: DataFrame) -> DataFrame:
 
     Nearly every vector is listed exactly once, so only the exceptions have to be looked up.
     """
-    embedded = embeddings.where("acct IS NOT NULL").selectExpr("acct", "false")
-    mentions = accounts.withColumn("listed", F.lit(True)).union(embedded).groupBy("acct")
+    embeddings = embeddings.where("acct IS NOT NULL")
+    mentions = accounts.withColumn("listed", F.lit(True)).union(embeddings.selectExpr("acct", "false")).groupBy("acct")
     counted = mentions.agg(F.expr("int(count_if(listed)) AS copies"), F.expr("bool_or(NOT listed) AS embedded"))
     with bounded_tasks(accounts):
         exceptions = snapshot(counted.where("copies <> 1 OR NOT embedded"))
