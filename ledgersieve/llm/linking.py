@@ -54,13 +54,13 @@ class Subdivision:
 class Candidates:
     """The pairs of nodes that share a bucket in which at least one of the two ``leads``.
 
-    ``postings`` is ``(bucket, node, leads)``, with each bucket and node together once. It is read twice.
+    ``postings`` is ``(bucket, node, leads)``, with each bucket and node together once. It is read twice, or once
+    if the caller has ``counted`` the shared buckets: a stored table of ``(bucket, size)``, and its number of rows.
     """
 
-    def __init__(self, postings: DataFrame, scratch: Scratch):
+    def __init__(self, postings: DataFrame, scratch: Scratch, counted: tuple[DataFrame, int] | None = None):
         self._scratch = scratch
-        sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("bool_or(leads) AS is_led"))
-        shared, n_shared = scratch.write_counting(sizes.where("size > 1 AND is_led").drop("is_led"))
+        shared, n_shared = counted or _shared_buckets(postings, scratch)
         bloom = BlockedBloomFilter(shared, F.col("bucket"), n_shared)
         seats = bloom.possible_hits(postings, F.col("bucket")).join(shared, "bucket")
         seats = seats.withColumn("centrality", F.sum("size").over(Window.partitionBy("node")))
@@ -162,6 +162,11 @@ def with_totals(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return rows.join(totals.drop("_key"), key)
 
 
+def _shared_buckets(postings: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr("bool_or(leads) AS is_led"))
+    return scratch.write_counting(sizes.where("size > 1 AND is_led").drop("is_led"))
+
+
 def _meet_pivots(seats: DataFrame, verifier: Verifier) -> DataFrame:
     pairs = seats.select("node", "pivot", "pivot_centrality").distinct().join(verifier.payloads, "node")
     pairs = pairs.join(verifier.payloads.toDF("pivot", "pivot_payload"), "pivot")
