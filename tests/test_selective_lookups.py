@@ -4,10 +4,13 @@ import random
 
 import pytest
 
-from ledgersieve.operators import matrix
+from ledgersieve.config import BoosterSettings, RiskRules
+from ledgersieve.operators import classifier, matrix
 from ledgersieve.operators.skew import Lookup
-from ledgersieve.queries import features, features_sql, graph, graph_sql, streams, streams_sql
+from ledgersieve.plans.scoring import score_targets
+from ledgersieve.queries import common, features, features_sql, graph, graph_sql, streams, streams_sql
 from ledgersieve.session import session_settings
+from ledgersieve.sources.tables import Tables
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, transfer, write_tables
 
 
@@ -76,3 +79,15 @@ def test_only_the_vectors_of_likely_targets_are_shuffled(spark, shuffled):
     targets = frame(spark, [row[:1] for row in expected], "targets")
     assert_same_rows(matrix.scoring_frame(targets, matrix.FeatureMatrix.from_dense(vectors, ["x"])).dense(), expected)
     assert "features" in shuffled[0].columns and shuffled[0].count() < 80
+
+
+def test_scoring_shuffles_only_transfers_that_may_touch_a_target(spark, folder, warehouse, shuffled):
+    tables, accounts = Tables(spark, folder), [f"a{number}" for number in range(500, 540)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        known, ledger = common.labelled_matrix(tables), common.guarded_ledger(tables)
+        fitted = classifier.train_classifier(known, BoosterSettings(trees=2, depth=3))
+        path, targets = fitted.save(spark, warehouse.path("model")), frame(spark, zip(accounts), "targets")
+        scored = classifier.score_accounts(fitted, matrix.scoring_frame(targets, known).rows)
+        expected = rows_of(scored.drop("features"))
+    assert_same_rows(score_targets(warehouse, path, ledger, targets, RiskRules()), expected)
+    assert "txn_time" not in shuffled[0].columns and 0 < shuffled[0].count() < 120
