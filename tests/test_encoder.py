@@ -146,6 +146,31 @@ def test_the_loss_sends_vectors_in_one_direction_only(spark, monkeypatch):
     assert weightings == {kernels.FROM_PAYERS}
 
 
+@pytest.mark.parametrize("widths", [(4,), (6, 5, 3)])
+def test_the_first_layer_gets_its_exact_gradient_without_a_propagation(spark, warehouse, monkeypatch, widths):
+    propagate, received = propagation.BlockedGraph.propagate, []
+
+    def recording(blocked, blocks, step):
+        received.append(step.into)
+        return propagate(blocked, blocks, step)
+
+    monkeypatch.setattr(propagation.BlockedGraph, "propagate", recording)
+    monkeypatch.setattr(propagation, "HUB_TILE_LINKS", 2)
+    monkeypatch.setattr(kernels, "BATCH_LINKS", 7)
+    layers, settings = fresh_layers(widths, SMALL.seed), replace(SMALL, widths=widths)
+    with propagation.blocked_graph(make_graph(spark)) as blocked:
+        state = stages.train_encoder(warehouse, blocked, layers, settings, warehouse.journal("progress"))
+    assert state.losses == pytest.approx(PlainEncoder(N_NODES, EDGES, layers).train(settings), rel=1e-9)
+    assert received.count("gradient") == settings.epochs * (len(widths) - 1)
+
+
+def test_blocks_that_outnumber_the_cores_keep_all_of_them_busy(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(propagation, "MOST_BLOCK_LINKS", 55)
+    with propagation.blocked_graph(make_graph(spark)) as blocked:
+        assert blocked.blocks.count() == 8
+
+
 def test_the_first_layer_alone_stays_in_the_jvm(spark):
     layer = fresh_layers(SMALL.widths, SMALL.seed)[0]
     with executed_plans(spark) as plans:
